@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from polyloom.jobs.registry import Job, all_jobs
+from polyloom.plans.workspace import scratch_space
 from polyloom.session import build_session
 from polyloom.sources.files import write_files
 from polyloom.streaming.runner import Pacing
@@ -41,11 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(build_session(options.job, options.master), options.data, **keywords)
-    if options.save:
-        write_files(result, options.save)
-    else:
-        result.show(truncate=60)
+    spark = build_session(options.job, options.master)
+    with scratch_space(spark):
+        result = job(spark, options.data, **keywords)
+        if options.save:
+            write_files(result, options.save)
+        else:
+            result.show(truncate=60)
 
 
 def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, Any]:

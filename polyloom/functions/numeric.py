@@ -45,7 +45,7 @@ def sum_money_or_zero(value: ColumnOrName) -> Column:
 
 
 def mean_money(value: ColumnOrName) -> Column:
-    """Aggregate mean of a decimal as a double. Spark's own decimal average rounds to four more digits."""
+    """Aggregate mean of a decimal as a double. Spark's own decimal average keeps only four more digits."""
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 

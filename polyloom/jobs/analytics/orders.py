@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import MONEY, share_where, sum_money, sum_money_or_zero
-from polyloom.functions.temporal import Moment, days_until, utc_date
+from polyloom.functions.temporal import Moment, date_parts, days_until, utc_date
 from polyloom.functions.text import bare_email, is_email, render_template
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import AS_OF, load
 from polyloom.operators.relational import pivot, union_tables
 from polyloom.operators.statistics import profile
+from polyloom.operators.timeseries import bucket_aggregate
 from polyloom.plans.ordered import number_rows
 from polyloom.plans.skew import top_per_key
 from polyloom.plans.workspace import materialize, materialize_measured
@@ -74,6 +75,20 @@ def daily_top_countries(spark: SparkSession, data_dir: str, limit: int = 5) -> D
     return best.select("sale_date", "country_rank", "country", "revenue", "order_count")
 
 
+def quarterly_weekday_sales(spark: SparkSession, data_dir: str, period: str = "3 months") -> DataFrame:
+    """Orders, revenue and the share cancelled per calendar quarter and weekday, Monday being 1."""
+    orders = load(spark, data_dir, "shop_orders").withColumn("weekday", date_parts("order_time")["weekday"])
+    return bucket_aggregate(
+        orders,
+        "order_time",
+        period,
+        ["weekday"],
+        order_count=F.count("*"),
+        revenue=sum_money("total"),
+        cancelled_share=share_where(F.col("status") == "cancelled"),
+    )
+
+
 def order_summary_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save count, nulls, mean, spread and exact quartiles of the numeric order columns as CSV."""
     summary = profile(load(spark, data_dir, "shop_orders"), ["quantity", "price", "total"])

@@ -29,7 +29,7 @@ def users_by_email(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the first customer of every email address in files sorted by address, so a lookup skips all others."""
     users = load(spark, data_dir, "user_profiles").where(F.col("email").isNotNull())
     shown = users.select("email", "user_id", "username", "full_name", "age", "created_at")
-    first = earliest(shown, ["email"], ["user_id"], user_count=F.count("*"))
+    first = earliest(shown, ["email"], ["user_id"], user_count=F.count("*")).repartitionByRange("email")
     return Run(spark, "users_by_email", output).save("users_by_email", first, sort_by=["email"])
 
 

@@ -7,13 +7,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.functions.nested import contains
 from polyloom.functions.temporal import utc_date
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, stream
 from polyloom.operators.changes import bulk_write, change_feed, delete_where, reserve_stock, upsert
+from polyloom.operators.documents import patch
 from polyloom.operators.relational import union_tables, without_keys
 from polyloom.operators.rollups import MergedTable
-from polyloom.plans.skew import latest
+from polyloom.plans.skew import earliest, latest
 from polyloom.plans.workspace import materialize
 from polyloom.sources.table import Batch
 from polyloom.streaming.runner import ONCE, Pacing, run_stream
@@ -77,6 +79,24 @@ def product_update_delete_by_query(
     return table.read().select("product_id", *VALUES)
 
 
+def product_patch_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Patch each product with the newest value that any update gives each field. Nulls erase nothing."""
+    updates = load(spark, data_dir, "product_writes").where(F.col("op") == "update")
+    given = {name: contains("set_fields", name) & F.col(name).isNotNull() for name in VALUES}
+    newest = (F.max_by(name, F.when(is_given, F.col("seq"))).alias(name) for name, is_given in given.items())
+    patched = patch(load(spark, data_dir, "products"), updates.groupBy("product_id").agg(*newest), ["product_id"])
+    return Run(spark, "product_patch_merge", output).save("products", patched).select("product_id", *VALUES)
+
+
+def product_insert_if_absent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the first insert of every product that the table lacks, and leave all present products as they are."""
+    inserts = load(spark, data_dir, "product_writes").where(F.col("op") == "insert")
+    first = earliest(inserts.select("product_id", *VALUES, "seq"), ["product_id"], ["seq"]).drop("seq")
+    merged = upsert(load(spark, data_dir, "products"), first, ["product_id"], update=[])
+    stored = Run(spark, "product_insert_if_absent", output).save("products", merged)
+    return stored.select("product_id", *VALUES, F.col("applied").alias("inserted"))
+
+
 def order_stock_reservation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reserve stock for the pending orders in time order, and store the product table with what is left."""
     products = load(spark, data_dir, "products")

@@ -10,7 +10,7 @@ from polyloom.functions.nested import add_to_set, contains_any, map_put, map_rem
 from polyloom.functions.variants import get_number, get_string, has_field, json_type, parse_object
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load
-from polyloom.operators.directory import scope_counts
+from polyloom.operators.directory import in_scope, scope_counts
 from polyloom.operators.documents import update_many
 from polyloom.operators.relational import enrich, nest
 from polyloom.plans.workspace import materialize_measured
@@ -65,3 +65,10 @@ def user_orders_lookup(spark: SparkSession, data_dir: str, output: str | None =
 def directory_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every node of the customer directory, the entries that a base, one-level and subtree search find."""
     return scope_counts(load(spark, data_dir, "user_profiles"), "dn")
+
+
+def directory_search(
+    spark: SparkSession, data_dir: str, base: str = "ou=Sales,ou=people,dc=example,dc=test", scope: str = "subtree"
+) -> DataFrame:
+    """The customers that a directory search from `base` finds."""
+    return load(spark, data_dir, "user_profiles").where(in_scope("dn", base, scope)).select("user_id", "username", "dn")

@@ -15,8 +15,8 @@ from polyloom.plans.ordered import KeyedOrder
 from polyloom.plans.skew import attach, latest
 from polyloom.plans.workspace import fresh_path, materialize
 from polyloom.sources.archives import describe_archives, extract_archives, list_archives, write_archives
-from polyloom.sources.blobs import accepted, csv_records, rejected, text_lines
-from polyloom.sources.files import read_objects, write_files
+from polyloom.sources.blobs import accepted, csv_records, recompress_files, rejected, text_lines
+from polyloom.sources.files import read_objects, write_files, write_objects
 
 LOG_RECORD_SCHEMA = "ts timestamp, level string, service string, host string, message string"
 TEMPORARY_FILES = "*.tmp"
@@ -81,6 +81,22 @@ def log_file_parse(spark: SparkSession, data_dir: str, output: str | None = None
     return Run(spark, "log_file_parse", output).save("lines", labelled, partition_by=["outcome"]).drop("outcome")
 
 
+def log_files_recompress(
+    spark: SparkSession, data_dir: str, output: str | None = None, suffix: str = ".xz"
+) -> DataFrame:
+    """Copy every readable log file to cold storage in one compression, and checksum what the copies unpack to."""
+    run = Run(spark, "log_files_recompress", output)
+    converted = materialize(recompress_files(bucket(spark, data_dir, "log-files"), suffix, ["version_id"]))
+    run.save("rejects", rejected(converted, "version_id"))
+    folder = run.new_folder("cold")
+    write_objects(converted.withColumn("object_key", F.concat("version_id", F.lit(f".log{suffix}"))), folder)
+    return accepted(recompress_files(read_objects(spark, folder))).select(
+        F.regexp_extract("object_key", r"(-?\d+)\.log$", 1).cast("long").alias("version_id"),
+        F.length("content").cast("long").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+
+
 def folder_backup_restore(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: Moment = AS_OF, increment: Duration = "1 day"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from polyloom.jobs.run import Run
 from polyloom.jobs.shop import bucket, load
 from polyloom.operators.changes import insert_or_update
 from polyloom.operators.documents import unwind
-from polyloom.operators.relational import enrich, with_keys
+from polyloom.operators.relational import diff, enrich, with_keys
 from polyloom.plans.skew import latest
 from polyloom.plans.workspace import materialize, materialize_measured
 from polyloom.sources.blobs import accepted, json_documents, rejected, rejection_counts, xml_records
@@ -63,6 +63,14 @@ def multi_source_category_revenue(
     return report
 
 
+def catalog_api_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that the API lists differently from the product table, or that only one of them has."""
+    listed = products_in_pages(bucket(spark, data_dir, "api-products"))
+    changes = diff(load(spark, data_dir, "products").select(*listed.columns), listed, ["product_id"])
+    sides = changes.select("product_id", "change_type", "old.*", "new.*")
+    return sides.toDF("product_id", "change_type", "table_name", "table_category", "api_name", "api_category")
+
+
 def products_in_pages(pages: DataFrame) -> DataFrame:
     """`product_id`, `product_name` and `category` from API pages. Of a product listed twice the newest entry counts."""
     entries = F.posexplode(page_items(parse_json(utf8_text("content")))).alias("place", "entry")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load
-from polyloom.operators.graph.model import PropertyGraph
+from polyloom.operators.graph.model import Hop, PropertyGraph
 from polyloom.operators.relational import union_tables
 from polyloom.sources.records import from_records
 
@@ -52,11 +52,19 @@ def graph_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_rating": F.avg(F.when(purchased, F.col("rating"))),
         "view_count": F.count_if(F.col("rel_type") == "VIEWED"),
     }
-    products = _graph_of(spark, data_dir, "Product").aggregate_incoming("Product", **figures)
+    products = _graph_of(spark, data_dir, "Product").aggregate_incoming("Product", ["PURCHASED", "VIEWED"], **figures)
     bought = products.where(F.col("purchase_count") > 0)
     return bought.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), *figures)
 
 
+def graph_partner_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every active person, the companies that their employers partner with, and through how many employers."""
+    graph = _graph_of(spark, data_dir, "Person")
+    paths = graph.match([Hop("WORKS_FOR"), Hop("PARTNERS_WITH")], start=graph.find_nodes("Person", status="active"))
+    contacts = paths.toDF("person_id", "employer_id", "partner_id").groupBy("person_id", "partner_id")
+    return contacts.agg(F.count_distinct("employer_id").alias("employer_count"))
+
+
 def shop_graph(spark: SparkSession, data_dir: str) -> PropertyGraph:
     """Users and products as nodes, with the relationships whose ends are known."""
     return PropertyGraph.build(_node_tables(spark, data_dir), load(spark, data_dir, "graph_edges"))

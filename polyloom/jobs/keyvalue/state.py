@@ -67,6 +67,12 @@ def kv_leaderboards(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
     return shown.withColumnsRenamed({"rank": "board_rank", "kv_field": "member"})
 
 
+def kv_leaderboard_ranks(spark: SparkSession, data_dir: str, start: int = 0, end: int = -1) -> DataFrame:
+    """The rank of every member of every leaderboard, lowest score first; -1 stands for the last rank."""
+    scores = keyvalue.member_scores(load(spark, data_dir, "kv_commands"))
+    return keyvalue.score_range(scores, start, end).withColumnRenamed("kv_field", "member")
+
+
 def cache_aside_lookup(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: Moment = AS_OF, lifetime: Duration = "1 hour"
 ) -> DataFrame:

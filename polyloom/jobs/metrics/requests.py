@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.temporal import time_bucket, utc_date
 from polyloom.jobs.shop import load, once
 from polyloom.operators.metrics import cumulative_histogram
-from polyloom.operators.search.facets import with_empty_periods
+from polyloom.operators.search.facets import top_terms, with_empty_periods
 from polyloom.operators.statistics import approximate_quantiles
 from polyloom.plans.workspace import materialize
 
@@ -31,6 +31,13 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumnRenamed("total", "total_ms")
 
 
+def failing_endpoints(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
+    """The endpoints of each service with most server errors, and how long those requests took."""
+    failed = load(spark, data_dir, "app_logs").where(F.col("status_code") >= 500)
+    requests = once(failed, "log_id", "service", "endpoint", "duration_ms")
+    return top_terms(requests, ["service"], "endpoint", limit, avg_ms=F.avg("duration_ms"), max_ms=F.max("duration_ms"))
+
+
 def log_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records per hour and level, empty hours included, with their mean duration and busiest service."""
     hour = time_bucket("ts", "1 hour").alias("bucket")

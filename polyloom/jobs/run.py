@@ -30,7 +30,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, job: str, output: str | None = None):
         self.spark, self.job = spark, job
-        self._folder = Folder(spark, output or fresh_path(spark, job))
+        self._folder = Folder(spark, output or fresh_path(spark, job, lasting=True))
         self._id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
         self._reports = 0
         logger.info("%s: writing to %s", job, self._folder.uri)

@@ -13,8 +13,8 @@ from polyloom.functions.numeric import mean_money
 from polyloom.jobs.search.indexing import PRODUCT_TEXTS
 from polyloom.jobs.shop import load
 from polyloom.operators.search.facets import elements_facet, facets, histogram_facet, range_facet, terms_facet
-from polyloom.operators.search.index import ENGLISH, SearchIndex, build_postings
-from polyloom.operators.search.ranking import Match, bool_search, search, search_many
+from polyloom.operators.search.index import ENGLISH, SearchIndex
+from polyloom.operators.search.ranking import Match, bool_search, match, search, search_many
 from polyloom.operators.search.terms import fuzzy_terms, suggest, wildcard
 from polyloom.plans.skew import spread
 from polyloom.plans.workspace import materialize
@@ -25,16 +25,16 @@ PRICE_RANGES = {"under_50": (None, 50), "50_to_100": (50, 100), "100_up": (100,
 
 def search_multi_match_batch(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The best products for every search that users typed, by the better of name and description."""
-    index = SearchIndex.of(materialize(build_postings(load(spark, data_dir, "products"), "product_id", PRODUCT_TEXTS)))
+    index = SearchIndex.build(load(spark, data_dir, "products"), "product_id", PRODUCT_TEXTS)
     hits = search_many(index, load(spark, data_dir, "web_events"), "search_text", PRODUCT_TEXTS, size)
-    return hits.select("search_text", "hit_rank", F.col("doc_id").alias("product_id"), "score")
+    return hits.withColumnRenamed("doc_id", "product_id")
 
 
 def search_bool_highlight(spark: SparkSession, data_dir: str, word: str = "keyboard") -> DataFrame:
     """Wireless or ergonomic products under 100, not sold out, whose description has a word, which is highlighted."""
     products = load(spark, data_dir, "products")
     hits = bool_search(
-        SearchIndex.of(materialize(build_postings(products, "product_id", ["description"]))),
+        SearchIndex.build(products, "product_id", ["description"]),
         products,
         "product_id",
         must=[Match(word, ["description"])],
@@ -52,10 +52,16 @@ def search_stemmed_match(
 ) -> DataFrame:
     """The best articles for a query with English stop words dropped and words stemmed, so inflected forms match."""
     articles = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
-    index = SearchIndex.of(materialize(build_postings(articles, "doc_id", ["text"], ENGLISH)), ENGLISH)
+    index = SearchIndex.build(articles, "doc_id", ["text"], ENGLISH)
     return search(index, Match(query, ["text"]), size).select("hit_rank", "doc_id", "score")
 
 
+def search_typo_tolerant(spark: SparkSession, data_dir: str, query: str = "wireles keybord") -> DataFrame:
+    """All products whose name matches a query that may be misspelt, with their relevance."""
+    index = SearchIndex.build(load(spark, data_dir, "products"), "product_id", ["product_name"])
+    return match(index, Match(query, ["product_name"], fuzzy=True)).withColumnRenamed("doc_id", "product_id")
+
+
 def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every word that users searched for to the words of product names, allowing for typing errors."""
     words = _searches(spark, data_dir).select(F.explode("words").alias("word")).distinct()
@@ -101,4 +107,4 @@ def _name_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _name_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _name_terms(spark, data_dir).groupBy("term").agg(F.count("*").alias("doc_count"))
+    return materialize(_name_terms(spark, data_dir).groupBy("term").agg(F.count("*").alias("doc_count")))

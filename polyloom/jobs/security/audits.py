@@ -41,9 +41,11 @@ def column_encryption_rotation(
     run = Run(spark, "column_encryption_rotation", output)
     users = load(spark, data_dir, "user_profiles")
     emails = users.select("user_id", "email", pseudonym("email", salt).alias("pseudonym"))
-    stored = run.save("emails", encrypt_column(emails, "email", "user_id", keys, min(keys)))
-    rotated = run.save("emails", rotate_key(stored, "user_id", keys, max(keys)))
-    proof = decrypt_column(rotated, "decrypted_email", "user_id", keys)
+    table = run.table("emails")
+    table.replace(encrypt_column(emails, "email", "user_id", keys, min(keys)))
+    rotated = table.replace(rotate_key(table.read(), "user_id", keys, max(keys)))
+    run.report(rotated_rows=rotated, retired_paths=table.remove_retired_files())
+    proof = decrypt_column(table.read(), "decrypted_email", "user_id", keys)
     return proof.select("user_id", "key_version", "ciphertext", "decrypted_email", "pseudonym")
 
 

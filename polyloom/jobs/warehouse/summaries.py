@@ -31,7 +31,7 @@ def page_view_warehouse_load(
         day = utc_date("event_time").alias("event_date")
         rows = once(arrived, "event_id", day, "user_id", "page_url", "duration_sec", "country").drop("event_id")
         inserted.append(views.append(rows.withColumn("month", month_label("event_date")), batch))
-        stats.add(per_country.of(rows), batch)
+        stats.add(per_country.of(views.read_last_write()), batch)
     run.report(inserted_per_batch=inserted)
 
     views.compact()

@@ -18,6 +18,8 @@ from polyloom.sources.table import Table
 
 JDBC_URL_SETTING = "spark.polyloom.jdbc.url"
 FACT_COLUMNS = ("order_id", "order_time", "user_id", "product_id", "quantity", "total", "status")
+# A gzip file cannot be split among tasks, so none may grow large.
+EXPORT_FILE_ROWS = 2_000_000
 # The second run is repeated, as it would be after a stop.
 LOAD_CUT_OFFS = ("2025-01-01T00:00", "2025-01-31T22:00", "2025-01-31T22:00", "2025-01-31T23:00")
 
@@ -99,9 +101,11 @@ def daily_event_export(
         events = events.where(in_period("event_time", start, start + timedelta(days=1)))
         days = [f"event_date={start.date()}"]
 
-    export = run.table("lake/csv", "csv", partition_by=["event_date"], compression="gzip")
-    copy = run.table("lake/parquet", partition_by=["event_date"])
-    exported = export.replace_partitions(events.distinct().withColumn("event_date", utc_date("event_time")), days)
+    # One shuffle both brings copies of an event together and gives each task an even share of a few days.
+    dated = events.withColumn("event_date", utc_date("event_time")).repartitionByRange("event_date", "event_id")
+    export = run.table("lake/csv", "csv", partition_by=["event_date"], gather=False, compression="gzip")
+    copy = run.table("lake/parquet", partition_by=["event_date"], gather=False)
+    exported = export.replace_partitions(dated.distinct(), days, maxRecordsPerFile=str(EXPORT_FILE_ROWS))
     run.report(exported_rows=exported, copied_rows=copy.replace_partitions(export.read(days), days))
     per_day = copy.read().groupBy("event_date")
     return per_day.agg(

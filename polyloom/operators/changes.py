@@ -183,7 +183,7 @@ def reserve_stock(orders: DataFrame, stock: DataFrame, item: str, order: Sequenc
     served = replay(known, queue, _reserve, ["quantity"], F.col("_stock"), forecast=_same_consumption)
     outcome = F.when(F.col("applied"), "reserved").when(F.col("quantity") > 0, "out_of_stock").otherwise("bad_quantity")
     decided = served.select(*orders.columns, outcome.alias("outcome"), F.col("state").alias("stock_after"))
-    unknown = supplied.where(F.col("_stock").isNull()).select(*orders.columns, F.lit("unknown_product").alias("outcome"))
+    unknown = supplied.where(F.col("_stock").isNull()).drop("_stock").withColumn("outcome", F.lit("unknown_product"))
     return decided.unionByName(unknown, allowMissingColumns=True)
 
 

@@ -7,11 +7,13 @@ poles. The straight line between two points grows with their great-circle distan
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName, as_column, holds
+from polyloom.functions.columns import ColumnOrName, as_column, named
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.operators.relational import union_tables
 from polyloom.plans.skew import attach, spread, tiled_join
@@ -62,22 +64,15 @@ def count_and_nearest(centres: DataFrame, points: DataFrame, radius_m: float, le
     spots = materialize(spots)
     visits = centres.withColumns({"parent": F.explode(_cubes_around("centre", side)), "counted": F.lit(False)})
     parent_side, findings = side, [centres.select("centre_id")]
+    deeper = F.col("open") & ~F.col("is_leaf")
     while True:
         placed = spots.withColumns({"parent": _cube("point", parent_side), "cube": _cube("point", side)})
-        cubes = placed.groupBy("parent", "cube").agg(
-            F.sum("weight").alias("cube_weight"),
-            ((F.count("*") <= leaf_points) | F.lit(side < _SLACK_M)).alias("is_leaf"),
-            *(F.struct(*(end(f"point.{axis}").alias(axis) for axis in _AXES)).alias(end.__name__) for end in (F.min, F.max)),
-        )
+        # Positions closer than the slack cannot be told apart by splitting.
+        cubes = _summarise_cubes(placed, leaf_points if side > _SLACK_M else math.inf)
         examined = _examine(attach(visits, cubes, ["parent"], "inner"), reach)
-        deeper = F.col("open") & ~F.col("is_leaf")
         examined, measured = materialize_measured(examined, deeper=F.count_if(deeper))
-
         findings.append(examined.where("newly_counted").select("centre_id", F.col("cube_weight").alias("weight")))
-        leaves = attach(spread(examined.where(F.col("open") & F.col("is_leaf"))), placed, ["cube"], "inner")
-        in_range = leaves.withColumn("metres", _arc(_chord_between("centre", "point"))).where(F.col("metres") <= radius_m)
-        uncounted = F.when(~F.col("counted"), F.col("weight")).alias("weight")
-        findings.append(in_range.select("centre_id", uncounted, "id", "metres"))
+        findings.append(_search_leaves(examined.where(F.col("open") & F.col("is_leaf")), placed, radius_m))
         if not measured["deeper"]:
             break
         visits = examined.where(deeper).select("centre_id", "centre", F.col("cube").alias("parent"), "counted")
@@ -97,8 +92,25 @@ def count_and_nearest(centres: DataFrame, points: DataFrame, radius_m: float, le
     )
 
 
+def _summarise_cubes(spots: DataFrame, leaf_points: float) -> DataFrame:
+    """The number of points in each cube, and the corners `min` and `max` of the box around them."""
+    return spots.groupBy("parent", "cube").agg(
+        F.sum("weight").alias("cube_weight"),
+        (F.count("*") <= leaf_points).alias("is_leaf"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("min"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("max"),
+    )
+
+
+def _search_leaves(visits: DataFrame, spots: DataFrame, radius_m: float) -> DataFrame:
+    """The positions in range within the visited cubes, weighted only where their cube is not yet counted."""
+    pairs = attach(spread(visits), spots, ["cube"], "inner")
+    uncounted, metres = F.when(~F.col("counted"), F.col("weight")), _arc(_chord_between("centre", "point"))
+    return pairs.select("centre_id", "id", *named(weight=uncounted, metres=metres)).where(F.col("metres") <= radius_m)
+
+
 def _examine(visits: DataFrame, reach: float) -> DataFrame:
-    """Decide from each cube's bounding box whether it is `newly_counted` whole and whether it must be `open`ed."""
+    """Decide from each cube's bounding box whether it is `newly_counted` whole and whether to `open` it."""
     gaps = [(F.col(f"min.{a}") - F.col(f"centre.{a}"), F.col(f"centre.{a}") - F.col(f"max.{a}")) for a in _AXES]
     bounds = {
         "near": _length(F.greatest(below, above, F.lit(0.0)) for below, above in gaps),
@@ -121,7 +133,7 @@ def _examine(visits: DataFrame, reach: float) -> DataFrame:
 
 
 def _located(rows: DataFrame, role: str) -> DataFrame:
-    valid = rows.where(holds(is_position("lat", "lon")))
+    valid = rows.where(is_position("lat", "lon"))
     return valid.select(F.col("id").alias(f"{role}_id"), _in_space("lat", "lon").alias(role))
 
 
@@ -142,11 +154,11 @@ def _cube(point: str, side: float) -> Column:
 
 def _cubes_around(point: str, side: float) -> Column:
     first = {axis: F.floor(F.col(point)[axis] / side - 0.5) for axis in _AXES}
-    corners = ([(first[axis] + (corner >> bit & 1)).alias(axis) for bit, axis in enumerate(_AXES)] for corner in range(8))
+    corners = product(*([first[axis].alias(axis), (first[axis] + 1).alias(axis)] for axis in _AXES))
     return F.array(*(F.struct(*corner) for corner in corners))
 
 
-def _length(parts) -> Column:
+def _length(parts: Iterable[Column]) -> Column:
     return F.sqrt(sum(part * part for part in parts))
 
 

@@ -31,6 +31,7 @@ class Adjacency:
         links = attach(pairs.where(is_link).withColumnRenamed("src", "id"), hubs, ["id"])
         block = F.coalesce(F.pmod(F.hash("dst"), F.col("blocks")), F.lit(0)).alias("block")
         self._blocks = links.groupBy("id", block).agg(F.collect_list("dst").alias("neighbours"))
+        self._every_block = F.explode(F.sequence(F.lit(0), _block_count() - 1))
 
     def __enter__(self) -> Adjacency:
         self._blocks.persist()
@@ -41,8 +42,7 @@ class Adjacency:
 
     def send(self, states: DataFrame) -> DataFrame:
         """Copy each state, which has `id` and `degree`, once for every neighbour `dst` of its node."""
-        addressed = states.withColumn("block", F.explode(F.sequence(F.lit(0), _block_count() - 1)))
-        delivered = self._blocks.join(addressed, ["id", "block"])
+        delivered = self._blocks.join(states.withColumn("block", self._every_block), ["id", "block"])
         return delivered.select(*states.columns, F.explode("neighbours").alias("dst"))
 
 

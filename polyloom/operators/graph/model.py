@@ -80,11 +80,12 @@ class PropertyGraph:
     def edge_counts(self, label: str) -> DataFrame:
         """`edge_count` per `id` of a label: the edges of any type and direction at the node, a self-loop once."""
         ends = F.array_distinct(F.array(*(F.when(F.col(f"{end}_label") == label, F.col(f"{end}_id")) for end in _ENDS)))
-        return self.edges.select(F.explode(ends).alias("id")).dropna().groupBy("id").agg(F.count("*").alias("edge_count"))
+        touched = self.edges.select(F.explode(ends).alias("id")).dropna()
+        return touched.groupBy("id").agg(F.count("*").alias("edge_count"))
 
-    def aggregate_incoming(self, label: str, **aggregates: Column) -> DataFrame:
-        """The nodes of a label that edges point to, with aggregates over those edges."""
-        incoming = self.edges.where(F.col("dst_label") == label).groupBy(F.col("dst_id").alias("id"))
+    def aggregate_incoming(self, label: str, rel_types: Sequence[str], **aggregates: Column) -> DataFrame:
+        """The nodes of a label that edges of some types point to, with aggregates over those edges."""
+        incoming = self.edges.where(F.col("rel_type").isin(*rel_types)).groupBy(F.col("dst_id").alias("id"))
         return self.find_nodes(label).join(incoming.agg(*named(**aggregates)), "id")
 
     def match(self, hops: Sequence[Hop], start: DataFrame | None = None) -> DataFrame:

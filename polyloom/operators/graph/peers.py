@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.relational import union_tables
-from polyloom.plans.skew import attach, tiled_join, top_per_key, with_group_totals
+from polyloom.plans.skew import attach, spread, tiled_join, top_per_key, with_group_totals
 from polyloom.plans.workspace import materialize, materialize_measured
 
 
@@ -25,7 +25,8 @@ def peer_traits(memberships: DataFrame, traits: DataFrame, few_groups: int = 10)
 
     parts = _through_combinations(members.where(~in_many), traits)
     if measured["in_many"]:
-        met = tiled_join(members.where(in_many).select("person", "group"), members.select(F.col("person").alias("peer"), "group"), "group")
+        everyone = members.select(F.col("person").alias("peer"), "group")
+        met = tiled_join(members.where(in_many).select("person", "group"), everyone, "group")
         pairs = met.select("person", "peer").union(met.select("peer", "person")).where("person != peer").distinct()
         parts.append(attach(pairs, traits.toDF("peer", "trait"), ["peer"], "inner").withColumn("peers", F.lit(1)))
     totals = union_tables(parts).groupBy("person", "trait")
@@ -48,6 +49,6 @@ def _through_combinations(members: DataFrame, traits: DataFrame) -> list[DataFra
     tallies = counts.join(least_two, ["combination", "trait"], "left")
 
     first_other = F.coalesce(F.nullif(F.get("least", 0), F.col("person")), F.get("least", 1)).alias("peer")
-    terms = attach(combinations, tallies, ["combination"], "inner").select("person", "trait", "peers", first_other)
-    oneself = attach(traits, members.select("person").distinct(), ["person"], "left_semi").withColumn("peers", F.lit(-1))
-    return [terms, oneself]
+    terms = attach(spread(combinations), tallies, ["combination"], "inner")
+    own_traits = attach(traits, members.select("person").distinct(), ["person"], "left_semi")
+    return [terms.select("person", "trait", "peers", first_other), own_traits.withColumn("peers", F.lit(-1))]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
 from polyloom.operators.graph.model import reversed_links, undirected
-from polyloom.plans.products import candidate_scores, measure_vias
+from polyloom.plans.products import candidate_scores, hub_size
 from polyloom.plans.skew import attach, spread, top_per_key, with_group_totals
 from polyloom.plans.workspace import materialize
 
@@ -59,21 +59,25 @@ def _best(scores: DataFrame, limit: int) -> DataFrame:
 def _paths_to_strangers(links: DataFrame, middle: DataFrame, limit: int) -> DataFrame:
     """Count the paths over links, middle and links again, to at least the best `limit` nodes not linked to `src`.
 
-    The last two steps are multiplied out in advance, except through hubs. A hub's links stay one list, which each
-    source weights by its number of ways to get to the hub.
+    Each middle step is multiplied out in advance with whichever of its two ends has fewer links. The links of the
+    other end stay one list, so a hub at either end costs no more than its own degree.
     """
-    into, onward = middle.toDF("first", "via"), links.toDF("via", "dst")
-    hubs = measure_vias(into, onward)[0].where("is_hub").select("via")
-    two_steps = attach(attach(spread(onward), hubs, ["via"], "left_anti"), into, ["via"], "inner")
-    to_hubs = attach(links.toDF("src", "first"), attach(into, hubs, ["via"], "left_semi"), ["first"], "inner")
-
-    def list_of(node: str, is_hub: bool):
-        return F.struct(F.col(node).alias("node"), F.lit(is_hub).alias("is_hub")).alias("via")
-
-    entries = two_steps.select(list_of("first", False), "dst").union(
-        attach(onward, hubs, ["via"], "left_semi").select(list_of("via", True), "dst")
-    )
-    uses = links.select("src", list_of("dst", False)).union(to_hubs.select("src", list_of("via", True)))
+    arriving = links.groupBy(F.col("dst").alias("first")).agg(F.count("*").alias("arriving"))
+    leaving = links.groupBy(F.col("src").alias("second")).agg(F.count("*").alias("leaving"))
+    sized = attach(attach(middle.toDF("first", "second"), arriving, ["first"]), leaving, ["second"])
+    to_hub = F.col("leaving") > F.greatest("arriving", F.lit(hub_size(links.sparkSession)))
+    steps = spread(materialize(sized.select("first", "second", to_hub.alias("to_hub"))))
+    into_hubs, onward = steps.where("to_hub"), links.toDF("second", "dst")
+
+    def list_of(node: str) -> Column:
+        return F.struct(F.col(node).alias("node"), F.lit(node == "second").alias("is_hub")).alias("via")
+
+    two_steps = attach(steps.where(~F.col("to_hub")), onward, ["second"], "inner")
+    hub_links = attach(onward, into_hubs.select("second").distinct(), ["second"], "left_semi")
+    entries = two_steps.select(list_of("first"), "dst").union(hub_links.select(list_of("second"), "dst"))
+    outset = links.toDF("src", "first")
+    to_hubs = attach(outset, into_hubs, ["first"], "inner")
+    uses = outset.select("src", list_of("first")).union(to_hubs.select("src", list_of("second")))
     lists = materialize(entries.groupBy("via", "dst").agg(F.count("*").alias("value")))
     weights = materialize(uses.groupBy("src", "via").agg(F.count("*").alias("weight")))
     # A source's neighbours may head its ranking, so look that much further down.

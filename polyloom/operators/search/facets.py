@@ -53,7 +53,8 @@ def histogram_facet(value: ColumnOrName, interval: float) -> Facet:
 def facets(hits: DataFrame, breakdowns: Mapping[str, Facet], **measures: Column) -> DataFrame:
     """`hit_count` and the measures per `facet` and `bucket`. The hits are read and aggregated once for all facets."""
     placed = F.create_map(*(part for name, facet in breakdowns.items() for part in (F.lit(name), facet.buckets)))
-    memberships = hits.select("*", F.explode(placed).alias("facet", "_buckets")).withColumn("bucket", F.explode("_buckets"))
+    per_facet = hits.select("*", F.explode(placed).alias("facet", "_buckets"))
+    memberships = per_facet.withColumn("bucket", F.explode("_buckets"))
     groups = memberships.where(F.col("bucket").isNotNull()).groupBy("facet", "bucket")
     counts = materialize(groups.agg(*named(hit_count=F.count("*"), **measures)))
 
@@ -83,8 +84,8 @@ def top_terms(rows: DataFrame, within: Sequence[str], value: str, size: int = 10
 def with_empty_periods(counts: DataFrame, width: Duration, keys: Sequence[str], count: str) -> DataFrame:
     """Complete a date histogram: every key gets every `bucket` from the first to the last, with a `count` of 0."""
     numbered = counts.withColumn("bucket", bucket_number("bucket", width))
-    grid = _whole_range(numbered, "bucket", keys)
-    return attach(grid, numbered, ["bucket", *keys]).fillna({count: 0}).withColumn("bucket", bucket_start("bucket", width))
+    complete = attach(_whole_range(numbered, "bucket", keys), numbered, ["bucket", *keys]).fillna({count: 0})
+    return complete.withColumn("bucket", bucket_start("bucket", width))
 
 
 def _whole_range(rows: DataFrame, number: str, keys: Sequence[str] = ()) -> DataFrame:

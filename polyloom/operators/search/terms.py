@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName
+from polyloom.functions.columns import ColumnOrName, evaluated_once
 from polyloom.functions.text import matches_glob
 from polyloom.operators.relational import without_keys
 from polyloom.plans.skew import attach, top_per_key
 from polyloom.plans.workspace import materialize
+from polyloom.session import parallelism
 
 MAX_EDITS = 2
 
@@ -35,22 +36,28 @@ def fuzzy_terms(words: DataFrame, vocabulary: DataFrame, edits: Column | int | N
 
     Words and terms are joined on keys that any such pair must share, then compared in full. Short ones become equal
     when up to that many characters are deleted from each. Of a long word cut into one more segment than the edits,
-    one segment survives and stands in the term at nearly the same place.
+    one segment survives and stands in the term at nearly the same place. `vocabulary` is read twice.
     """
     if isinstance(edits, int) and not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must lie between 0 and {MAX_EDITS}, not {edits}")
     allowed = automatic_edits("word") if edits is None else F.lit(edits)
     word, term = F.col("word"), F.col("term")
-    probes = words.select("word").withColumn("allowed", F.least(allowed, F.lit(MAX_EDITS)))
+    probes = materialize(words.select("word", F.least(allowed, F.lit(MAX_EDITS)).alias("allowed")))
     is_short = F.length(word) <= _LONGEST_SHORT_WORD
     word_keys = _deletion_keys(probes.where(is_short), word, F.col("allowed")).unionByName(
         _segment_keys(probes.where(~is_short), word, 0)
     )
     short_terms = vocabulary.where(F.length(term) <= _LONGEST_SHORT_WORD + MAX_EDITS)
     long_terms = vocabulary.where(F.length(term) > _LONGEST_SHORT_WORD - MAX_EDITS)
-    term_keys = _deletion_keys(short_terms, term, F.lit(MAX_EDITS)).unionByName(_segment_keys(long_terms, term, MAX_EDITS))
-    compared = term_keys.join(word_keys, "key").withColumn("edits", F.levenshtein(word, term, MAX_EDITS))
-    return compared.where(F.col("edits").between(0, F.col("allowed"))).select(word, *vocabulary.columns, "edits").distinct()
+    term_keys = _deletion_keys(short_terms, term, F.lit(MAX_EDITS)).unionByName(
+        _segment_keys(long_terms, term, MAX_EDITS)
+    )
+    # The work lies in the matches, not in the few bytes of input, so the tasks must not be coalesced by size.
+    tasks = parallelism(words.sparkSession)
+    candidates = term_keys.repartition(tasks, "key").join(word_keys.repartition(tasks, "key"), "key")
+    compared = candidates.withColumn("edits", evaluated_once(F.levenshtein(word, term, MAX_EDITS)))
+    close = compared.where(F.col("edits").between(0, F.col("allowed")))
+    return close.select(word, *vocabulary.columns, "edits").distinct()
 
 
 def completions(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def completions(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def suggest(words: DataFrame, vocabulary: DataFrame, limit: int = 5) -> DataFrame:
     """For every distinct `word`, the terms with the greatest `doc_count` that complete it, or else that correct it."""
-    words, vocabulary = materialize(words), materialize(vocabulary)
+    words = materialize(words)
 
     def best(candidates: DataFrame, kind: str) -> DataFrame:
         labelled = candidates.select("word", "term", "doc_count", F.lit(kind).alias("kind"))
@@ -81,9 +88,10 @@ def _deletion_keys(rows: DataFrame, text: Column, deletions: Column) -> DataFram
         return F.concat(F.left(value, position - 1), F.substr(value, position + 1))
 
     later, earlier = F.col("_later"), F.col("_earlier")
-    chosen = rows.withColumn("_later", F.explode(F.sequence(F.lit(0), F.when(deletions > 0, F.length(text)).otherwise(0))))
-    before_later = F.when((deletions > 1) & (later > 0), later - 1).otherwise(0)
-    chosen = chosen.withColumn("_earlier", F.explode(F.sequence(F.lit(0), before_later)))
+    last_later = F.when(deletions > 0, F.length(text)).otherwise(0)
+    last_earlier = F.when((deletions > 1) & (later > 0), later - 1).otherwise(0)
+    chosen = rows.withColumn("_later", F.explode(F.sequence(F.lit(0), last_later)))
+    chosen = chosen.withColumn("_earlier", F.explode(F.sequence(F.lit(0), last_earlier)))
     return chosen.select(*rows.columns, F.xxhash64(without(without(text, later), earlier)).alias("key"))
 
 

@@ -22,20 +22,21 @@ def audit_tokens(rows: DataFrame, token: str, secret: bytes, denied_ids: DataFra
     parts = F.split(token, r"\.")
     header, claims = (parse_object(utf8_text(from_base64url(F.get(parts, place)))) for place in (0, 1))
     decoded = rows.withColumn("_token", evaluated_once(F.struct(header.alias("header"), claims.alias("claims"))))
-    decodable = holds((F.array_size(parts) == 3) & F.col("_token.header").isNotNull() & F.col("_token.claims").isNotNull())
-    signature = to_base64url(hmac_sha256(F.substring_index(token, ".", 2), secret))
+    decodable = (F.array_size(parts) == 3) & F.col("_token.header").isNotNull() & F.col("_token.claims").isNotNull()
     algorithm = get_string("_token.header", "$.alg")
+    is_genuine = F.get(parts, 2) == to_base64url(hmac_sha256(F.substring_index(token, ".", 2), secret))
+    is_past = get_number("_token.claims", "$.exp") < moment(as_of).timestamp()
     audited = decoded.withColumn("_token", F.when(decodable, F.col("_token"))).select(
         *(name for name in rows.columns if name != token),
         F.col("_token").isNotNull().alias("decodable"),
         algorithm.alias("algorithm"),
         get_string("_token.claims", "$.sub").alias("subject"),
         get_string("_token.claims", "$.jti").alias("token_id"),
-        holds((algorithm == "HS256") & (F.get(parts, 2) == signature)).alias("signature_ok"),
-        (F.col("_token").isNull() | holds(get_number("_token.claims", "$.exp") < moment(as_of).timestamp())).alias("expired"),
+        holds((algorithm == "HS256") & is_genuine).alias("signature_ok"),
+        (F.col("_token").isNull() | holds(is_past)).alias("expired"),
     )
-    deny_list = denied_ids.toDF("token_id").distinct().withColumn("denied", F.lit(True))
-    return enrich(audited, deny_list, ["token_id"]).withColumn("denied", holds(F.col("denied")) | ~F.col("decodable"))
+    listed = enrich(audited, denied_ids.toDF("token_id").distinct().withColumn("denied", F.lit(True)), ["token_id"])
+    return listed.withColumn("denied", holds(F.col("denied")) | ~F.col("decodable"))
 
 
 def encrypt_column(rows: DataFrame, column: str, context: str, keys: Keyring, version: int) -> DataFrame:

@@ -41,7 +41,8 @@ def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     size = F.sum(F.when(value.isNotNull(), weight).otherwise(0))
     means = counts.groupBy(*keys).agg(F.try_divide(F.sum(value * weight), size).alias("mean"))
     squares = F.sum(F.pow(value - F.col("mean"), 2) * weight)
-    moments = attach(counts, means, keys).groupBy(*keys).agg(
+    centred = attach(counts, means, keys)
+    moments = centred.groupBy(*keys).agg(
         size.alias("value_count"),
         (F.sum(weight) - size).alias("null_count"),
         F.first("mean").alias("mean"),

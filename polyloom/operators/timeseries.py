@@ -106,7 +106,9 @@ def moving_statistics(
     return scored.withColumn("is_anomaly", holds(F.abs("z_score") > threshold)).drop(SLICE)
 
 
-def change_from_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def change_from_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
     """Add the difference between each value and that of the row before it. Reads `rows` more than once."""
 
     def columns(series: WindowSpec) -> dict[str, Column]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from polyloom.functions.columns import ColumnOrName, as_column
+from polyloom.functions.columns import ColumnOrName, as_column, named
 from polyloom.plans.skew import attach
 from polyloom.plans.workspace import materialize
 from polyloom.session import parallelism
@@ -89,16 +89,16 @@ class KeyedOrder:
         order = tuple(as_column(part) for part in order)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
         parts = {"key": key_hash, **{f"order_{number}": part for number, part in enumerate(order)}}
-        position = F.struct(*(part.alias(name) for name, part in parts.items()))
+        position = F.struct(*named(**parts))
         smallest_cut = int(spark.conf.get(LARGE_KEY_SETTING, str(DEFAULT_LARGE_KEY_ROWS))) if keys else 0
 
         # One pseudo-random row from each of a fixed number of lots is a uniform sample of bounded size.
         lots = parallelism(spark) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
-        draw = F.xxhash64(*parts)
         sample = (
-            rows.select(*(part.alias(name) for name, part in parts.items()))
-            .groupBy(F.pmod(draw, F.lit(lots)))
-            .agg(F.count("*").alias("stands_for"), *(F.min_by(name, draw).alias(name) for name in parts))
+            rows.select(*named(**parts))
+            .withColumn("draw", F.xxhash64(*parts))
+            .groupBy(F.pmod("draw", F.lit(lots)))
+            .agg(F.count("*").alias("stands_for"), *(F.min_by(name, "draw").alias(name) for name in parts))
         )
         same_key = Window.partitionBy("key")
         cut_rows = sample.select(

@@ -5,37 +5,39 @@ Recommendations, similarity and batch search all compute
     score(src, dst) = sum over via of weights(src, via) * lists(via, dst)
 
 and keep the best few `dst` per `src`. A hub, that is a `via` with many sources and a long list, makes the plain
-join quadratic. It is avoided exactly: a `dst` that a source reaches only through hubs can be among its best only
-if it is among the best of those hubs alone. That shortlist is computed once for all sources with the same hubs,
-and what hubs add to any other candidate is looked up rather than enumerated.
+join quadratic. That is avoided exactly: a `dst` that a source reaches only through some of its lists can be among
+its best only if it is among the best of those lists alone. So each source's hubs are put in a chain, longest first,
+and every distinct start of a chain gets one shortlist, made from the previous shortlist and one more hub's list.
+What the hubs add to any other candidate is looked up rather than enumerated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.plans.ordered import number_rows
-from polyloom.plans.skew import attach, latest, spread, tiled_join
+from polyloom.plans.skew import attach, latest, spread, top_per_key
 from polyloom.plans.workspace import materialize, materialize_measured
 
-# A `via` is a hub if it has more sources than this setting and a longer list. Joining all others yields at most
-# this many rows per input row.
+# A `via` is a hub if it has more sources than this and a longer list. Joining all others yields at most this many
+# rows per input row.
 HUB_SIZE_SETTING = "spark.polyloom.hubSize"
-DEFAULT_HUB_SIZE = 256
+DEFAULT_HUB_SIZE = 16
+# Shortlists take several extra stages, so they are only made where they save more joined rows than this.
+HUB_SAVING_SETTING = "spark.polyloom.hubSavingRows"
+DEFAULT_HUB_SAVING = 5_000_000
 SCORE_DIGITS = 6
 
+_LONGEST_CHAIN = 8
+
 
-def measure_vias(incoming: DataFrame, outgoing: DataFrame) -> tuple[DataFrame, int]:
-    """Every `via` on both sides with the `length` of its outgoing list and `is_hub`, and the number of hubs."""
-    hub_size = int(incoming.sparkSession.conf.get(HUB_SIZE_SETTING, str(DEFAULT_HUB_SIZE)))
-    ends = incoming.select("via", F.lit(False).alias("outgoing")).union(outgoing.select("via", F.lit(True)))
-    narrower_side = F.least(F.count_if("outgoing"), F.count_if(~F.col("outgoing")))
-    sizes = ends.groupBy("via").agg(F.count_if("outgoing").alias("length"), narrower_side.alias("narrower"))
-    joinable = sizes.where(F.col("narrower") > 0).select("via", "length", (F.col("narrower") > hub_size).alias("is_hub"))
-    stored, measured = materialize_measured(joinable, hubs=F.count_if("is_hub"))
-    return stored, measured["hubs"]
+def hub_size(spark: SparkSession) -> int:
+    """The session's value of `HUB_SIZE_SETTING`."""
+    return int(spark.conf.get(HUB_SIZE_SETTING, str(DEFAULT_HUB_SIZE)))
 
 
 def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame, per_score: bool = False) -> DataFrame:
@@ -46,61 +48,88 @@ def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame, pe
     rounded to `SCORE_DIGITS`, then `dst`. With `per_score` it means under any ranking that never prefers a lower
     score with a greater `dst`.
     """
-    vias, hub_count = measure_vias(weights, lists)
-    if not hub_count:
-        return _sum_paths(attach(spread(weights), lists, ["via"], "inner"))
-
-    sized = attach(weights, vias, ["via"], "inner")
-    members = materialize(_hub_profiles(sized, depths))
-    hub_weights = materialize(attach(sized.where("is_hub"), members, ["src"], "inner"))
-    hub_lists = materialize(attach(lists, vias.where("is_hub").select("via"), ["via"], "left_semi"))
-
-    # Each distinct profile is now one source. Its longest list is in turn only read from the top.
-    profiles = hub_weights.groupBy(F.col("group").alias("src"), "via", "weight", "length")
-    profile_weights = profiles.agg(F.max("depth").alias("depth"))
-    longest = materialize(latest(profile_weights, ["src"], ["length", "via"]))
-    shorter = materialize(profile_weights.join(longest, ["src", "via"], "left_anti"))
-    hub_entries = hub_lists.select(F.col("via").alias("group"), "dst", F.col("value").alias("score"))
-    list_tops = _leading(hub_entries, longest.withColumnRenamed("via", "group"), per_score)
-    profile_scores = _add_lookups(_sum_paths(tiled_join(shorter, hub_lists, "via"), list_tops), longest, hub_lists)
-
-    profile_tops = _leading(materialize(profile_scores.withColumnRenamed("src", "group")), members, per_score)
-    expanded = materialize(weights.join(hub_weights, ["src", "via"], "left_anti"))
-    reached = _sum_paths(attach(spread(expanded), lists, ["via"], "inner"), profile_tops)
-    return _add_lookups(reached, hub_weights, hub_lists)
-
-
-def _hub_profiles(sized: DataFrame, depths: DataFrame) -> DataFrame:
-    """(src, group, depth) for the sources whose hubs cost more to expand than to look up.
-
-    `group` is a 128-bit fingerprint of the source's hubs and their weights.
+    worthwhile = int(weights.sparkSession.conf.get(HUB_SAVING_SETTING, str(DEFAULT_HUB_SAVING)))
+    vias, hub_paths = _measure_vias(weights, lists)
+    levels = deepest = 0
+    if hub_paths > worthwhile:
+        chains = materialize(_hub_chains(attach(weights, vias, ["via"], "inner"), depths))
+        levels, deepest = _useful_levels(chains, worthwhile)
+    if not levels:
+        return _sum_paths(weights, lists)
+
+    chains = chains.where(F.col("level") <= levels)
+    hub_lists = materialize(attach(lists, chains.select("via").distinct(), ["via"], "left_semi"))
+    shortlists = []
+    for level in range(1, levels + 1):
+        # Each distinct start of a chain acts as one source, which asks as deeply as the most demanding real one.
+        starts = latest(chains.where(F.col("level") == level), ["chain"], ["depth"])
+        starts = materialize(starts.withColumns({"src": F.col("chain"), "chain": F.col("shorter_chain")}))
+        scores = _sum_paths(starts, hub_lists, _leading(starts, shortlists[-1]) if shortlists else None)
+        if shortlists:
+            scores = _add_lookups(scores, starts.select("src", F.inline("earlier")), hub_lists)
+        shortlists.append(_shortlist(scores.withColumnRenamed("src", "chain"), deepest, per_score))
+
+    leading = _leading(latest(chains, ["src"], ["level"]), reduce(DataFrame.union, shortlists))
+    others = materialize(weights.join(chains, ["src", "via"], "left_anti"))
+    return _add_lookups(_sum_paths(others, lists, leading), chains, hub_lists)
+
+
+def _measure_vias(weights: DataFrame, lists: DataFrame) -> tuple[DataFrame, float]:
+    """Every `via` with the `length` of its list and `is_hub`, and the number of rows that joining the hubs gives."""
+    ends = weights.select("via", F.lit(False).alias("listed")).union(lists.select("via", F.lit(True)))
+    sources, length = F.count_if(~F.col("listed")), F.count_if("listed")
+    is_hub = F.least(sources, length) > hub_size(weights.sparkSession)
+    sizes = ends.groupBy("via").agg(sources.alias("sources"), length.alias("length"), is_hub.alias("is_hub"))
+    hub_paths = sum_or_zero(F.when(F.col("is_hub"), F.col("sources").cast("double") * F.col("length")))
+    stored, measured = materialize_measured(sizes.where(F.col("sources") > 0), hub_paths=hub_paths)
+    return stored, measured["hub_paths"]
+
+
+def _hub_chains(sized: DataFrame, depths: DataFrame) -> DataFrame:
+    """The hubs of each source that cost more to expand than to look up, numbered by `level`.
+
+    `chain` is a 128-bit fingerprint of the hubs and weights up to this one, and `earlier` lists those before it.
     """
+    plain = sized.groupBy("src").agg(sum_or_zero(F.when(~F.col("is_hub"), F.col("length"))).alias("plain_paths"))
+    hubs = attach(sized.where("is_hub"), plain.join(depths, "src"), ["src"], "inner")
+    costly = hubs.where(F.col("length") > F.col("plain_paths") + F.col("depth"))
+    longest_first = [F.desc("length"), "via"]
+    so_far = Window.partitionBy("src").orderBy(*longest_first)
+    hub = F.struct("via", "weight")
+
+    def fingerprint(chain: Column) -> Column:
+        return F.struct(*(F.xxhash64(F.lit(half), chain).alias(half) for half in ("high", "low")))
+
+    numbered = top_per_key(costly, ["src"], longest_first, _LONGEST_CHAIN, "level")
+    linked = numbered.withColumn("earlier", F.collect_list(hub).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    prints = {"chain": fingerprint(F.array_append("earlier", hub)), "shorter_chain": fingerprint(F.col("earlier"))}
+    return linked.select("src", "via", "weight", "length", "depth", "level", "earlier").withColumns(prints)
+
+
+def _useful_levels(chains: DataFrame, worthwhile: int) -> tuple[int, int]:
+    """The last level at which sharing saves enough rows, and the greatest depth that any source asks for."""
+    starts = chains.groupBy("level", "chain", "length").agg(F.count("*").alias("users"), F.max("depth").alias("depth"))
+    saving = F.sum((F.col("users") - F.col("level")).cast("double") * F.col("length"))
+    levels = starts.groupBy("level").agg(saving, F.max("depth")).collect()
+    last = max((level for level, saved, _ in levels if saved > worthwhile), default=0)
+    return last, max((depth for _, _, depth in levels), default=0)
+
+
+def _shortlist(scores: DataFrame, depth: int, per_score: bool) -> DataFrame:
+    """The first `depth` entries of every chain as (chain, place, dst)."""
+    keys, order = (["chain", "score"], ["dst"]) if per_score else (["chain"], [-F.round("score", SCORE_DIGITS), "dst"])
+    numbered = number_rows(materialize(scores), keys, order, "place")
+    return materialize(numbered.where(F.col("place") <= depth).select("chain", "place", "dst"))
+
 
-    def on_hubs(value: Column) -> Column:
-        return F.when(F.col("is_hub"), value)
-
-    halves = (F.bit_xor(on_hubs(F.xxhash64(F.lit(half), "via", "weight"))).alias(half) for half in ("high", "low"))
-    sources = sized.groupBy("src").agg(
-        F.struct(*halves).alias("group"),
-        F.count_if("is_hub").alias("hubs"),
-        F.sum(on_hubs(F.col("length"))).alias("hub_paths"),
-        F.sum("length").alias("paths"),
-    )
-    lookups = (F.col("paths") - F.col("hub_paths") + F.col("depth")) * F.col("hubs")
-    return sources.join(depths, "src").where(lookups < F.col("hub_paths")).select("src", "group", "depth")
-
-
-def _leading(entries: DataFrame, requests: DataFrame, per_score: bool) -> DataFrame:
-    """For each request (src, group, depth), the first `depth` of the entries (group, dst, score) as (src, dst)."""
-    if per_score:
-        numbered = number_rows(entries, ["group", "score"], ["dst"], "place")
-    else:
-        numbered = number_rows(entries, ["group"], [-F.round("score", SCORE_DIGITS), "dst"], "place")
+def _leading(requests: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """For each request (src, chain, depth), that many entries of the chain's shortlist as (src, dst)."""
     places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("depth").cast("long"))).alias("place")
-    return attach(requests.select("src", "group", places), numbered, ["group", "place"], "inner").select("src", "dst")
+    return attach(requests.select("src", "chain", places), shortlist, ["chain", "place"], "inner").select("src", "dst")
 
 
-def _sum_paths(paths: DataFrame, further_pairs: DataFrame | None = None) -> DataFrame:
+def _sum_paths(weights: DataFrame, lists: DataFrame, further_pairs: DataFrame | None = None) -> DataFrame:
+    paths = attach(spread(weights), spread(lists), ["via"], "inner")
     terms = paths.select("src", "dst", (F.col("weight") * F.col("value")).alias("score"))
     if further_pairs is not None:
         terms = terms.unionByName(further_pairs.withColumn("score", F.lit(0)))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName, all_of, as_column
+from polyloom.functions.columns import ColumnOrName, all_of, as_column, named
 from polyloom.session import parallelism
 
 _RANGE_BLOCK = 4096
@@ -27,7 +27,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group without bringing the group into one task, as a window would."""
-    return attach(rows, rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())), keys)
+    return attach(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
@@ -94,11 +94,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], choose, order: Sequence[ColumnOrName], totals: dict[str, Column]
+    rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[ColumnOrName], totals: dict[str, Column]
 ) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(
-        choose(F.struct(*values), F.struct(*order)).alias("_row"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return picked.select(*(name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns), *totals)
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    picked = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row"), *named(**totals))
+    return picked.select(*(name if name in keys else f"_row.`{name}`" for name in rows.columns), *totals)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,8 @@ from polyloom.sources.filesystem import Folder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -26,9 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:16]}")
+def fresh_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """An unused path in the shared folder; unless `lasting`, within the current `scratch_space`."""
+    scratch = None if lasting else _scratch.get()
+    return join_path(scratch or shared_folder(spark), f"{label}-{uuid.uuid4().hex[:16]}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate results of a block in a new folder, and remove that at its end.
+
+    DataFrames from the block may depend on those results, so write or collect them inside it.
+    """
+    shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    token = _scratch.set(shared.path(name))
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        shared.remove(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

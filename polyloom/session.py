@@ -20,6 +20,15 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Jobs of many short steps otherwise spend much of their time recording call sites and compiling code again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `SQL_DEFAULTS` to a session, keeping every value that its owner has already chosen."""
@@ -33,9 +42,7 @@ def build_session(
     app_name: str = "polyloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a configured session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

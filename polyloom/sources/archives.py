@@ -88,8 +88,8 @@ def describe_archives(files: DataFrame, key: str) -> DataFrame:
             F.when(readable, saving).alias("saving_percent"),
         )
     )
-    unknown = labelled.where(F.col("archive_format").isNull()).select(*identity, F.lit("unknown_format").alias("status"))
-    return listed.unionByName(unknown, allowMissingColumns=True).select(
+    unknown = labelled.where(F.col("archive_format").isNull()).select(*identity)
+    return listed.unionByName(unknown.withColumn("status", F.lit("unknown_format")), allowMissingColumns=True).select(
         key, "archive_format", "status", "archive_size", "files_count", "dirs_count", "total_size", "saving_percent"
     )
 

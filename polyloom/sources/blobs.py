@@ -18,6 +18,7 @@ import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -69,32 +70,37 @@ def decode_files(
     nothing = (None,) * (len(decoded) - 1)
     keep = list(keep)
 
-    def rows_of(name: str, content: bytes) -> list[tuple]:
+    def rows_of(name: str, content: bytes) -> Iterator[tuple]:
         try:
-            rows = [(*row, None) for row in decoder(name, content)]
+            rows = iter(decoder(name, content))
+            head = list(islice(rows, _BATCH_ROWS))
+            is_large = sum(1 for _ in rows) > 0
         except _DAMAGE as error:
-            return [(*nothing, f"{UNREADABLE_FILE}: {type(error).__name__}: {error}")]
-        return rows or [(*nothing, None)] * keep_empty
+            yield *nothing, f"{UNREADABLE_FILE}: {type(error).__name__}: {error}"
+            return
+        # A large file has now been checked to its end, and is decoded again rather than held in memory.
+        for row in decoder(name, content) if is_large else head or [nothing] * keep_empty:
+            yield *row, None
 
-    def assemble(source: pa.RecordBatch, owners: list[int], rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(rows), _BATCH_ROWS):
-            part = slice(start, start + _BATCH_ROWS)
-            kept = [source[name].take(owners[part]) for name in keep]
-            columns = zip(zip(*rows[part], strict=True), arrow_fields.types, strict=True)
-            yield pa.record_batch(kept + [pa.array(*column) for column in columns], keep + arrow_fields.names)
+    def assemble(source: pa.RecordBatch, owners: list[int], rows: list[tuple]) -> pa.RecordBatch:
+        kept = [source[name].take(owners) for name in keep]
+        columns = zip(zip(*rows, strict=True), arrow_fields.types, strict=True)
+        return pa.record_batch(kept + [pa.array(*column) for column in columns], keep + arrow_fields.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, rows, size = [], [], 0
             for index, (name, cell) in enumerate(zip(batch["_name"], batch["_content"], strict=True)):
                 content = cell.as_py()
-                rows += rows_of(name.as_py(), content)
-                owners += [index] * (len(rows) - len(owners))
                 size += len(content)
-                if len(rows) >= _BATCH_ROWS or size >= _BATCH_INPUT_BYTES:
-                    yield from assemble(batch, owners, rows)
-                    owners, rows, size = [], [], 0
-            yield from assemble(batch, owners, rows)
+                for row in rows_of(name.as_py(), content):
+                    owners.append(index)
+                    rows.append(row)
+                    if len(rows) >= _BATCH_ROWS or size >= _BATCH_INPUT_BYTES:
+                        yield assemble(batch, owners, rows)
+                        owners, rows, size = [], [], 0
+            if rows:
+                yield assemble(batch, owners, rows)
 
     present = files.where(F.col("content").isNotNull())
     narrow = present.select(*keep, F.col("object_key").alias("_name"), F.col("content").alias("_content"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.plans.workspace import materialize
+from polyloom.sources.filesystem import Folder, save_from_task
 from polyloom.sources.records import Schema
 
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -72,3 +75,25 @@ def read_objects(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
         F.col("length").alias("size_bytes"),
         "content",
     )
+
+
+def write_objects(files: DataFrame, path: str) -> DataFrame:
+    """Store rows of a distinct `object_key` and its `content` as files under a new folder, and list them.
+
+    A key that is not a plain relative path, such as one with "..", is not written and listed with a null `size_bytes`.
+    """
+    folder_uri = Folder(files.sparkSession, path).create_empty()
+
+    def save(key: str, content: bytes) -> int | None:
+        if {"", ".", ".."} & set(key.split("/")):
+            return None
+        save_from_task(folder_uri, key, content)
+        return len(content)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, contents in batches:
+            sizes = [save(key.as_py(), content.as_py()) for key, content in zip(keys, contents, strict=True)]
+            yield pa.record_batch({"object_key": keys, "size_bytes": pa.array(sizes, pa.int64())})
+
+    present = files.select("object_key", "content").dropna()
+    return materialize(present.mapInArrow(run, "object_key string, size_bytes bigint"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polyloom.functions.columns import named
+from polyloom.functions.numeric import sum_or_zero
 from polyloom.sources.files import reader, writer
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema, as_struct, no_rows
@@ -47,7 +48,11 @@ def partition_values(partition: str) -> dict[str, str]:
 
 
 class Table:
-    """A versioned folder of files. An existing table keeps the layout that it was created with."""
+    """A versioned folder of files. An existing table keeps the layout that it was created with.
+
+    Every file is sorted by `sort_by`. Rows are shuffled so that each partition gets few files, and a large one
+    several; turn `gather` off where they already arrive grouped by partition.
+    """
 
     def __init__(
         self,
@@ -56,6 +61,7 @@ class Table:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        gather: bool = True,
         **write_options: str,
     ):
         self.spark = spark
@@ -66,9 +72,11 @@ class Table:
             "format": file_format,
             "partition_by": list(partition_by),
             "sort_by": list(sort_by),
+            "gather": gather,
             "options": write_options,
             "schema": None,
             "writes": {},
+            "last_write": None,
             "batches": {},
         }
         self.refresh()
@@ -123,18 +131,11 @@ class Table:
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the table, of some partitions, or of an earlier version."""
         state = self._state if version is None else self._state_of(version)
-        if state["schema"] is None:
-            raise FileNotFoundError(f"there is no table at {self.folder.uri}")
-        schema = StructType.fromJson(state["schema"])
-        paths = []
-        for name, write in state["writes"].items():
-            wanted = [part for part in write["partitions"] if partitions is None or part in partitions]
-            whole = len(wanted) == write["partitions_written"]
-            paths += [self.folder.path(name)] if whole else [self.folder.path(name, part) for part in wanted]
-        if not paths:
-            return no_rows(self.spark, schema)
-        source = reader(self.spark, state["format"], basePath=self.folder.uri, lineSep="\n")
-        return source.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string")).load(paths).select(*schema.names)
+        return self._scan(state, [p for p in _pieces(state) if partitions is None or p.partition in partitions])
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the most recent write added."""
+        return self._scan(self._state, [piece for piece in self.pieces() if piece.write == self._state["last_write"]])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number. New columns extend the schema and read as null in older rows."""
@@ -151,10 +152,14 @@ class Table:
         return self._write(rows, self._extended_schema(rows.schema), partitions, batch, options)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
-        """Take partitions out of the table; all of them truncate it."""
+        """Take partitions out of the table."""
         if partitions:
             self._commit(writes=self._writes_without(partitions))
 
+    def truncate(self) -> None:
+        """Take all rows out of the table."""
+        self.drop_partitions(self.partitions())
+
     def compact(
         self,
         partitions: Collection[str] | None = None,
@@ -165,19 +170,18 @@ class Table:
         partitions = self.partitions(more_pieces_than=1) if partitions is None else partitions
         if partitions:
             rows = self.read(partitions) if combine is None else combine(self.read(partitions))
-            self.replace_partitions(rows.hint("rebalance"), partitions, **options)
+            self.replace_partitions(rows.hint("rebalance", *self.partition_by), partitions, **options)
 
     def statistics(self, **measures: Column) -> DataFrame:
         """`row_count`, `file_count`, `size_bytes` and any further aggregates per partition, from the files."""
         rows = self.read()
         file = F.col("_metadata") if self.pieces() else F.lit(None).cast("struct<file_path:string,file_size:bigint>")
-        files = F.collect_set(F.struct(file["file_path"], file["file_size"].alias("size")))
-        return rows.groupBy(*self.partition_by).agg(
-            F.count("*").alias("row_count"),
-            F.size(files).alias("file_count"),
-            F.aggregate(files, F.lit(0).cast("long"), lambda total, entry: total + entry["size"]).alias("size_bytes"),
-            *named(**measures),
-        )
+        files = rows.select(*self.partition_by, file["file_path"], file["file_size"].alias("size")).distinct()
+        sizes = files.groupBy(*self.partition_by).agg(*named(file_count=F.count("*"), size_bytes=sum_or_zero("size")))
+        contents = rows.groupBy(*self.partition_by).agg(*named(row_count=F.count("*"), **measures))
+        both = contents.unionByName(sizes, allowMissingColumns=True)
+        figures = (F.first(name, ignorenulls=True).alias(name) for name in both.columns[len(self.partition_by) :])
+        return both.groupBy(*self.partition_by).agg(*figures)
 
     def remove_retired_files(self) -> list[str]:
         """Free the storage of replaced and dropped pieces that this object wrote; their versions become unreadable.
@@ -191,6 +195,20 @@ class Table:
         known = {piece for version in range(1, self.version) for piece in _pieces(self._state_of(version))}
         return sorted(self.folder.path(*piece) for piece in known - live if self.folder.exists("/".join(piece)))
 
+    def _scan(self, state: dict, pieces: list[Piece]) -> DataFrame:
+        if state["schema"] is None:
+            raise FileNotFoundError(f"there is no table at {self.folder.uri}")
+        schema = StructType.fromJson(state["schema"])
+        if not pieces:
+            return no_rows(self.spark, schema)
+        # A write that is wanted whole is listed as one folder.
+        wanted = Counter(piece.write for piece in pieces)
+        whole = {write for write, count in wanted.items() if count == state["writes"][write]["partitions_written"]}
+        paths = {self.folder.path(piece.write, "" if piece.write in whole else piece.partition) for piece in pieces}
+        source = reader(self.spark, state["format"], basePath=self.folder.uri, lineSep="\n")
+        stored = source.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string")).load(sorted(paths))
+        return stored.select(*schema.names)
+
     def _write(
         self, rows: DataFrame, schema: StructType, stale: Collection[str] | None, batch: Batch | None, options: dict
     ) -> int:
@@ -199,11 +217,8 @@ class Table:
         name = f"{_WRITE_COLUMN}={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         options = self._state["options"] | options
         sort_by, written = self._state["sort_by"], Observation()
-        if self.partition_by:
-            # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
+        if self.partition_by and self._state["gather"]:
             rows = rows.hint("rebalance", *self.partition_by)
-        elif sort_by:
-            rows = rows.repartitionByRange(*sort_by)
         rows = rows.observe(written, F.count("*").alias("rows"))
         if sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
@@ -215,7 +230,7 @@ class Table:
         if partitions:
             writes[name] = {"partitions": partitions, "partitions_written": len(partitions), "options": options}
         batches = self._state["batches"] | ({batch.source: batch.number} if batch else {})
-        self._commit(schema=schema.jsonValue(), writes=writes, batches=batches)
+        self._commit(schema=schema.jsonValue(), writes=writes, last_write=name, batches=batches)
         return written.get["rows"]
 
     def _partitions_in(self, write: str) -> list[str]:

@@ -18,9 +18,9 @@ from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from polyloom.functions.columns import ColumnOrName
 from polyloom.functions.text import parse_as
@@ -63,14 +63,14 @@ def read_sheets(files: DataFrame, schema: Schema, sheet: str | None = None, keep
     that are damaged or lack the sheet give a row with a `problem`.
     """
     schema = as_struct(schema)
-    numeric = [isinstance(item.dataType, NumericType) for item in schema]
+    width, numeric = len(schema), {place for place, item in enumerate(schema) if isinstance(item.dataType, NumericType)}
 
     def split(_: str, content: bytes) -> Iterator[tuple]:
         for cells in _sheet_rows(content, sheet):
-            found = (cells.get(place, (None, False)) for place in range(len(numeric)))
-            yield ([text if is_number or not wanted else None for (text, is_number), wanted in zip(found, numeric)],)
+            usable = {place: text for place, (text, is_number) in cells.items() if is_number or place not in numeric}
+            yield ([usable.get(place) for place in range(width)],)
 
-    def typed(place: int, item):
+    def typed(place: int, item: StructField) -> Column:
         text = F.get("fields", place)
         if isinstance(item.dataType, IntegralType):
             return F.round(text.try_cast("decimal(38,9)")).try_cast(item.dataType)

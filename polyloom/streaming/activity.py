@@ -52,6 +52,10 @@ def outages(spans: DataFrame, keys: Sequence[str], timeout: Duration) -> DataFra
 
     A key's last span is measured against the newest activity of any key; `back_at` is then null.
     """
-    following = F.lead("first_ts").over(Window.partitionBy(*keys).orderBy("first_ts"))
-    ends = spans.select(*keys, *named(last_seen=F.col("last_ts"), offline_at=shift("last_ts", timeout), back_at=following))
+    ends = spans.select(
+        *keys,
+        F.col("last_ts").alias("last_seen"),
+        shift("last_ts", timeout).alias("offline_at"),
+        F.lead("first_ts").over(Window.partitionBy(*keys).orderBy("first_ts")).alias("back_at"),
+    )
     return ends.where(F.coalesce("back_at", spans.agg(F.max("last_ts")).scalar()) > F.col("offline_at"))

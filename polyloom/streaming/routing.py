@@ -35,13 +35,9 @@ def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
         F.concat(F.lit(r"(?s)\A"), key_pattern, F.lit(r"\z")).alias("pattern"),
         F.when(kind == "headers", F.map_entries("headers")).alias("headers"),
     )
-    queues = bindings.groupBy(F.col("exchange_name").alias("_exchange"), "queue_name").agg(F.collect_list(rule).alias("_rules"))
-
-    def accepts(bound: Column) -> Column:
-        has_headers = F.forall(bound["headers"], lambda wanted: holds(F.col("headers")[wanted["key"]] == wanted["value"]))
-        return F.rlike(F.concat(F.lit("."), "topic"), bound["pattern"]) & F.coalesce(has_headers, F.lit(True))
-
-    reaches = (F.col("exchange_name") == F.col("_exchange")) & F.exists("_rules", accepts)
+    per_queue = bindings.groupBy(F.col("exchange_name").alias("_exchange"), "queue_name")
+    queues = per_queue.agg(F.collect_list(rule).alias("_rules"))
+    reaches = (F.col("exchange_name") == F.col("_exchange")) & F.exists("_rules", _accepts)
     return messages.join(queues, reaches, "left").drop("_exchange", "_rules")
 
 
@@ -60,6 +56,11 @@ def deliver(messages: DataFrame, topic_filters: Sequence[str]) -> DataFrame:
     return messages.withColumn("topic_filter", F.explode(matching)).where(F.col("topic_filter").isNotNull())
 
 
+def _accepts(rule: Column) -> Column:
+    has_headers = F.forall(rule["headers"], lambda wanted: holds(F.col("headers")[wanted["key"]] == wanted["value"]))
+    return F.rlike(F.concat(F.lit("."), "topic"), rule["pattern"]) & F.coalesce(has_headers, F.lit(True))
+
+
 def _word_pattern(word: Column) -> Column:
     """The pattern for one word of a binding, including the dot before it."""
     return F.when(word == "*", r"\.[^.]*").when(word == "#", r"(?:\..*)?").otherwise(_literal_word(word))

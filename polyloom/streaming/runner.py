@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polyloom.plans.workspace import scratch_space
 from polyloom.sources.records import Schema
 from polyloom.sources.table import Batch
 
@@ -51,7 +52,8 @@ def run_stream(stream: DataFrame, checkpoint: str, sink: Sink, mode: str = "appe
         try:
             # Counting also commits the stream's state when the sink skips a batch that it already has.
             passed += rows.count()
-            sink(rows, Batch("stream", number))
+            with scratch_space(stream.sparkSession):
+                sink(rows, Batch("stream", number))
         finally:
             rows.unpersist()
 

@@ -10,7 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName, as_column, evaluated_once
+from polyloom.functions.columns import ColumnOrName, as_column, evaluated_once, named
 from polyloom.functions.variants import conform, parse_object, to_json_text
 from polyloom.plans.skew import attach
 from polyloom.sources.filesystem import Folder
@@ -24,7 +24,7 @@ MESSAGE_SCHEMA = "topic string, msg_key string, payload string"
 def to_messages(rows: DataFrame, topic: str, key: ColumnOrName, payload: Column | None = None) -> DataFrame:
     """Rows as keyed messages. The payload is a JSON object of all columns unless another is given."""
     payload = to_json_text(*rows.columns) if payload is None else payload.cast("string")
-    return rows.select(F.lit(topic).alias("topic"), as_column(key).cast("string").alias("msg_key"), payload.alias("payload"))
+    return rows.select(*named(topic=F.lit(topic), msg_key=as_column(key).cast("string"), payload=payload))
 
 
 def decode_payloads(messages: DataFrame, schema: Schema) -> DataFrame:
@@ -87,7 +87,7 @@ class KafkaTopics:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's records as messages. Topic, `partition` and `offset` identify one; of a repeated header the last counts."""
+    """Kafka's records as messages, identified by topic, `partition` and `offset`. The last of a header counts."""
 
     def last_value(name: Column) -> Column:
         return F.element_at(F.filter("headers", lambda header: header["key"] == name), -1)["value"].cast("string")

@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from polyloom.plans.ordered import LARGE_KEY_SETTING
-from polyloom.plans.products import HUB_SIZE_SETTING
 from polyloom.session import build_session
 from polyloom.sources.records import from_records
-from tests.support.settings import session_settings
+from tests.support.settings import EVERYTHING_IS_HOT, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +40,19 @@ def frame(spark):
     return lambda schema, *rows: from_records(spark, rows, schema)
 
 
+@pytest.fixture
+def evaluate(frame):
+    """Applies an expression to values of the column `x`, and returns the results in order."""
+
+    def apply(expression, values, data_type="string"):
+        rows = frame(f"x {data_type}", *((value,) for value in values))
+        return rows.select(expression).toArrow().column(0).to_pylist()
+
+    return apply
+
+
 @pytest.fixture
 def everything_is_hot(spark):
     """Makes small inputs take the paths meant for huge keys and hubs."""
-    with session_settings(spark, {LARGE_KEY_SETTING: 0, HUB_SIZE_SETTING: 3}):
+    with session_settings(spark, EVERYTHING_IS_HOT):
         yield

@@ -48,9 +48,13 @@ def _grouped(rows, key):
     return groups.items()
 
 
-def _text(row):
+def _plain(row):
     codec = {"gz": gzip, "bz2": bz2, "xz": lzma}.get(row["object_key"].split(".")[-1])
-    return _or_none(lambda: (codec.decompress(row["content"]) if codec else row["content"]).decode("utf-8-sig")) or ""
+    return codec.decompress(row["content"]) if codec else row["content"]
+
+
+def _text(row):
+    return _or_none(lambda: _plain(row).decode("utf-8-sig")) or ""
 
 
 def _cents(number):
@@ -173,6 +177,15 @@ def _api_products(shop):
     return {item["id"]: item for page in pages for item in page if type(_or_none(lambda: item["id"])) is int}
 
 
+def catalog_api_drift(shop):
+    table = {row["product_id"]: (row["product_name"], row["category"]) for row in read_table(shop, "products")}
+    api = {key: (item.get("name"), item.get("category")) for key, item in _api_products(shop).items()}
+    for key in table | api:
+        if table.get(key) != api.get(key):
+            change = "added" if key not in table else "removed" if key not in api else "changed"
+            yield key, change, *table.get(key, (None, None)), *api.get(key, (None, None))
+
+
 def multi_source_category_revenue(shop):
     products, users = _api_products(shop), {row["user_id"] for row in read_table(shop, "user_profiles")}
     recent = (row for row in read_table(shop, "shop_orders") if row["order_time"] >= utc("2025-01-02"))
@@ -279,6 +292,11 @@ def log_file_parse(shop):
                 yield row["version_id"], number, *[None] * 5, line
 
 
+def log_files_recompress(shop):
+    contents = {row["version_id"]: _or_none(_plain, row) for row in _files(shop, "log-files")}
+    return [(key, len(data), hashlib.sha256(data).hexdigest()) for key, data in contents.items() if data is not None]
+
+
 def folder_backup_restore(shop):
     for key, row in {row["object_key"]: row for row in _objects(shop, "shared-files")}.items():
         if not row["is_delete_marker"] and row["content"] is not None and not key.endswith(".tmp"):

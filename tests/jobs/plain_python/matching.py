@@ -40,6 +40,26 @@ def search_fuzzy(shop):
                 yield word, term, edits, products
 
 
+def relevance(documents, terms):
+    """BM25 per document id, for documents given as lists of terms."""
+    documents = {key: words for key, words in documents.items() if words}
+    scores = Counter()
+    for term in terms:
+        holders = {key: words for key, words in documents.items() if term in words}
+        rarity = math.log(1 + (len(documents) - len(holders) + 0.5) / (len(holders) + 0.5))
+        mean_length = sum(map(len, documents.values())) / len(documents)
+        for key, words in holders.items():
+            found = words.count(term)
+            scores[key] += rarity * 2.2 * found / (found + 1.2 * (0.25 + 0.75 * len(words) / mean_length))
+    return scores
+
+
+def search_typo_tolerant(shop):
+    terms = {term for term in _vocabulary(shop) for word in ("wireles", "keybord") if edit_distance(word, term) <= 2}
+    names = {row["product_id"]: words_of(row["product_name"]) for row in read_table(shop, "products")}
+    return relevance(names, terms).items()
+
+
 def search_suggest(shop):
     vocabulary = _vocabulary(shop)
     for typed in {words[-1] for words in _searches(shop)}:

@@ -31,7 +31,8 @@ def token_audit(shop):
             yield log_id, False, None, None, None, False, True, True
             continue
         header, claims = parts
-        texts = [text if isinstance(text, str) else None for text in (header.get("alg"), *map(claims.get, ("sub", "jti")))]
+        stated = header.get("alg"), claims.get("sub"), claims.get("jti")
+        texts = [text if isinstance(text, str) else None for text in stated]
         # The sample shop's made-up secret.
         genuine = base64.urlsafe_b64encode(hmac.digest(b"invented-signing-secret", signed.encode(), "sha256"))
         signature_ok = texts[0] == "HS256" and genuine.decode().rstrip("=") == signature

@@ -16,7 +16,8 @@ def _in_order(shop, table):
 
 def apply_product_writes(shop):
     """The final products by id, and the number of writes with each effect."""
-    products = {row["product_id"]: {name: row.get(name) for name in PRODUCT_VALUES} for row in read_table(shop, "products")}
+    snapshot = read_table(shop, "products")
+    products = {row["product_id"]: {name: row.get(name) for name in PRODUCT_VALUES} for row in snapshot}
     last_seq, counts = {}, Counter(inserted=0, matched=0, modified=0, deleted=0, upserted=0)
     for write in _in_order(shop, "product_writes"):
         key, op = write["product_id"], write["op"]

@@ -2,6 +2,11 @@
 
 from contextlib import contextmanager
 
+from polyloom.plans.ordered import LARGE_KEY_SETTING
+from polyloom.plans.products import HUB_SAVING_SETTING, HUB_SIZE_SETTING
+
+EVERYTHING_IS_HOT = {LARGE_KEY_SETTING: 0, HUB_SIZE_SETTING: 2, HUB_SAVING_SETTING: 0}
+
 
 @contextmanager
 def session_settings(spark, settings):

@@ -43,7 +43,7 @@ HOT_COLUMNS = {
     "metric_samples": "tags",
 }
 # Deliberately troublesome values, made up for the tests.
-AWKWARD_TEXTS = ["", " ", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "NA", "#é軽😀", "{name}"]
+AWKWARD_TEXTS = ["", " ", " a ", 'say "hi", twice', "l\nf", "cr\r\nlf", "c\rr", "back\\", "NA", "#é軽😀", "{name}"]
 AWKWARD_JSON = ["", "null", "[]", "{}", '{"a": 1} trailing', '"text"', ' {"order_id": "SO-1", "total": 1.005} ']
 AWKWARD_VALUES = {
     **dict.fromkeys(
