@@ -53,7 +53,7 @@ def search_stemmed_match(
     """The best articles for a query with English stop words dropped and words stemmed, so inflected forms match."""
     articles = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
     index = SearchIndex.build(articles, "doc_id", ["text"], ENGLISH)
-    return search(index, Match(query, ["text"]), size).select("hit_rank", "doc_id", "score")
+    return search(index, Match(query, ["text"]), size)
 
 
 def search_typo_tolerant(spark: SparkSession, data_dir: str, query: str = "wireles keybord") -> DataFrame:

@@ -92,7 +92,7 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return differing.select("_key.*", kind.alias("change_type"), "old", "new")
 
 
-def group_with_total(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+def group_with_total(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
     """Aggregates per key and, marked `is_total`, over all rows, in one pass. The total is there even without rows."""
     grouped = rows.rollup(key).agg(*named(is_total=F.grouping(key) == 1, **aggregates, _of_rows=F.lit(True)))
     of_nothing = rows.limit(0).agg(*named(is_total=F.lit(True), **aggregates, _of_rows=F.lit(False)))

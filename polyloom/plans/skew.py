@@ -25,17 +25,17 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group without bringing the group into one task, as a window would."""
     return attach(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **totals: Column) -> DataFrame:
     """The whole row with the greatest `order` per key, plus any aggregates of the key. Combined map-side."""
     return _pick(rows, keys, F.max_by, order, totals)
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **totals: Column) -> DataFrame:
     """The whole row with the least `order` per key, plus any aggregates of the key. Combined map-side."""
     return _pick(rows, keys, F.min_by, order, totals)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -32,28 +31,25 @@ class Database:
         return Table(self.spark, join_path(self.location, name), "parquet", partition_by, sort_by).create(schema)
 
     def publish(self, name: str, table: Table) -> None:
-        """Point a catalog name at the current version of a Parquet table. A second name is an alias."""
-        if table.file_format != "parquet":
-            raise ValueError(f"only Parquet tables can be published, not {table.file_format}")
-        schema = table.read().schema
-        partitions = defaultdict(list)
-        for piece in table.pieces():
-            partitions[table.folder.path(piece.write)].append(_partition_filter(piece.partition))
-
-        def projection(present: Sequence[str]) -> str:
-            return ", ".join(
-                f"CAST({_identifier(column.name) if column.name in present else 'NULL'} "
-                f"AS {column.dataType.simpleString()}) AS {_identifier(column.name)}"
-                for column in schema
-            )
-
-        selects = [
-            f"SELECT {projection(self.spark.read.parquet(path).columns)} FROM parquet.{_identifier(path)} "
-            f"WHERE {' OR '.join(filters)}"
-            for path, filters in partitions.items()
-        ]
-        body = " UNION ALL ".join(selects) or f"SELECT {projection([])} LIMIT 0"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {_identifier(self.name)}.{_identifier(name)} AS {body}")
+        """Point an external catalog table at the current files of a compacted Parquet table.
+
+        Only the catalog entry is replaced, never a file. Publishing under a second name makes an alias.
+        """
+        if table.file_format != "parquet" or table.partitions(more_pieces_than=1):
+            raise ValueError("only a compacted Parquet table can be published")
+        target, catalog = f"{_identifier(self.name)}.{_identifier(name)}", self.spark.catalog
+        if catalog.tableExists(target) and catalog.getTable(target).tableType != "EXTERNAL":
+            raise ValueError(f"{target} exists and is not an external table")
+        pieces, partitioned = table.pieces(), ", ".join(map(_identifier, table.partition_by))
+        location = table.folder.path(pieces[0].write if pieces and not partitioned else "_no_rows")
+        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        self.spark.sql(
+            f"CREATE TABLE {target} ({table.read().schema.toDDL()}) USING parquet "
+            f"{f'PARTITIONED BY ({partitioned})' if partitioned else ''} LOCATION {_literal(location)}"
+        )
+        if partitioned and pieces:
+            places = (f"{_partition_spec(p.partition)} LOCATION {_literal(table.folder.path(*p))}" for p in pieces)
+            self.spark.sql(f"ALTER TABLE {target} ADD {' '.join(places)}")
 
 
 def run_sql(
@@ -76,12 +72,12 @@ def call_routine(spark: SparkSession, name: str, *arguments: Any) -> DataFrame:
     return run_sql(spark, f"SELECT * FROM {_identifier(name)}({', '.join('?' * len(arguments))})", arguments)
 
 
-def _partition_filter(partition: str) -> str:
-    tests = [
-        f"{_identifier(column)} IS NULL" if value == _NULL_PARTITION else f"{_identifier(column)} = {_literal(value)}"
+def _partition_spec(partition: str) -> str:
+    values = (
+        f"{_identifier(column)} = {'NULL' if value == _NULL_PARTITION else _literal(value)}"
         for column, value in partition_values(partition).items()
-    ]
-    return " AND ".join(tests) or "true"
+    )
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _identifier(name: str) -> str:

@@ -143,13 +143,13 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Make `rows` the whole table and return their number. Earlier versions stay readable."""
-        return self._write(rows, rows.schema, self.partitions(), batch, {})
+        return self._write(rows, self.partitions(), batch, {})
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None, **options: str
     ) -> int:
         """Put `rows` in place of the named partitions, by default of those in which they fall."""
-        return self._write(rows, self._extended_schema(rows.schema), partitions, batch, options)
+        return self._write(self._with_known_columns(rows), partitions, batch, options)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table."""
@@ -209,9 +209,7 @@ class Table:
         stored = source.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string")).load(sorted(paths))
         return stored.select(*schema.names)
 
-    def _write(
-        self, rows: DataFrame, schema: StructType, stale: Collection[str] | None, batch: Batch | None, options: dict
-    ) -> int:
+    def _write(self, rows: DataFrame, stale: Collection[str] | None, batch: Batch | None, options: dict) -> int:
         if self.has_batch(batch):
             return 0
         name = f"{_WRITE_COLUMN}={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -230,7 +228,7 @@ class Table:
         if partitions:
             writes[name] = {"partitions": partitions, "partitions_written": len(partitions), "options": options}
         batches = self._state["batches"] | ({batch.source: batch.number} if batch else {})
-        self._commit(schema=schema.jsonValue(), writes=writes, last_write=name, batches=batches)
+        self._commit(schema=rows.schema.jsonValue(), writes=writes, last_write=name, batches=batches)
         return written.get["rows"]
 
     def _partitions_in(self, write: str) -> list[str]:
@@ -245,16 +243,17 @@ class Table:
         kept = {name: sorted(set(write["partitions"]) - stale) for name, write in self._state["writes"].items()}
         return {name: self._state["writes"][name] | {"partitions": parts} for name, parts in kept.items() if parts}
 
-    def _extended_schema(self, incoming: StructType) -> StructType:
+    def _with_known_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's columns first, null where they lack one, and then their new ones."""
         if self._state["schema"] is None:
-            return incoming
-        schema = StructType.fromJson(self._state["schema"])
-        for column in incoming:
-            if column.name not in schema.names:
-                schema.add(column.name, column.dataType)
-            elif schema[column.name].simpleString() != column.simpleString():
-                raise TypeError(f"cannot change {schema[column.name].simpleString()} to {column.simpleString()}")
-        return schema
+            return rows
+        known = {item.name: item.dataType.simpleString() for item in StructType.fromJson(self._state["schema"])}
+        given = dict(rows.dtypes)
+        for name in known.keys() & given.keys():
+            if known[name] != given[name]:
+                raise TypeError(f"cannot change the column {name} from {known[name]} to {given[name]}")
+        missing = {name: F.lit(None).cast(known[name]) for name in known if name not in given}
+        return rows.withColumns(missing).select(*known | given)
 
     def _state_of(self, version: int) -> dict:
         return json.loads(self.folder.read_text(f"{_VERSIONS}/{version:010d}.json"))

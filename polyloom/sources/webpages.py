@@ -81,6 +81,10 @@ class _Tokenizer(HTMLParser):
     def handle_comment(self, data):
         self.tokens.append(("comment", None, None))
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read "<![...>" as a comment, where the base class would raise."""
+        return self.parse_bogus_comment(i, report)
+
 
 def _tokens(html: str) -> list[tuple]:
     tokenizer = _Tokenizer()

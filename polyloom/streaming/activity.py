@@ -24,7 +24,7 @@ class Sessions:
     keys: Sequence[str]
     gap: Duration
 
-    def spans_of(self, events: DataFrame, ts: str, **counts: Column) -> DataFrame:
+    def spans_of(self, events: DataFrame, ts: str, /, **counts: Column) -> DataFrame:
         """Each event as a span of its own; `counts` are what it adds to its session."""
         amounts = {name: count.cast("long") for name, count in counts.items()}
         return events.select(*self.keys, *named(first_ts=F.col(ts), last_ts=F.col(ts), **amounts))

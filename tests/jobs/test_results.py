@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.jobs.expected import EXACT_JOBS, JOBS, assert_expected_result
+from tests.support.plans import plan_of
 from tests.support.settings import EVERYTHING_IS_HOT, session_settings
 from tests.support.shops import write_awkward_shop, write_shop
 
@@ -35,7 +36,7 @@ def shop_and_results(request, spark, sample_shop, tmp_path_factory):
 
     def run(name):
         result = JOBS[name](spark, shop)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     with session_settings(spark, EVERYTHING_IS_HOT if request.param == "awkward" else {}):
         pool = ThreadPoolExecutor(6)
