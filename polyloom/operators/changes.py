@@ -89,7 +89,7 @@ def bulk_write(snapshot: DataFrame, writes: DataFrame, key: str, values: Sequenc
     layout = log.select(key, *values, F.col("seq").alias("last_seq")).limit(0)
     base = layout.unionByName(snapshot, allowMissingColumns=True).select(*layout.columns)
     order = KeyedOrder.fit(log, [key], ["seq"])
-    log = attach(log.distinct(), base.select(key, F.struct(*values).alias("_base")), [key])
+    log = order.prepared(attach(log.distinct(), base.select(key, F.struct(*values).alias("_base")), [key]))
 
     creates = (op == "insert") | ((op != "delete") & holds(F.col("upsert")))
     log = order.running(log, _existed=running_last(F.when(op == "delete", False).when(creates, True)).before())

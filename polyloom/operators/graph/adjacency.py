@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polyloom.functions.numeric import sum_or_zero
 from polyloom.plans.skew import attach
 from polyloom.plans.workspace import materialize_measured
+from polyloom.session import parallelism
 
 _BLOCK_LINKS = 4096
+_LINKS_PER_TASK = 50_000
 
 
 class Adjacency:
@@ -23,14 +26,16 @@ class Adjacency:
         is_link = F.col("src") != F.col("dst")
         ends = pairs.select(F.col("src").alias("id"), is_link.alias("leaves")).union(pairs.select("dst", F.lit(False)))
         degrees = ends.groupBy("id").agg(F.count_if("leaves").alias("degree"))
-        sizes = {"rows": F.count("*"), "dead_ends": F.count_if(F.col("degree") == 0)}
+        sizes = {"nodes": F.count("*"), "links": sum_or_zero("degree"), "dead_ends": F.count_if(F.col("degree") == 0)}
         self.nodes, measured = materialize_measured(degrees, **sizes)
-        self.node_count, self.dead_end_count = measured["rows"], measured["dead_ends"]
+        self.node_count, self.dead_end_count = measured["nodes"], measured["dead_ends"]
 
         hubs = self.nodes.where(F.col("degree") > _BLOCK_LINKS).select("id", _block_count().alias("blocks"))
         links = attach(pairs.where(is_link).withColumnRenamed("src", "id"), hubs, ["id"])
-        block = F.coalesce(F.pmod(F.hash("dst"), F.col("blocks")), F.lit(0)).alias("block")
-        self._blocks = links.groupBy("id", block).agg(F.collect_list("dst").alias("neighbours"))
+        placed = links.select("id", F.coalesce(F.pmod(F.hash("dst"), F.col("blocks")), F.lit(0)).alias("block"), "dst")
+        tasks = min(parallelism(pairs.sparkSession), 2 + measured["links"] // _LINKS_PER_TASK)
+        blocks = placed.repartition(tasks, "id", "block").groupBy("id", "block")
+        self._blocks = blocks.agg(F.collect_list("dst").alias("neighbours"))
         self._every_block = F.explode(F.sequence(F.lit(0), _block_count() - 1))
 
     def __enter__(self) -> Adjacency:

@@ -41,7 +41,7 @@ def live_values(log: DataFrame, as_of: Moment) -> DataFrame:
     stored = values.select(*KEY, F.col("seq").alias("stored_seq"), "expires_at")
     pending = attach(renewals, stored, KEY, "inner").where(F.col("seq") > F.col("stored_seq"))
     order = KeyedOrder.fit(pending, KEY, ["seq"])
-    renewed = replay(pending, order, _renew, ["at", "until"], F.unix_micros("expires_at"))
+    renewed = replay(pending.distinct(), order, _renew, ["at", "until"], F.unix_micros("expires_at"))
     expiries = renewed.groupBy(*KEY).agg(F.timestamp_micros(F.max_by("state", "seq")).alias("renewed"))
     current = values.join(expiries, KEY, "left").withColumn("expires_at", F.coalesce("renewed", "expires_at"))
     ttl_left = floor_div(F.unix_micros("expires_at") - F.unix_micros(F.lit(moment(as_of))), 1_000_000)

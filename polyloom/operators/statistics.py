@@ -131,7 +131,7 @@ def funnel(
     )
     # At equal times later steps come first, so they cannot continue a chain of that same moment.
     order = KeyedOrder.fit(rows, [user], ["at", -F.col("step")])
-    rows = rows.withColumn("start_1", F.when(F.col("step") == 1, F.col("at")))
+    rows = order.prepared(rows.distinct()).withColumn("start_1", F.when(F.col("step") == 1, F.col("at")))
     for number in range(2, len(steps) + 1):
         start = f"start_{number}"
         rows = order.running(rows, **{start: running_max(f"start_{number - 1}")})

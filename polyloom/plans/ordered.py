@@ -125,6 +125,10 @@ class KeyedOrder:
         """Add the `SLICE` column unless it is there."""
         return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slice_of_row)
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Like `sliced`, ahead of several `running` calls. Each rereads the cut keys, so then the rows are stored."""
+        return materialize(self.sliced(rows)) if self.cuts else self.sliced(rows)
+
     @property
     def window(self) -> WindowSpec:
         """The rows of one slice, in order."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.plans.ordered import number_rows
-from polyloom.plans.skew import attach, latest, spread, top_per_key
+from polyloom.plans.skew import MAP_SIDE_LIMIT, attach, latest, spread, top_per_key
 from polyloom.plans.workspace import materialize, materialize_measured
 
 # A `via` is a hub if it has more sources than this and a longer list. Joining all others yields at most this many
@@ -118,8 +118,11 @@ def _useful_levels(chains: DataFrame, worthwhile: int) -> tuple[int, int]:
 def _shortlist(scores: DataFrame, depth: int, per_score: bool) -> DataFrame:
     """The first `depth` entries of every chain as (chain, place, dst)."""
     keys, order = (["chain", "score"], ["dst"]) if per_score else (["chain"], [-F.round("score", SCORE_DIGITS), "dst"])
-    numbered = number_rows(materialize(scores), keys, order, "place")
-    return materialize(numbered.where(F.col("place") <= depth).select("chain", "place", "dst"))
+    if depth <= MAP_SIDE_LIMIT:
+        leading = top_per_key(scores, keys, order, depth, "place")
+    else:
+        leading = number_rows(materialize(scores), keys, order, "place").where(F.col("place") <= depth)
+    return materialize(leading.select("chain", F.col("place").cast("long"), "dst"))
 
 
 def _leading(requests: DataFrame, shortlist: DataFrame) -> DataFrame:

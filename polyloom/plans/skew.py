@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from polyloom.functions.columns import ColumnOrName, all_of, as_column, named
 from polyloom.session import parallelism
 
+# The greatest limit per key that Spark by default applies before the shuffle.
+MAP_SIDE_LIMIT = 1000
+
 _RANGE_BLOCK = 4096
 
 
@@ -45,8 +48,8 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of every key, numbered from 1.
 
-    For limits up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), each map task forwards only its own
-    first rows, so the shuffle never carries a whole hot key.
+    For limits up to `MAP_SIDE_LIMIT`, each map task forwards only its own first rows, so the shuffle never carries
+    a whole hot key.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= limit)

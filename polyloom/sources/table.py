@@ -20,10 +20,12 @@ from pyspark.sql.types import StructType
 
 from polyloom.functions.columns import named
 from polyloom.functions.numeric import sum_or_zero
+from polyloom.session import parallelism
 from polyloom.sources.files import reader, writer
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema, as_struct, no_rows
 
+_LARGEST_FILE_BYTES = 128 << 20
 _VERSIONS = "_versions"
 _WRITE_COLUMN = "write_id"
 
@@ -168,9 +170,16 @@ class Table:
     ) -> None:
         """Rewrite partitions, by default the fragmented ones, into few sorted files, optionally combining rows."""
         partitions = self.partitions(more_pieces_than=1) if partitions is None else partitions
-        if partitions:
-            rows = self.read(partitions) if combine is None else combine(self.read(partitions))
-            self.replace_partitions(rows.hint("rebalance", *self.partition_by), partitions, **options)
+        if not partitions:
+            return
+        stored = self.read(partitions)
+        rows = stored if combine is None else combine(stored)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        else:
+            needed = sum(self.folder.size(piece.write) for piece in self.pieces()) // _LARGEST_FILE_BYTES + 1
+            rows = rows.repartition(max(needed, min(parallelism(self.spark), len(stored.inputFiles()) - 1)))
+        self.replace_partitions(rows, partitions, **options)
 
     def statistics(self, **measures: Column) -> DataFrame:
         """`row_count`, `file_count`, `size_bytes` and any further aggregates per partition, from the files."""

@@ -8,17 +8,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.plans.workspace import scratch_space
+from polyloom.session import parallelism, session_settings
 from polyloom.sources.records import Schema
 from polyloom.sources.table import Batch
 
 Sink = Callable[[DataFrame, Batch], object]
 
+_BATCH_BYTES_PER_TASK = 128 << 20
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_UNLOAD_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
+
 
 @dataclass(frozen=True)
 class Pacing:
-    """How a stream advances. By default it takes all that has arrived as one batch, then stops.
+    """How a stream advances. By default it works through all that has arrived, then stops.
 
-    `files_per_batch` limits the size of a batch. With `every`, such as "1 minute", the stream keeps running.
+    A batch holds about one full input split per task, or else `files_per_batch` files. With `every`, such as
+    "1 minute", the stream keeps running.
     """
 
     files_per_batch: int | None = None
@@ -33,6 +39,8 @@ def read_stream(spark: SparkSession, path: str, schema: Schema, pacing: Pacing =
     source = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if pacing.files_per_batch:
         source = source.option("maxFilesPerTrigger", pacing.files_per_batch)
+    else:
+        source = source.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
     # The file source takes a plain path for a folder, but lets a glob match a single file as well.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return source.parquet(f"{parent}{slash}{{{name}}}")
@@ -44,22 +52,26 @@ def run_stream(stream: DataFrame, checkpoint: str, sink: Sink, mode: str = "appe
     A later run with the same checkpoint resumes with the stream's state. The batch that was in progress is then
     passed again under the same `Batch`, which tables and topics recognise.
     """
-    passed = 0
+    spark, passed = stream.sparkSession, 0
 
     def process(rows: DataFrame, number: int) -> None:
         nonlocal passed
-        rows.persist()
-        try:
-            # Counting also commits the stream's state when the sink skips a batch that it already has.
-            passed += rows.count()
-            with scratch_space(stream.sparkSession):
+        # Spark turns adaptive execution off for a stateful stream. The sink is plain batch work and needs it back
+        # to split hot keys and to size its files.
+        with session_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}), scratch_space(spark):
+            rows.persist()
+            try:
+                # Counting also commits the stream's state when the sink skips a batch that it already has.
+                passed += rows.count()
                 sink(rows, Batch("stream", number))
-        finally:
-            rows.unpersist()
+            finally:
+                rows.unpersist()
 
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    query = writer.foreachBatch(process).start()
+    # A stream that only catches up should not leave state stores open behind it; their memory is not on the heap.
+    with session_settings(spark, {_UNLOAD_STATE: "true"} if pacing == ONCE else {}):
+        query = writer.foreachBatch(process).start()
     try:
         query.awaitTermination()
     finally:

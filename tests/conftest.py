@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from polyloom.session import build_session
+from polyloom.session import build_session, session_settings
 from polyloom.sources.records import from_records
-from tests.support.settings import EVERYTHING_IS_HOT, session_settings
+from tests.support.settings import EVERYTHING_IS_HOT
 
 
 @pytest.fixture(scope="session")

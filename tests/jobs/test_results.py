@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from polyloom.session import session_settings
 from tests.jobs.expected import EXACT_JOBS, JOBS, assert_expected_result
 from tests.support.plans import plan_of
-from tests.support.settings import EVERYTHING_IS_HOT, session_settings
+from tests.support.settings import EVERYTHING_IS_HOT
 from tests.support.shops import write_awkward_shop, write_shop
 
 INEXACT_JOBS = {

@@ -9,11 +9,11 @@ from polyloom.operators.search.facets import facets, histogram_facet, range_face
 from polyloom.operators.search.index import ENGLISH, SearchIndex, StoredIndex
 from polyloom.operators.search.ranking import Match, bool_search, match, search
 from polyloom.operators.search.terms import fuzzy_terms
+from polyloom.session import session_settings
 from polyloom.sources.table import Batch
 from tests.jobs.plain_python.matching import edit_distance, relevance
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
-from tests.support.settings import session_settings
 
 TEXTS = {1: "red apple", 2: "green apple pie", 3: "red red wine", 4: None}
 

@@ -3,9 +3,9 @@
 from pyspark.sql import functions as F
 
 from polyloom.plans.skew import attach, explode_range, latest, tiled_join, top_per_key, with_group_totals
+from polyloom.session import session_settings
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
-from tests.support.settings import session_settings
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,

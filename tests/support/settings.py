@@ -1,24 +1,6 @@
-"""Temporary session settings."""
-
-from contextlib import contextmanager
+"""Session settings under which small inputs take the paths meant for huge keys and hubs."""
 
 from polyloom.plans.ordered import LARGE_KEY_SETTING
 from polyloom.plans.products import HUB_SAVING_SETTING, HUB_SIZE_SETTING
 
 EVERYTHING_IS_HOT = {LARGE_KEY_SETTING: 0, HUB_SIZE_SETTING: 2, HUB_SAVING_SETTING: 0}
-
-
-@contextmanager
-def session_settings(spark, settings):
-    """Apply settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
