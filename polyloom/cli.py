@@ -58,7 +58,8 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, Any]:
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in parameters:
             raise ValueError(f"{job.__name__} takes {', '.join(parameters) or 'no arguments'}, not {name}")
-        default, annotation = parameters[name].default, parameters[name].annotation
+        default = parameters[name].default
+        annotation = parameters[name].annotation
         if isinstance(default, str) or annotation == "str | None":
             keywords[name] = text
         elif isinstance(default, Pacing):

@@ -53,7 +53,8 @@ def revenue_pivot(
     spark: SparkSession, data_dir: str, output: str | None = None, years: Sequence[int] = (2023, 2024, 2025)
 ) -> DataFrame:
     """Export revenue as CSV with one row per country, one column per year and one for all other years."""
-    orders, headings = load(spark, data_dir, "shop_orders"), {year: f"revenue_{year}" for year in years}
+    orders = load(spark, data_dir, "shop_orders")
+    headings = {year: f"revenue_{year}" for year in years}
     wide = pivot(orders, ["country"], F.year(utc_date("order_time")), headings, F.sum("total"), "revenue_other")
     in_cents = wide.select("country", *(F.col(name).cast(MONEY) for name in wide.columns[1:]))
     return Run(spark, "revenue_pivot", output).save("revenue_by_year", in_cents, "csv")

@@ -15,7 +15,8 @@ from polyloom.plans.skew import earliest
 def cart_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is still in each cart once additions and removals have cancelled out."""
     events = load(spark, data_dir, "web_events").where(F.col("event_type").isin("add_to_cart", "remove_from_cart"))
-    key, sign = ["user_id", "page_url"], F.when(F.col("event_type") == "add_to_cart", 1).otherwise(-1)
+    key = ["user_id", "page_url"]
+    sign = F.when(F.col("event_type") == "add_to_cart", 1).otherwise(-1)
     moves = once(events.dropna(subset=key), "event_id", *key, "event_time", sign.alias("sign"))
     return collapse_signed(moves, key, F.col("sign"), ["event_time", "event_id"]).select(
         *key,

@@ -69,7 +69,8 @@ def product_update_delete_by_query(
 ) -> DataFrame:
     """Raise all prices, then delete the sold-out products and those that the write log asks to delete."""
     run = Run(spark, "product_update_delete_by_query", output)
-    products, sold_out = load(spark, data_dir, "products"), F.col("stock") == 0
+    products = load(spark, data_dir, "products")
+    sold_out = F.col("stock") == 0
     repriced = products.withColumn("price", (F.col("price") * Decimal(price_factor)).cast("decimal(12,2)"))
     listed = load(spark, data_dir, "product_writes").where(F.col("op") == "delete")
     table = run.table("products")

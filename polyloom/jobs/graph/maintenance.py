@@ -37,7 +37,8 @@ def graph_detach_delete(spark: SparkSession, data_dir: str, output: str | None =
         relationships_deleted=before.edges.count() - after.edges.count(),
         properties_set=after.find_nodes("Person", minor=True).count(),
     )
-    had, left = before.edge_counts("Person").toDF("id", "had"), after.edge_counts("Person").toDF("id", "edges_left")
+    had = before.edge_counts("Person").toDF("id", "had")
+    left = after.edge_counts("Person").toDF("id", "edges_left")
     people = after.nodes.join(had, "id", "left").join(left, "id", "left").fillna(0, ["had", "edges_left"])
     removed = (F.col("had") - F.col("edges_left")).alias("edges_removed")
     return people.select(F.col("id").alias("user_id"), "minor", "edges_left", removed)

@@ -57,7 +57,8 @@ def sensor_hourly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_latest_reading(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """The newest reading of every sensor, and its number of readings in the last day."""
     shown = ["sensor_id", "reading_id", "ts", "temperature", "humidity", "pressure", "site"]
-    readings, activity = _of_known_sensors(spark, data_dir).select(*shown), F.count_if(is_recent("ts", "1 day", as_of))
+    readings = _of_known_sensors(spark, data_dir).select(*shown)
+    activity = F.count_if(is_recent("ts", "1 day", as_of))
     return latest(readings, ["sensor_id"], ["ts", "reading_id"], readings_last_day=activity)
 
 

@@ -68,7 +68,8 @@ def order_stream_load(
     failures = FileTopic(spark, run.path("failed-orders"), FAILED_ORDER_SCHEMA)
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        decided, inserted = materialize(_with_outcome(arrived, orders.read())), F.col("outcome") == "inserted"
+        decided = materialize(_with_outcome(arrived, orders.read()))
+        inserted = F.col("outcome") == "inserted"
         orders.append(decided.where(inserted).select(*orders.read().columns), batch)
         failures.publish(decided.where(~inserted), batch)
 
@@ -81,7 +82,8 @@ def message_stream_archive(
 ) -> DataFrame:
     """Store every message once, whatever its payload, and return the archive's figures per topic and day."""
     messages = deduplicate(stream(spark, data_dir, "broker_messages", pacing), ["message_id"])
-    run, dated = Run(spark, "message_stream_archive", output), messages.withColumn("message_date", utc_date("ts"))
+    run = Run(spark, "message_stream_archive", output)
+    dated = messages.withColumn("message_date", utc_date("ts"))
     archive = _append_to_table(run, "messages", dated, pacing, partition_by=["message_date"])
     return archive.groupBy("topic", "message_date").agg(
         F.count("*").alias("message_count"),

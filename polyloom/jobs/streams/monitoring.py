@@ -33,7 +33,8 @@ def sensor_stream_analytics(
     thresholds: Mapping[str, float] = SENSOR_THRESHOLDS,
 ) -> DataFrame:
     """Keep running statistics per device and sensor type, publish each change, and alert once past a threshold."""
-    run, key = Run(spark, "sensor_stream_analytics", output), ["device_id", "sensor_type"]
+    run = Run(spark, "sensor_stream_analytics", output)
+    key = ["device_id", "sensor_type"]
     messages = stream(spark, data_dir, "broker_messages", pacing).where(F.col("topic") == "sensor-data")
     unique = deduplicate(messages.select("message_id", "ts", "payload"), ["message_id"])
     readings = decode_payloads(unique, SENSOR_MESSAGE_SCHEMA).select("ts", "body.*").dropna()
@@ -134,7 +135,8 @@ def missed_heartbeats(
 
     Only unbroken stretches of heartbeats are stored. A late heartbeat can close a gap whose notice is already out.
     """
-    run, key = Run(spark, "missed_heartbeats", output), ["device_id"]
+    run = Run(spark, "missed_heartbeats", output)
+    key = ["device_id"]
     beats = stream(spark, data_dir, "broker_messages", pacing).where(matches_filter("devices/+/heartbeat"))
     devices = beats.withColumn("device_id", F.get(F.split("topic", "/"), 1)).where(F.col("device_id") != "")
     uptime = Sessions(key, duration(timeout) + timedelta.resolution)
@@ -162,7 +164,8 @@ def user_sessions_stream(
     run = Run(spark, "user_sessions_stream", output)
     known = stream(spark, data_dir, "web_events", pacing).where(F.col("user_id").isNotNull())
     events = known.select("event_id", "event_time", "user_id", (F.col("event_type") == "purchase").alias("bought"))
-    visits, unique = Sessions(["user_id"], gap), deduplicate(events, ["event_id"], "event_time", horizon)
+    visits = Sessions(["user_id"], gap)
+    unique = deduplicate(events, ["event_id"], "event_time", horizon)
     spans = visits.spans_of(unique, "event_time", event_count=F.lit(1), purchase_count=F.col("bought"))
     sessions = MergedTable(run.table("sessions").create(spans.schema), visits.merge)
     run.report(processed=run_stream(spans, run.path("checkpoint"), sessions.merge, pacing=pacing))

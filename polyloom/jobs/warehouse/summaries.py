@@ -67,7 +67,8 @@ def hourly_event_rollup(spark: SparkSession, data_dir: str, output: str | None =
         "duration_sum": summed("duration_sec"),
         "duration_count": counted("duration_sec"),
     }
-    run, hourly = Run(spark, "hourly_event_rollup", output), Summary(["month", *keys], measures)
+    run = Run(spark, "hourly_event_rollup", output)
+    hourly = Summary(["month", *keys], measures)
     return _fold_in(run, hourly, events.withColumn("month", month_label("event_date")), "event_id", batches).select(
         *keys,
         "event_count",

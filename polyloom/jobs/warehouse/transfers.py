@@ -40,7 +40,8 @@ def orders_incremental_load(
 ) -> DataFrame:
     """Extend the monthly order fact table once per cut-off, and return it. Overlapping runs repeat no order."""
     run = Run(spark, "orders_incremental_load", output)
-    orders, facts = load(spark, data_dir, "shop_orders"), run.table("order_facts", partition_by=["month"])
+    orders = load(spark, data_dir, "shop_orders")
+    facts = run.table("order_facts", partition_by=["month"])
     run.report(inserted_per_run=[load_new_orders(orders, facts, cut_off) for cut_off in cut_offs])
     return facts.read().drop("month")
 
@@ -95,7 +96,8 @@ def daily_event_export(
 ) -> DataFrame:
     """Export all events, or one `day` again, as gzip CSV by day, copy that to Parquet, and describe the copy."""
     run = Run(spark, "daily_event_export", output)
-    events, days = load(spark, data_dir, "web_events"), None
+    events = load(spark, data_dir, "web_events")
+    days = None
     if day:
         start = floor_moment(day, "1 day")
         events = events.where(in_period("event_time", start, start + timedelta(days=1)))

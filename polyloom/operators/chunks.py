@@ -21,7 +21,8 @@ from polyloom.functions.temporal import (
 )
 from polyloom.operators.timeseries import bucket_aggregate
 from polyloom.sources.records import Schema, no_rows
-from polyloom.sources.table import Batch, Table, partition_values
+from polyloom.sources.table import Batch, Table
+from polyloom.sources.versions import partition_values
 
 CHUNK = "chunk_date"
 SHARD = "shard"
@@ -41,7 +42,8 @@ class ChunkedTable:
         shards: int = 4,
         sort_by: Sequence[str] = (),
     ):
-        self.ts, self.width = ts, duration(chunk)
+        self.ts = ts
+        self.width = duration(chunk)
         if self.width % timedelta(days=1) or not self.width:
             raise ValueError(f"a chunk must be a whole number of days, not {chunk}")
         self._placement = {CHUNK: utc_date(time_bucket(ts, self.width))}

@@ -15,7 +15,8 @@ def name_components(name: ColumnOrName) -> Column:
 
 def in_scope(name: ColumnOrName, base: str, scope: str = "subtree") -> Column:
     """True for the entries that a search finds: the `base` itself, one `level` below it, or its whole `subtree`."""
-    components, suffix = name_components(name), name_components(F.lit(base))
+    components = name_components(name)
+    suffix = name_components(F.lit(base))
     depth = F.array_size(components) - F.array_size(suffix)
     under_base = F.when(depth >= 0, F.slice(components, depth + 1, F.array_size(suffix)) == suffix)
     return holds(under_base & {"base": depth == 0, "level": depth == 1, "subtree": depth >= 0}[scope])

@@ -58,12 +58,14 @@ def count_and_nearest(centres: DataFrame, points: DataFrame, radius_m: float, le
     may hold the nearest point, are split further, until they have at most `leaf_points` positions. A dense town is
     thus never paired point by point with its centres.
     """
-    side, reach = _cube_side(radius_m), _chord(radius_m)
+    side = _cube_side(radius_m)
+    reach = _chord(radius_m)
     centres = materialize(_located(centres, "centre"))
     spots = _located(points, "point").groupBy("point").agg(F.count("*").alias("weight"), F.min("point_id").alias("id"))
     spots = materialize(spots)
     visits = centres.withColumns({"parent": F.explode(_cubes_around("centre", side)), "counted": F.lit(False)})
-    parent_side, findings = side, [centres.select("centre_id")]
+    parent_side = side
+    findings = [centres.select("centre_id")]
     deeper = F.col("open") & ~F.col("is_leaf")
     while True:
         placed = spots.withColumns({"parent": _cube("point", parent_side), "cube": _cube("point", side)})
@@ -105,7 +107,8 @@ def _summarise_cubes(spots: DataFrame, leaf_points: float) -> DataFrame:
 def _search_leaves(visits: DataFrame, spots: DataFrame, radius_m: float) -> DataFrame:
     """The positions in range within the visited cubes, weighted only where their cube is not yet counted."""
     pairs = attach(spread(visits), spots, ["cube"], "inner")
-    uncounted, metres = F.when(~F.col("counted"), F.col("weight")), _arc(_chord_between("centre", "point"))
+    uncounted = F.when(~F.col("counted"), F.col("weight"))
+    metres = _arc(_chord_between("centre", "point"))
     return pairs.select("centre_id", "id", *named(weight=uncounted, metres=metres)).where(F.col("metres") <= radius_m)
 
 

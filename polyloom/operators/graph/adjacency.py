@@ -28,12 +28,14 @@ class Adjacency:
         degrees = ends.groupBy("id").agg(F.count_if("leaves").alias("degree"))
         sizes = {"nodes": F.count("*"), "links": sum_or_zero("degree"), "dead_ends": F.count_if(F.col("degree") == 0)}
         self.nodes, measured = materialize_measured(degrees, **sizes)
-        self.node_count, self.dead_end_count = measured["nodes"], measured["dead_ends"]
+        self.node_count = measured["nodes"]
+        self.dead_end_count = measured["dead_ends"]
 
         hubs = self.nodes.where(F.col("degree") > _BLOCK_LINKS).select("id", _block_count().alias("blocks"))
         links = attach(pairs.where(is_link).withColumnRenamed("src", "id"), hubs, ["id"])
         placed = links.select("id", F.coalesce(F.pmod(F.hash("dst"), F.col("blocks")), F.lit(0)).alias("block"), "dst")
-        tasks = min(parallelism(pairs.sparkSession), 2 + measured["links"] // _LINKS_PER_TASK)
+        cores = pairs.sparkSession.sparkContext.defaultParallelism
+        tasks = min(parallelism(pairs.sparkSession), max(cores, measured["links"] // _LINKS_PER_TASK))
         blocks = placed.repartition(tasks, "id", "block").groupBy("id", "block")
         self._blocks = blocks.agg(F.collect_list("dst").alias("neighbours"))
         self._every_block = F.explode(F.sequence(F.lit(0), _block_count() - 1))

@@ -14,7 +14,8 @@ from polyloom.plans.workspace import IterationState
 def degree_centrality(pairs: DataFrame) -> DataFrame:
     """In, out and total degree per `id`, its distinct `neighbour_count`, and that as a share of all other nodes."""
     src, dst = F.col("src"), F.col("dst")
-    leaving, arriving = named(id=src, other=dst, leaves=F.lit(True)), named(id=dst, other=src, leaves=F.lit(False))
+    leaving = named(id=src, other=dst, leaves=F.lit(True))
+    arriving = named(id=dst, other=src, leaves=F.lit(False))
     ends = F.array(F.struct(*leaving), F.struct(*arriving))
     per_neighbour = pairs.select(F.inline(ends)).groupBy("id", "other")
     counts = per_neighbour.agg(F.count_if("leaves").alias("leaving"), F.count("*").alias("edges"))
@@ -32,11 +33,13 @@ def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """The `rank` of every `id` (Brin and Page, 1998). Nodes without links pass their rank on to all nodes evenly."""
     state = IterationState(pairs.sparkSession)
     message = named(id=F.col("dst"), share=F.col("rank") / F.col("degree"))
-    degree, from_links = F.max("degree").alias("degree"), damping * sum_or_zero("share")
+    degree = F.max("degree").alias("degree")
+    from_links = damping * sum_or_zero("share")
     at_dead_ends = sum_or_zero(F.when(F.col("degree") == 0, F.col("rank")))
     with Adjacency(pairs) as graph:
         size = max(graph.node_count, 1)
-        ranks, stranded = graph.nodes.withColumn("rank", F.lit(1 / size)), graph.dead_end_count / size
+        ranks = graph.nodes.withColumn("rank", F.lit(1 / size))
+        stranded = graph.dead_end_count / size
         for _ in range(iterations):
             received = graph.send(ranks).select(*message).unionByName(graph.nodes, allowMissingColumns=True)
             rank = (from_links + (1 - damping + damping * stranded) / size).alias("rank")

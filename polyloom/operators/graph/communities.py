@@ -19,7 +19,8 @@ def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     state = IterationState(pairs.sparkSession)
     ordered = pairs.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    edges, previous = ordered.where(F.col("high") != F.col("low")), None
+    edges = ordered.where(F.col("high") != F.col("low"))
+    previous = None
     while True:
         contracted = _small_star(_large_star(edges))
         edges, fingerprint = state.save(contracted, size=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low")))

@@ -39,7 +39,8 @@ def suggest_links(pairs: DataFrame, limit: int) -> DataFrame:
 def similar_nodes(pairs: DataFrame, limit: int) -> DataFrame:
     """For every `src`, the `other` sources whose sets of targets overlap most, with `shared` and `jaccard`."""
     baskets = materialize(with_group_totals(pairs.distinct(), ["src"], size=F.count("*")))
-    node, via = F.struct("size", F.col("src").alias("id")), F.col("dst")
+    node = F.struct("size", F.col("src").alias("id"))
+    via = F.col("dst")
     overlaps = candidate_scores(
         baskets.select(*named(src=node, via=via, weight=F.lit(1))),
         baskets.select(*named(via=via, dst=node, value=F.lit(1))),
@@ -67,7 +68,8 @@ def _paths_to_strangers(links: DataFrame, middle: DataFrame, limit: int) -> Data
     sized = attach(attach(middle.toDF("first", "second"), arriving, ["first"]), leaving, ["second"])
     to_hub = F.col("leaving") > F.greatest("arriving", F.lit(hub_size(links.sparkSession)))
     steps = spread(materialize(sized.select("first", "second", to_hub.alias("to_hub"))))
-    into_hubs, onward = steps.where("to_hub"), links.toDF("second", "dst")
+    into_hubs = steps.where("to_hub")
+    onward = links.toDF("second", "dst")
 
     def list_of(node: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.lit(node == "second").alias("is_hub")).alias("via")

@@ -50,7 +50,8 @@ def page_after(rows: DataFrame, order: Sequence[SortKey], size: int, cursor: str
     last = F.from_json(F.lit(base64.urlsafe_b64decode(cursor).decode()), schema, {"mode": "FAILFAST"})
     follows = F.lit(False)
     for key in reversed(order):
-        value, bound = F.col(key.column), last[key.column]
+        value = F.col(key.column)
+        bound = last[key.column]
         beyond = (value < bound if key.descending else value > bound) | (value.isNull() & bound.isNotNull())
         follows = beyond | (value.eqNullSafe(bound) & follows)
     return page_at(rows.where(follows), order, size)

@@ -77,7 +77,8 @@ def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame, pe
 def _measure_vias(weights: DataFrame, lists: DataFrame) -> tuple[DataFrame, float]:
     """Every `via` with the `length` of its list and `is_hub`, and the number of rows that joining the hubs gives."""
     ends = weights.select("via", F.lit(False).alias("listed")).union(lists.select("via", F.lit(True)))
-    sources, length = F.count_if(~F.col("listed")), F.count_if("listed")
+    sources = F.count_if(~F.col("listed"))
+    length = F.count_if("listed")
     is_hub = F.least(sources, length) > hub_size(weights.sparkSession)
     sizes = ends.groupBy("via").agg(sources.alias("sources"), length.alias("length"), is_hub.alias("is_hub"))
     hub_paths = sum_or_zero(F.when(F.col("is_hub"), F.col("sources").cast("double") * F.col("length")))

@@ -43,7 +43,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     DataFrames from the block may depend on those results, so write or collect them inside it.
     """
-    shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
+    shared = Folder(spark, shared_folder(spark))
+    name = f"scratch-{uuid.uuid4().hex}"
     token = _scratch.set(shared.path(name))
     try:
         yield

@@ -74,7 +74,8 @@ def describe_archives(files: DataFrame, key: str) -> DataFrame:
         {"archive_format": archive_format("object_key"), "archive_size": F.length("content").cast("long")}
     )
     identity = [key, "archive_format", "archive_size"]
-    readable, is_folder = F.count("problem") == 0, F.col("kind") == "folder"
+    readable = F.count("problem") == 0
+    is_folder = F.col("kind") == "folder"
     total_size = sum_or_zero(F.when(~is_folder, F.col("size_bytes")))
     saving = F.coalesce((1 - F.try_divide("archive_size", total_size)) * 100, F.lit(0.0))
     listed = (

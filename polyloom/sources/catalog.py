@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.sources.filesystem import join_path
 from polyloom.sources.records import Schema
-from polyloom.sources.table import Table, partition_values
+from polyloom.sources.table import Table
+from polyloom.sources.versions import partition_values
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,10 +38,12 @@ class Database:
         """
         if table.file_format != "parquet" or table.partitions(more_pieces_than=1):
             raise ValueError("only a compacted Parquet table can be published")
-        target, catalog = f"{_identifier(self.name)}.{_identifier(name)}", self.spark.catalog
+        target = f"{_identifier(self.name)}.{_identifier(name)}"
+        catalog = self.spark.catalog
         if catalog.tableExists(target) and catalog.getTable(target).tableType != "EXTERNAL":
             raise ValueError(f"{target} exists and is not an external table")
-        pieces, partitioned = table.pieces(), ", ".join(map(_identifier, table.partition_by))
+        pieces = table.pieces()
+        partitioned = ", ".join(map(_identifier, table.partition_by))
         location = table.folder.path(pieces[0].write if pieces and not partitioned else "_no_rows")
         self.spark.sql(f"DROP TABLE IF EXISTS {target}")
         self.spark.sql(

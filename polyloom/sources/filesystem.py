@@ -92,7 +92,8 @@ def save_from_task(folder_uri: str, name: str, content: bytes) -> str:
     The file is moved into place once complete, so a retried or speculative task leaves one whole copy.
     """
     if folder_uri.startswith("file:"):
-        files, folder = pyarrow.fs.LocalFileSystem(), folder_uri.removeprefix("file:")
+        files = pyarrow.fs.LocalFileSystem()
+        folder = folder_uri.removeprefix("file:")
     else:
         files, folder = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     target = posixpath.join(folder, name)

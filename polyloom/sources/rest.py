@@ -79,7 +79,8 @@ def fetch_pages(endpoints: DataFrame, fetch: Fetcher, max_pages: int | None = No
                 body = fetch(request["endpoint"], request["page"])
                 yield batch.slice(index, 1).append_column("body", pa.array([body], pa.string()))
 
-    waves, unfinished = [], endpoints.select("endpoint").distinct()
+    waves = []
+    unfinished = endpoints.select("endpoint").distinct()
     first, last = 1, first_wave
     while True:
         last = min(last, max_pages or last)

@@ -7,12 +7,11 @@ numbered batch that is replayed after a stop is recognised. A table has one writ
 
 from __future__ import annotations
 
-import json
+import dataclasses
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from polyloom.session import parallelism
 from polyloom.sources.files import reader, writer
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema, as_struct, no_rows
+from polyloom.sources.versions import Piece, Version, Write
 
 _LARGEST_FILE_BYTES = 128 << 20
 _VERSIONS = "_versions"
@@ -37,18 +37,6 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-class Piece(NamedTuple):
-    """The files that one write added to one partition, such as "day=2025-01-01"; "" without partitioning."""
-
-    write: str
-    partition: str
-
-
-def partition_values(partition: str) -> dict[str, str]:
-    """The column values in a partition's name, as text."""
-    return {name: unquote(value) for name, _, value in (part.partition("=") for part in partition.split("/") if part)}
-
-
 class Table:
     """A versioned folder of files. An existing table keeps the layout that it was created with.
 
@@ -69,46 +57,35 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._written: set[Piece] = set()
-        self._state = {
-            "version": 0,
-            "format": file_format,
-            "partition_by": list(partition_by),
-            "sort_by": list(sort_by),
-            "gather": gather,
-            "options": write_options,
-            "schema": None,
-            "writes": {},
-            "last_write": None,
-            "batches": {},
-        }
+        self._current = Version(file_format, partition_by, sort_by, gather, write_options)
         self.refresh()
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
-        return self._state["version"]
+        return self._current.number
 
     @property
     def file_format(self) -> str:
         """The format of the data files."""
-        return self._state["format"]
+        return self._current.file_format
 
     @property
-    def partition_by(self) -> list[str]:
+    def partition_by(self) -> Sequence[str]:
         """The columns that name the partitions."""
-        return self._state["partition_by"]
+        return self._current.partition_by
 
     def refresh(self) -> Table:
         """Move on to the newest version, which another process may have written."""
         versions = [name for name in self.folder.list(_VERSIONS) if name.endswith(".json")]
         if versions:
-            self._state = self._state_of(int(versions[-1].removesuffix(".json")))
+            self._current = self._load(int(versions[-1].removesuffix(".json")))
         return self
 
     def create(self, schema: Schema) -> Table:
         """Create the table empty if it is absent."""
         if not self.version:
-            self._commit(schema=as_struct(schema).jsonValue())
+            self._commit(self._current, schema=as_struct(schema).jsonValue())
         return self
 
     def has_batch(self, batch: Batch | None) -> bool:
@@ -117,27 +94,28 @@ class Table:
 
     def last_batch(self, source: str, default: int) -> int:
         """The number of the last batch written from a source."""
-        return self._state["batches"].get(source, default)
+        return self._current.batches.get(source, default)
 
     def pieces(self) -> list[Piece]:
         """The folders that make up the table."""
-        return _pieces(self._state)
+        return self._current.pieces()
 
     def partitions(self, more_pieces_than: int = 0, **written_with: str) -> list[str]:
         """The sorted partitions, optionally only the fragmented ones or those wholly written with some options."""
-        writes = self._state["writes"]
-        unlike = {p.partition for p in self.pieces() if not written_with.items() <= writes[p.write]["options"].items()}
+        writes = self._current.writes
+        unlike = {p.partition for p in self.pieces() if not written_with.items() <= writes[p.write].options.items()}
         counts = Counter(piece.partition for piece in self.pieces())
         return sorted(name for name, count in counts.items() if count > more_pieces_than and name not in unlike)
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the table, of some partitions, or of an earlier version."""
-        state = self._state if version is None else self._state_of(version)
-        return self._scan(state, [p for p in _pieces(state) if partitions is None or p.partition in partitions])
+        chosen = self._current if version is None else self._load(version)
+        return self._scan(chosen if partitions is None else chosen.without(chosen.partitions() - set(partitions)))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the most recent write added."""
-        return self._scan(self._state, [piece for piece in self.pieces() if piece.write == self._state["last_write"]])
+        last = {name: write for name, write in self._current.writes.items() if name == self._current.last_write}
+        return self._scan(dataclasses.replace(self._current, writes=last))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number. New columns extend the schema and read as null in older rows."""
@@ -156,7 +134,7 @@ class Table:
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table."""
         if partitions:
-            self._commit(writes=self._writes_without(partitions))
+            self._commit(self._current.without(partitions))
 
     def truncate(self) -> None:
         """Take all rows out of the table."""
@@ -201,43 +179,47 @@ class Table:
         for piece in self._written - live:
             self.folder.remove("/".join(filter(None, piece)))
         self._written &= live
-        known = {piece for version in range(1, self.version) for piece in _pieces(self._state_of(version))}
+        known = {piece for version in range(1, self.version) for piece in self._load(version).pieces()}
         return sorted(self.folder.path(*piece) for piece in known - live if self.folder.exists("/".join(piece)))
 
-    def _scan(self, state: dict, pieces: list[Piece]) -> DataFrame:
-        if state["schema"] is None:
+    def _scan(self, version: Version) -> DataFrame:
+        if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder.uri}")
-        schema = StructType.fromJson(state["schema"])
-        if not pieces:
+        schema = StructType.fromJson(version.schema)
+        paths = [
+            self.folder.path(name, partition)
+            for name, write in version.writes.items()
+            for partition in ([""] if write.is_whole else write.partitions)
+        ]
+        if not paths:
             return no_rows(self.spark, schema)
-        # A write that is wanted whole is listed as one folder.
-        wanted = Counter(piece.write for piece in pieces)
-        whole = {write for write, count in wanted.items() if count == state["writes"][write]["partitions_written"]}
-        paths = {self.folder.path(piece.write, "" if piece.write in whole else piece.partition) for piece in pieces}
-        source = reader(self.spark, state["format"], basePath=self.folder.uri, lineSep="\n")
-        stored = source.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string")).load(sorted(paths))
-        return stored.select(*schema.names)
+        source = reader(self.spark, version.file_format, basePath=self.folder.uri, lineSep="\n")
+        return source.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string")).load(paths).select(*schema.names)
 
     def _write(self, rows: DataFrame, stale: Collection[str] | None, batch: Batch | None, options: dict) -> int:
         if self.has_batch(batch):
             return 0
+        layout = self._current
         name = f"{_WRITE_COLUMN}={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        options = self._state["options"] | options
-        sort_by, written = self._state["sort_by"], Observation()
-        if self.partition_by and self._state["gather"]:
-            rows = rows.hint("rebalance", *self.partition_by)
+        options = {**layout.options, **options}
+        written = Observation()
+        if layout.partition_by and layout.gather:
+            rows = rows.hint("rebalance", *layout.partition_by)
         rows = rows.observe(written, F.count("*").alias("rows"))
-        if sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
-        writer(rows, self.file_format, **options).partitionBy(*self.partition_by).save(self.folder.path(name))
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        writer(rows, layout.file_format, **options).partitionBy(*layout.partition_by).save(self.folder.path(name))
 
         partitions = self._partitions_in(name)
         self._written |= {Piece(name, partition) for partition in partitions}
-        writes = self._writes_without(partitions if stale is None else stale)
-        if partitions:
-            writes[name] = {"partitions": partitions, "partitions_written": len(partitions), "options": options}
-        batches = self._state["batches"] | ({batch.source: batch.number} if batch else {})
-        self._commit(schema=rows.schema.jsonValue(), writes=writes, last_write=name, batches=batches)
+        kept = layout.without(partitions if stale is None else stale)
+        self._commit(
+            kept,
+            schema=rows.schema.jsonValue(),
+            writes={**kept.writes, name: Write(partitions, options)} if partitions else kept.writes,
+            last_write=name,
+            batches={**kept.batches, batch.source: batch.number} if batch else kept.batches,
+        )
         return written.get["rows"]
 
     def _partitions_in(self, write: str) -> list[str]:
@@ -247,16 +229,11 @@ class Table:
             found = [f"{parent}/{child}".lstrip("/") for parent, child in children if child.startswith(f"{column}=")]
         return found
 
-    def _writes_without(self, partitions: Collection[str]) -> dict:
-        stale = set(partitions)
-        kept = {name: sorted(set(write["partitions"]) - stale) for name, write in self._state["writes"].items()}
-        return {name: self._state["writes"][name] | {"partitions": parts} for name, parts in kept.items() if parts}
-
     def _with_known_columns(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns first, null where they lack one, and then their new ones."""
-        if self._state["schema"] is None:
+        if self._current.schema is None:
             return rows
-        known = {item.name: item.dataType.simpleString() for item in StructType.fromJson(self._state["schema"])}
+        known = {item.name: item.dataType.simpleString() for item in StructType.fromJson(self._current.schema)}
         given = dict(rows.dtypes)
         for name in known.keys() & given.keys():
             if known[name] != given[name]:
@@ -264,14 +241,14 @@ class Table:
         missing = {name: F.lit(None).cast(known[name]) for name in known if name not in given}
         return rows.withColumns(missing).select(*known | given)
 
-    def _state_of(self, version: int) -> dict:
-        return json.loads(self.folder.read_text(f"{_VERSIONS}/{version:010d}.json"))
+    def _load(self, number: int) -> Version:
+        return Version.from_json(self.folder.read_text(_version_file(number)))
 
-    def _commit(self, **changes) -> None:
-        state = self._state | changes | {"version": self.version + 1}
-        self.folder.write_text(f"{_VERSIONS}/{state['version']:010d}.json", json.dumps(state))
-        self._state = state
+    def _commit(self, base: Version, **changes: object) -> None:
+        version = dataclasses.replace(base, number=self.version + 1, **changes)
+        self.folder.write_text(_version_file(version.number), version.to_json())
+        self._current = version
 
 
-def _pieces(state: dict) -> list[Piece]:
-    return [Piece(name, partition) for name, write in state["writes"].items() for partition in write["partitions"]]
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:010d}.json"

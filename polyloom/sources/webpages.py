@@ -28,7 +28,8 @@ def summarise_pages(
     `texts` maps an output column to a tag, and gives the text of the first such element. `attributes` maps one to
     a (tag, attribute) of the first such element. Either is null where the page has none.
     """
-    tags, wanted = list(texts.values()), list(attributes.values())
+    tags = list(texts.values())
+    wanted = list(attributes.values())
 
     @F.pandas_udf("texts array<string>, attributes array<string>, link_count int")
     def read(sources: pd.Series) -> pd.DataFrame:
@@ -105,7 +106,9 @@ def _summary(html: str, tags: list[str], wanted: list[tuple[str, str]]) -> tuple
 
 
 def _element_text(tokens: list[tuple]) -> str:
-    element, depth, parts = tokens[0][1], 0, []
+    element = tokens[0][1]
+    depth = 0
+    parts = []
     for kind, tag, value in tokens:
         if tag == element:
             depth += 1 if kind == "start" else -1
@@ -133,7 +136,9 @@ class _OpenTable:
         self.in_row, self.text = False, []
 
     def start_row(self) -> None:
-        self.row, self.cell, self.in_row = self.row + 1, 0, True
+        self.row = self.row + 1
+        self.cell = 0
+        self.in_row = True
 
 
 def _cells(_: str, content: bytes) -> Iterator[tuple]:

@@ -63,7 +63,8 @@ def read_sheets(files: DataFrame, schema: Schema, sheet: str | None = None, keep
     that are damaged or lack the sheet give a row with a `problem`.
     """
     schema = as_struct(schema)
-    width, numeric = len(schema), {place for place, item in enumerate(schema) if isinstance(item.dataType, NumericType)}
+    width = len(schema)
+    numeric = {place for place, item in enumerate(schema) if isinstance(item.dataType, NumericType)}
 
     def split(_: str, content: bytes) -> Iterator[tuple]:
         for cells in _sheet_rows(content, sheet):
@@ -188,7 +189,9 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> Iterator[tuple[int, t
     place = -1
     for cell in row:
         place = _column_place(cell.get("r")) if cell.get("r") else place + 1
-        kind, value, inline = cell.get("t", "n"), cell.findtext("{*}v"), cell.find("{*}is")
+        kind = cell.get("t", "n")
+        value = cell.findtext("{*}v")
+        inline = cell.find("{*}is")
         if inline is not None:
             yield place, (_rich_text(inline), False)
         elif value:

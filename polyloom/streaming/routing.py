@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.columns import holds
 from polyloom.functions.text import matches_whole
+from polyloom.session import parallelism
 
 BINDING_SCHEMA = (
     "exchange_name string, exchange_type string, binding_key string, headers map<string,string>, queue_name string"
 )
+BROADCAST_BINDINGS = 100_000
 
 
-def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
-    """One row per message and `queue_name` that it reaches, or one with a null queue if it reaches none.
+def route(messages: DataFrame, bindings: DataFrame, broadcast_bindings: int = BROADCAST_BINDINGS) -> DataFrame:
+    """One row per `message_id` and `queue_name` that it reaches, or one with a null queue if it reaches none.
 
     `bindings` has the `BINDING_SCHEMA`. A direct binding needs an equal routing key, and a fanout one nothing. A
     topic binding matches dot-separated words, `*` being one and `#` any number. A headers binding needs all its
-    headers. The bindings of a queue are joined as one row, so several matches deliver once and need no shuffle.
+    headers. The bindings of a queue are joined as one row, so several matches deliver once.
     """
     kind = F.col("exchange_type")
     words = F.transform(F.split("binding_key", r"\."), _word_pattern)
@@ -38,7 +40,14 @@ def route(messages: DataFrame, bindings: DataFrame) -> DataFrame:
     per_queue = bindings.groupBy(F.col("exchange_name").alias("_exchange"), "queue_name")
     queues = per_queue.agg(F.collect_list(rule).alias("_rules"))
     reaches = (F.col("exchange_name") == F.col("_exchange")) & F.exists("_rules", _accepts)
-    return messages.join(queues, reaches, "left").drop("_exchange", "_rules")
+    if bindings.count() <= broadcast_bindings:
+        return messages.join(F.broadcast(queues), reaches, "left").drop("_exchange", "_rules")
+
+    # Streams get no adaptive skew handling, so a busy exchange is spread over copies of its queues.
+    copies = parallelism(messages.sparkSession)
+    salted = queues.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    own_copy = F.pmod(F.hash("message_id"), F.lit(copies)) == F.col("_copy")
+    return messages.join(salted, reaches & own_copy, "left").drop("_exchange", "_rules", "_copy")
 
 
 def matches_filter(topic_filter: str) -> Column:
@@ -51,7 +60,7 @@ def matches_filter(topic_filter: str) -> Column:
 
 
 def deliver(messages: DataFrame, topic_filters: Sequence[str]) -> DataFrame:
-    """One row per message and `topic_filter` that it matches."""
+    """One row per `message_id` and `topic_filter` that it matches."""
     matching = F.array(*(F.when(matches_filter(text), text) for text in dict.fromkeys(topic_filters)))
     return messages.withColumn("topic_filter", F.explode(matching)).where(F.col("topic_filter").isNotNull())
 

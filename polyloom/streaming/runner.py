@@ -6,8 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from polyloom.plans.workspace import scratch_space
+from polyloom.plans.workspace import materialize_measured, scratch_space
 from polyloom.session import parallelism, session_settings
 from polyloom.sources.records import Schema
 from polyloom.sources.table import Batch
@@ -52,20 +53,18 @@ def run_stream(stream: DataFrame, checkpoint: str, sink: Sink, mode: str = "appe
     A later run with the same checkpoint resumes with the stream's state. The batch that was in progress is then
     passed again under the same `Batch`, which tables and topics recognise.
     """
-    spark, passed = stream.sparkSession, 0
+    spark = stream.sparkSession
+    passed = 0
 
     def process(rows: DataFrame, number: int) -> None:
         nonlocal passed
         # Spark turns adaptive execution off for a stateful stream. The sink is plain batch work and needs it back
         # to split hot keys and to size its files.
         with session_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}), scratch_space(spark):
-            rows.persist()
-            try:
-                # Counting also commits the stream's state when the sink skips a batch that it already has.
-                passed += rows.count()
-                sink(rows, Batch("stream", number))
-            finally:
-                rows.unpersist()
+            # Storing the batch advances the stream's state exactly once, whether the sink reads it often or skips it.
+            stored, measured = materialize_measured(rows, rows=F.count("*"))
+            sink(stored, Batch("stream", number))
+        passed += measured["rows"]
 
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -37,7 +37,8 @@ class FileTopic:
     """A topic in a folder of Parquet files. Each publication appears all at once, and a numbered one only once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema = MESSAGE_SCHEMA):
-        self._spark, self._schema = spark, as_struct(schema)
+        self._spark = spark
+        self._schema = as_struct(schema)
         self._folder = Folder(spark, path)
         self._folder.create()
 
@@ -46,7 +47,8 @@ class FileTopic:
         name = f"batch-{quote(batch.source, safe='')}-{batch.number:010d}" if batch else f"batch-{uuid.uuid4().hex}"
         if self._folder.exists(name):
             return 0
-        draft, published = f"_draft-{uuid.uuid4().hex}", Observation()
+        draft = f"_draft-{uuid.uuid4().hex}"
+        published = Observation()
         columns = rows.select(*(F.col(item.name).cast(item.dataType) for item in self._schema))
         columns.observe(published, F.count("*").alias("rows")).write.parquet(self._folder.path(draft))
         self._folder.rename(draft, name)

@@ -187,7 +187,8 @@ def catalog_api_drift(shop):
 
 
 def multi_source_category_revenue(shop):
-    products, users = _api_products(shop), {row["user_id"] for row in read_table(shop, "user_profiles")}
+    products = _api_products(shop)
+    users = {row["user_id"] for row in read_table(shop, "user_profiles")}
     recent = (row for row in read_table(shop, "shop_orders") if row["order_time"] >= utc("2025-01-02"))
     known = (row for row in recent if row["user_id"] in users and row["product_id"] in products)
     for category, orders in _grouped(known, lambda row: products[row["product_id"]].get("category")):
@@ -251,7 +252,8 @@ def archive_extract(shop):
 
 def archive_info(shop):
     for row in _files(shop, "log-archives", "releases"):
-        entries, size = _or_none(_unpack, row), len(row["content"])
+        entries = _or_none(_unpack, row)
+        size = len(row["content"])
         if entries is None:
             yield row["version_id"], _format(row), "unreadable" if _format(row) else "unknown_format", size, *[None] * 4
         else:
@@ -318,7 +320,8 @@ def html_page_text(shop):
     for row in read_table(shop, "pages"):
         page = _markup(row["html"] or "")
         elements = (re.search(rf"(?is)<{tag}\b[^>]*>(.*?)(?:</{tag}>|\Z)", page) for tag in ("title", "h1", "article"))
-        lang, links = re.search(r'(?i)<html[^>]* lang="([^"]*)"', page), re.findall(r"(?i)<a [^>]*href", page)
+        lang = re.search(r'(?i)<html[^>]* lang="([^"]*)"', page)
+        links = re.findall(r"(?i)<a [^>]*href", page)
         yield row["page_id"], *(found and _visible(found[1], " ") for found in elements), lang and lang[1], len(links)
 
 

@@ -63,9 +63,11 @@ def search_typo_tolerant(shop):
 def search_suggest(shop):
     vocabulary = _vocabulary(shop)
     for typed in {words[-1] for words in _searches(shop)}:
-        kind, terms = "completion", [term for term in vocabulary if term.startswith(typed)]
+        kind = "completion"
+        terms = [term for term in vocabulary if term.startswith(typed)]
         if not terms:
-            kind, terms = "correction", [term for term in vocabulary if edit_distance(typed, term) <= 2]
+            kind = "correction"
+            terms = [term for term in vocabulary if edit_distance(typed, term) <= 2]
         for rank, term in enumerate(sorted(terms, key=lambda term: (-vocabulary[term], term))[:5], 1):
             yield typed, rank, term, kind, vocabulary[term]
 
@@ -91,7 +93,8 @@ def _cosine(first, second):
 
 
 def embedding_intent_match(shop):
-    rows, labelled = sorted(read_table(shop, "embeddings"), key=lambda row: row["vec_id"]), defaultdict(list)
+    rows = sorted(read_table(shop, "embeddings"), key=lambda row: row["vec_id"])
+    labelled = defaultdict(list)
     for row in rows:
         labelled[row["label"]].append(row["embedding"])
     templates = [(label, vector) for label, vectors in labelled.items() if label is not None for vector in vectors[:3]]

@@ -59,5 +59,6 @@ def sensor_chunk_lifecycle(shop):
         days[row["ts"].date()].append(row)
     for day, rows in days.items():
         if day >= date(2025, 1, 2):
-            sensors, times = {row["sensor_id"] for row in rows} - {None}, [row["ts"] for row in rows]
+            sensors = {row["sensor_id"] for row in rows} - {None}
+            times = [row["ts"] for row in rows]
             yield day, len(rows), len(sensors), min(times), max(times), day <= date(2025, 1, 24)

@@ -18,9 +18,11 @@ def apply_product_writes(shop):
     """The final products by id, and the number of writes with each effect."""
     snapshot = read_table(shop, "products")
     products = {row["product_id"]: {name: row.get(name) for name in PRODUCT_VALUES} for row in snapshot}
-    last_seq, counts = {}, Counter(inserted=0, matched=0, modified=0, deleted=0, upserted=0)
+    last_seq = {}
+    counts = Counter(inserted=0, matched=0, modified=0, deleted=0, upserted=0)
     for write in _in_order(shop, "product_writes"):
-        key, op = write["product_id"], write["op"]
+        key = write["product_id"]
+        op = write["op"]
         named = (write["set_fields"] or []) if op == "update" else PRODUCT_VALUES
         given = {name: write[name] for name in PRODUCT_VALUES if name in named}
         if key in products and op == "delete":
@@ -28,10 +30,12 @@ def apply_product_writes(shop):
             del products[key]
         elif key in products and op in ("update", "replace"):
             counts.update(matched=1, modified=int(products[key] | given != products[key]))
-            products[key], last_seq[key] = products[key] | given, write["seq"]
+            products[key] = products[key] | given
+            last_seq[key] = write["seq"]
         elif key not in products and (op == "insert" or (op in ("update", "replace") and write["upsert"])):
             counts["inserted" if op == "insert" else "upserted"] += 1
-            products[key], last_seq[key] = dict.fromkeys(PRODUCT_VALUES) | given, write["seq"]
+            products[key] = dict.fromkeys(PRODUCT_VALUES) | given
+            last_seq[key] = write["seq"]
     return [(key, *values.values(), last_seq.get(key)) for key, values in products.items()], dict(counts)
 
 
@@ -43,7 +47,8 @@ def order_stock_reservation(shop):
     stock = {row["product_id"]: row["stock"] or 0 for row in read_table(shop, "products")}
     pending = (row for row in read_table(shop, "shop_orders") if row["status"] == "pending")
     for order in sorted(pending, key=lambda row: (row["order_time"], row["order_id"])):
-        product, quantity = order["product_id"], order["quantity"]
+        product = order["product_id"]
+        quantity = order["quantity"]
         if product not in stock:
             outcome = "unknown_product"
         elif quantity is None or quantity <= 0:
@@ -59,7 +64,8 @@ def order_stock_reservation(shop):
 def kv_live_values(shop):
     store = {}
     for row in (row for row in _in_order(shop, "kv_commands") if row["ts"] <= NOW):
-        key, expiry = row["kv_key"], None if row["ttl_sec"] is None else row["ts"] + timedelta(seconds=row["ttl_sec"])
+        key = row["kv_key"]
+        expiry = None if row["ttl_sec"] is None else row["ts"] + timedelta(seconds=row["ttl_sec"])
         is_live = key in store and (store[key][1] is None or row["ts"] < store[key][1])
         if row["command"] == "DEL":
             store.pop(key, None)
@@ -74,7 +80,8 @@ def kv_live_values(shop):
 def kv_conditional_writes(shop):
     store = {}
     for row in _in_order(shop, "kv_commands"):
-        key, command = row["kv_key"], row["command"]
+        key = row["kv_key"]
+        command = row["command"]
         conditions = {"SETNX": key not in store, "SETXX": key in store, "CAS": store.get(key, 0) == row["expected"]}
         applied = conditions.get(command, command == "SET") and row["val"] is not None
         if applied:
@@ -88,7 +95,8 @@ def kv_conditional_writes(shop):
 def kv_queue_state(shop):
     queues = defaultdict(deque)
     for row in _in_order(shop, "kv_commands"):
-        queue, command = queues[row["kv_key"]], row["command"]
+        queue = queues[row["kv_key"]]
+        command = row["command"]
         if command in ("LPUSH", "RPUSH") and row["val"] is not None:
             (queue.appendleft if command == "LPUSH" else queue.append)((row["val"], row["seq"]))
         elif command in ("LPOP", "RPOP", "DEL") and queue:

@@ -105,8 +105,10 @@ def design(shop, label):
     users = [user for user in read_table(shop, "user_profiles") if user[label] is not None]
     tenures = [user["created_at"] and (utc("2025-02-01").date() - user["created_at"].date()).days for user in users]
     plain = [[user[name] for user in users] for name in ("age", "logins_30d", "support_tickets")]
-    features, ids = np.array([*plain, tenures], dtype=float).T, np.array([user["user_id"] for user in users])
-    train, labels = ids % 5 != 0, np.array([float(user[label]) for user in users])
+    features = np.array([*plain, tenures], dtype=float).T
+    ids = np.array([user["user_id"] for user in users])
+    train = ids % 5 != 0
+    labels = np.array([float(user[label]) for user in users])
     scaled = np.nan_to_num((features - np.nanmean(features[train], axis=0)) / np.nanstd(features[train], axis=0))
     matrix = np.column_stack([np.ones(len(users)), scaled])
     return [(matrix[part], labels[part], ids[part]) for part in (train, ~train)]

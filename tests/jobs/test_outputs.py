@@ -142,7 +142,8 @@ def test_page_views_are_compacted_and_queryable_by_name(spark, run_job, stored):
 
 def test_exporting_a_day_again_replaces_only_that_day(run_job, stored, output):
     figures = rows_of(run_job("daily_event_export")[0])
-    before, day = set(stored("lake/csv").pieces()), str(figures[3][0])
+    before = set(stored("lake/csv").pieces())
+    day = str(figures[3][0])
     assert rows_of(run_job("daily_event_export", day=day)[0]) == figures
     assert {piece.partition for piece in before ^ set(stored("lake/csv").pieces())} == {f"event_date={day}"}
     assert gzip.decompress(next(output.glob("lake/csv/*/*/*.csv.gz")).read_bytes()).startswith(b"event_id,")

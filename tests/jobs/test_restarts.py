@@ -41,7 +41,9 @@ IN_ARRIVAL_ORDER = {
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, sample_shop, tmp_path_factory):
     """Runs each job on half of its input, crashes it just after its first write for the rest, and resumes it."""
-    source, doomed, append = Path(sample_shop).with_name("sf0.001"), set(), Table.append
+    source = Path(sample_shop).with_name("sf0.001")
+    doomed = set()
+    append = Table.append
 
     def append_then_crash(table, *arguments):
         written = append(table, *arguments)
@@ -50,7 +52,9 @@ def interrupted_runs(request, spark, sample_shop, tmp_path_factory):
         return written
 
     def run(name, folder):
-        shop, output, table = str(folder / "shop"), str(folder / "output"), (ANY_ORDER | IN_ARRIVAL_ORDER)[name]
+        shop = str(folder / "shop")
+        output = str(folder / "output")
+        table = (ANY_ORDER | IN_ARRIVAL_ORDER)[name]
         rows = sorted(read_table(source, table), key=lambda row: next(iter(row.values())))
         if name in ANY_ORDER:
             rows = random.Random(1).sample(rows * 2, len(rows) * 2)
@@ -76,7 +80,8 @@ def test_result_survives_a_crash_between_write_and_checkpoint(interrupted_runs,
 
 
 def test_a_window_alerts_once_however_often_it_grows(spark, tmp_path):
-    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    shop = str(tmp_path / "shop")
+    output = str(tmp_path / "output")
     for log_id in range(3):
         add_file(shop, "app_logs", [{"log_id": log_id, "ts": utc("2025-01-01T10:04:59"), "log_level": "ERROR"}])
     windows = error_burst_alerts(spark, shop, output, Pacing(files_per_batch=1), more_than=1)
@@ -87,7 +92,8 @@ def test_a_window_alerts_once_however_often_it_grows(spark, tmp_path):
 
 
 def test_a_horizon_drops_what_comes_too_late(spark, tmp_path):
-    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    shop = str(tmp_path / "shop")
+    output = str(tmp_path / "output")
     error = {"log_id": 1, "ts": utc("2025-01-10"), "log_level": "ERROR"}
     add_file(shop, "app_logs", [error])
     error_burst_alerts(spark, shop, output, horizon="1 day")
@@ -96,7 +102,8 @@ def test_a_horizon_drops_what_comes_too_late(spark, tmp_path):
 
 
 def test_offline_notices_go_out_at_once_and_a_late_heartbeat_closes_the_gap(spark, tmp_path):
-    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    shop = str(tmp_path / "shop")
+    output = str(tmp_path / "output")
 
     def beat(device, time):
         return {"message_id": 0, "ts": utc(f"2025-01-01T{time}"), "topic": f"devices/{device}/heartbeat"}

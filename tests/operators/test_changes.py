@@ -23,7 +23,8 @@ from tests.support.shops import write_shop
 )
 def test_upsert_modes(frame, options, first, third):
     schema = "key int, name string, stock int"
-    rows, changes = frame(schema, (1, "old", 1), (2, "kept", 2)), frame(schema, (1, "new", None), (3, "added", 3))
+    rows = frame(schema, (1, "old", 1), (2, "kept", 2))
+    changes = frame(schema, (1, "new", None), (3, "added", 3))
     expected = [first, (2, "kept", 2, False), *[(3, "added", 3, True)] * third]
     assert_same_rows(upsert(rows, changes, ["key"], **options), expected)
 
@@ -62,7 +63,8 @@ class TestOneHugeKey:
 
     @pytest.mark.parametrize("seed", range(3))
     def test_a_queue_that_runs_empty_now_and_then(self, spark, tmp_path, seed):
-        rng, kinds = random.Random(seed), ["LPUSH", "RPUSH", "LPOP", "RPOP"]
+        rng = random.Random(seed)
+        kinds = ["LPUSH", "RPUSH", "LPOP", "RPOP"]
         names = rng.choices(kinds, [4, 4, 5, 5], k=400) + rng.choices(kinds, [5, 5, 4, 4], k=200)
         log = [command(n, name, val=str(n % 5)) for n, name in enumerate(names)]
         self.check(spark, "kv_queue_state", write_shop(tmp_path, kv_commands=log))

@@ -31,7 +31,8 @@ def scatter(count, seed):
 
 @pytest.fixture(scope="module")
 def places():
-    centres, points = [*scatter(30, 1), (99, -40.0, 0.0)], scatter(900, 2)
+    centres = [*scatter(30, 1), (99, -40.0, 0.0)]
+    points = scatter(900, 2)
     points += [(1000 + number, *centres[0][1:]) for number in range(20)]
     pairs = ((centre[0], point[0], haversine(centre, point)) for centre in centres for point in points)
     return centres, points, [pair for pair in pairs if pair[2] <= RADIUS_M]

@@ -20,7 +20,8 @@ def test_misspelt_columns_are_errors(frame):
 
 
 def test_foreign_keys_never_match_on_null(frame):
-    rows, keys = frame("key int", (1,), (2,), (None,)), frame("key int", (1,), (1,), (None,))
+    rows = frame("key int", (1,), (2,), (None,))
+    keys = frame("key int", (1,), (1,), (None,))
     assert_same_rows(relational.with_keys(rows, keys, ["key"]), [(1,)])
     assert_same_rows(relational.without_keys(rows, keys, ["key"]), [(2,), (None,)])
 
@@ -46,10 +47,12 @@ def test_pivot_collects_or_drops_unlisted_values(frame):
 
 
 def test_cursors_visit_every_row_once_through_ties_and_nulls(frame):
-    prices, names = [Decimal("1.50"), None, Decimal("2.00")], ["é", None]
+    prices = [Decimal("1.50"), None, Decimal("2.00")]
+    names = ["é", None]
     rows = frame("id int, price decimal(5,2), name string", *((n, prices[n % 3], names[n % 2]) for n in range(13)))
     order = [SortKey("price", descending=True), SortKey("name"), SortKey("id")]
-    page, seen = page_at(rows, order, 3), []
+    page = page_at(rows, order, 3)
+    seen = []
     while page.cursor:
         seen += [row.id for row in page.rows.orderBy("row_no").collect()]
         page = page_after(rows, order, 3, page.cursor)

@@ -11,7 +11,8 @@ from tests.support.compare import assert_same_rows, utc
 
 
 def test_log_lines_parse_exactly_or_not_at_all(frame):
-    start, moment = "2025-01-05T08:00:00Z", utc("2025-01-05T08:00")
+    start = "2025-01-05T08:00:00Z"
+    moment = utc("2025-01-05T08:00")
     messages = {
         "a duration_ms=1 duration_ms=02": ("a duration_ms=1", 2),
         "a duration_ms=1234567890": ("a duration_ms=1234567890", None),

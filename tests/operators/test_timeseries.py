@@ -52,7 +52,8 @@ def test_a_time_range_reads_only_its_chunks(spark, readings, tmp_path):
 
 
 def test_policies_take_whole_chunks_and_notice_late_rows(spark, readings, tmp_path):
-    chunks, second_day = ChunkedTable(spark, str(tmp_path), "ts"), ["chunk_date=2025-01-02"]
+    chunks = ChunkedTable(spark, str(tmp_path), "ts")
+    second_day = ["chunk_date=2025-01-02"]
     chunks.append(readings(1, 25, 49))
     assert chunks.drop_expired("1 day", hour(60)) == ["chunk_date=2025-01-01"]
     assert [chunks.compress_cold("12 hours", hour(60)) for _ in range(2)] == [second_day, []]

@@ -21,7 +21,8 @@ def test_best_entries_are_exact(frame, per_score):
         for src in range(150)
         for via in [*rng.sample("abc", rng.randint(0, 3)), *rng.sample(list(reach)[3:], 2)]
     ]
-    weights, lists = frame("src int, via string, weight int", *uses), frame("via string, dst int, value int", *entries)
+    weights = frame("src int, via string, weight int", *uses)
+    lists = frame("via string, dst int, value int", *entries)
     full = weights.join(lists, "via").groupBy("src", "dst").agg(F.sum(F.col("weight") * F.col("value")).alias("score"))
 
     depths = weights.select("src", F.lit(3).alias("depth")).distinct()

@@ -31,7 +31,8 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark):
 
 
 def test_a_loop_keeps_only_its_newest_state(spark):
-    state, rows = IterationState(spark), spark.range(3)
+    state = IterationState(spark)
+    rows = spark.range(3)
     for _ in range(3):
         rows, measured = state.save(rows.withColumn("id", F.col("id") * 2), total=F.sum("id"))
     assert measured == {"total": 24}

@@ -106,7 +106,8 @@ def test_publishing_never_replaces_a_managed_table(spark, table, tmp_path):
 
 
 def test_sql_parameters_are_only_data(spark, frame):
-    items, hostile = frame(SCHEMA, ("a", 1), ("b", 2)), "a' OR '1'='1"
+    items = frame(SCHEMA, ("a", 1), ("b", 2))
+    hostile = "a' OR '1'='1"
     assert_same_rows(run_sql(spark, "SELECT value FROM items WHERE part = :part", {"part": "b"}, items=items), [(2,)])
     assert_same_rows(run_sql(spark, "SELECT value FROM items WHERE part = ?", [hostile]), [])
     body = "SELECT value * factor AS scaled FROM items WHERE part = wanted"

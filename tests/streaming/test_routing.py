@@ -2,7 +2,7 @@
 
 import pytest
 
-from polyloom.streaming.routing import BINDING_SCHEMA, deliver, matches_filter, route
+from polyloom.streaming.routing import BINDING_SCHEMA, BROADCAST_BINDINGS, deliver, matches_filter, route
 from tests.support.compare import assert_same_rows
 
 MESSAGE_SCHEMA = "exchange_name string, topic string, headers map<string,string>"
@@ -29,11 +29,13 @@ def test_a_message_reaches_a_queue_once_or_stays_unrouted(frame, kind, binding,
     assert_same_rows(routed.select("topic", "queue_name"), expected)
 
 
-def test_a_headers_binding_needs_all_its_headers(frame):
+@pytest.mark.parametrize("broadcast_bindings", [BROADCAST_BINDINGS, 0])
+def test_a_headers_binding_needs_all_its_headers(frame, broadcast_bindings):
     headers = {"all": {"a": "1", "b": "2", "c": "3"}, "one": {"a": "1"}, "null": {"a": "1", "b": None}, "none": None}
-    messages = frame(MESSAGE_SCHEMA, *(("x", name, values) for name, values in headers.items()))
-    routed = route(messages, frame(BINDING_SCHEMA, ("x", "headers", None, {"a": "1", "b": "2"}, "queue")))
-    assert_same_rows(routed.dropna(subset="queue_name").select("topic"), [("all",)])
+    messages = frame(f"message_id string, {MESSAGE_SCHEMA}", *((name, "x", "", sent) for name, sent in headers.items()))
+    bindings = frame(BINDING_SCHEMA, ("x", "headers", None, {"a": "1", "b": "2"}, "queue"))
+    routed = route(messages, bindings, broadcast_bindings).select("message_id", "queue_name")
+    assert_same_rows(routed, [("all", "queue"), ("one", None), ("null", None), ("none", None)])
 
 
 def test_topic_filters(frame):

@@ -10,7 +10,8 @@ from tests.support.plans import plan_of
 
 
 def test_the_sink_of_a_stateful_stream_is_planned_adaptively(spark, tmp_path):
-    topic, plans = FileTopic(spark, str(tmp_path / "topic"), "id long"), []
+    topic = FileTopic(spark, str(tmp_path / "topic"), "id long")
+    plans = []
     topic.publish(spark.range(3))
     unique = deduplicate(topic.subscribe(), ["id"])
     run_stream(unique, str(tmp_path / "checkpoint"), lambda rows, _: plans.append(plan_of(rows.distinct())))
@@ -18,7 +19,9 @@ def test_the_sink_of_a_stateful_stream_is_planned_adaptively(spark, tmp_path):
 
 
 def test_a_continuous_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
-    topic, received, done = FileTopic(spark, str(tmp_path / "topic"), "id long"), [], threading.Event()
+    topic = FileTopic(spark, str(tmp_path / "topic"), "id long")
+    received = []
+    done = threading.Event()
     topic.publish(spark.range(2))
 
     def sink(rows, batch):

@@ -7,7 +7,8 @@ from tests.support.compare import assert_same_rows, rows_of, utc
 
 
 def test_a_subscriber_gets_each_publication_once_across_restarts(spark, frame, tmp_path):
-    topic, received = FileTopic(spark, str(tmp_path / "a topic"), "id int"), []
+    topic = FileTopic(spark, str(tmp_path / "a topic"), "id int")
+    received = []
 
     def consume():
         stream = topic.subscribe(Pacing(files_per_batch=1))
@@ -35,7 +36,8 @@ def test_messages_decode_to_what_was_encoded(frame):
 def test_kafka_records_become_messages(frame):
     schema = """key binary, value binary, topic string, partition int, offset long, timestamp timestamp,
                 headers array<struct<key string, value binary>>"""
-    sent, repeated = utc("2025-01-01"), [("h", b"1"), ("h", b"2")]
+    sent = utc("2025-01-01")
+    repeated = [("h", b"1"), ("h", b"2")]
     records = frame(schema, (b"k", b"{}", "t", 0, 7, sent, repeated), (None, None, "t", 0, 8, sent, None))
     expected = [("t", 0, 7, sent, "k", "{}", [("h", "2")]), ("t", 0, 8, sent, None, None, None)]
     assert_same_rows(from_kafka_records(records), expected)
