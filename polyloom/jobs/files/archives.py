@@ -28,7 +28,8 @@ def archive_extract(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store the members of all log archives, except temporary files, as a table, and list them with checksums."""
     run = Run(spark, "archive_extract", output)
     members = extract_archives(bucket(spark, data_dir, "log-archives"), _ORIGIN, exclude=TEMPORARY_FILES)
-    stored = run.save("members", members.withColumn("readable", F.col("problem").isNull()), partition_by=["readable"])
+    labelled = members.withColumn("readable", F.col("problem").isNull())
+    stored = run.save("members", labelled, partition_by=["readable"], gather=False)
     run.save("rejects", rejected(stored.where(~F.col("readable")), *_ORIGIN))
     checksum = F.sha2("content", 256).alias("sha256")
     return stored.where("readable").select(*_ORIGIN, "member_name", "size_bytes", checksum)
@@ -75,10 +76,13 @@ def log_archive_error_extract(spark: SparkSession, data_dir: str, output: str |
 
 
 def log_file_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse plain and compressed log files into typed rows. Lines that do not parse are kept in their own folder."""
-    lines = parse_lines(accepted(text_lines(bucket(spark, data_dir, "log-files"), ["version_id"])))
-    labelled = lines.withColumn("outcome", F.when(F.col("raw_line").isNull(), "parsed").otherwise("unparsed"))
-    return Run(spark, "log_file_parse", output).save("lines", labelled, partition_by=["outcome"]).drop("outcome")
+    """Parse plain and compressed log files into typed rows. Lines and files that do not parse are stored apart."""
+    run = Run(spark, "log_file_parse", output)
+    lines = parse_lines(text_lines(bucket(spark, data_dir, "log-files"), ["version_id"]))
+    of_line = F.when(F.col("raw_line").isNull(), "parsed").otherwise("unparsed")
+    outcome = F.when(F.col("problem").isNull(), of_line).otherwise("unreadable")
+    stored = run.save("lines", lines.withColumn("outcome", outcome), partition_by=["outcome"], gather=False)
+    return accepted(stored).drop("outcome")
 
 
 def log_files_recompress(

@@ -30,7 +30,8 @@ def object_storage_lifecycle(
     movable = cold & ~storage_class.isin(*ARCHIVE_CLASSES)
     action = F.when(expired, "delete").when(movable, "transition").otherwise("keep")
     planned = objects.withColumns({"storage_class": storage_class, "action": action}).drop("is_delete_marker")
-    plan = Run(spark, "object_storage_lifecycle", output).save("plan", planned, partition_by=["action"])
+    run = Run(spark, "object_storage_lifecycle", output)
+    plan = run.save("plan", planned, partition_by=["action"], gather=False)
     prefix = F.left("object_key", F.instr("object_key", "/")).alias("prefix")
     return plan.groupBy("bucket_name", prefix, "storage_class", "action").agg(
         F.count("*").alias("object_count"),

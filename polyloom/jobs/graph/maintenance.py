@@ -29,7 +29,7 @@ def graph_load(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def graph_detach_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete suspended people with their relationships, flag minors, and count what each remaining person kept."""
     run = Run(spark, "graph_detach_delete", output)
-    before = _graph_of(spark, data_dir, "Person")
+    before = PropertyGraph(shop_graph(spark, data_dir).nodes, load(spark, data_dir, "graph_edges"))
     edited = before.detach_delete(F.col("status") == "suspended").set_properties(F.col("age") < 18, minor=F.lit(True))
     after = edited.save(run.path("graph"))
     run.report(
@@ -39,7 +39,8 @@ def graph_detach_delete(spark: SparkSession, data_dir: str, output: str | None =
     )
     had = before.edge_counts("Person").toDF("id", "had")
     left = after.edge_counts("Person").toDF("id", "edges_left")
-    people = after.nodes.join(had, "id", "left").join(left, "id", "left").fillna(0, ["had", "edges_left"])
+    counted = after.find_nodes("Person").join(had, "id", "left").join(left, "id", "left")
+    people = counted.fillna(0, ["had", "edges_left"])
     removed = (F.col("had") - F.col("edges_left")).alias("edges_removed")
     return people.select(F.col("id").alias("user_id"), "minor", "edges_left", removed)
 

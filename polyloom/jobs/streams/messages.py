@@ -19,8 +19,9 @@ from polyloom.operators.relational import enrich, union_tables, with_keys
 from polyloom.operators.rollups import MergedTable
 from polyloom.plans.skew import latest
 from polyloom.plans.workspace import materialize
+from polyloom.sources.filesystem import join_path
 from polyloom.sources.records import Schema, from_records
-from polyloom.sources.table import Batch
+from polyloom.sources.table import Batch, Table
 from polyloom.streaming.aggregates import deduplicate
 from polyloom.streaming.routing import BINDING_SCHEMA, deliver, route
 from polyloom.streaming.runner import ONCE, Pacing, run_stream
@@ -131,10 +132,15 @@ def retained_messages(
     run = Run(spark, "retained_messages", output)
     retained = stream(spark, data_dir, "broker_messages", pacing).where("retain")
     messages = retained.select("topic", "message_id", "ts", "payload")
-    table = run.table("retained").create(messages.schema)
-    current = MergedTable(table, lambda rows: latest(rows, ["topic"], ["message_id"]))
+    current = _last_per_topic(run.table("retained").create(messages.schema))
     run.report(processed=run_stream(messages, run.path("checkpoint"), current.merge, pacing=pacing))
-    return current.settle().read().where(F.col("payload") != "")
+    current.settle()
+    return read_retained(spark, run.path())
+
+
+def read_retained(spark: SparkSession, output: str) -> DataFrame:
+    """The current messages in the output of `retained_messages`, also while that job is running."""
+    return _last_per_topic(Table(spark, join_path(output, "retained"))).read().where(F.col("payload") != "")
 
 
 def payload_shape(message: Record) -> Record:
@@ -167,6 +173,10 @@ def custom_message_handler(
     return _append_to_table(Run(spark, "custom_message_handler", output), "results", results, pacing, ["outcome"])
 
 
+def _last_per_topic(table: Table) -> MergedTable:
+    return MergedTable(table, lambda messages: latest(messages, ["topic"], ["message_id"]))
+
+
 def _checked_orders(messages: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("body").isNull(), "bad_json")

@@ -56,7 +56,7 @@ def sensor_stream_analytics(
         alerts.publish_new(changed.where("alert"), key, batch)
 
     run_stream(statistics, run.path("checkpoint"), publish, "update", pacing)
-    return current.read()
+    return current.settle().read()
 
 
 def app_metrics_stream_rollup(
@@ -95,7 +95,7 @@ def app_metrics_stream_rollup(
     summary = LiveTable(run.table("performance", partition_by=["month"]), buckets.schema, key)
     run_stream(buckets, run.path("checkpoint"), summary.update, "update", pacing)
 
-    stored = summary.read()
+    stored = summary.settle().read()
     settled = stored.where(shift("window_end", hold_back) <= stored.agg(F.max("last_ts")).scalar())
     return settled.withColumnRenamed("window_start", "bucket").drop("window_end", "last_ts", "month")
 
@@ -121,7 +121,7 @@ def error_burst_alerts(
         alerts.publish_new(changed.where("alert"), ["window_start"], batch)
 
     run_stream(windows, run.path("checkpoint"), publish, "update", pacing)
-    return current.read()
+    return current.settle().read()
 
 
 def missed_heartbeats(

@@ -58,8 +58,8 @@ class PropertyGraph:
     def save(self, path: str) -> PropertyGraph:
         """Store nodes by label and edges by type, and return the stored graph."""
         spark = self.nodes.sparkSession
-        Table(spark, join_path(path, "nodes"), partition_by=["label"]).replace(self.nodes)
-        Table(spark, join_path(path, "edges"), partition_by=["rel_type"]).replace(self.edges)
+        Table(spark, join_path(path, "nodes"), partition_by=["label"], gather=False).replace(self.nodes)
+        Table(spark, join_path(path, "edges"), partition_by=["rel_type"], gather=False).replace(self.edges)
         return self.load(spark, path)
 
     def find_nodes(self, label: str, **properties: Any) -> DataFrame:

@@ -51,6 +51,11 @@ class LiveTable:
         """Store the rows that a batch changed."""
         self._rows.add(changed.withColumn("batch_no", F.lit(batch.number).cast("long")), batch)
 
+    def settle(self) -> LiveTable:
+        """Rewrite the table without outdated rows, so that a plain scan of it gives the current ones."""
+        self._rows.settle()
+        return self
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._rows.read().drop("batch_no")
