@@ -12,6 +12,7 @@ from polyloom.functions.nested import contains
 from polyloom.functions.numeric import mean_money
 from polyloom.jobs.search.indexing import PRODUCT_TEXTS
 from polyloom.jobs.shop import load
+from polyloom.operators.relational import distinct_values
 from polyloom.operators.search.facets import elements_facet, facets, histogram_facet, range_facet, terms_facet
 from polyloom.operators.search.index import ENGLISH, SearchIndex
 from polyloom.operators.search.ranking import Match, bool_search, match, search, search_many
@@ -64,7 +65,7 @@ def search_typo_tolerant(spark: SparkSession, data_dir: str, query: str = "wirel
 
 def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every word that users searched for to the words of product names, allowing for typing errors."""
-    words = _searches(spark, data_dir).select(F.explode("words").alias("word")).distinct()
+    words = distinct_values(_searches(spark, data_dir), "words", "word")
     matches = fuzzy_terms(words, _name_vocabulary(spark, data_dir)).select("word", "term", "edits", "doc_count")
     return matches.toDF("query_term", "index_term", "edits", "product_count")
 

@@ -36,25 +36,31 @@ def orders_to_documents(
 
 
 def orders_incremental_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut_offs: Sequence[Moment] = LOAD_CUT_OFFS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_offs: Sequence[Moment] = LOAD_CUT_OFFS,
+    since: str | None = None,
 ) -> DataFrame:
     """Extend the monthly order fact table once per cut-off, and return it. Overlapping runs repeat no order."""
     run = Run(spark, "orders_incremental_load", output)
     orders = load(spark, data_dir, "shop_orders")
     facts = run.table("order_facts", partition_by=["month"])
-    run.report(inserted_per_run=[load_new_orders(orders, facts, cut_off) for cut_off in cut_offs])
+    run.report(inserted_per_run=[load_new_orders(orders, facts, cut_off, since) for cut_off in cut_offs])
     return facts.read().drop("month")
 
 
-def load_new_orders(source: DataFrame, target: Table, cut_off: Moment) -> int:
+def load_new_orders(source: DataFrame, target: Table, cut_off: Moment, since: Moment | None = None) -> int:
     """Append the orders before `cut_off` that the target lacks, and return their number.
 
-    Orders can be booked days late, so new ones are found by id and not by the previous cut-off.
+    Orders can be booked days late, so new ones are found by id and not by the previous cut-off. Where the orders
+    before `since` are known to be complete, neither table is read further back.
     """
-    due = source.where(F.col("order_time") < moment(cut_off)).select(
+    period = in_period("order_time", since, cut_off)
+    due = source.where(period).select(
         *FACT_COLUMNS, F.lit(moment(cut_off)).alias("loaded_by"), month_label(utc_date("order_time")).alias("month")
     )
-    return target.append(due.join(target.create(due.schema).read(), "order_id", "left_anti"))
+    return target.append(due.join(target.create(due.schema).read().where(period), "order_id", "left_anti"))
 
 
 def sql_database_load_export(

@@ -172,6 +172,21 @@ def visible_versions(
     return latest(known, keys, [version]).where(~F.col(deleted))
 
 
+def version_states(calls: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The `state` of every version after a log of `seq` and `call`: write, delete, undelete or destroy.
+
+    A deleted version is live again after an undelete, but a destroyed one never. Calls on a version that has not
+    been written yet do nothing.
+    """
+    identity = [*keys, version]
+    call = F.col("call")
+    written = calls.where(call == "write").groupBy(*identity).agg(F.min("seq").alias("_written"))
+    effective = attach(calls, written, identity, "inner").where(F.col("seq") >= F.col("_written"))
+    last_switch = F.max_by(call, F.when(call.isin("delete", "undelete"), F.col("seq")))
+    state = F.when(F.bool_or(call == "destroy"), "destroyed").when(last_switch == "delete", "deleted").otherwise("live")
+    return effective.groupBy(*identity).agg(state.alias("state"))
+
+
 def reserve_stock(orders: DataFrame, stock: DataFrame, item: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Serve each item's orders in turn from its `stock`, and add `outcome` and `stock_after`.
 

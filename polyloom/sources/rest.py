@@ -69,8 +69,8 @@ def fetch_pages(endpoints: DataFrame, fetch: Fetcher, max_pages: int | None = No
     """Download the pages of every `endpoint` in parallel, for `follow_pages`.
 
     The length of an endpoint is unknown, so pages are requested in waves of doubling size, and each wave is stored
-    before the next, so that a lost executor does not repeat finished downloads. An endpoint that `max_pages` cuts
-    off counts as incomplete.
+    before the next, so that a lost executor does not repeat finished downloads. The last wave may ask for pages
+    past the end. An endpoint that `max_pages` cuts off counts as incomplete.
     """
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,6 +154,12 @@ def test_a_repeated_incremental_load_adds_nothing(run_job):
     assert report["inserted_per_run"][2] == 0 and sum(report["inserted_per_run"]) == facts.count()
 
 
+def test_an_incremental_load_need_not_look_back_to_the_beginning(run_job, small_shop):
+    run_job("orders_incremental_load", cut_offs=["2024-12-01"])
+    facts, _ = run_job("orders_incremental_load", cut_offs=["2026-01-01"], since="2024-11-01")
+    assert facts.count() == len(read_table(small_shop, "shop_orders"))
+
+
 def test_chunk_policies_free_storage_and_then_have_nothing_to_do(run_job, output):
     chunks = run_job("sensor_chunk_lifecycle")[0].collect()
     files = sorted(output.glob("readings/*/*/*.parquet"))

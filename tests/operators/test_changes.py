@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polyloom.operators import keyvalue
-from polyloom.operators.changes import upsert
+from polyloom.operators.changes import upsert, version_states
 from tests.jobs.expected import JOBS, assert_expected_result
 from tests.support.compare import assert_same_rows, utc
 from tests.support.shops import write_shop
@@ -36,6 +36,13 @@ def test_compare_and_set(frame):
     assert_same_rows(merged, [(1, "x", True), (2, "b", False), (3, None, False)])
 
 
+def test_a_deleted_version_can_come_back_and_a_destroyed_one_cannot(frame):
+    histories = ["write delete", "write delete undelete", "write destroy undelete", "destroy write", "delete"]
+    calls = [(number, *call) for number, history in enumerate(histories) for call in enumerate(history.split())]
+    states = version_states(frame("version int, seq int, call string", *calls), [], "version")
+    assert_same_rows(states, [(0, "deleted"), (1, "live"), (2, "destroyed"), (3, "live")])
+
+
 def test_negative_ranks_count_from_the_end(frame):
     scores = frame("kv_key string, kv_field string, score double", ("k", "a", 2.0), ("k", "b", 1.0), ("k", "c", 2.0))
     assert_same_rows(keyvalue.score_range(scores, -2, -1).select("kv_field", "rank"), [("a", 1), ("c", 2)])
