@@ -18,6 +18,8 @@ Moment = datetime | str
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # A Monday, so that weekly buckets start on Mondays.
 BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=UTC)
+# Options under which Spark's text formats write UTC times to the microsecond instead of the millisecond.
+EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _SECONDS_PER_DAY = 86_400
 _MONTHS_PER_UNIT = {"month": 1, "quarter": 3, "year": 12}

@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polyloom.functions.columns import ColumnOrName, as_column, holds
+from polyloom.functions.columns import ColumnOrName, as_column
+from polyloom.functions.temporal import EXACT_TIMES
 
 _END_MARK = "end-of-document-7f3a9c51"
 
@@ -60,7 +61,7 @@ def has_type(value: ColumnOrName, path: str, type_name: str) -> Column:
 
 def is_object(value: ColumnOrName) -> Column:
     """True if the variant is a JSON object; false for null."""
-    return holds(F.try_variant_get(value, "$", "struct<>").isNotNull())
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def get_string(value: ColumnOrName, path: str = "$") -> Column:
@@ -116,8 +117,7 @@ def conform(value: ColumnOrName, schema: T.DataType | str, path: str = "$") -> C
 
 def to_json_text(*columns: ColumnOrName) -> Column:
     """A JSON object of the columns, with nulls written out and UTC times to the microsecond."""
-    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return F.to_json(F.struct(*columns), options)
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", **EXACT_TIMES})
 
 
 def _spark_type(value: ColumnOrName, path: str) -> Column:

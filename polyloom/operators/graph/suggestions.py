@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
@@ -71,15 +71,15 @@ def _paths_to_strangers(links: DataFrame, middle: DataFrame, limit: int) -> Data
     into_hubs = steps.where("to_hub")
     onward = links.toDF("second", "dst")
 
-    def list_of(node: str) -> Column:
-        return F.struct(F.col(node).alias("node"), F.lit(node == "second").alias("is_hub")).alias("via")
-
+    of_first = F.struct(*named(node=F.col("first"), is_hub=F.lit(False))).alias("via")
+    of_hub = F.struct(*named(node=F.col("second"), is_hub=F.lit(True))).alias("via")
     two_steps = attach(steps.where(~F.col("to_hub")), onward, ["second"], "inner")
     hub_links = attach(onward, into_hubs.select("second").distinct(), ["second"], "left_semi")
-    entries = two_steps.select(list_of("first"), "dst").union(hub_links.select(list_of("second"), "dst"))
+    entries = two_steps.select(of_first, "dst").union(hub_links.select(of_hub, "dst"))
     outset = links.toDF("src", "first")
     to_hubs = attach(outset, into_hubs, ["first"], "inner")
-    uses = outset.select("src", list_of("first")).union(to_hubs.select("src", list_of("second")))
+    uses = outset.select("src", of_first).union(to_hubs.select("src", of_hub))
+
     lists = materialize(entries.groupBy("via", "dst").agg(F.count("*").alias("value")))
     weights = materialize(uses.groupBy("src", "via").agg(F.count("*").alias("weight")))
     # A source's neighbours may head its ranking, so look that much further down.

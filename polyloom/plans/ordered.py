@@ -7,16 +7,17 @@ summary of one row per slice. The sample only affects how work is divided, never
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
-from polyloom.functions.columns import ColumnOrName, as_column, named
+from polyloom.functions.columns import ColumnOrName, any_of, as_column, named
+from polyloom.functions.variants import to_json_text
 from polyloom.plans.skew import attach
 from polyloom.plans.workspace import materialize
 from polyloom.session import parallelism
@@ -32,10 +33,15 @@ _SAMPLES_PER_SLICE = 24
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows of a key so far. Nulls are skipped; without values it is null."""
+    """An aggregate of `value` over the rows of a key so far. Nulls are skipped; without values it is null.
+
+    `extend` combines the result over the earlier slices with that within the current one.
+    """
 
-    kind: str
     value: Column
+    aggregate: Callable[[Column], Column]
+    extend: Callable[[Column, Column], Column]
+    picks_last: bool = False
     include_current: bool = True
 
     def before(self) -> Running:
@@ -45,25 +51,18 @@ class Running:
 
 def running_sum(value: ColumnOrName) -> Running:
     """The sum so far."""
-    return Running("sum", as_column(value))
+    return Running(as_column(value), F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own))
 
 
 def running_max(value: ColumnOrName) -> Running:
     """The greatest value so far."""
-    return Running("max", as_column(value))
+    return Running(as_column(value), F.max, F.greatest)
 
 
 def running_last(value: ColumnOrName) -> Running:
     """The most recent value that is not null."""
-    return Running("last", as_column(value))
-
-
-_OVER_WINDOW = {"sum": F.sum, "max": F.max, "last": lambda value: F.last(value, ignorenulls=True)}
-_CONTINUE = {
-    "sum": lambda earlier, own: F.coalesce(earlier + own, earlier, own),
-    "max": F.greatest,
-    "last": lambda earlier, own: F.coalesce(own, earlier),
-}
+    last = partial(F.last, ignorenulls=True)
+    return Running(as_column(value), last, lambda earlier, own: F.coalesce(own, earlier), picks_last=True)
 
 
 @dataclass(frozen=True)
@@ -85,37 +84,19 @@ class KeyedOrder:
 
         `order` holds ascending expressions that identify a row within its key; negate a number to reverse it.
         """
-        spark = rows.sparkSession
         order = tuple(as_column(part) for part in order)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-        parts = {"key": key_hash, **{f"order_{number}": part for number, part in enumerate(order)}}
-        position = F.struct(*named(**parts))
-        smallest_cut = int(spark.conf.get(LARGE_KEY_SETTING, str(DEFAULT_LARGE_KEY_ROWS))) if keys else 0
-
-        # One pseudo-random row from each of a fixed number of lots is a uniform sample of bounded size.
-        lots = parallelism(spark) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
-        sample = (
-            rows.select(*named(**parts))
-            .withColumn("draw", F.xxhash64(*parts))
-            .groupBy(F.pmod("draw", F.lit(lots)))
-            .agg(F.count("*").alias("stands_for"), *(F.min_by(name, "draw").alias(name) for name in parts))
-        )
-        same_key = Window.partitionBy("key")
-        cut_rows = sample.select(
-            F.struct(*parts).alias("position"),
-            F.row_number().over(same_key.orderBy(*parts)).alias("number"),
-            F.sum("stands_for").over(same_key).alias("key_rows"),
-        ).where((F.col("number") % _SAMPLES_PER_SLICE == 0) & (F.col("key_rows") >= smallest_cut))
-        exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-        cuts = sorted(cut_rows.select("position.key", "number", F.to_json("position", exact_times)).collect())
+        position = named(key=key_hash, **{f"order_{number}": part for number, part in enumerate(order)})
+        large_key_rows = int(rows.sparkSession.conf.get(LARGE_KEY_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
+        positions = rows.select(*position)
+        cuts = _sample_cuts(positions, large_key_rows if keys else 0)
         if not cuts:
             return cls(tuple(keys), order, F.lit(None).cast("int"), 0)
 
-        bounds_type = ArrayType(cut_rows.schema["position"].dataType)
-        bounds = F.from_json(F.lit("[" + ",".join(text for _, _, text in cuts) + "]"), bounds_type, exact_times)
-        large_keys = json.dumps(sorted({key for key, _, _ in cuts}))
-        is_large = F.array_contains(F.from_json(F.lit(large_keys), "array<bigint>"), key_hash)
-        return cls(tuple(keys), order, F.when(is_large, _count_up_to(bounds, len(cuts), position)), len(cuts))
+        bounds = _list_literal([text for _, text in cuts], positions.schema)
+        is_large = F.array_contains(_list_literal(sorted({key for key, _ in cuts}), LongType()), key_hash)
+        slice_of_row = F.when(is_large, _count_up_to(bounds, len(cuts), F.struct(*position)))
+        return cls(tuple(keys), order, slice_of_row, len(cuts))
 
     def within(self, *more_keys: str) -> KeyedOrder:
         """The same slices for consecutive stretches of each key, such as those between two resets."""
@@ -140,16 +121,14 @@ class KeyedOrder:
 
         def within_slice(total: Running) -> Column:
             frame = self.window.rowsBetween(Window.unboundedPreceding, 0 if total.include_current else -1)
-            return _OVER_WINDOW[total.kind](total.value).over(frame)
+            return total.aggregate(total.value).over(frame)
 
         local = rows.withColumns({name: within_slice(total) for name, total in totals.items()})
         if not self.cuts:
             return local
         # At most one row per cut, and the number of cuts depends on the cluster's size, not on the data.
         carried = F.broadcast(materialize(self._carried_into_slices(rows, totals)))
-        continued = {
-            name: _CONTINUE[total.kind](F.col(f"_earlier_{name}"), F.col(name)) for name, total in totals.items()
-        }
+        continued = {name: total.extend(F.col(f"_earlier_{name}"), F.col(name)) for name, total in totals.items()}
         joined = attach(local, carried, [*self.keys, SLICE])
         return joined.withColumns(continued).drop(*(f"_earlier_{name}" for name in totals))
 
@@ -173,14 +152,15 @@ class KeyedOrder:
         flags = {"_incomplete": within_reach(before, after), "_edge": within_reach(reach, reach)}
         local = rows.withColumns({**flags, **columns(self.window)})
         across_cuts = Window.partitionBy(*self.keys).orderBy(*self.order)
-        repaired = local.where("_edge").withColumns(dict(columns(across_cuts))).where("_incomplete")
+        edges = local.where(F.col(SLICE).isNotNull() & F.col("_edge"))
+        repaired = edges.withColumns(dict(columns(across_cuts))).where("_incomplete")
         return local.where(~F.col("_incomplete")).unionByName(repaired).drop(*flags)
 
     def _carried_into_slices(self, rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
         def whole_slice(total: Running) -> Column:
-            if total.kind == "last":
+            if total.picks_last:
                 return F.max_by(total.value, F.when(total.value.isNotNull(), F.struct(*self.order)))
-            return _OVER_WINDOW[total.kind](total.value)
+            return total.aggregate(total.value)
 
         summaries = (
             rows.where(F.col(SLICE).isNotNull())
@@ -188,8 +168,8 @@ class KeyedOrder:
             .agg(*(whole_slice(total).alias(name) for name, total in totals.items()))
         )
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = {f"_earlier_{name}": _OVER_WINDOW[total.kind](name).over(earlier) for name, total in totals.items()}
-        return summaries.withColumns(carried).drop(*totals).dropna(how="all", subset=list(carried))
+        carried = {f"_earlier_{name}": total.aggregate(F.col(name)).over(earlier) for name, total in totals.items()}
+        return summaries.withColumns(carried).drop(*totals).where(any_of(F.col(name).isNotNull() for name in carried))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -200,10 +180,34 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     sliced = ordered.sliced(rows)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(ordered.cuts)), initial=0))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(SLICE)]
+    offset = _list_literal(offsets, LongType())[F.col(SLICE)]
     return sliced.withColumn(name, offset + F.row_number().over(ordered.window)).drop(SLICE)
 
 
+def _sample_cuts(positions: DataFrame, large_key_rows: int) -> list[tuple[int, str]]:
+    """Evenly spaced rows of the large keys in ascending order, each as its `key` and its position in JSON."""
+    # One pseudo-random row from each of a fixed number of lots is a uniform sample of bounded size.
+    lots = parallelism(positions.sparkSession) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
+    parts = positions.columns
+    sample = (
+        positions.withColumn("draw", F.xxhash64(*parts))
+        .groupBy(F.pmod("draw", F.lit(lots)))
+        .agg(F.count("*").alias("stands_for"), *(F.min_by(name, "draw").alias(name) for name in parts))
+    )
+    same_key = Window.partitionBy("key")
+    numbered = sample.withColumns(
+        {"number": F.row_number().over(same_key.orderBy(*parts)), "key_rows": F.sum("stands_for").over(same_key)}
+    )
+    cuts = numbered.where((F.col("number") % _SAMPLES_PER_SLICE == 0) & (F.col("key_rows") >= large_key_rows))
+    found = cuts.select("key", "number", to_json_text(*parts)).collect()
+    return [(key, text) for key, _, text in sorted(found)]
+
+
+def _list_literal(json_values: Sequence[object], element_type: DataType) -> Column:
+    """A long list as one constant, instead of one call into the JVM per element."""
+    return F.from_json(F.lit(f"[{','.join(map(str, json_values))}]"), ArrayType(element_type))
+
+
 def _count_up_to(bounds: Column, size: int, value: Column) -> Column:
     """Binary search: how many of the `size` sorted bounds are at most `value`."""
     strides = F.lit([1 << power for power in reversed(range(size.bit_length()))])

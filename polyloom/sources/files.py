@@ -9,18 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.functions.temporal import EXACT_TIMES
 from polyloom.plans.workspace import materialize
 from polyloom.sources.filesystem import Folder, save_from_task
 from polyloom.sources.records import Schema
 
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _EXACT_TIMES, "json": _EXACT_TIMES, "xml": {"rowTag": "row"} | _EXACT_TIMES}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | EXACT_TIMES, "json": EXACT_TIMES, "xml": {"rowTag": "row"} | EXACT_TIMES}
 _READ_OPTIONS = {
     # An absent field is null and a quoted empty one is text. Spark merges the two unless null has a marker.
     "csv": _CSV_DIALECT | {"timeZone": "UTC", "multiLine": "true", "nullValue": "\0null\0"},

@@ -30,3 +30,12 @@ def test_best_entries_are_exact(frame, per_score):
     merit = F.col("score") / (F.col("dst") + 50) if per_score else F.col("score")
     assert_same_rows(*(top_per_key(scores, ["src"], [-merit, "dst"], 3) for scores in (candidates, full)))
     assert candidates.count() < full.count() / 10
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+def test_a_source_may_ask_deeper_than_map_tasks_can_cut(spark):
+    weights = spark.range(3).selectExpr("id AS src", "0 AS via", "1 AS weight")
+    lists = spark.range(3000).selectExpr("0 AS via", "id AS dst", "id + 1 AS value")
+    candidates = candidate_scores(weights, lists, weights.selectExpr("src", "1 + src * 600 AS depth"))
+    kept = candidates.groupBy("src").agg(F.count("*"), F.min("score"))
+    assert_same_rows(kept, [(0, 1, 3000), (1, 601, 2400), (2, 1201, 1800)])
