@@ -24,11 +24,14 @@ BRANCH_SALES_SCHEMA = "region string, product string, quantity bigint, revenue d
 
 
 def csv_region_revenue_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 1000
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 1000, source: str | None = None
 ) -> DataFrame:
-    """Rank the regions by their revenue from sales above `threshold`, and save the ranking as a workbook."""
+    """Rank the regions by their revenue from sales above `threshold`, and save the ranking as a workbook.
+
+    The sales files are those of the shop's object storage, or else those under the folder `source`.
+    """
     run = Run(spark, "csv_region_revenue_report", output)
-    records = csv_records(bucket(spark, data_dir, "raw-sales"), SALES_SCHEMA)
+    records = csv_records(read_objects(spark, source) if source else bucket(spark, data_dir, "raw-sales"), SALES_SCHEMA)
     # Rejects pass through the aggregation as groups of their own, so counting them takes no second pass.
     groups = records.where((F.col("revenue") > threshold) | F.col("problem").isNotNull()).groupBy("problem", "region")
     totals, counts = materialize_measured(

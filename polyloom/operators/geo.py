@@ -71,7 +71,7 @@ def count_and_nearest(centres: DataFrame, points: DataFrame, radius_m: float, le
         placed = spots.withColumns({"parent": _cube("point", parent_side), "cube": _cube("point", side)})
         # Positions closer than the slack cannot be told apart by splitting.
         cubes = _summarise_cubes(placed, leaf_points if side > _SLACK_M else math.inf)
-        examined = _examine(attach(visits, cubes, ["parent"], "inner"), reach)
+        examined = _examine(attach(spread(visits), cubes, ["parent"], "inner"), reach)
         examined, measured = materialize_measured(examined, deeper=F.count_if(deeper))
         findings.append(examined.where("newly_counted").select("centre_id", F.col("cube_weight").alias("weight")))
         findings.append(_search_leaves(examined.where(F.col("open") & F.col("is_leaf")), placed, radius_m))

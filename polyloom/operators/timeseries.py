@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import holds, named
@@ -14,14 +15,15 @@ from polyloom.functions.temporal import (
     Moment,
     bucket_number,
     bucket_start,
+    duration,
     in_period,
     moment,
-    shift,
     time_bucket,
 )
 from polyloom.operators.rollups import Summary
-from polyloom.plans.ordered import SLICE, KeyedOrder
+from polyloom.plans.ordered import SLICE, KeyedOrder, large_key_rows, running_last
 from polyloom.plans.skew import explode_range
+from polyloom.plans.workspace import materialize
 
 
 def bucket_aggregate(
@@ -45,35 +47,33 @@ def fill_gaps(
 
     Each value gives three columns: `_avg`, the mean of the bucket's finite values or null; `_locf`, with the last
     mean carried forward; and `_linear`, interpolated between the nearest means. `whole_range` extends every series
-    to the bounds. The windows run over bucket means, so a series has at most (end - start) / width rows in them
-    however many readings it has.
+    to the bounds. Only bucket means are put in order, so a series has to be sliced only on a very fine grid.
     """
     means = (
         rows.where(in_period(ts, start, end))
         .groupBy(*keys, bucket_number(ts, width).alias("_slot"))
         .agg(F.count("*").alias("row_count"), *(F.avg(finite(value)).alias(value) for value in values))
     )
+    is_fine = (moment(end) - moment(start)) / duration(width) > large_key_rows(rows.sparkSession)
+    means = materialize(means) if is_fine else means
     slot, filled = F.col("_slot"), F.col("_filled")
-    forwards, backwards = (Window.partitionBy(*keys).orderBy(order) for order in (slot, slot.desc()))
-    range_first = bucket_number(F.lit(moment(start)), width) if whole_range else slot
-    range_last = bucket_number(shift(F.lit(moment(end)), "-1 microsecond"), width) if whole_range else slot
+    points = {value: F.when(F.col(value).isNotNull(), F.struct(*named(x=slot, y=F.col(value)))) for value in values}
 
     # Every bucket with rows learns its neighbours, then expands into itself and the gap that follows it.
-    context = {
-        "_first": F.when(F.lag(slot).over(forwards).isNull(), range_first).otherwise(slot),
-        "_last": F.coalesce(F.lead(slot).over(forwards) - 1, range_last),
-    }
-    for value in values:
-        point = F.last(F.when(F.col(value).isNotNull(), F.struct(slot.alias("x"), F.col(value).alias("y"))), True)
-        context[f"_previous_{value}"] = point.over(forwards.rowsBetween(Window.unboundedPreceding, -1))
-        context[f"_next_{value}"] = point.over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    grid = explode_range(means.withColumns(context), "_first", "_last", "_filled")
+    linked = means
+    for side, position in (("previous", slot), ("next", -slot)):
+        order = KeyedOrder.fit(means, keys, [position]) if is_fine else KeyedOrder.uncut(keys, [position])
+        nearest = {f"_{side}_{value}": running_last(point).before() for value, point in points.items()}
+        linked = order.running(linked, **nearest, **{f"_{side}": running_last(slot).before()}).drop(SLICE)
+    range_first = bucket_number(F.lit(moment(start)), width) if whole_range else slot
+    range_last = bucket_number(F.lit(moment(end) - timedelta.resolution), width) if whole_range else slot
+    first = F.when(F.col("_previous").isNull(), range_first).otherwise(slot)
+    grid = explode_range(linked, first, F.coalesce(F.col("_next") - 1, range_last), "_filled")
 
     results = {"row_count": F.when(filled == slot, F.col("row_count")).otherwise(0)}
-    for value in values:
-        own = F.when(F.col(value).isNotNull(), F.struct(slot.alias("x"), F.col(value).alias("y")))
-        left = F.coalesce(F.when(slot <= filled, own), f"_previous_{value}")
-        right = F.coalesce(F.when(slot > filled, own), f"_next_{value}")
+    for value, point in points.items():
+        left = F.coalesce(F.when(slot <= filled, point), f"_previous_{value}")
+        right = F.coalesce(F.when(slot > filled, point), f"_next_{value}")
         mean = F.when(filled == slot, F.col(value))
         line = left["y"] + (right["y"] - left["y"]) * (filled - left["x"]) / (right["x"] - left["x"])
         results |= {f"{value}_avg": mean, f"{value}_locf": left["y"], f"{value}_linear": F.coalesce(mean, line)}

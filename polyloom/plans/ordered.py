@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
@@ -31,6 +31,11 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 24
 
 
+def large_key_rows(spark: SparkSession) -> int:
+    """The session's value of `LARGE_KEY_SETTING`."""
+    return int(spark.conf.get(LARGE_KEY_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of `value` over the rows of a key so far. Nulls are skipped; without values it is null.
@@ -78,6 +83,11 @@ class KeyedOrder:
     slice_of_row: Column
     cuts: int
 
+    @classmethod
+    def uncut(cls, keys: Sequence[str], order: Sequence[ColumnOrName]) -> KeyedOrder:
+        """The order for rows whose keys are known to be small, without a sample."""
+        return cls(tuple(keys), tuple(map(as_column, order)), F.lit(None).cast("int"), 0)
+
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> KeyedOrder:
         """Sample `rows` in one pass and choose at most four cuts per shuffle partition.
@@ -87,11 +97,10 @@ class KeyedOrder:
         order = tuple(as_column(part) for part in order)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
         position = named(key=key_hash, **{f"order_{number}": part for number, part in enumerate(order)})
-        large_key_rows = int(rows.sparkSession.conf.get(LARGE_KEY_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
         positions = rows.select(*position)
-        cuts = _sample_cuts(positions, large_key_rows if keys else 0)
+        cuts = _sample_cuts(positions, large_key_rows(rows.sparkSession) if keys else 0)
         if not cuts:
-            return cls(tuple(keys), order, F.lit(None).cast("int"), 0)
+            return cls.uncut(keys, order)
 
         bounds = _list_literal([text for _, text in cuts], positions.schema)
         is_large = F.array_contains(_list_literal(sorted({key for key, _ in cuts}), LongType()), key_hash)
@@ -184,7 +193,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return sliced.withColumn(name, offset + F.row_number().over(ordered.window)).drop(SLICE)
 
 
-def _sample_cuts(positions: DataFrame, large_key_rows: int) -> list[tuple[int, str]]:
+def _sample_cuts(positions: DataFrame, least_key_rows: int) -> list[tuple[int, str]]:
     """Evenly spaced rows of the large keys in ascending order, each as its `key` and its position in JSON."""
     # One pseudo-random row from each of a fixed number of lots is a uniform sample of bounded size.
     lots = parallelism(positions.sparkSession) * _SLICES_PER_TASK * _SAMPLES_PER_SLICE
@@ -198,7 +207,7 @@ def _sample_cuts(positions: DataFrame, large_key_rows: int) -> list[tuple[int, s
     numbered = sample.withColumns(
         {"number": F.row_number().over(same_key.orderBy(*parts)), "key_rows": F.sum("stands_for").over(same_key)}
     )
-    cuts = numbered.where((F.col("number") % _SAMPLES_PER_SLICE == 0) & (F.col("key_rows") >= large_key_rows))
+    cuts = numbered.where((F.col("number") % _SAMPLES_PER_SLICE == 0) & (F.col("key_rows") >= least_key_rows))
     found = cuts.select("key", "number", to_json_text(*parts)).collect()
     return [(key, text) for key, _, text in sorted(found)]
 

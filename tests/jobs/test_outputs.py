@@ -75,6 +75,13 @@ def test_region_report_counts_rejects_and_writes_a_sorted_workbook(run_job, tmp_
     ]
 
 
+def test_region_report_can_read_a_plain_folder(run_job, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "sales.csv").write_bytes(SALES_FILE)
+    ranking, _ = run_job("csv_region_revenue_report", threshold=1999.99, source=str(tmp_path / "inbox"))
+    assert_same_rows(ranking, [("North, East", 1, Decimal("2000.00"), 1)])
+
+
 def test_a_second_run_replaces_the_customer_totals(run_job, stored, tmp_path):
     run_job("raw_sales_customer_totals")
     _, report = run_job("raw_sales_customer_totals", sales_shop(tmp_path, gzip.compress(SALES_FILE)))
