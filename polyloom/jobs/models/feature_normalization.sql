@@ -5,4 +5,5 @@ SELECT user_id,
        (logins - min(logins) OVER ()) / greatest(max(logins) OVER () - min(logins) OVER (), 1) AS logins_scaled,
        (tickets - avg(tickets) OVER ()) / coalesce(nullif(stddev_samp(tickets) OVER (), 0), 1) AS tickets_z,
        (tickets - min(tickets) OVER ()) / greatest(max(tickets) OVER () - min(tickets) OVER (), 1) AS tickets_scaled
-FROM (SELECT user_id, age, logins_30d AS logins, support_tickets AS tickets FROM user_profiles)
+FROM (SELECT user_id, age::BIGINT AS age, logins_30d::BIGINT AS logins, support_tickets::BIGINT AS tickets
+      FROM user_profiles)

@@ -24,7 +24,7 @@ from polyloom.sources.records import Schema, from_records
 from polyloom.sources.table import Batch, Table
 from polyloom.streaming.aggregates import deduplicate
 from polyloom.streaming.routing import BINDING_SCHEMA, deliver, route
-from polyloom.streaming.runner import ONCE, Pacing, run_stream
+from polyloom.streaming.runner import IN_ONE_BATCH, ONCE, Pacing, run_stream
 from polyloom.streaming.topics import FileTopic, decode_payloads, to_messages
 
 ORDER_MESSAGE_SCHEMA = "order_id string, total decimal(10,2), items array<variant>"
@@ -59,7 +59,7 @@ def user_sync_publish(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def order_stream_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, pacing: Pacing = ONCE
+    spark: SparkSession, data_dir: str, output: str | None = None, pacing: Pacing = IN_ONE_BATCH
 ) -> DataFrame:
     """Insert each valid order message into a table, and send the others, with the reason, to a dead-letter topic."""
     run = Run(spark, "order_stream_load", output)

@@ -56,10 +56,10 @@ class PropertyGraph:
         return cls(*(Table(spark, join_path(path, name)).read() for name in ("nodes", "edges")))
 
     def save(self, path: str) -> PropertyGraph:
-        """Store nodes by label and edges by type, and return the stored graph."""
+        """Store nodes sorted by label and edges by type, so that filters skip most, and return the stored graph."""
         spark = self.nodes.sparkSession
-        Table(spark, join_path(path, "nodes"), partition_by=["label"], gather=False).replace(self.nodes)
-        Table(spark, join_path(path, "edges"), partition_by=["rel_type"], gather=False).replace(self.edges)
+        Table(spark, join_path(path, "nodes"), sort_by=["label", "id"]).replace(self.nodes)
+        Table(spark, join_path(path, "edges"), sort_by=["rel_type", "src_id"]).replace(self.edges)
         return self.load(spark, path)
 
     def find_nodes(self, label: str, **properties: Any) -> DataFrame:

@@ -41,7 +41,8 @@ class Table:
     """A versioned folder of files. An existing table keeps the layout that it was created with.
 
     Every file is sorted by `sort_by`. Rows are shuffled so that each partition gets few files, and a large one
-    several; turn `gather` off where they already arrive grouped by partition.
+    several; turn `gather` off where they already arrive grouped by partition. As always in Spark, empty text in
+    a partition column reads back as null.
     """
 
     def __init__(

@@ -33,6 +33,8 @@ class Pacing:
 
 
 ONCE = Pacing()
+# For sinks that put a batch in order, where the files of a backlog may not be.
+IN_ONE_BATCH = Pacing(files_per_batch=2**31 - 1)
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, pacing: Pacing = ONCE) -> DataFrame:
@@ -69,7 +71,7 @@ def run_stream(stream: DataFrame, checkpoint: str, sink: Sink, mode: str = "appe
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     # A stream that only catches up should not leave state stores open behind it; their memory is not on the heap.
-    with session_settings(spark, {_UNLOAD_STATE: "true"} if pacing == ONCE else {}):
+    with session_settings(spark, {} if pacing.every else {_UNLOAD_STATE: "true"}):
         query = writer.foreachBatch(process).start()
     try:
         query.awaitTermination()

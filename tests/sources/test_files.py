@@ -12,8 +12,9 @@ from tests.support.compare import assert_same_rows, utc
 from tests.support.shops import AWKWARD_TEXTS
 
 SCHEMA = "id long, text string, amount decimal(10,2), day date, at timestamp, ratio double"
+TEXTS = [*AWKWARD_TEXTS, None, '""', "null", '"\0,']
 ROWS = [
-    *((number, text, None, None, None, math.nan) for number, text in enumerate([*AWKWARD_TEXTS, None, '""', "null"])),
+    *((number, text, None, None, None, math.nan) for number, text in enumerate(TEXTS)),
     (None, "x", Decimal("-0.10"), date(2024, 2, 29), utc("2024-11-03T04:00:00.000001"), 0.1),
 ]
 

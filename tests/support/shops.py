@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import timedelta
+from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
@@ -51,6 +52,18 @@ AWKWARD_VALUES = {
     ),
     **dict.fromkeys(["extra", "specs", "payload"], AWKWARD_JSON),
     **dict.fromkeys(["temperature", "humidity", "latitude", "score"], [math.nan, math.inf, -math.inf, 0.0]),
+    "email": ["", " a@example.test ", "A <a@example.test>", "<> a@example.test", "a@example.test\n", "é@example.test"],
+    "dn": ["", ",", " ", "dc=test", r"cn=a\, b , OU=sales,ou=people,dc=example,dc=test"],
+    "description": ["", "?!", "KEYBOARD keyboards\nlaptop_laptop ékeyboard", "laptop " * 3000],
+    "message": ["@", "a@b.cc.d@e.ff", "x" * 5000 + "@", "A@B.CC\na@b.cc, a@b.c"],
+    "auth_token": ["..", "e30.e30.", "e30=.e30.x", "W10.e30.x", "e30.bnVsbA.x"],
+    "msg_key": AWKWARD_TEXTS,
+    "headers": [[], [("level", None)], [("Level", "error")]],
+    "prefs": [[], [("legacy", None), ("newsletter", None)]],
+    "age": [-1, 17, 18, 25, 40, 2**31 - 1],
+    "duration_ms": [-1, 0, 5, 10_000, 10_001, 2**31 - 1],
+    "duration_sec": [0, 2**31 - 1],
+    "total": [Decimal("-0.01"), Decimal("99999999.99")],
     "quantity": [0, -1, 1000],
     "stock": [0, -5, 3],
     "embedding": [[], [0.0] * 64, [1.0, 2.0], [math.nan] * 64, [None] + [1.0] * 63],
@@ -119,6 +132,7 @@ def _crowd(name, rows, rng):
         if name == "graph_edges":
             hub = hubs.setdefault(row["rel_type"], dict(row))
             row.update({end: hub[end] for end, share in (("dst_id", 0.33), ("src_id", 0.15)) if rng.random() < share})
+            row.update({column: "" for column in ("rel_type", "dst_label") if rng.random() < 0.02})
         elif name == "kv_commands":
             row["kv_key"] = rng.choice(["hot", "hot", "Hot", "user:1", "user:01", row["kv_key"]])
             if row["command"] == "DEL" and rng.random() < 0.6:
@@ -126,7 +140,14 @@ def _crowd(name, rows, rng):
             row.update({column: rng.choice(["", "a", "b"]) for column in ("kv_field", "val", "expected")})
             row["ts"] = utc("2025-02-01") + timedelta(seconds=rng.randint(-30, 2))
             row["ttl_sec"] = rng.choice([0, 5, 20, 40, 60])
+        elif name == "metric_samples" and rng.random() < 0.3:
+            row["ts"] = row["ts"].replace(second=0, microsecond=0)
+            row["tags"] = rng.choice([row["tags"][::-1], row["tags"][1:], [*row["tags"], ("spare", None)]])
+        elif name == "broker_messages" and rng.random() < 0.15:
+            row["topic"] = rng.choice(["", "/", "home/", "alerts/", "devices//heartbeat", "events.", ".critical"])
         elif name == "web_events":
             row["event_time"] = utc("2025-01-30") + timedelta(minutes=30 * rng.randint(0, 150))
         elif name == "stored_objects" and row["bucket_name"] == "shared-files" and rng.random() < 0.4:
             row["object_key"] = "notes/hot file.txt"
+        elif name == "stored_objects" and row["content"] and not row["object_key"].endswith((".html", ".tar")):
+            row["content"] = row["content"][: rng.choice([None, None, None, rng.randrange(len(row["content"]))])]
