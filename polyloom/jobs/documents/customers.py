@@ -20,11 +20,12 @@ def document_find(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers aged 25 to 40 who like python or gaming and are neither suspended nor on the free tier."""
     audience = F.col("age").between(25, 40) & contains_any("tags", ["python", "gaming"])
     users = load(spark, data_dir, "user_profiles").where(audience & ~holds(F.col("status") == "suspended"))
-    parsed = users.withColumn("extra", evaluated_once(parse_object("extra")))
+    extra = evaluated_once(parse_object("extra"))
+    parsed = users.select("user_id", "username", "address.city", "tags", "extra").withColumn("extra", extra)
     return parsed.where(~holds(get_string("extra", "$.profile.tier") == "free")).select(
         "user_id",
         "username",
-        "address.city",
+        "city",
         F.array_size("tags").alias("tag_count"),
         has_field("extra", "$.phone").alias("has_phone"),
         json_type("extra", "$.credits").alias("credits_type"),

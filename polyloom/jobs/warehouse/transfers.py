@@ -109,11 +109,10 @@ def daily_event_export(
         events = events.where(in_period("event_time", start, start + timedelta(days=1)))
         days = [f"event_date={start.date()}"]
 
-    # One shuffle both brings copies of an event together and gives each task an even share of a few days.
-    dated = events.withColumn("event_date", utc_date("event_time")).repartitionByRange("event_date", "event_id")
-    export = run.table("lake/csv", "csv", partition_by=["event_date"], gather=False, compression="gzip")
+    dated = events.distinct().withColumn("event_date", utc_date("event_time"))
+    export = run.table("lake/csv", "csv", partition_by=["event_date"], compression="gzip")
     copy = run.table("lake/parquet", partition_by=["event_date"], gather=False)
-    exported = export.replace_partitions(dated.distinct(), days, maxRecordsPerFile=str(EXPORT_FILE_ROWS))
+    exported = export.replace_partitions(dated, days, maxRecordsPerFile=str(EXPORT_FILE_ROWS))
     run.report(exported_rows=exported, copied_rows=copy.replace_partitions(export.read(days), days))
     per_day = copy.read().groupBy("event_date")
     return per_day.agg(

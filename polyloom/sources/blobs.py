@@ -215,22 +215,17 @@ def json_documents(files: DataFrame, schema: Schema, keep: Sequence[str] = ()) -
 
     An invalid line is rejected alone and an invalid array whole. No Python is involved.
     """
-    text = utf8_text("content")
-    by_line = F.col("object_key").endswith(".jsonl") & text.isNotNull()
+    # Whatever describes a whole file is computed before its explode, or the file would travel with every document.
+    text = F.col("_text")
+    texts = files.where(F.col("content").isNotNull()).withColumn("_text", utf8_text("content"))
+    labelled = texts.withColumn("_by_line", F.col("object_key").endswith(".jsonl") & text.isNotNull())
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    pieces = files.where(F.col("content").isNotNull()).select(
-        *keep, by_line.alias("_by_line"), F.explode(F.when(by_line, lines).otherwise(F.array(text))).alias("_text")
-    )
-    parsed = parse_json("_text")
+    pieces = labelled.withColumn("_text", F.explode(F.when(F.col("_by_line"), lines).otherwise(F.array(text))))
+    parsed = parse_json(text)
     listed = pieces.withColumn("_list", F.when(F.col("_by_line"), F.array(parsed)).otherwise(get_list(parsed)))
-    documents = listed.select(
-        *keep,
-        F.col("_list").isNull().alias("_unreadable"),
-        F.explode(F.coalesce("_list", F.array(F.lit(None).cast("variant")))).alias("_document"),
-    )
-    problem = F.when(F.col("_unreadable"), f"{UNREADABLE_FILE}: not a JSON array").when(
-        ~is_object("_document"), INVALID_DOCUMENT
-    )
+    judged = listed.withColumn("_problem", F.when(F.col("_list").isNull(), f"{UNREADABLE_FILE}: not a JSON array"))
+    documents = judged.withColumn("_document", F.explode(F.coalesce("_list", F.array(F.lit(None).cast("variant")))))
+    problem = F.coalesce("_problem", F.when(~is_object("_document"), INVALID_DOCUMENT))
     fields = (conform("_document", item.dataType, f'$["{item.name}"]').alias(item.name) for item in as_struct(schema))
     return documents.select(*keep, *fields, problem.alias("problem"))
 

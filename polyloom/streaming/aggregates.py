@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +24,10 @@ def deduplicate(stream: DataFrame, keys: Sequence[str], ts: str | None = None, h
     With one, such as "7 days", rows whose `ts` is further behind the newest are dropped, and the state of this and
     of later windows is bounded.
     """
+    thinned = stream.mapInArrow(partial(_first_per_key, keys=list(keys)), stream.schema)
     if horizon is None:
-        return stream.dropDuplicates(list(keys))
-    return stream.withWatermark(ts, horizon).dropDuplicatesWithinWatermark(list(keys))
+        return thinned.dropDuplicates(list(keys))
+    return thinned.withWatermark(ts, horizon).dropDuplicatesWithinWatermark(list(keys))
 
 
 def windowed(
@@ -59,3 +63,11 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The current rows."""
         return self._rows.read().drop("batch_no")
+
+
+def _first_per_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The map-side step that streaming deduplication lacks: a storm of copies must not all reach one task."""
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        yield batch.take(firsts["_row_min"].combine_chunks())

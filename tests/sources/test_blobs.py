@@ -1,7 +1,9 @@
 """Records out of files held as rows. The damaged files are made up for the tests."""
 
 import gzip
+import json
 import lzma
+import time
 
 from polyloom.sources.blobs import (
     accepted,
@@ -12,6 +14,7 @@ from polyloom.sources.blobs import (
     text_lines,
     xml_records,
 )
+from polyloom.sources.files import read_objects
 from tests.support.compare import assert_same_rows
 
 SCHEMA = "id int, name string"
@@ -69,3 +72,13 @@ def test_a_bad_json_line_is_rejected_alone_and_a_bad_array_whole(files):
     documents = json_documents(files(contents), SCHEMA)
     assert_same_rows(accepted(documents), [(1, None), (4, "d")])
     assert rejections(documents) == (1, 2)
+
+
+def test_the_cost_of_a_json_document_does_not_grow_with_its_file(spark, tmp_path):
+    lines = [json.dumps({"id": number, "name": "x" * 200}) for number in range(40_000)]
+    (tmp_path / "large.jsonl").write_text("\n".join(lines))
+    (tmp_path / "large.json").write_text(f"[{','.join(lines)}]")
+    started = time.monotonic()
+    assert json_documents(read_objects(spark, str(tmp_path)), SCHEMA).toArrow().num_rows == 80_000
+    # Copying the file for each of its documents would take many minutes.
+    assert time.monotonic() - started < 60
