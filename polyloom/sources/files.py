@@ -65,7 +65,7 @@ def write_files(
 
 
 def read_objects(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """The non-empty files under a folder as `object_key`, `last_modified`, `size_bytes` and `content`.
+    """The visible, non-empty files under a folder as `object_key`, `last_modified`, `size_bytes` and `content`.
 
     Without `content` in the final projection this is a listing and no file is opened.
     """

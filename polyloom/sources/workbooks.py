@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, TimestampType
 
 from polyloom.functions.columns import ColumnOrName
-from polyloom.functions.text import parse_as
+from polyloom.functions.temporal import utc_date
 from polyloom.plans.workspace import materialize
 from polyloom.sources.blobs import decode_files
 from polyloom.sources.filesystem import Folder, save_from_task
@@ -31,6 +31,9 @@ from polyloom.sources.records import Schema, as_struct
 
 # A sheet holds 1,048,576 rows, one of which is the header.
 MAX_SHEET_ROWS = 1_048_575
+# Excel's day numbers for 1970-01-01 and for the end of the year 9999.
+_EPOCH_DAY_NUMBER = 25_569
+_LAST_DAY_NUMBER = 2_958_466
 
 # The fixed parts of a one-sheet workbook (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -71,14 +74,9 @@ def read_sheets(files: DataFrame, schema: Schema, sheet: str | None = None, keep
             usable = {place: text for place, (text, is_number) in cells.items() if is_number or place not in numeric}
             yield ([usable.get(place) for place in range(width)],)
 
-    def typed(place: int, item: StructField) -> Column:
-        text = F.get("fields", place)
-        if isinstance(item.dataType, IntegralType):
-            return F.round(text.try_cast("decimal(38,9)")).try_cast(item.dataType)
-        return text if isinstance(item.dataType, StringType) else parse_as(text, item.dataType)
-
     rows = decode_files(files, split, "fields array<string>", keep)
-    return rows.select(*keep, *(typed(place, item).alias(item.name) for place, item in enumerate(schema)), "problem")
+    columns = (_typed(F.get("fields", place), item.dataType).alias(item.name) for place, item in enumerate(schema))
+    return rows.select(*keep, *columns, "problem")
 
 
 def write_workbooks(
@@ -127,6 +125,19 @@ def build_workbook(sheet: str, lines: Iterable[Iterable[Any]]) -> bytes:
     return buffer.getvalue()
 
 
+def _typed(text: Column, data_type: DataType) -> Column:
+    """A cell's text as a type. Excel stores a time as a number of days; ISO text is accepted as well."""
+    number = text.try_cast("decimal(30,10)")
+    if isinstance(data_type, IntegralType):
+        return F.round(number).try_cast(data_type)
+    if isinstance(data_type, DateType | TimestampType):
+        days = F.when(number.between(0, _LAST_DAY_NUMBER), number - _EPOCH_DAY_NUMBER)
+        instant = F.timestamp_millis(F.round(days * 86_400_000).cast("long"))
+        converted = utc_date(instant) if isinstance(data_type, DateType) else instant
+        return F.when(number.isNull(), text.try_cast(data_type)).otherwise(converted)
+    return text.try_cast(data_type)
+
+
 def _cell(address: str, value: Any) -> str:
     if value is None:
         return ""

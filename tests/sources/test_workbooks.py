@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from polyloom.sources.blobs import accepted, rejected
 from polyloom.sources.files import read_objects
 from polyloom.sources.workbooks import build_workbook, read_sheets, write_workbooks
 from tests.jobs.plain_python.files import sheet_rows
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, utc
 from tests.support.shops import AWKWARD_TEXTS
 
 
@@ -24,13 +25,20 @@ def with_sheet_rows(markup):
 
 
 def test_values_survive_a_round_trip(spark, frame, tmp_path):
-    schema = "id long, text string, amount decimal(10,2), flag boolean"
+    schema = "id long, text string, amount decimal(10,2), flag boolean, day date, at timestamp"
     texts = [*AWKWARD_TEXTS, "<&>", "\x00\x1f", "_x0041_", None]
-    rows = [(number, text, Decimal("-1.05"), number % 2 == 0) for number, text in enumerate(texts)]
+    times = date(2024, 2, 29), utc("2025-01-01T00:00:00.000001")
+    rows = [(number, text, Decimal("-1.05"), number % 2 == 0, *times) for number, text in enumerate(texts)]
     write_workbooks(frame(schema, *rows), str(tmp_path), ["id"])
     assert_same_rows(accepted(read_sheets(read_objects(spark, str(tmp_path)), schema)), rows)
 
 
+def test_day_numbers_become_dates_and_times(files):
+    workbook = build_workbook("Sales", [["day", "at"], [45658, 45658.75], [1e18, "soon"]])
+    rows = accepted(read_sheets(files({"a": workbook}), "day date, at timestamp"))
+    assert_same_rows(rows, [(date(2025, 1, 1), utc("2025-01-01T18:00")), (None, None)])
+
+
 def test_a_long_report_continues_in_workbooks_that_sort_in_row_order(spark, tmp_path):
     write_workbooks(spark.range(25), str(tmp_path), [F.desc("id")], sheet_rows=4)
     sheets = [sheet_rows(path.read_bytes(), "Report")[1:] for path in sorted(tmp_path.iterdir())]
