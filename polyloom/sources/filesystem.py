@@ -5,6 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -86,20 +88,29 @@ class Folder:
         return self._hadoop_path(self.path(name))
 
 
-def save_from_task(folder_uri: str, name: str, content: bytes) -> str:
-    """Store a file from inside a task and return its URI. `folder_uri` is the `uri` of a `Folder`.
+def task_files(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a URI given by a `Folder`."""
+    if uri.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+@contextmanager
+def written_from_task(uri: str) -> Iterator[pyarrow.NativeFile]:
+    """A stream that becomes the file `uri`, for use inside a task.
 
     The file is moved into place once complete, so a retried or speculative task leaves one whole copy.
     """
-    if folder_uri.startswith("file:"):
-        files = pyarrow.fs.LocalFileSystem()
-        folder = folder_uri.removeprefix("file:")
-    else:
-        files, folder = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
-    target = posixpath.join(folder, name)
+    files, target = task_files(uri)
     draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
     files.create_dir(posixpath.dirname(target))
     with files.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
+        yield stream
     files.move(draft, target)
+
+
+def save_from_task(folder_uri: str, name: str, content: bytes) -> str:
+    """Store a file from inside a task and return its URI. `folder_uri` is the `uri` of a `Folder`."""
+    with written_from_task(join_path(folder_uri, name)) as stream:
+        stream.write(content)
     return join_path(folder_uri, name)
