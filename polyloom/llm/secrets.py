@@ -1,0 +1,124 @@
+"""Finding and redacting secrets, also under nested URL, Unicode, base64 and compressed encodings.
+
+A worklist starts with the document. Each layer on it is scanned and then unwrapped into further layers, until no new
+one appears. What is found in any layer is reported as a span of the document itself.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import deque
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from polyloom.llm.arrays import struct_array
+from polyloom.llm.corpus import per_text, with_fields
+from polyloom.llm.layers import BASE64_START, PERCENT_ESCAPE, UNICODE_ESCAPE, Layer, TooLarge, inner_layers
+
+# The kinds of secret: a value assigned to a telling name, a cloud access key, and a long hexadecimal number.
+PATTERNS = {
+    "assign": r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": "AKIA[A-Z0-9]{12,}",
+    "hex": "[0-9a-f]{32,}",
+}
+LEAST_ASSIGNED_CHARS = 8
+
+# The kind of a span that could not be examined within the allowance, and so may hide a secret.
+OPAQUE = "opaque"
+KINDS = (*PATTERNS, OPAQUE)
+
+# The characters of inner layers that one document may give rise to: a fixed number, and more for each of its own.
+ALLOWANCE = 1 << 23
+ALLOWANCE_PER_CHAR = 64
+
+_COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+_WORTH_A_LOOK = "|".join([*PATTERNS.values(), PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_START])
+_FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encoding": pa.string()})
+
+
+class Finding(NamedTuple):
+    """A span in code points, end exclusive. `encoding` is empty for plain text, else such as `url>base64`."""
+
+    kind: str
+    start: int
+    end: int
+    encoding: str
+
+
+def scan_secrets(documents: DataFrame) -> DataFrame:
+    """Add `secrets`, the `Finding`s of each text by start, kind and end. It is empty for a null or empty text.
+
+    Every row is scanned by itself, so ids may be null or repeated. Nothing is shuffled.
+    """
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return struct_array(secrets=pa.array(_findings(texts), pa.list_(_FINDING)))
+
+    found = per_text(scan, "secrets array<struct<kind string, start long, end long, encoding string>>")
+    return with_fields(documents, found)
+
+
+def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+    """Replace every secret in `text` by `mask`, overlapping ones by a single one, and add `n_secrets`.
+
+    A text without secrets stays as it is, a null one too.
+    """
+
+    def redact(texts: pa.Array, missing: pa.Array) -> pa.Array:
+        findings = _findings(texts)
+        changed = pa.array(list(map(bool, findings)))
+        masked = [_masked(texts[row].as_py(), found, mask) for row, found in enumerate(findings) if found]
+        redacted = pc.replace_with_mask(texts, changed, pa.array(masked, texts.type))
+        return struct_array(text=pc.if_else(missing, None, redacted), n_secrets=pa.array(list(map(len, findings))))
+
+    return with_fields(documents, per_text(redact, "text string, n_secrets long", documents["text"].isNull()))
+
+
+def find_secrets(text: str) -> list[Finding]:
+    """The secrets in all layers of one text. Of several that cover the same span, the least wrapped is reported."""
+    allowance = ALLOWANCE + ALLOWANCE_PER_CHAR * len(text)
+    worklist, seen, found = deque([Layer.of_document(text)] if text else []), set(), {}
+    while worklist:
+        layer = worklist.popleft()
+        for kind, start, end in _matches(layer.text):
+            found.setdefault((kind, *layer.origin(start, end)), layer.path)
+        try:
+            for inner in inner_layers(layer, allowance):
+                # A cycle, or the same decodings in another order, brings up a text again at the same place.
+                if (identity := (inner.text, inner.origin())) in seen:
+                    continue
+                if len(inner.text) > allowance:
+                    raise TooLarge
+                allowance -= len(inner.text)
+                seen.add(identity)
+                worklist.append(inner)
+        except TooLarge:
+            found.setdefault((OPAQUE, *layer.origin()), layer.path)
+    findings = (Finding(*span, ">".join(path)) for span, path in found.items())
+    return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
+
+
+def _findings(texts: pa.Array) -> list[list[Finding]]:
+    """One pass of a compiled automaton tells which texts have anything to match or to decode."""
+    suspect = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
+    return [find_secrets(texts[row].as_py()) if look else [] for row, look in enumerate(suspect)]
+
+
+def _matches(text: str) -> Iterator[tuple[str, int, int]]:
+    for kind, pattern in _COMPILED.items():
+        for match in pattern.finditer(text):
+            if kind != "assign" or len(match[2]) >= LEAST_ASSIGNED_CHARS:
+                yield kind, *match.span()
+
+
+def _masked(text: str, findings: list[Finding], mask: str) -> str:
+    parts, done = [], 0
+    for finding in findings:
+        if finding.start >= done:
+            parts += [text[done : finding.start], mask]
+        done = max(done, finding.end)
+    return "".join([*parts, text[done:]])
