@@ -26,6 +26,9 @@ STEM_BYTES = 5
 # A term is given a weight if its surplus among toxic documents has at least this log-likelihood ratio.
 LEAST_EVIDENCE = 4.0
 
+# Each training step hides this share of the terms, so that the rarer ones learn to stand without the common ones.
+DROPOUT = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -98,20 +101,24 @@ def minimise_risk(positive: SparseRows, unlabelled: SparseRows, n_terms: int, pr
     No weight is negative, so padding a toxic text with harmless words cannot cancel its toxic ones.
     """
     weights = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
-    optimizer = Adam(weights, rate=0.1)
-    sparsity = 0.1 * prior / len(positive)
+    optimizer, random = Adam(weights, rate=0.1), np.random.default_rng(0)
+    decay = 0.01 * prior / len(positive)
+
+    def thinned(rows: SparseRows) -> SparseRows:
+        return SparseRows(rows.columns, rows.values * (random.random(len(rows.values)) >= DROPOUT), rows.bounds)
 
     def slope(rows: SparseRows, by_margin: np.ndarray) -> np.ndarray:
         by_term = np.bincount(rows.columns, np.repeat(by_margin, np.diff(rows.bounds)) * rows.values, n_terms)
         return np.append(by_term, by_margin.sum()) / len(rows)
 
     for _ in range(steps):
-        known, mixed = sigmoid(_margins(positive, weights)), sigmoid(_margins(unlabelled, weights))
-        gradient = prior * slope(positive, known - 1)
+        toxic, anything = thinned(positive), thinned(unlabelled)
+        known, mixed = sigmoid(_margins(toxic, weights)), sigmoid(_margins(anything, weights))
+        gradient = prior * slope(toxic, known - 1)
         harmless_risk = 2 * (mixed.mean() - prior * known.mean())
         if harmless_risk > 0:
-            gradient += 2 * (slope(unlabelled, mixed * (1 - mixed)) - prior * slope(positive, known * (1 - known)))
-        gradient[:-1] += sparsity
+            gradient += 2 * (slope(anything, mixed * (1 - mixed)) - prior * slope(toxic, known * (1 - known)))
+        gradient[:-1] += decay * weights[:-1]
         optimizer.step(gradient)
         np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights
