@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import zstandard
@@ -22,7 +23,8 @@ UNICODE_ESCAPE = (
 # Eighteen characters of base64 hold thirteen bytes, one less than the shortest secret.
 BASE64_START = "[A-Za-z0-9+/_-]{18}"
 
-_PERCENT, _UNICODE = re.compile(PERCENT_ESCAPE), re.compile(UNICODE_ESCAPE)
+_PERCENT = re.compile(f"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){{1,3}}|{PERCENT_ESCAPE}")
+_UNICODE = re.compile(UNICODE_ESCAPE)
 _BASE64 = re.compile(rf"{BASE64_START}[A-Za-z0-9+/_-]*(?:(?<=[A-Za-z0-9+/]{{60}})\r?\n[A-Za-z0-9+/]+)*(=*)")
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
 _ENTITIES = {"&amp;": "&", "&quot;": '"', "&apos;": "'"}
@@ -66,7 +68,7 @@ class Layer:
 
 def inner_layers(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """Everything that one more decoding makes of a layer."""
-    yield from _unescaped(layer, "url", _PERCENT, lambda escape: chr(int(escape[1:], 16)))
+    yield from _unescaped(layer, "url", _PERCENT, lambda escapes: unquote(escapes)[0])
     yield from _unescaped(layer, "unicode", _UNICODE, _unicode_character)
     yield from _base64_layers(layer)
     yield from _decompressed(layer, most_bytes)
