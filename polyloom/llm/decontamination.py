@@ -162,7 +162,8 @@ class _WindowTable:
             shared = np.flatnonzero(self._keys.take(first, mode="clip") == keys)
             counts = np.searchsorted(self._keys, keys[shared], side="right") - first[shared]
             entries = self._entries[ranges(first[shared], counts)].astype(np.int64)
-            entries, found = np.divmod(np.unique(entries * len(some) + np.repeat(shared % len(some), counts)), len(some))
+            pairs = np.unique(entries * len(some) + np.repeat(shared % len(some), counts))
+            entries, found = np.divmod(pairs, len(some))
             yield np.stack([rows[found], self._items[entries], (some - bounds[rows])[found] - self._offsets[entries]])
 
     def _portions(self, windows: int) -> Iterator[slice]:

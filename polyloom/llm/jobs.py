@@ -64,9 +64,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     plain = F.filter("secrets", lambda secret: secret["encoding"] == "")
-    return scan_secrets(load(spark, data_dir, "documents")).select(
-        "doc_id", *map(counted, PATTERNS), *named(base_sha256=F.sha2(listed(plain), 256), spans=listed(F.col("secrets")))
-    )
+    lists = named(base_sha256=F.sha2(listed(plain), 256), spans=listed(F.col("secrets")))
+    return scan_secrets(load(spark, data_dir, "documents")).select("doc_id", *map(counted, PATTERNS), *lists)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,7 +177,8 @@ def _outsider_tiles(members: DataFrame, blocks: Column) -> DataFrame:
     inner_block = F.col("outer") + F.pmod("member", F.col("total") - F.col("outer"))
     block = F.when(F.col("outside"), F.pmod("member", "outer")).otherwise(inner_block)
     faced = F.when(F.col("outside"), F.col("total")).otherwise(F.col("outer"))
-    return explode_range(attach(sided, grid, ["pivot"], "inner").withColumn("block", block), F.lit(0), faced - 1, "other")
+    placed = attach(sided, grid, ["pivot"], "inner").withColumn("block", block)
+    return explode_range(placed, F.lit(0), faced - 1, "other")
 
 
 def _merge(forests: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.llm.arrays import bounds_of, list_array, merge_spans, ragged, ranges, rows_of, run_bounds, struct_array
+from polyloom.llm.arrays import list_array, merge_spans, ragged, ranges, rows_of, run_bounds, struct_array
 from polyloom.llm.corpus import per_text, stored_lookup, text_slices, unused_name, whole_text, with_fields
 from polyloom.llm.words import Words, gram_hashes
 from polyloom.plans.workspace import materialize

@@ -56,7 +56,7 @@ def test_items_with_the_most_edits_allowed_are_found_at_the_target_recall():
 
 def test_one_edit_too_many_half_an_item_or_an_item_across_two_texts_is_no_match():
     item = prose("item", 40)
-    changed = [["new" if place in range(1, 4 * edits, 4) else word for place, word in enumerate(item)] for edits in (8, 9)]
+    changed = [["new" if place in range(1, 4 * n, 4) else word for place, word in enumerate(item)] for n in (8, 9)]
     found = search([item], [*changed, item[:20], item[20:], item[::-1], prose("clean", 5000)])
     assert list(map(len, found)) == [1, 0, 0, 0, 0, 0]
 
@@ -70,8 +70,8 @@ def test_a_corpus_is_searched_whole_in_one_block_or_several(corpus, frame, block
         (50, f"{text(5, 40_000)} {first.upper().replace(' ', ',  ')}"),
         (None, f"{second} {first.partition(' ')[2]} {second}"),
     ]
-    documents = with_clashing_columns(corpus(rows))
-    searched = find_benchmark_items(documents, frame("item_id long, text string", *items), Matching(block_words=block_words))
+    documents, benchmark = with_clashing_columns(corpus(rows)), frame("item_id long, text string", *items)
+    searched = find_benchmark_items(documents, benchmark, Matching(block_words=block_words))
     assert searched.columns == [*documents.columns, "matches"] and "Exchange" not in plan_of(searched)
     expected = [(doc_id, [(6, 0, 0, 9)] if doc_id == 10 else []) for doc_id, _ in ODD_ROWS]
     expected += [(50, [(1, 0, 40_000, 40_030)]), (None, [(None, 0, 0, 12), (1, 1, 12, 41), (2, 0, 0, 12)])]

@@ -83,7 +83,8 @@ def test_unseen_documents_are_told_apart_by_text_and_by_metadata(frame):
     rows = [*map(row, range(100, 600)), *((*odd, None, None) for odd in ODD_ROWS)]
     documents = with_clashing_columns(frame("doc_id long, text string, site string, votes int", *rows))
     labels = frame(LABELS, *((seed, int(seed % 4 > 1)) for seed in range(100, 500)), (0, 0), (None, 1), (3, None))
-    scored = QualityClassifier.fit(documents, labels, ["site", "votes"]).score(documents.withColumn("score", F.lit("x")))
+    classifier = QualityClassifier.fit(documents, labels, ["site", "votes"])
+    scored = classifier.score(documents.withColumn("score", F.lit("x")))
     assert scored.columns == [*documents.columns, "score"]
     scores = scored.select("doc_id", "score").collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
