@@ -13,7 +13,7 @@ from polyloom.functions.nested import contains
 from polyloom.functions.temporal import Moment, moment
 from polyloom.operators.relational import enrich, without_keys
 from polyloom.plans.ordered import SLICE, KeyedOrder, running_last, running_sum
-from polyloom.plans.replay import replay
+from polyloom.plans.replay import INITIAL, Shortcut, replay
 from polyloom.plans.skew import attach, earliest, latest
 from polyloom.plans.workspace import materialize_measured
 
@@ -195,7 +195,8 @@ def reserve_stock(orders: DataFrame, stock: DataFrame, item: str, order: Sequenc
     supplied = enrich(orders, stock.select(item, F.coalesce("stock", F.lit(0)).alias("_stock")), [item])
     known = supplied.where(F.col("_stock").isNotNull())
     queue = KeyedOrder.fit(orders.where(F.col(item).isNotNull()), [item], order)
-    served = replay(known, queue, _reserve, ["quantity"], F.col("_stock"), forecast=_same_consumption)
+    shortcut = Shortcut(_deciding_orders, lambda _, left, quantity: _reserve(left, quantity)[1])
+    served = replay(known, queue, _reserve, ["quantity"], F.col("_stock"), shortcut)
     outcome = F.when(F.col("applied"), "reserved").when(F.col("quantity") > 0, "out_of_stock").otherwise("bad_quantity")
     decided = served.select(*orders.columns, outcome.alias("outcome"), F.col("state").alias("stock_after"))
     unknown = supplied.where(F.col("_stock").isNull()).drop("_stock").withColumn("outcome", F.lit("unknown_product"))
@@ -207,5 +208,25 @@ def _reserve(left: int, quantity: int | None) -> tuple[bool, int]:
     return granted, left - quantity if granted else left
 
 
-def _same_consumption(corrected: int, tried: int, end: int) -> int:
-    return max(corrected - (tried - end), min(corrected, 0))
+def _deciding_orders(orders: DataFrame, queue: KeyedOrder) -> DataFrame:
+    """Few orders per slice that leave as much stock as all of them do.
+
+    Until the stock runs short, a slice is one order of its total. After the slice in which it does, less is left than
+    that slice's largest order, and of the orders of each quantity only as many matter as would fit into that.
+    """
+    place = [*queue.keys, SLICE]
+    valid = orders.where(F.col("quantity") > 0)
+    so_far = Window.partitionBy(*queue.keys).orderBy(SLICE)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    shortage = F.first(F.when(~F.col("_fits"), F.col("_largest")), ignorenulls=True).over(earlier)
+    slices = (
+        valid.groupBy(*place, INITIAL)
+        .agg(*named(_asked=F.sum("quantity"), _largest=F.max("quantity")))
+        .withColumn("_fits", F.sum("_asked").over(so_far) <= F.col(INITIAL))
+        .withColumn("_most_left", F.least(INITIAL, shortage))
+    )
+    turns = named(rule_no=F.row_number().over(queue.window), _turn=F.row_number().over(queue.within("quantity").window))
+    short = attach(valid.select(*place, *turns, "quantity"), slices.where(~F.col("_fits")), place, "inner")
+    deciding = short.where(F.col("_turn") * F.col("quantity").cast("long") <= F.col("_most_left"))
+    totals = slices.where("_fits").select(*place, F.lit(0), "_asked")
+    return deciding.select(*place, "rule_no", "quantity").union(totals)

@@ -7,13 +7,17 @@ it, state is derived by aggregation rather than by replaying commands one after
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import floor_div
 from polyloom.functions.temporal import Moment, add_seconds, moment
 from polyloom.plans.ordered import KeyedOrder, number_rows, running_sum
-from polyloom.plans.replay import replay
+from polyloom.plans.replay import Shortcut, fold_slices, replay
 from polyloom.plans.skew import attach, latest, top_per_key, with_group_totals
 from polyloom.plans.workspace import materialize
 
@@ -21,6 +25,9 @@ KEY = ["kv_key"]
 MEMBER = ["kv_key", "kv_field"]
 CONDITIONAL_WRITES = ("SETNX", "SETXX", "CAS")
 
+_RENEWAL = ["at", "until"]
+_WRITE = ["command", "val", "expected"]
+
 
 def cached_values(log: DataFrame, as_of: Moment) -> DataFrame:
     """`val` and `expires_at` of the keys whose last SET or DEL is a SET that is still live. EXPIRE plays no part."""
@@ -41,7 +48,8 @@ def live_values(log: DataFrame, as_of: Moment) -> DataFrame:
     stored = values.select(*KEY, F.col("seq").alias("stored_seq"), "expires_at")
     pending = attach(renewals, stored, KEY, "inner").where(F.col("seq") > F.col("stored_seq"))
     order = KeyedOrder.fit(pending, KEY, ["seq"])
-    renewed = replay(pending.distinct(), order, _renew, ["at", "until"], F.unix_micros("expires_at"))
+    shortcut = Shortcut(_renewal_rules, _follow_renewal_rule)
+    renewed = replay(pending.distinct(), order, _renew, _RENEWAL, F.unix_micros("expires_at"), shortcut)
     expiries = renewed.groupBy(*KEY).agg(F.timestamp_micros(F.max_by("state", "seq")).alias("renewed"))
     current = values.join(expiries, KEY, "left").withColumn("expires_at", F.coalesce("renewed", "expires_at"))
     ttl_left = floor_div(F.unix_micros("expires_at") - F.unix_micros(F.lit(moment(as_of))), 1_000_000)
@@ -53,7 +61,7 @@ def conditional_writes(log: DataFrame) -> DataFrame:
     writes = log.where(_is("SET", "DEL", *CONDITIONAL_WRITES)).select("seq", *KEY, "command", "val", "expected")
     order = KeyedOrder.fit(writes, KEY, ["seq"])
     absent = F.lit(None).cast("string")
-    replayed = replay(writes.distinct(), order, _write, ["command", "val", "expected"], absent, F.col("expected"))
+    replayed = replay(writes.distinct(), order, _write, _WRITE, absent, Shortcut(_write_rules, _follow_write_rule))
     return replayed.select("seq", *KEY, "command", "applied", F.col("state").alias("value_after"))
 
 
@@ -181,6 +189,30 @@ def _renew(expiry: int | None, at: int, until: int) -> tuple[bool, int | None]:
     return is_live, until if is_live else expiry
 
 
+def _renewal_rules(renewals: DataFrame, order: KeyedOrder) -> DataFrame:
+    """A key that outlives the time `at` at the start of a slice has the expiry `end` after it.
+
+    Only a renewal that is earlier than all before it can be the first to act, so there is usually one rule per slice.
+    """
+
+    def fold(commands: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+        earliest, latest_expiries = math.inf, []
+        for number, (at, until) in enumerate(commands):
+            renewed = [[at]] if at < earliest else []
+            earliest = min(earliest, at)
+            while latest_expiries and at < -latest_expiries[0][0]:
+                renewed.append(heappop(latest_expiries)[-1])
+            if renewed:
+                heappush(latest_expiries, (-until, number, _joined(renewed)))
+        return sorted((at, -negated) for negated, _, times in latest_expiries for at in times)
+
+    return fold_slices(renewals, order, _RENEWAL, fold, "at long, end long")
+
+
+def _follow_renewal_rule(start: int | None, state: int | None, at: int, end: int) -> int | None:
+    return end if start is None or at < start else state
+
+
 def _write(current: str | None, command: str, value: str | None, expected: str | None) -> tuple[bool, str | None]:
     if command == "DEL":
         return current is not None, None
@@ -189,3 +221,49 @@ def _write(current: str | None, command: str, value: str | None, expected: str |
     else:
         allowed = command in ("SET", "SETXX") or (command == "CAS" and current == expected)
     return (True, value) if allowed and value is not None else (False, current)
+
+
+def _write_rules(writes: DataFrame, order: KeyedOrder) -> DataFrame:
+    """A slice that starts with `value`, or with any value if the rule is `general`, ends with `end`.
+
+    All starts are followed at once, and those that arrive at the same value go on together. A rule for a value that
+    no slice ends with can never apply, so the commands that were bound to fail leave nothing behind.
+    """
+
+    def fold(commands: Iterator[tuple]) -> list[tuple]:
+        unexpected, expected_values = object(), set()
+        starts_of = {None: [None], unexpected: [unexpected]}
+        for command, value, expected in commands:
+            if command == "DEL":
+                value = None
+            elif value is None or (command == "CAS" and expected is None):
+                continue
+            if command in ("SETNX", "CAS"):
+                overwritten = {expected if command == "CAS" else None}
+            else:
+                overwritten = starts_of.keys() - ({None} if command == "SETXX" else set())
+            moved = [starts_of.pop(current) for current in overwritten | {value} if current in starts_of]
+            if command == "CAS" and unexpected in starts_of and expected not in expected_values:
+                expected_values.add(expected)
+                moved.append([expected])
+            if moved:
+                starts_of[value] = _joined(moved)
+        ends = {start: end for end, starts in starts_of.items() for start in starts}
+        general = [] if (end := ends.pop(unexpected)) is unexpected else [(True, None, end)]
+        return general + [(False, *rule) for rule in ends.items()]
+
+    rules = materialize(fold_slices(writes, order, _WRITE, fold, "general boolean, value string, end string"))
+    reachable = rules.select(*KEY, F.explode(F.array("end", F.lit(None))).alias("value")).distinct()
+    return attach(rules, reachable, [*KEY, "value"], "left_semi")
+
+
+def _follow_write_rule(start: str | None, state: str | None, general: bool, value: str | None, end: str | None):
+    return end if (start is not None if general else start == value) else state
+
+
+def _joined(groups: list[list]) -> list:
+    """The longest of some lists, extended by the others, so that no element is moved more than a few times."""
+    *others, longest = sorted(groups, key=len)
+    for group in others:
+        longest += group
+    return longest

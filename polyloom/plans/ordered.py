@@ -116,8 +116,12 @@ class KeyedOrder:
         return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slice_of_row)
 
     def prepared(self, rows: DataFrame) -> DataFrame:
-        """Like `sliced`, ahead of several `running` calls. Each rereads the cut keys, so then the rows are stored."""
-        return materialize(self.sliced(rows)) if self.cuts else self.sliced(rows)
+        """Like `sliced`, ahead of several `running` calls. Each rereads the cut keys, so their rows are stored."""
+        rows = self.sliced(rows)
+        if not self.cuts:
+            return rows
+        small = rows.where(F.col(SLICE).isNull()).withColumn(SLICE, F.lit(None).cast("int"))
+        return small.union(materialize(rows.where(F.col(SLICE).isNotNull())))
 
     @property
     def window(self) -> WindowSpec:

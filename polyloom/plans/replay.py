@@ -1,95 +1,102 @@
 """Replays in which every step depends on the outcome of the one before, such as compare-and-set.
 
-No window or aggregate can express these, so a small Python step runs over sorted Arrow batches. Slices of a large
-key are replayed side by side from guessed start states. A slice whose guess differs from where its predecessor
-really ended is replayed again, until all agree. Every pass settles at least one more slice, so the result is exact.
+No window or aggregate can express these, so a small Python step runs over sorted Arrow batches. The slices of a large
+key are first reduced, side by side, to a few rules that tell where each ends from any start. Following those rules
+gives every slice its true start, and then all slices are replayed once. The stages are the same for any number of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from polyloom.plans.ordered import SLICE, KeyedOrder
+from polyloom.plans.skew import attach
 from polyloom.plans.workspace import materialize
-from polyloom.sources.records import from_records
+from polyloom.sources.records import as_struct
+
+INITIAL = "_initial"
 
 # (state, *inputs) -> (whether the row took effect, state after it)
 Step = Callable[..., tuple[bool, Any]]
-# (corrected start, start that was tried, end that it led to) -> likely end from the corrected start
-Forecast = Callable[[Any, Any, Any], Any]
-_SliceId = tuple[str, int]
 
 
-class _Trial(NamedTuple):
-    initial: Any
-    start: Any
-    end: Any
+class Shortcut(NamedTuple):
+    """How to cross a slice without replaying it.
 
+    `rules` turns sliced rows, which have their key's `INITIAL` state, into rows of the keys, `SLICE`, `rule_no` and
+    further fields. `apply` takes the slice's start, the state so far and a rule's fields, and gives the next state.
+    """
 
-def keep_if_overwritten(corrected: Any, tried: Any, end: Any) -> Any:
-    """Forecast for stored values: a slice that changed the value probably ends the same from any start."""
-    return corrected if end == tried else end
+    rules: Callable[[DataFrame, KeyedOrder], DataFrame]
+    apply: Callable[..., Any]
 
 
 def replay(
-    rows: DataFrame,
-    order: KeyedOrder,
-    step: Step,
-    inputs: Sequence[str],
-    initial: Column,
-    guess: Column | None = None,
-    forecast: Forecast = keep_if_overwritten,
+    rows: DataFrame, order: KeyedOrder, step: Step, inputs: Sequence[str], initial: Column, shortcut: Shortcut
+) -> DataFrame:
+    """Run `step` over the rows of every key in order, from `initial`, and add its results as `applied` and `state`."""
+    rows = order.sliced(rows).withColumn(INITIAL, initial)
+    started = rows.where(F.col(SLICE).isNull()).withColumn("_start", F.col(INITIAL))
+    if order.cuts:
+        large = materialize(rows.where(F.col(SLICE).isNotNull()))
+        # One row per slice, and the number of slices depends on the cluster's size, not on the data.
+        starts = F.broadcast(materialize(_slice_starts(large, order, shortcut)))
+        started = started.unionByName(attach(large, starts, [*order.keys, SLICE]))
+    return _replay_slices(started, order, step, inputs).drop(SLICE, INITIAL, "_start")
+
+
+def fold_slices(
+    rows: DataFrame, order: KeyedOrder, inputs: Sequence[str], fold: Callable[..., Iterable[tuple]], fields: str
 ) -> DataFrame:
-    """Run `step` over the rows of every key in order and add its results as `applied` and `state`.
+    """The numbered rules that `fold` makes from the `inputs` of each slice's rows in order; `fields` is their DDL."""
+    place = [*order.keys, SLICE]
+    schema = StructType([*rows.select(*place).schema, *as_struct(f"rule_no long, {fields}")])
+    arrow_schema, width = to_arrow_schema(schema), len(place)
 
-    `initial` is the state before a key's first row. `guess`, taken from the first row of a slice, and `forecast`
-    only reduce the number of passes over large keys.
-    """
-    rows = order.sliced(rows).withColumn("_initial", initial)
-    small = rows.where(F.col(SLICE).isNull()).withColumn("_start", F.col("_initial"))
-    if not order.cuts:
-        return _replay_slices(small, order, step, inputs).drop(SLICE, "_initial", "_start")
-
-    large = materialize(rows.where(F.col(SLICE).isNotNull()).withColumn("_key", F.to_json(F.struct(*order.keys))))
-
-    def try_out(started: DataFrame) -> dict[_SliceId, _Trial]:
-        position = F.struct(*order.order)
-        summary = [F.min_by("_initial", position), F.min_by("_start", position), F.max_by("state", position)]
-        slices = _replay_slices(started, order, step, inputs).groupBy("_key", SLICE).agg(*summary)
-        return {(key, number): _Trial(*states) for key, number, *states in slices.collect()}
-
-    def starting_from(starts: dict[_SliceId, Any]) -> DataFrame:
-        schema = large.select("_key", SLICE, F.col("_initial").alias("_start")).schema
-        table = from_records(rows.sparkSession, [(*slice_id, start) for slice_id, start in starts.items()], schema)
-        return large.join(table, ["_key", SLICE])
-
-    trials = try_out(large.withColumn("_start", F.col("_initial") if guess is None else guess))
-    while corrections := _corrected_starts(trials, forecast):
-        trials |= try_out(starting_from(corrections))
-    settled = starting_from({slice_id: trial.start for slice_id, trial in trials.items()}).drop("_key")
-    return _replay_slices(small.unionByName(settled), order, step, inputs).drop(SLICE, "_initial", "_start")
-
-
-def _corrected_starts(trials: dict[_SliceId, _Trial], forecast: Forecast) -> dict[_SliceId, Any]:
-    corrections = {}
-    for _, group in groupby(sorted(trials), key=lambda slice_id: slice_id[0]):
-        slices = list(group)
-        state = trials[slices[0]].initial
-        for slice_id in slices:
-            trial = trials[slice_id]
-            if trial.start == state:
-                state = trial.end
-            else:
-                corrections[slice_id] = state
-                state = forecast(state, trial.start, trial.end)
-    return corrections
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in zip(*batch.to_pydict().values(), strict=True))
+        rules = (
+            (*identity, number, *rule)
+            for identity, group in groupby(records, key=lambda record: record[:width])
+            for number, rule in enumerate(fold(record[width:] for record in group))
+        )
+        while some := list(islice(rules, 10_000)):
+            yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=arrow_schema)
+
+    ordered = rows.repartition(*place).sortWithinPartitions(*place, *order.order)
+    return ordered.select(*place, *inputs).mapInArrow(run, schema)
+
+
+def _slice_starts(large: DataFrame, order: KeyedOrder, shortcut: Shortcut) -> DataFrame:
+    keys, apply = order.keys, shortcut.apply
+    openings = large.select(*keys, SLICE, F.col(INITIAL).alias("_start")).distinct()
+    rules = shortcut.rules(large, order)
+    fields = rules.drop(*keys, SLICE, "rule_no").columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = start = state = None
+        for batch in batches:
+            starts = []
+            for row in batch.to_pylist():
+                if row["rule_no"] is not None:
+                    state = apply(start, state, *(row[name] for name in fields))
+                    continue
+                previous, key = key, [row[name] for name in keys]
+                start = state = state if key == previous else row["_start"]
+                starts.append(start)
+            opened = batch.filter(batch["rule_no"].is_null()).select([*keys, SLICE])
+            yield opened.append_column("_start", pa.array(starts, batch["_start"].type))
+
+    both = openings.unionByName(rules, allowMissingColumns=True).repartition(*keys)
+    return both.sortWithinPartitions(*keys, SLICE, "rule_no").mapInArrow(run, openings.schema.toNullable())
 
 
 def _replay_slices(rows: DataFrame, order: KeyedOrder, step: Step, inputs: Sequence[str]) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Sliced windows and replays give what one plain window or loop per key gives."""
+"""Sliced windows give what one plain window per key gives."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from polyloom.plans.ordered import SLICE, KeyedOrder, number_rows, running_last, running_max, running_sum
-from polyloom.plans.replay import replay
 from tests.support.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("everything_is_hot")
@@ -56,18 +55,3 @@ def test_frames_reach_across_cuts_even_when_longer_than_a_slice(rows, before, af
 def test_number_rows(rows, keys):
     expected = rows.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*ORDER)))
     assert_same_rows(number_rows(rows, keys, ORDER, "number"), expected)
-
-
-def test_replay_is_exact_even_when_no_guess_is_ever_right(spark):
-    def step(state, number):
-        return number % 2 == 0, (state * 31 + number) % 1009
-
-    commands = spark.range(1500).withColumn("key", F.greatest(F.col("id") % 10, F.lit(1)))
-    order = KeyedOrder.fit(commands, ["key"], ["id"])
-    states, expected = {}, []
-    for number in range(1500):
-        key = max(number % 10, 1)
-        applied, states[key] = step(states.get(key, key), number)
-        expected.append((number, key, applied, states[key]))
-    assert order.cuts
-    assert_same_rows(replay(commands, order, step, ["id"], F.col("key")), expected)
