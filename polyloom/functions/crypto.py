@@ -1,6 +1,6 @@
 """Digests, message authentication and versioned column encryption.
 
-Keys are embedded in the query plan as literals, so plans and event logs of these jobs are as secret as the keys.
+Keys and salts enter a query as data, not as literals, so they appear in no plan, and so in no event log or web page.
 """
 
 from __future__ import annotations
@@ -8,20 +8,26 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import ColumnOrName, as_column
 from polyloom.functions.text import matches_whole
+from polyloom.sources.records import from_records
 
 Keyring = Mapping[int, bytes]
 
 _SHA256_BLOCK_BYTES = 64
 
 
+def concealed(secret: bytes) -> Column:
+    """A constant whose value the query plan does not show."""
+    return from_records(SparkSession.active(), [(secret,)], "concealed binary").scalar()
+
+
 def pseudonym(value: ColumnOrName, salt: str) -> Column:
     """Hex SHA-256 of the salt followed by the value: equal values stay joinable, nulls stay null."""
-    return F.sha2(F.concat(F.lit(salt), as_column(value).cast("string")), 256)
+    return F.sha2(F.concat(concealed(salt.encode()).cast("string"), as_column(value).cast("string")), 256)
 
 
 def hmac_sha256(message: ColumnOrName, secret: bytes) -> Column:
@@ -30,7 +36,7 @@ def hmac_sha256(message: ColumnOrName, secret: bytes) -> Column:
     key = key.ljust(_SHA256_BLOCK_BYTES, b"\0")
 
     def digest(pad: int, body: Column) -> Column:
-        return F.unhex(F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), body), 256))
+        return F.unhex(F.sha2(F.concat(concealed(bytes(byte ^ pad for byte in key)), body), 256))
 
     return digest(0x5C, digest(0x36, as_column(message).cast("binary")))
 
@@ -51,13 +57,13 @@ def encrypt(text: ColumnOrName, key: bytes, context: ColumnOrName) -> Column:
 
     `context` is authenticated, so a value copied to a row with another context no longer decrypts.
     """
-    return F.aes_encrypt(as_column(text), F.lit(key), F.lit("GCM"), aad=as_column(context).cast("string"))
+    return F.aes_encrypt(as_column(text), concealed(key), F.lit("GCM"), aad=as_column(context).cast("string"))
 
 
 def decrypt(ciphertext: ColumnOrName, keys: Keyring, version: ColumnOrName, context: ColumnOrName) -> Column:
     """The text of a ciphertext under the key of its version. An unknown version or a bad tag fails the job."""
     ciphertext, version = as_column(ciphertext), as_column(version)
-    keyring = F.create_map(*(F.lit(part) for entry in keys.items() for part in entry))
+    keyring = F.map_from_arrays(F.lit(list(keys)), F.array(*map(concealed, keys.values())))
     key = F.coalesce(keyring[version], F.raise_error(F.format_string("no key for version %s", version)))
     plain = F.aes_decrypt(ciphertext, key, F.lit("GCM"), aad=as_column(context).cast("string"))
     return F.when(ciphertext.isNotNull(), plain.cast("string"))

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from polyloom.functions.crypto import hmac_sha256
+from polyloom.functions.crypto import hmac_sha256, pseudonym
 from polyloom.operators.security import audit_tokens, decrypt_column, encrypt_column, rotate_key
 from tests.support.compare import assert_same_rows
 
@@ -56,3 +56,13 @@ def test_rotated_values_need_the_new_key_and_their_own_row(frame):
         decrypt_column(rotated, "email", "id", {1: KEYS[1]}).collect()
     with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
         decrypt_column(rotated.withColumn("id", F.col("id") + 1), "email", "id", KEYS).collect()
+
+
+def test_no_key_or_salt_appears_in_a_plan(spark):
+    rows = spark.range(3).selectExpr("id", "string(id) AS email")
+    digests = {"signed": hmac_sha256("email", SECRET), "alias": pseudonym("email", SECRET.decode())}
+    rotated = rotate_key(encrypt_column(rows.withColumns(digests), "email", "id", KEYS, 1), "id", KEYS, 2)
+    rotated.collect()
+    plans = rotated._jdf.queryExecution().toString().lower()
+    for secret in (*KEYS.values(), SECRET, bytes(byte ^ 0x36 for byte in SECRET)):
+        assert secret.hex() not in plans and secret.decode().lower() not in plans
