@@ -35,7 +35,7 @@ def search_bool_highlight(spark: SparkSession, data_dir: str, word: str = "keybo
     """Wireless or ergonomic products under 100, not sold out, whose description has a word, which is highlighted."""
     products = load(spark, data_dir, "products")
     hits = bool_search(
-        SearchIndex.build(products, "product_id", ["description"]),
+        SearchIndex.for_query(products, "product_id", ["description"], word),
         products,
         "product_id",
         must=[Match(word, ["description"])],
@@ -49,11 +49,11 @@ def search_bool_highlight(spark: SparkSession, data_dir: str, word: str = "keybo
 
 
 def search_stemmed_match(
-    spark: SparkSession, data_dir: str, query: str = "the licensing of reserved rights", size: int = 100
+    spark: SparkSession, data_dir: str, query: str = "the licensing of reserved rights", size: int | None = None
 ) -> DataFrame:
-    """The best articles for a query with English stop words dropped and words stemmed, so inflected forms match."""
+    """Rank all articles that match a query, or the best `size`. Stop words are dropped and inflected forms match."""
     articles = spread(load(spark, data_dir, "documents").select("doc_id", "text"))
-    index = SearchIndex.build(articles, "doc_id", ["text"], ENGLISH)
+    index = SearchIndex.for_query(articles, "doc_id", ["text"], query, ENGLISH)
     return search(index, Match(query, ["text"]), size)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.relational import union_tables
-from polyloom.plans.skew import attach, spread, tiled_join, top_per_key, with_group_totals
+from polyloom.plans.skew import attach, explode_subsets, spread, tiled_join, top_per_key, with_group_totals
 from polyloom.plans.workspace import materialize, materialize_measured
 
 
@@ -36,9 +36,7 @@ def peer_traits(memberships: DataFrame, traits: DataFrame, few_groups: int = 10)
 def _through_combinations(members: DataFrame, traits: DataFrame) -> list[DataFrame]:
     """Terms (person, trait, peers, peer) for the peers among `members`."""
     people = members.groupBy("person").agg(F.sort_array(F.collect_list("group")).alias("groups"))
-    choices = people.withColumn("choice", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(groups)) - 1"))))
-    chosen = F.filter("groups", lambda _, place: F.bit_get("choice", place) == 1)
-    combinations = materialize(choices.select("person", chosen.alias("combination")))
+    combinations = materialize(explode_subsets(people, "groups", "combination"))
 
     holders = attach(combinations, traits, ["person"], "inner")
     sign = F.when(F.size("combination") % 2 == 1, 1).otherwise(-1)

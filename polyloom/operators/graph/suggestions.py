@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
+from polyloom.functions.nested import contains
 from polyloom.operators.graph.model import reversed_links, undirected
 from polyloom.plans.products import candidate_scores, hub_size
-from polyloom.plans.skew import attach, spread, top_per_key, with_group_totals
+from polyloom.plans.skew import attach, explode_subsets, spread, tiled_join, top_per_key, with_group_totals
 from polyloom.plans.workspace import materialize
 
+_MOST_POPULAR_TARGETS = 14
+
 
 def recommend(purchases: DataFrame, limit: int) -> DataFrame:
     """For every buyer `src`, the items `dst` that they lack and that buyers of the same items bought most.
@@ -38,19 +41,42 @@ def suggest_links(pairs: DataFrame, limit: int) -> DataFrame:
 
 def similar_nodes(pairs: DataFrame, limit: int) -> DataFrame:
     """For every `src`, the `other` sources whose sets of targets overlap most, with `shared` and `jaccard`."""
-    baskets = materialize(with_group_totals(pairs.distinct(), ["src"], size=F.count("*")))
-    node = F.struct("size", F.col("src").alias("id"))
-    via = F.col("dst")
-    overlaps = candidate_scores(
-        baskets.select(*named(src=node, via=via, weight=F.lit(1))),
-        baskets.select(*named(via=via, dst=node, value=F.lit(1))),
-        baskets.select(*named(src=node, depth=F.lit(limit + 1))).distinct(),
-        per_score=True,
-    )
-    shared = F.col("score")
-    jaccard = shared / (F.col("src.size") + F.col("dst.size") - shared)
-    scored = overlaps.select(*named(src=F.col("src.id"), other=F.col("dst.id"), shared=shared, jaccard=jaccard))
-    return top_per_key(scored.where(F.col("src") != F.col("other")), ["src"], [F.desc("jaccard"), "other"], limit)
+    shared = F.col("shared")
+    jaccard = shared / (F.col("node.size") + F.col("peer.size") - shared)
+    scored = overlap_candidates(pairs, limit).groupBy("node", "peer").agg(F.max(shared).alias("shared"))
+    scored = scored.select(*named(src=F.col("node.id"), other=F.col("peer.id"), shared=shared, jaccard=jaccard))
+    return top_per_key(scored, ["src"], [F.desc("jaccard"), "other"], limit)
+
+
+def overlap_candidates(pairs: DataFrame, limit: int) -> DataFrame:
+    """Rows of `node`, `peer` and a lower bound of `shared`, among which each node's best peers have their true one.
+
+    Sources are paired through rare targets only. Of those who share a set of popular targets and nothing else, the
+    ones with the fewest targets are the most similar. So every subset of a source's popular targets keeps just its
+    few smallest holders, and the rows per source do not grow with the number of sources.
+    """
+    held = with_group_totals(pairs.distinct(), ["dst"], holders=F.count("*"))
+    node = F.struct("size", F.col("src").alias("id")).alias("node")
+    baskets = materialize(with_group_totals(held, ["src"], size=F.count("*")).select(node, "dst", "holders"))
+    crowded = baskets.where(F.col("holders") > hub_size(pairs.sparkSession))
+    ranked = top_per_key(crowded, ["node"], [F.desc("holders"), "dst"], _MOST_POPULAR_TARGETS)
+    # Each further target doubles the subsets, which must remain cheaper than meeting its holders.
+    worthwhile = ranked.where(F.col("holders") > F.pow(2, F.col("rank") + 1))
+    popular = materialize(worthwhile.groupBy("node").agg(F.sort_array(F.collect_list("dst")).alias("popular")))
+
+    subsets = explode_subsets(spread(popular), "popular", "subset")
+    smallest = top_per_key(subsets, ["subset"], ["node"], limit + 1).select("subset", F.col("node").alias("peer"))
+    by_subset = attach(subsets, smallest, ["subset"], "inner").select("node", "peer", F.size("subset").alias("shared"))
+
+    marked = attach(baskets, popular, ["node"]).select("dst", "node", "popular")
+    rare = marked.where(~contains("popular", F.col("dst")))
+    met = tiled_join(rare, marked.toDF("dst", "peer", "peer_popular"), "dst")
+    forth, back = F.struct("node", "peer"), F.struct(*named(node=F.col("peer"), peer=F.col("node")))
+    # A peer for whom the target is a popular one does not look for this node itself.
+    directions = F.array_compact(F.array(forth, F.when(contains("peer_popular", F.col("dst")), back)))
+    in_common = F.coalesce(F.array_size(F.array_intersect("popular", "peer_popular")), F.lit(0)).alias("in_common")
+    by_rare = met.select(F.inline(directions), in_common).groupBy("node", "peer").agg(F.count("*") + F.max("in_common"))
+    return by_subset.union(by_rare).where(F.col("node.id") != F.col("peer.id"))
 
 
 def _best(scores: DataFrame, limit: int) -> DataFrame:

@@ -77,7 +77,13 @@ def suggest(words: DataFrame, vocabulary: DataFrame, limit: int = 5) -> DataFram
         return top_per_key(labelled, ["word"], [F.desc("doc_count"), "term"], limit)
 
     completed = materialize(best(completions(words, vocabulary), "completion"))
-    corrections = fuzzy_terms(without_keys(words, completed, ["word"]), vocabulary, MAX_EDITS)
+    unknown = materialize(without_keys(words, completed, ["word"]))
+    # Any two tiny words are within the edits of each other, so a tiny word need meet only the best tiny terms.
+    is_tiny, length = F.length("word") <= MAX_EDITS, F.length("term")
+    best_tiny = vocabulary.where(length <= MAX_EDITS).orderBy(F.desc("doc_count"), "term").limit(limit)
+    near_tiny = vocabulary.where(length.between(MAX_EDITS + 1, 2 * MAX_EDITS)).union(best_tiny)
+    corrections = fuzzy_terms(unknown.where(~is_tiny), vocabulary, MAX_EDITS)
+    corrections = corrections.union(fuzzy_terms(unknown.where(is_tiny), near_tiny, MAX_EDITS))
     return completed.unionByName(best(corrections, "correction"))
 
 

@@ -1,6 +1,6 @@
 """The best few entries in each row of a sparse matrix product, without expanding its hubs.
 
-Recommendations, similarity and batch search all compute
+Recommendations and batch search both compute
 
     score(src, dst) = sum over via of weights(src, via) * lists(via, dst)
 
@@ -8,7 +8,8 @@ and keep the best few `dst` per `src`. A hub, that is a `via` with many sources
 join quadratic. That is avoided exactly: a `dst` that a source reaches only through some of its lists can be among
 its best only if it is among the best of those lists alone. So each source's hubs are put in a chain, longest first,
 and every distinct start of a chain gets one shortlist, made from the previous shortlist and one more hub's list.
-What the hubs add to any other candidate is looked up rather than enumerated.
+What the hubs add to any other candidate is looked up rather than enumerated. As in MaxScore (Turtle and Flood, 1995),
+hubs that together cannot lift a `dst` to a score that the source is sure to reach need no shortlist at all.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polyloom.functions.columns import holds, named
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.plans.ordered import number_rows
 from polyloom.plans.skew import MAP_SIDE_LIMIT, attach, latest, spread, top_per_key
@@ -33,6 +35,7 @@ DEFAULT_HUB_SAVING = 5_000_000
 SCORE_DIGITS = 6
 
 _LONGEST_CHAIN = 8
+_BEST_VALUES = 32
 
 
 def hub_size(spark: SparkSession) -> int:
@@ -40,19 +43,20 @@ def hub_size(spark: SparkSession) -> int:
     return int(spark.conf.get(HUB_SIZE_SETTING, str(DEFAULT_HUB_SIZE)))
 
 
-def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame, per_score: bool = False) -> DataFrame:
+def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame) -> DataFrame:
     """Exact (src, dst, score) for a set of pairs that includes the first `depth` of every source.
 
     `weights` is (src, via, weight) and `lists` is (via, dst, value), with one row per pair and positive numbers;
     both are read several times, so pass stored tables. `depths` is (src, depth). "First" means by score descending,
-    rounded to `SCORE_DIGITS`, then `dst`. With `per_score` it means under any ranking that never prefers a lower
-    score with a greater `dst`.
+    rounded to `SCORE_DIGITS`, then `dst`.
     """
     worthwhile = int(weights.sparkSession.conf.get(HUB_SAVING_SETTING, str(DEFAULT_HUB_SAVING)))
     vias, hub_paths = _measure_vias(weights, lists)
     levels = deepest = 0
     if hub_paths > worthwhile:
-        chains = materialize(_hub_chains(attach(weights, vias, ["via"], "inner"), depths))
+        heads = top_per_key(lists.select("via", "value"), ["via"], [F.desc("value")], _BEST_VALUES).groupBy("via")
+        vias = vias.join(heads.agg(F.sort_array(F.collect_list("value"), asc=False).alias("best")), "via")
+        chains = materialize(_hub_chains(attach(weights.join(depths, "src"), vias, ["via"], "inner")))
         levels, deepest = _useful_levels(chains, worthwhile)
     if not levels:
         return _sum_paths(weights, lists)
@@ -62,12 +66,12 @@ def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame, pe
     shortlists = []
     for level in range(1, levels + 1):
         # Each distinct start of a chain acts as one source, which asks as deeply as the most demanding real one.
-        starts = latest(chains.where(F.col("level") == level), ["chain"], ["depth"])
+        starts = latest(chains.where((F.col("level") == level) & F.col("needed")), ["chain"], ["depth"])
         starts = materialize(starts.withColumns({"src": F.col("chain"), "chain": F.col("shorter_chain")}))
         scores = _sum_paths(starts, hub_lists, _leading(starts, shortlists[-1]) if shortlists else None)
         if shortlists:
             scores = _add_lookups(scores, starts.select("src", F.inline("earlier")), hub_lists)
-        shortlists.append(_shortlist(scores.withColumnRenamed("src", "chain"), deepest, per_score))
+        shortlists.append(_shortlist(scores.withColumnRenamed("src", "chain"), deepest))
 
     leading = _leading(latest(chains, ["src"], ["level"]), reduce(DataFrame.union, shortlists))
     others = materialize(weights.join(chains, ["src", "via"], "left_anti"))
@@ -86,13 +90,15 @@ def _measure_vias(weights: DataFrame, lists: DataFrame) -> tuple[DataFrame, floa
     return stored, measured["hub_paths"]
 
 
-def _hub_chains(sized: DataFrame, depths: DataFrame) -> DataFrame:
+def _hub_chains(sized: DataFrame) -> DataFrame:
     """The hubs of each source that cost more to expand than to look up, numbered by `level`.
 
     `chain` is a 128-bit fingerprint of the hubs and weights up to this one, and `earlier` lists those before it.
+    A chain is `needed` unless even the best values of its hubs stay below what enough entries of one list score.
     """
-    plain = sized.groupBy("src").agg(sum_or_zero(F.when(~F.col("is_hub"), F.col("length"))).alias("plain_paths"))
-    hubs = attach(sized.where("is_hub"), plain.join(depths, "src"), ["src"], "inner")
+    plain_paths = sum_or_zero(F.when(~F.col("is_hub"), F.col("length"))).alias("plain_paths")
+    floor = F.max(F.col("weight") * F.get("best", (F.col("depth") - 1).cast("int"))).alias("floor")
+    hubs = attach(sized.where("is_hub"), sized.groupBy("src").agg(plain_paths, floor), ["src"], "inner")
     costly = hubs.where(F.col("length") > F.col("plain_paths") + F.col("depth"))
     longest_first = [F.desc("length"), "via"]
     so_far = Window.partitionBy("src").orderBy(*longest_first)
@@ -104,21 +110,25 @@ def _hub_chains(sized: DataFrame, depths: DataFrame) -> DataFrame:
     numbered = top_per_key(costly, ["src"], longest_first, _LONGEST_CHAIN, "level")
     linked = numbered.withColumn("earlier", F.collect_list(hub).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
     prints = {"chain": fingerprint(F.array_append("earlier", hub)), "shorter_chain": fingerprint(F.col("earlier"))}
-    return linked.select("src", "via", "weight", "length", "depth", "level", "earlier").withColumns(prints)
+    ceiling = F.sum(F.col("weight") * F.col("best")[0]).over(so_far)
+    needed = ~holds(ceiling + 2 * 10.0**-SCORE_DIGITS < F.col("floor"))
+    described = linked.select("src", "via", "weight", "length", "depth", "level", "earlier", needed.alias("needed"))
+    return described.withColumns(prints)
 
 
 def _useful_levels(chains: DataFrame, worthwhile: int) -> tuple[int, int]:
     """The last level at which sharing saves enough rows, and the greatest depth that any source asks for."""
-    starts = chains.groupBy("level", "chain", "length").agg(F.count("*").alias("users"), F.max("depth").alias("depth"))
-    saving = F.sum((F.col("users") - F.col("level")).cast("double") * F.col("length"))
+    cost = F.max(F.when(F.col("needed"), F.col("level")).otherwise(0))
+    starts = chains.groupBy("level", "chain", "length").agg(*named(spared=F.count("*") - cost, depth=F.max("depth")))
+    saving = F.sum(F.col("spared").cast("double") * F.col("length"))
     levels = starts.groupBy("level").agg(saving, F.max("depth")).collect()
     last = max((level for level, saved, _ in levels if saved > worthwhile), default=0)
     return last, max((depth for _, _, depth in levels), default=0)
 
 
-def _shortlist(scores: DataFrame, depth: int, per_score: bool) -> DataFrame:
+def _shortlist(scores: DataFrame, depth: int) -> DataFrame:
     """The first `depth` entries of every chain as (chain, place, dst)."""
-    keys, order = (["chain", "score"], ["dst"]) if per_score else (["chain"], [-F.round("score", SCORE_DIGITS), "dst"])
+    keys, order = ["chain"], [-F.round("score", SCORE_DIGITS), "dst"]
     if depth <= MAP_SIDE_LIMIT:
         leading = top_per_key(scores, keys, order, depth, "place")
     else:

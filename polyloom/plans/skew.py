@@ -90,6 +90,13 @@ def explode_range(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name
     return rows.withColumn("_block", F.explode(starts)).withColumn(name, F.explode(block)).drop("_block")
 
 
+def explode_subsets(rows: DataFrame, items: str, name: str) -> DataFrame:
+    """One row per non-empty subset of a short list, with the elements in the list's order."""
+    choices = rows.withColumn("_choice", F.explode(F.sequence(F.lit(1), F.expr(f"shiftleft(1, size({items})) - 1"))))
+    chosen = F.filter(items, lambda _, place: F.bit_get("_choice", place) == 1)
+    return choices.withColumn(name, chosen).drop("_choice", items)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a small scan one partition per core before costly per-row work. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

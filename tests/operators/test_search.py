@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from polyloom.operators.search.facets import facets, histogram_facet, range_facet
 from polyloom.operators.search.index import ENGLISH, SearchIndex, StoredIndex
 from polyloom.operators.search.ranking import Match, bool_search, match, search
-from polyloom.operators.search.terms import fuzzy_terms
+from polyloom.operators.search.terms import fuzzy_terms, suggest
 from polyloom.session import session_settings
 from polyloom.sources.table import Batch
 from tests.jobs.plain_python.matching import edit_distance, relevance
@@ -78,3 +78,20 @@ def test_empty_buckets_are_shown(frame):
     breakdowns = {"range": range_facet("n", ranges), "histogram": histogram_facet("n", 5)}
     counts = facets(frame("n int", (-1,), (5,), (None,)), breakdowns).drop("facet")
     assert_same_rows(counts, [("negative", 1), ("small", 0), ("any", 2), ("-5", 1), ("0", 0), ("5", 1)])
+
+
+def test_an_index_for_one_query_stores_only_its_terms_and_ranks_all_matches(spark):
+    texts = "concat(repeat('possibilities ', int(id % 3)), repeat('possible happy filler ', int(id % 5))) AS text"
+    documents, query = spark.range(300).selectExpr("id", texts), Match("possibility of happiness", ["text"])
+    narrow = SearchIndex.for_query(documents, "id", ["text"], query.text, ENGLISH)
+    assert {row.term for row in narrow.postings.collect()} == {"possibl", "happi"}
+    ranking = search(narrow, query, size=None)
+    assert ranking.count() == 280
+    assert_same_rows(ranking, search(SearchIndex.build(documents, "id", ["text"], ENGLISH), query, size=300))
+
+
+def test_tiny_words_are_not_compared_with_all_tiny_terms(frame):
+    letters = [chr(0x4E00 + number) for number in range(20_000)]
+    vocabulary = frame("term string, doc_count long", *(("a" + letter, n) for n, letter in enumerate(letters)))
+    offers = suggest(frame("word string", *zip(letters)), vocabulary, limit=2).groupBy("rank", "term").count()
+    assert_same_rows(offers, [(1, "a" + letters[-1], 20_000), (2, "a" + letters[-2], 20_000)])

@@ -11,11 +11,12 @@ from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.usefixtures("everything_is_hot")
-@pytest.mark.parametrize("per_score", [False, True])
-def test_best_entries_are_exact(frame, per_score):
+@pytest.mark.parametrize("boosts", [{}, {"b": 3, "c": 7}])
+def test_best_entries_are_exact(frame, boosts):
     rng = random.Random(5)
     reach = {"a": 600, "b": 400, "c": 300} | {f"light {number}": 2 for number in range(200)}
     entries = [(via, dst, rng.randint(1, 3)) for via, size in reach.items() for dst in rng.sample(range(900), size)]
+    entries = [(via, dst, value * boosts.get(via, 1)) for via, dst, value in entries]
     uses = [
         (src, via, rng.randint(1, 2))
         for src in range(150)
@@ -25,10 +26,8 @@ def test_best_entries_are_exact(frame, per_score):
     lists = frame("via string, dst int, value int", *entries)
     full = weights.join(lists, "via").groupBy("src", "dst").agg(F.sum(F.col("weight") * F.col("value")).alias("score"))
 
-    depths = weights.select("src", F.lit(3).alias("depth")).distinct()
-    candidates = candidate_scores(weights, lists, depths, per_score)
-    merit = F.col("score") / (F.col("dst") + 50) if per_score else F.col("score")
-    assert_same_rows(*(top_per_key(scores, ["src"], [-merit, "dst"], 3) for scores in (candidates, full)))
+    candidates = candidate_scores(weights, lists, weights.select("src", F.lit(3).alias("depth")).distinct())
+    assert_same_rows(*(top_per_key(scores, ["src"], [F.desc("score"), "dst"], 3) for scores in (candidates, full)))
     assert candidates.count() < full.count() / 10
 
 
@@ -39,3 +38,13 @@ def test_a_source_may_ask_deeper_than_map_tasks_can_cut(spark):
     candidates = candidate_scores(weights, lists, weights.selectExpr("src", "1 + src * 600 AS depth"))
     kept = candidates.groupBy("src").agg(F.count("*"), F.min("score"))
     assert_same_rows(kept, [(0, 1, 3000), (1, 601, 2400), (2, 1201, 1800)])
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+def test_a_hub_that_cannot_reach_the_best_scores_is_only_looked_up(spark):
+    sources = spark.range(50).withColumnRenamed("id", "src")
+    weights = sources.selectExpr("src", "-1 AS via", "1 + src AS weight").union(sources.selectExpr("src", "src", "1"))
+    lists = spark.range(1000).selectExpr("-1 AS via", "id AS dst", "1 AS value")
+    lists = lists.union(sources.selectExpr("src", "src", "100"))
+    candidates = candidate_scores(weights, lists, sources.selectExpr("src", "1 AS depth"))
+    assert_same_rows(candidates, [(src, src, 101 + src) for src in range(50)])
