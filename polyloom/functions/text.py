@@ -110,8 +110,3 @@ def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
 def utf8_text(content: ColumnOrName) -> Column:
     """Bytes as text without a byte order mark; null unless they are valid UTF-8."""
     return F.ltrim(F.try_validate_utf8(as_column(content).cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-
-
-def xml_values(document: ColumnOrName, path: str) -> Column:
-    """The texts of all nodes that an XPath selects in a column of well-formed XML."""
-    return F.xpath(document, F.lit(path))

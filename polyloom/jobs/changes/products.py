@@ -19,7 +19,7 @@ from polyloom.plans.skew import earliest, latest
 from polyloom.plans.workspace import materialize
 from polyloom.sources.table import Batch
 from polyloom.streaming.runner import ONCE, Pacing, run_stream
-from polyloom.streaming.topics import FileTopic
+from polyloom.streaming.topics import RevisedTopic
 
 VALUES = ["product_name", "category", "price", "stock"]
 WHOLE_ROW_OPS = ("insert", "replace", "delete")
@@ -28,12 +28,14 @@ WHOLE_ROW_OPS = ("insert", "replace", "delete")
 def product_bulk_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the log of inserts, updates, replacements and deletes in order, as a new version of the product table."""
     run = Run(spark, "product_bulk_write", output)
-    table = run.table("products")
-    table.replace(load(spark, data_dir, "products").select("product_id", *VALUES))
-    result = bulk_write(table.read(), load(spark, data_dir, "product_writes"), "product_id", [*VALUES, "reviews_count"])
-    table.replace(result.snapshot)
-    run.report(**result.counts, old_version=table.version - 1, new_version=table.version)
-    return table.read()
+    products = load(spark, data_dir, "products").select("product_id", *VALUES)
+    snapshot = run.export("products")
+    snapshot.replace(products)
+    writes = load(spark, data_dir, "product_writes")
+    result = bulk_write(snapshot.read(products.schema), writes, "product_id", [*VALUES, "reviews_count"])
+    snapshot.replace(result.snapshot)
+    run.report(**result.counts, old_snapshot=snapshot.replaced_path)
+    return snapshot.read(result.snapshot.schema)
 
 
 def product_upsert_stream(
@@ -49,18 +51,21 @@ def product_upsert_stream(
     current = MergedTable(table, lambda rows: latest(rows, ["product_id"], ["seq"]))
     current.add(_first_snapshot(spark, data_dir), Batch("first snapshot"))
     run.report(processed=run_stream(writes, run.path("checkpoint"), current.merge, pacing=pacing))
-    return current.settle().read().where("present").select("product_id", *VALUES, F.col("seq").alias("last_seq"))
+    return current.read().where("present").select("product_id", *VALUES, F.col("seq").alias("last_seq"))
 
 
 def product_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish how each day's snapshot of the product table differs from the one before, for streams to follow."""
+    """Publish how each day's snapshot of the product table differs from the one before, for streams to follow.
+
+    Where later writes change or undo what has been published for a day, a correction is appended.
+    """
     run = Run(spark, "product_change_feed", output)
     writes = _whole_row_writes(load(spark, data_dir, "product_writes")).withColumn("change_date", utc_date("ts"))
     key = ["change_date", "product_id"]
     states = union_tables([latest(writes.drop("ts"), key, ["seq"]), _first_snapshot(spark, data_dir)])
     changes = change_feed(states, ["product_id"], "change_date", VALUES, "present")
-    feed = FileTopic(spark, run.path("product-changes"), changes.schema)
-    run.report(published=feed.publish_new(changes, key))
+    feed = RevisedTopic(spark, run.path("product-changes"), changes.schema, key)
+    run.report(published=feed.revise(changes))
     return feed.read()
 
 
@@ -73,7 +78,7 @@ def product_update_delete_by_query(
     sold_out = F.col("stock") == 0
     repriced = products.withColumn("price", (F.col("price") * Decimal(price_factor)).cast("decimal(12,2)"))
     listed = load(spark, data_dir, "product_writes").where(F.col("op") == "delete")
-    table = run.table("products")
+    table = run.export("products")
     kept = table.replace(without_keys(delete_where(repriced, sold_out), listed, ["product_id"]))
     total, priced, empty = products.agg(F.count("*"), F.count("price"), F.count_if(sold_out)).first()
     run.report(updated=priced, deleted_sold_out=empty, deleted_by_id=total - empty - kept)

@@ -94,7 +94,7 @@ def log_files_recompress(
     run.save("rejects", rejected(converted, "version_id"))
     folder = run.new_folder("cold")
     write_objects(converted.withColumn("object_key", F.concat("version_id", F.lit(f".log{suffix}"))), folder)
-    return accepted(recompress_files(read_objects(spark, folder))).select(
+    return accepted(recompress_files(read_objects(spark, folder, f"*.log{suffix}"))).select(
         F.regexp_extract("object_key", r"(-?\d+)\.log$", 1).cast("long").alias("version_id"),
         F.length("content").cast("long").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
@@ -116,7 +116,7 @@ def folder_backup_restore(
     def back_up(name: str, members: DataFrame, file_format: str) -> DataFrame:
         folder = run.new_folder(f"backups/{name}")
         write_archives(members, folder, file_format)
-        return read_objects(spark, folder).withColumn("backup", F.lit(name))
+        return read_objects(spark, folder, f"*.{file_format}").withColumn("backup", F.lit(name))
 
     archives = union_tables([back_up("full", files, "zip"), back_up("incremental", changed, "tar.gz")])
     named_archives = archives.withColumn("archive_name", F.substring_index("object_key", "/", -1))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import sum_money, sum_money_or_zero, sum_or_zero
 from polyloom.functions.temporal import Moment, moment
 from polyloom.functions.text import utf8_text
-from polyloom.functions.variants import conform, parse_json
+from polyloom.functions.variants import conform
+from polyloom.functions.xml import Extraction, extract_xml, xml_count, xml_text, xml_texts
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import bucket, load
 from polyloom.operators.changes import insert_or_update
@@ -17,7 +20,7 @@ from polyloom.operators.relational import diff, enrich, with_keys
 from polyloom.plans.skew import latest
 from polyloom.plans.workspace import materialize, materialize_measured
 from polyloom.sources.blobs import accepted, json_documents, rejected, rejection_counts, xml_records
-from polyloom.sources.rest import follow_pages, page_items
+from polyloom.sources.rest import follow_pages, parse_bodies
 from polyloom.sources.workbooks import write_workbooks
 
 API_USER_SCHEMA = "id bigint, username string, status string"
@@ -27,6 +30,12 @@ ORDER_DOCUMENT_SCHEMA = """
     items array<struct<product string, quantity bigint, price decimal(10,2)>>, total decimal(10,2), status string,
     order_date timestamp, shipping_address struct<city string, country string>"""
 INVENTORY_SCHEMA = "sku string, product string, category string, unit_price decimal(10,2), stock int"
+FEED_PATHS = {
+    "item_count": xml_count("/*/item"),
+    "first_product": xml_text("/*/item[1]/product[1]"),
+    "low_stock_skus": xml_texts("/*/item[stock[1] < 10]/@sku"),
+    "eur_item_count": xml_count("/*/item[normalize-space(pricing[1]/unit_price[1]/@currency) = 'EUR']"),
+}
 
 _RECORDED_PAGE = r"(?s)\A(.+)/([1-9][0-9]{0,8})\.json\z"
 
@@ -73,8 +82,9 @@ def catalog_api_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_in_pages(pages: DataFrame) -> DataFrame:
     """`product_id`, `product_name` and `category` from API pages. Of a product listed twice the newest entry counts."""
-    entries = F.posexplode(page_items(parse_json(utf8_text("content")))).alias("place", "entry")
-    listed = pages.select("version_id", entries).withColumn("entry", conform("entry", API_PRODUCT_SCHEMA))
+    parsed = parse_bodies(pages.select("version_id", utf8_text("content").alias("body")))
+    entries = parsed.select("version_id", F.posexplode("items").alias("place", "entry"))
+    listed = entries.withColumn("entry", conform("entry", API_PRODUCT_SCHEMA))
     identified = listed.select("entry.*", "version_id", "place").dropna(subset="id")
     newest = latest(identified, ["id"], ["version_id", "place"])
     return newest.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category")
@@ -115,3 +125,10 @@ def xml_inventory_upsert(spark: SparkSession, data_dir: str, output: str | None
     run.save("rejects", rejected(items, "version_id", "object_key"))
     records = accepted(items).drop("object_key").dropna(subset="sku")
     return run.save("inventory", insert_or_update(records, ["sku"], ["version_id", "record_no"], update=["stock"]))
+
+
+def xml_feed_extract(spark: SparkSession, data_dir: str, paths: Mapping[str, Extraction] = FEED_PATHS) -> DataFrame:
+    """Pick values out of every inventory feed by XPath, and say what is wrong with each malformed one."""
+    feeds = bucket(spark, data_dir, "inventory-feeds").select("version_id", "object_key", "content").dropna()
+    well_formed = F.col("error_reason").isNull().alias("well_formed")
+    return extract_xml(feeds, "content", paths).select("version_id", "object_key", well_formed, "error_reason", *paths)

@@ -12,7 +12,7 @@ from polyloom.jobs.shop import bucket
 from polyloom.operators.relational import drop_columns, group_with_total
 from polyloom.plans.ordered import number_rows
 from polyloom.plans.workspace import materialize_measured
-from polyloom.sources.blobs import accepted, csv_records, rejected, rejection_counts
+from polyloom.sources.blobs import accepted, csv_folder_records, csv_records, rejected, rejection_counts
 from polyloom.sources.files import read_objects
 from polyloom.sources.workbooks import read_sheets, write_workbooks
 
@@ -31,7 +31,10 @@ def csv_region_revenue_report(
     The sales files are those of the shop's object storage, or else those under the folder `source`.
     """
     run = Run(spark, "csv_region_revenue_report", output)
-    records = csv_records(read_objects(spark, source) if source else bucket(spark, data_dir, "raw-sales"), SALES_SCHEMA)
+    if source:
+        records = csv_folder_records(spark, source, SALES_SCHEMA)
+    else:
+        records = csv_records(bucket(spark, data_dir, "raw-sales"), SALES_SCHEMA)
     # Rejects pass through the aggregation as groups of their own, so counting them takes no second pass.
     groups = records.where((F.col("revenue") > threshold) | F.col("problem").isNotNull()).groupBy("problem", "region")
     totals, counts = materialize_measured(
@@ -51,11 +54,10 @@ def csv_filter_upload(
     """Save the sales above `threshold` as CSV, list the written files, and return what they hold."""
     run = Run(spark, "csv_filter_upload", output)
     sales = accepted(csv_records(bucket(spark, data_dir, "raw-sales"), SALES_SCHEMA))
-    large_sales = run.table("reports/large_sales", "csv")
-    run.report(large_sales_rows=large_sales.replace(sales.where(F.col("revenue") > threshold)))
-    written = read_objects(spark, large_sales.folder.path(*large_sales.pieces()[0]), "*.csv")
+    large_sales = run.save("reports/large_sales", sales.where(F.col("revenue") > threshold), "csv")
+    written = read_objects(spark, run.path("reports/large_sales"), "*.csv")
     run.save("written_files", written.select("object_key", "size_bytes"), "csv")
-    return large_sales.read()
+    return large_sales
 
 
 def raw_sales_customer_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import bucket, load
 from polyloom.plans.skew import spread
-from polyloom.sources.blobs import accepted
 from polyloom.sources.webpages import extract_links, extract_tables, summarise_pages
 
 
@@ -22,10 +21,10 @@ def html_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link on the shop's stored pages, with its absolute URL and anchor text."""
     page_url = F.concat(F.lit("https://"), "object_key")
-    return accepted(extract_links(bucket(spark, data_dir, "site-pages"), page_url, ["version_id"]))
+    return extract_links(bucket(spark, data_dir, "site-pages"), page_url, ["version_id"])
 
 
 def html_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the cells of all tables on the shop's stored pages as JSON records."""
-    cells = accepted(extract_tables(bucket(spark, data_dir, "site-pages"), ["version_id"]))
+    cells = extract_tables(bucket(spark, data_dir, "site-pages"), ["version_id"])
     return Run(spark, "html_tables", output).save("cells", cells, "json")

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.plans.workspace import fresh_path
+from polyloom.sources.exports import Export
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.table import Table
 
@@ -43,15 +44,19 @@ class Run:
         """This run's own folder under `name`, for plain files. The folders of successive runs sort by time."""
         return self.path(name, self._id)
 
-    def table(self, name: str, file_format: str = "parquet", **layout: Any) -> Table:
-        """A table in the output folder."""
-        return Table(self.spark, self.path(name), file_format, **layout)
+    def table(self, name: str, **layout: Any) -> Table:
+        """A table in the output folder, for what arrives in batches."""
+        return Table(self.spark, self.path(name), **layout)
+
+    def export(self, name: str, file_format: str = "parquet", **layout: Any) -> Export:
+        """A plain folder of files in the output folder."""
+        return Export(self.spark, self.path(name), file_format, **layout)
 
     def save(self, name: str, rows: DataFrame, file_format: str = "parquet", **layout: Any) -> DataFrame:
-        """Replace a table by `rows`, report their number as `<name>_rows`, and return what the files now hold."""
-        table = self.table(name, file_format, **layout)
-        self.report(**{f"{name.rpartition('/')[2]}_rows": table.replace(rows)})
-        return table.read()
+        """Replace an export by `rows`, report their number as `<name>_rows`, and return what the files now hold."""
+        export = self.export(name, file_format, **layout)
+        self.report(**{f"{name.rpartition('/')[2]}_rows": export.replace(rows)})
+        return export.read(rows.schema)
 
     def report(self, **figures: Any) -> None:
         """Log figures and keep them with the output."""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from polyloom.functions.numeric import finite
 from polyloom.functions.temporal import Duration, Moment, moment, utc_date
 from polyloom.jobs.run import Run
-from polyloom.jobs.shop import AS_OF, load, once
+from polyloom.jobs.shop import AS_OF, load, once, stream
 from polyloom.operators.chunks import CHUNK, ChunkedTable, ContinuousAggregate
-from polyloom.operators.rollups import pending_batches
 from polyloom.operators.timeseries import ohlcv
 from polyloom.plans.skew import latest
+from polyloom.streaming.runner import run_in_batches, run_stream
 from polyloom.streaming.topics import decode_payloads
 
 PRICE_BAR_SCHEMA = "open double, high double, low double, close double, volume bigint"
@@ -55,10 +55,9 @@ def sensor_chunk_lifecycle(
 ) -> DataFrame:
     """Store new readings in daily chunks, drop the expired chunks, recompress the cold ones, and describe the rest."""
     run = Run(spark, "sensor_chunk_lifecycle", output)
-    readings = load(spark, data_dir, "sensor_data")
+    readings = stream(spark, data_dir, "sensor_data")
     chunks = ChunkedTable(spark, run.path("readings"), "ts", sort_by=["sensor_id"]).create(readings.schema)
-    for batch, arrived in pending_batches(readings, "reading_id", 1, chunks.table):
-        chunks.append(arrived, batch)
+    run_stream(readings, run.path("checkpoint"), chunks.append)
     run.report(
         dropped_chunks=chunks.drop_expired(drop_after, as_of),
         compressed_chunks=chunks.compress_cold(compress_after, as_of),
@@ -73,10 +72,9 @@ def sensor_compaction_final(
 ) -> DataFrame:
     """Append readings in batches, then compact the table to the newest version of each sensor and time."""
     run = Run(spark, "sensor_compaction_final", output)
-    readings = load(spark, data_dir, "sensor_data")
+    readings = stream(spark, data_dir, "sensor_data")
     table = run.table("readings", sort_by=["sensor_id", "ts"]).create(readings.schema)
-    for batch, arrived in pending_batches(readings, "reading_id", batches, table):
-        table.append(arrived, batch)
+    run_in_batches(readings, run.path("checkpoint"), table.append, "reading_id", batches)
     before = table.statistics().first().asDict()
     table.compact(table.partitions(), lambda rows: latest(rows, ["sensor_id", "ts"], ["received_at", "reading_id"]))
     run.report(before=before, after=table.statistics().first().asDict())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from polyloom.session import configure
 from polyloom.sources.filesystem import join_path
-from polyloom.streaming.runner import Pacing, read_stream
+from polyloom.streaming.runner import ONCE, Pacing, read_stream
 
 # Results never depend on the clock. This is the jobs' default for "now".
 AS_OF = "2025-02-01T00:00:00Z"
@@ -52,6 +52,10 @@ SCHEMAS = {
     "stored_objects": """
         version_id bigint, bucket_name string, object_key string, last_modified timestamp, storage_class string,
         size_bytes bigint, is_delete_marker boolean, content binary""",
+    "secret_calls": """
+        seq bigint, ts timestamp, op string, secret_path string, user_id bigint, versions array<int>,
+        read_version int, secret_data string""",
+    "directory_groups": "group_id bigint, group_name string, dn string, description string, members array<string>",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
@@ -63,7 +67,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[table]).parquet(join_path(data_dir, f"{table}.parquet"))
 
 
-def stream(spark: SparkSession, data_dir: str, table: str, pacing: Pacing) -> DataFrame:
+def stream(spark: SparkSession, data_dir: str, table: str, pacing: Pacing = ONCE) -> DataFrame:
     """A table as a stream of the files that make it up."""
     return read_stream(configure(spark), join_path(data_dir, f"{table}.parquet"), SCHEMAS[table], pacing)
 

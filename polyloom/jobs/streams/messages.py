@@ -15,20 +15,20 @@ from polyloom.functions.variants import parse_object
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, stream
 from polyloom.operators.handlers import Handler, Record, map_rows
-from polyloom.operators.relational import enrich, union_tables, with_keys
+from polyloom.operators.relational import union_tables, with_keys
 from polyloom.operators.rollups import MergedTable
-from polyloom.plans.skew import latest
-from polyloom.plans.workspace import materialize
+from polyloom.plans.skew import earliest, latest, with_group_totals
+from polyloom.plans.workspace import materialize_measured
 from polyloom.sources.filesystem import join_path
 from polyloom.sources.records import Schema, from_records
 from polyloom.sources.table import Batch, Table
 from polyloom.streaming.aggregates import deduplicate
 from polyloom.streaming.routing import BINDING_SCHEMA, deliver, route
-from polyloom.streaming.runner import IN_ONE_BATCH, ONCE, Pacing, run_stream
+from polyloom.streaming.runner import ONCE, Pacing, run_stream
 from polyloom.streaming.topics import FileTopic, decode_payloads, to_messages
 
 ORDER_MESSAGE_SCHEMA = "order_id string, total decimal(10,2), items array<variant>"
-STORED_ORDER_SCHEMA = "message_id bigint, outcome string, order_id string, total decimal(10,2), item_count int"
+STORED_ORDER_SCHEMA = "message_id bigint, order_id string, total decimal(10,2), item_count int, raw_payload string"
 FAILED_ORDER_SCHEMA = "message_id bigint, outcome string, raw_payload string"
 PAYLOAD_SHAPE_SCHEMA = "value_count int, nesting_depth int"
 
@@ -59,23 +59,29 @@ def user_sync_publish(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def order_stream_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, pacing: Pacing = IN_ONE_BATCH
+    spark: SparkSession, data_dir: str, output: str | None = None, pacing: Pacing = ONCE
 ) -> DataFrame:
-    """Insert each valid order message into a table, and send the others, with the reason, to a dead-letter topic."""
+    """Insert each valid order message into a table, and send the others, with the reason, to a dead-letter topic.
+
+    Of the valid messages of one order, that with the least id counts. If it comes after another has been inserted,
+    it takes that one's place and the other becomes a duplicate, so the result does not depend on the batches.
+    """
     run = Run(spark, "order_stream_load", output)
     messages = stream(spark, data_dir, "broker_messages", pacing).where(F.col("topic") == "orders")
     checked = _checked_orders(deduplicate(messages.select("message_id", "payload"), ["message_id"]))
-    orders = run.table("orders").create(STORED_ORDER_SCHEMA)
+    table = run.table("orders").create(STORED_ORDER_SCHEMA)
+    orders = MergedTable(table, lambda rows: earliest(rows, ["order_id"], ["message_id"]))
     failures = FileTopic(spark, run.path("failed-orders"), FAILED_ORDER_SCHEMA)
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        decided = materialize(_with_outcome(arrived, orders.read()))
-        inserted = F.col("outcome") == "inserted"
-        orders.append(decided.where(inserted).select(*orders.read().columns), batch)
-        failures.publish(decided.where(~inserted), batch)
+        inserted, failed = _decide_orders(arrived, table.read())
+        # The table changes last, so a batch that is replayed before then is decided in the same way.
+        failures.publish(failed, batch)
+        orders.add(inserted, batch)
 
     run.report(processed=run_stream(checked, run.path("checkpoint"), store, pacing=pacing))
-    return union_tables([orders.read(), failures.read()])
+    stored = orders.read().select("message_id", F.lit("inserted").alias("outcome"), "order_id", "total", "item_count")
+    return union_tables([stored, failures.read()])
 
 
 def message_stream_archive(
@@ -134,7 +140,6 @@ def retained_messages(
     messages = retained.select("topic", "message_id", "ts", "payload")
     current = _last_per_topic(run.table("retained").create(messages.schema))
     run.report(processed=run_stream(messages, run.path("checkpoint"), current.merge, pacing=pacing))
-    current.settle()
     return read_retained(spark, run.path())
 
 
@@ -193,14 +198,18 @@ def _checked_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_outcome(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first valid message of an order wins. A stored order keeps its message, so a replay decides the same."""
-    valid = arrived.where(F.col("fault").isNull()).select("order_id", "message_id")
-    earlier = with_keys(stored.select("order_id", F.col("message_id").alias("stored_id")), valid, ["order_id"])
-    claims = union_tables([valid, earlier]).groupBy("order_id")
-    winners = claims.agg(F.coalesce(F.min("stored_id"), F.min("message_id")).alias("winner"))
-    verdict = F.when(F.col("winner") == F.col("message_id"), "inserted").otherwise("duplicate")
-    return enrich(arrived, winners, ["order_id"]).withColumn("outcome", F.coalesce("fault", verdict))
+def _decide_orders(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages to insert, and those that fail with their `outcome`: new ones, and stored ones that must yield."""
+    valid = arrived.where(F.col("fault").isNull()).drop("fault")
+    holders = with_keys(stored, valid, ["order_id"]).groupBy("order_id").agg(F.min("message_id").alias("message_id"))
+    claims = with_group_totals(union_tables([valid, holders]), ["order_id"], winner=F.min("message_id"))
+    is_new, loses = F.col("raw_payload").isNotNull(), F.col("message_id") != F.col("winner")
+    claims, measured = materialize_measured(claims, displaced=F.count_if(loses & ~is_new))
+    duplicates = claims.where(loses & is_new).select(*stored.columns)
+    if measured["displaced"]:
+        duplicates = duplicates.union(with_keys(stored, claims.where(loses & ~is_new), ["message_id"]))
+    failed = union_tables([arrived.dropna(subset="fault"), duplicates.withColumn("fault", F.lit("duplicate"))])
+    return claims.where(~loses & is_new).drop("winner"), failed.withColumnRenamed("fault", "outcome")
 
 
 def _append_to_table(

@@ -56,7 +56,7 @@ def sensor_stream_analytics(
         alerts.publish_new(changed.where("alert"), key, batch)
 
     run_stream(statistics, run.path("checkpoint"), publish, "update", pacing)
-    return current.settle().read()
+    return current.read()
 
 
 def app_metrics_stream_rollup(
@@ -121,7 +121,7 @@ def error_burst_alerts(
         alerts.publish_new(changed.where("alert"), ["window_start"], batch)
 
     run_stream(windows, run.path("checkpoint"), publish, "update", pacing)
-    return current.settle().read()
+    return current.read()
 
 
 def missed_heartbeats(
@@ -141,15 +141,24 @@ def missed_heartbeats(
     devices = beats.withColumn("device_id", F.get(F.split("topic", "/"), 1)).where(F.col("device_id") != "")
     uptime = Sessions(key, duration(timeout) + timedelta.resolution)
     spans = uptime.spans_of(devices, "ts")
-    online = MergedTable(run.table("online").create(spans.schema), uptime.merge)
+    online = MergedTable(run.table("online", sort_by=["last_ts"]).create(spans.schema), uptime.merge)
+    clock = run.table("clock").create("newest timestamp")
     notices = FileTopic(spark, run.path("offline-notices"), OFFLINE_NOTICE_SCHEMA)
 
     def watch(arrived: DataFrame, batch: Batch) -> None:
         online.merge(arrived, batch)
-        notices.publish_new(outages(online.read(), key, timeout), [*key, "last_seen"], batch)
+        # A new silence follows a heartbeat of this batch, or one that had not timed out before it.
+        known = clock.read().select(shift("newest", -duration(timeout)), "newest")
+        times = arrived.select("first_ts", "last_ts").union(known)
+        if (earliest := times.agg(F.unix_micros(F.min("first_ts"))).first()[0]) is None:
+            return
+        since = F.timestamp_micros(F.lit(earliest))
+        silences = outages(uptime.merge(online.table.read().where(F.col("last_ts") >= since)), key, timeout)
+        notices.publish_new(silences, [*key, "last_seen"], batch, among=F.col("last_seen") >= since)
+        clock.replace(times.agg(F.max("last_ts").alias("newest")), batch)
 
     run.report(processed=run_stream(spans, run.path("checkpoint"), watch, pacing=pacing))
-    return outages(online.settle().read(), key, timeout)
+    return outages(online.read(), key, timeout)
 
 
 def user_sessions_stream(
@@ -169,4 +178,4 @@ def user_sessions_stream(
     spans = visits.spans_of(unique, "event_time", event_count=F.lit(1), purchase_count=F.col("bought"))
     sessions = MergedTable(run.table("sessions").create(spans.schema), visits.merge)
     run.report(processed=run_stream(spans, run.path("checkpoint"), sessions.merge, pacing=pacing))
-    return sessions.settle().read().withColumnsRenamed({"first_ts": "session_start", "last_ts": "session_end"})
+    return sessions.read().withColumnsRenamed({"first_ts": "session_start", "last_ts": "session_end"})

@@ -1,4 +1,4 @@
-"""Summaries that are folded forward batch by batch. A rerun takes only the rows that the output still lacks."""
+"""Summaries that are folded forward batch by batch. A rerun takes only the files that have arrived since."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from polyloom.functions.numeric import MONEY
 from polyloom.functions.temporal import month_label, utc_date, utc_hour
 from polyloom.jobs.run import Run
-from polyloom.jobs.shop import load, once
-from polyloom.operators.rollups import MergedTable, Summary, counted, distinct_sketch, pending_batches, summed
+from polyloom.jobs.shop import stream
+from polyloom.operators.rollups import MergedTable, Summary, counted, distinct_sketch, summed
 from polyloom.sources.catalog import Database
+from polyloom.sources.table import Batch
+from polyloom.streaming.aggregates import deduplicate
+from polyloom.streaming.runner import run_in_batches
 
 PAGE_VIEW_SCHEMA = "event_date date, user_id bigint, page_url string, duration_sec int, country string, month string"
 
@@ -20,18 +23,20 @@ def page_view_warehouse_load(
 ) -> DataFrame:
     """Load page views into a monthly table in batches, keep totals per country current, and compact both."""
     run = Run(spark, "page_view_warehouse_load", output)
-    events = load(spark, data_dir, "web_events").where(F.col("event_type") == "pageview")
+    viewed = stream(spark, data_dir, "web_events").where(F.col("event_type") == "pageview")
+    day = utc_date("event_time").alias("event_date")
+    events = deduplicate(viewed.select("event_id", day, "user_id", "page_url", "duration_sec", "country"), ["event_id"])
     warehouse = Database(spark, database, run.path("warehouse"))
     views = warehouse.create_table("page_views", PAGE_VIEW_SCHEMA, ["month"], ["event_date", "user_id"])
     per_country = Summary(["country"], {"total_views": counted(), "total_duration": summed("duration_sec")})
     stats = MergedTable(warehouse.create_table("country_stats", per_country.of(events).schema), per_country.merge)
-
     inserted = []
-    for batch, arrived in pending_batches(events, "event_id", batches, views, stats.table):
-        day = utc_date("event_time").alias("event_date")
-        rows = once(arrived, "event_id", day, "user_id", "page_url", "duration_sec", "country").drop("event_id")
-        inserted.append(views.append(rows.withColumn("month", month_label("event_date")), batch))
-        stats.add(per_country.of(views.read_last_write()), batch)
+
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        inserted.append(views.append(arrived.drop("event_id").withColumn("month", month_label("event_date")), batch))
+        stats.add(per_country.of(arrived), batch)
+
+    run_in_batches(events, run.path("checkpoint"), store, "event_id", batches)
     run.report(inserted_per_batch=inserted)
 
     views.compact()
@@ -44,7 +49,7 @@ def page_view_warehouse_load(
 def daily_sales_rollup(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Fold batches of orders into stored totals per day, country and payment method."""
     day = utc_date("order_time")
-    orders = load(spark, data_dir, "shop_orders").withColumns({"sale_date": day, "month": month_label(day)})
+    orders = stream(spark, data_dir, "shop_orders").withColumns({"sale_date": day, "month": month_label(day)})
     daily = Summary(
         ["month", "sale_date", "country", "payment_method"],
         {"order_count": counted(), "total_quantity": summed("quantity"), "total_revenue": summed("total")},
@@ -57,8 +62,8 @@ def hourly_event_rollup(spark: SparkSession, data_dir: str, output: str | None =
     """Fold batches of events into stored hourly statistics, with estimates of distinct users and sessions."""
     keys = ["event_date", "event_hour", "country", "event_type"]
     calendar = {"event_date": utc_date("event_time"), "event_hour": utc_hour("event_time")}
-    dated = load(spark, data_dir, "web_events").withColumns(calendar)
-    events = once(dated, "event_id", *keys, "user_id", "session_id", "duration_sec")
+    dated = stream(spark, data_dir, "web_events").withColumns(calendar)
+    events = deduplicate(dated.select("event_id", *keys, "user_id", "session_id", "duration_sec"), ["event_id"])
     measures = {
         "event_count": counted(),
         "users": distinct_sketch("user_id"),
@@ -78,9 +83,7 @@ def hourly_event_rollup(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _fold_in(run: Run, summary: Summary, rows: DataFrame, arrival: str, batches: int) -> DataFrame:
-    table = run.table("summary", partition_by=["month"]).create(summary.of(rows).schema)
-    stored = MergedTable(table, summary.merge)
-    for batch, arrived in pending_batches(rows, arrival, batches, table):
-        stored.add(summary.of(arrived), batch)
+def _fold_in(run: Run, summary: Summary, rows: DataFrame, key: str, batches: int) -> DataFrame:
+    stored = MergedTable(run.table("summary", partition_by=["month"]).create(summary.of(rows).schema), summary.merge)
+    run_in_batches(rows, run.path("checkpoint"), lambda new, batch: stored.add(summary.of(new), batch), key, batches)
     return stored.settle().read().drop("month")

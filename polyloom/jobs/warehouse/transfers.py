@@ -13,6 +13,7 @@ from polyloom.functions.temporal import Moment, floor_moment, in_period, moment,
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load
 from polyloom.operators.relational import enrich, rename_columns
+from polyloom.sources.catalog import LoadArea
 from polyloom.sources.jdbc import SqlDatabase
 from polyloom.sources.table import Table
 
@@ -103,18 +104,19 @@ def daily_event_export(
     """Export all events, or one `day` again, as gzip CSV by day, copy that to Parquet, and describe the copy."""
     run = Run(spark, "daily_event_export", output)
     events = load(spark, data_dir, "web_events")
-    days = None
+    days, of_day = None, F.lit(True)
     if day:
         start = floor_moment(day, "1 day")
         events = events.where(in_period("event_time", start, start + timedelta(days=1)))
-        days = [f"event_date={start.date()}"]
+        days, of_day = [f"event_date={start.date()}"], F.col("event_date") == start.date()
 
     dated = events.distinct().withColumn("event_date", utc_date("event_time"))
-    export = run.table("lake/csv", "csv", partition_by=["event_date"], compression="gzip")
-    copy = run.table("lake/parquet", partition_by=["event_date"], gather=False)
-    exported = export.replace_partitions(dated, days, maxRecordsPerFile=str(EXPORT_FILE_ROWS))
-    run.report(exported_rows=exported, copied_rows=copy.replace_partitions(export.read(days), days))
-    per_day = copy.read().groupBy("event_date")
+    gzip_files = {"compression": "gzip", "maxRecordsPerFile": str(EXPORT_FILE_ROWS)}
+    export = run.export("lake/csv", "csv", partition_by=["event_date"], **gzip_files)
+    copy = run.export("lake/parquet", partition_by=["event_date"], gather=False)
+    run.report(exported_rows=export.replace(dated, days))
+    run.report(copied_rows=copy.replace(export.read(dated.schema).where(of_day), days))
+    per_day = copy.read(dated.schema).groupBy("event_date")
     return per_day.agg(
         F.count("*").alias("event_count"),
         F.min("event_time").alias("first_time"),
@@ -125,3 +127,26 @@ def daily_event_export(
         F.count_if(F.col("referrer").isNull()).alias("null_referrers"),
         F.count_if(F.col("referrer") == "").alias("empty_referrers"),
     )
+
+
+def warehouse_table_lifecycle(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str = "shop_warehouse"
+) -> DataFrame:
+    """Load the warehouse through a staging table, clear what is no longer needed, and describe the tables left."""
+    warehouse = LoadArea(spark, database, Run(spark, "warehouse_table_lifecycle", output).new_folder("warehouse"))
+    day = utc_date("order_time")
+    month = (F.year(day) * 100 + F.month(day)).alias("order_month")
+    orders = load(spark, data_dir, "shop_orders").select("order_id", "order_time", "user_id", "total", month)
+    sources = {
+        "orders_staging": orders,
+        "users": load(spark, data_dir, "user_profiles").select("user_id", "username", "country"),
+        "old_products": load(spark, data_dir, "products").select("product_id", "product_name"),
+    }
+    for name, rows in sources.items():
+        warehouse.create_table(name, rows.schema)
+        warehouse.insert(name, rows)
+    warehouse.create_table("orders", orders.schema, partition_by=["order_month"])
+    warehouse.insert("orders", warehouse.read("orders_staging").hint("rebalance", "order_month"))
+    warehouse.truncate_table("orders_staging")
+    warehouse.drop_table("old_products")
+    return warehouse.describe()

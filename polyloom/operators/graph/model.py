@@ -14,8 +14,8 @@ from polyloom.operators.changes import delete_where
 from polyloom.operators.documents import update_many
 from polyloom.operators.relational import union_tables
 from polyloom.plans.skew import attach, tiled_join
+from polyloom.sources.exports import Export
 from polyloom.sources.filesystem import join_path
-from polyloom.sources.table import Table
 
 _ENDS = ("src", "dst")
 
@@ -53,13 +53,13 @@ class PropertyGraph:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PropertyGraph:
         """The graph stored under a folder."""
-        return cls(*(Table(spark, join_path(path, name)).read() for name in ("nodes", "edges")))
+        return cls(*(Export(spark, join_path(path, name)).read() for name in ("nodes", "edges")))
 
     def save(self, path: str) -> PropertyGraph:
         """Store nodes sorted by label and edges by type, so that filters skip most, and return the stored graph."""
         spark = self.nodes.sparkSession
-        Table(spark, join_path(path, "nodes"), sort_by=["label", "id"]).replace(self.nodes)
-        Table(spark, join_path(path, "edges"), sort_by=["rel_type", "src_id"]).replace(self.edges)
+        Export(spark, join_path(path, "nodes"), sort_by=["label", "id"]).replace(self.nodes)
+        Export(spark, join_path(path, "edges"), sort_by=["rel_type", "src_id"]).replace(self.edges)
         return self.load(spark, path)
 
     def find_nodes(self, label: str, **properties: Any) -> DataFrame:

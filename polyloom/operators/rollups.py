@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.columns import ColumnOrName
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.sources.table import Batch, Table
+from polyloom.sources.versions import Piece
 
 _SKETCH_REGISTERS_LOG2 = 13
 
@@ -71,9 +72,10 @@ class Summary:
 class MergedTable:
     """A table that holds `combine` of all batches merged into it: sums, the newest row per key, joined sessions.
 
-    A merge costs as much as its batch, not as much as the table: the batch's combined rows are stored beside the
-    others, and a partition is only rewritten once it has more than `max_pieces` such pieces. Readers always get
-    fully combined rows. `combine` must accept its own output and leave rows in their partition.
+    A batch's combined rows are stored beside the others. Once a partition has more than `max_pieces` such pieces,
+    its newest are combined, and an older one joins them only if it is no larger than they are together. So a long
+    history is not rewritten until as much again has arrived. Readers always get fully combined rows. `combine` must
+    accept its own output and leave rows in their partition.
     """
 
     table: Table
@@ -87,7 +89,8 @@ class MergedTable:
     def add(self, combined: DataFrame, batch: Batch) -> None:
         """Like `merge`, for a batch whose rows are already combined among themselves."""
         self.table.append(combined, batch)
-        self.table.compact(self.table.partitions(more_pieces_than=self.max_pieces), self.combine)
+        crowded = self.table.partitions(more_pieces_than=self.max_pieces)
+        self.table.rewrite([piece for partition in crowded for piece in self._recent_pieces(partition)], self.combine)
 
     def settle(self) -> MergedTable:
         """Rewrite every partition in combined form, so that reading is a plain scan."""
@@ -99,12 +102,22 @@ class MergedTable:
         rows = self.table.read()
         return self.combine(rows) if self.table.partitions(more_pieces_than=1) else rows
 
+    def _recent_pieces(self, partition: str) -> Iterator[Piece]:
+        gathered = 0
+        for age, piece in enumerate(reversed(self.table.pieces([partition]))):
+            size = self.table.size(piece)
+            if age >= 2 and size > gathered:
+                return
+            gathered += size
+            yield piece
+
 
 def pending_batches(rows: DataFrame, arrival: str, count: int, *targets: Table) -> Iterator[tuple[Batch, DataFrame]]:
-    """Cut the rows that the target tables still lack into about `count` ranges of an ascending integer column.
+    """Cut the end of a log that the target tables still lack into about `count` ranges of its position `arrival`.
 
-    A batch is numbered by the last `arrival` value in its range, so the targets themselves tell where to resume,
-    even if the source has grown or a stop left one target a batch ahead. Each range is a filter on the scan.
+    A batch is numbered by the last position in its range, so the targets themselves tell where to resume. This is
+    only for logs that must be applied in order and grow at their end: an entry that turns up before the position
+    reached is not read. For deliveries in any order, use `run_in_batches`.
     """
     low, high = rows.agg(F.min(arrival), F.max(arrival)).first()
     if low is None:

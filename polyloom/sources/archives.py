@@ -16,7 +16,7 @@ from polyloom.functions.columns import ColumnOrName
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.functions.text import is_selected
 from polyloom.plans.workspace import materialize
-from polyloom.sources.blobs import decode_files, decompress
+from polyloom.sources.blobs import as_damage, decode_files, unpacked
 from polyloom.sources.filesystem import Folder, save_from_task
 
 # File name endings and the archive format that each one means.
@@ -121,20 +121,23 @@ def write_archives(
 def _entries(name: str, content: bytes, unpack: bool = True) -> Iterator[tuple]:
     file_format = next(kind for ending, kind in FORMAT_OF_ENDING.items() if name.lower().endswith(ending))
     if file_format == "zip":
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with as_damage(RuntimeError, ValueError), zipfile.ZipFile(io.BytesIO(content)) as archive:
             for number, entry in enumerate(archive.infolist(), 1):
                 kind = "folder" if entry.is_dir() else "file"
                 yield number, entry.filename, kind, entry.file_size, archive.read(entry) if unpack else None
         return
-    plain = decompress(file_format, content)
-    with tarfile.open(fileobj=io.BytesIO(plain), mode="r:", encoding="utf-8", errors="replace") as archive:
+    plain = unpacked(file_format, content)
+    with as_damage(ValueError), tarfile.open(fileobj=plain, mode="r:", encoding="utf-8", errors="replace") as archive:
         for number, entry in enumerate(archive, 1):
             kind = "folder" if entry.isdir() else "file" if entry.isfile() else "other"
             data = archive.extractfile(entry).read() if unpack and entry.isfile() else None
             yield number, entry.name, kind, entry.size, data
         # The tar reader stops silently at a broken header; after a real end there is only padding.
-        if plain[archive.offset : archive.offset + tarfile.BLOCKSIZE].strip(b"\0"):
+        plain.seek(archive.offset)
+        if plain.read(tarfile.BLOCKSIZE).strip(b"\0"):
             raise tarfile.ReadError("broken header before the end of the archive")
+        # The checksum of compressed data comes last.
+        plain.seek(0, io.SEEK_END)
 
 
 def _bundles(members: Iterable[tuple[str, bytes]], limit: int) -> Iterator[list[tuple[str, bytes]]]:

@@ -8,27 +8,36 @@ file was rejected. A damaged file therefore never fails a job, and never contrib
 from __future__ import annotations
 
 import bz2
+import codecs
 import csv
 import gzip
 import io
+import json
 import lzma
 import re
+import shutil
 import sys
 import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from contextlib import contextmanager, nullcontext
+from itertools import chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from polyloom.functions.columns import evaluated_once
 from polyloom.functions.text import parse_as, utf8_text
-from polyloom.functions.variants import conform, get_list, is_object, parse_json
+from polyloom.functions.variants import conform, is_object, parse_json
+from polyloom.sources.files import read_objects, reader
+from polyloom.sources.filesystem import Folder
+from polyloom.sources.jsonlists import list_elements
 from polyloom.sources.records import Schema, as_struct
 
 Decoder = Callable[[str, bytes], Iterable[tuple]]
@@ -39,22 +48,34 @@ INVALID_DOCUMENT = "invalid document"
 
 CODECS = {".gz": gzip, ".bz2": bz2, ".xz": lzma}
 
-# What the standard decoders raise for damaged or unsupported content.
+# What the standard decoders raise for damaged content. Any other error is a bug, and fails the job.
 _DAMAGE = (
     EOFError,
-    LookupError,
     OSError,
-    RuntimeError,
-    ValueError,
+    UnicodeDecodeError,
     csv.Error,
     ElementTree.ParseError,
+    json.JSONDecodeError,
     lzma.LZMAError,
     tarfile.TarError,
     zipfile.BadZipFile,
     zlib.error,
 )
 _BATCH_ROWS = 20_000
-_BATCH_INPUT_BYTES = 8 << 20
+_BATCH_BYTES = 8 << 20
+
+
+class DamagedFile(OSError):
+    """The content of a file is not what its format requires."""
+
+
+@contextmanager
+def as_damage(*errors: type[Exception]) -> Iterator[None]:
+    """Around calls to a parser that reports bad content by general errors, such as `ValueError`."""
+    try:
+        yield
+    except errors as error:
+        raise DamagedFile(f"{type(error).__name__}: {error}") from error
 
 
 def decode_files(
@@ -63,44 +84,49 @@ def decode_files(
     """Turn each file with content into the tuples that `decoder(name, content)` yields.
 
     The `keep` columns of a file are repeated on its rows. A damaged file gives one row of nulls with a `problem`,
-    and with `keep_empty` a file that yields nothing gives one row of nulls without.
+    and with `keep_empty` a file that yields nothing gives one row of nulls without. A file is decoded once. Until its
+    end proves it sound, its rows wait in compressed batches of bounded unpacked size.
     """
     decoded = StructType(list(as_struct(schema))).add("problem", "string")
     arrow_fields = to_arrow_schema(decoded)
     nothing = (None,) * (len(decoded) - 1)
     keep = list(keep)
 
-    def rows_of(name: str, content: bytes) -> Iterator[tuple]:
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_fields)
+
+    def decode(name: str, content: bytes) -> tuple[list[pa.Buffer], list[tuple], int]:
+        """The full batches of a file, and its remaining rows with their size."""
+        waiting, rows, size = [], [], 0
         try:
-            rows = iter(decoder(name, content))
-            head = list(islice(rows, _BATCH_ROWS))
-            is_large = sum(1 for _ in rows) > 0
+            for row in decoder(name, content):
+                if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                    waiting.append(_compressed(as_batch(rows)))
+                    rows, size = [], 0
+                rows.append((*row, None))
+                size += _size(row)
         except _DAMAGE as error:
-            yield *nothing, f"{UNREADABLE_FILE}: {type(error).__name__}: {error}"
-            return
-        # A large file has now been checked to its end, and is decoded again rather than held in memory.
-        for row in decoder(name, content) if is_large else head or [nothing] * keep_empty:
-            yield *row, None
+            return [], [(*nothing, f"{UNREADABLE_FILE}: {type(error).__name__}: {error}")], 0
+        return waiting, rows or [(*nothing, None)] * keep_empty, size
 
-    def assemble(source: pa.RecordBatch, owners: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        kept = [source[name].take(owners) for name in keep]
-        columns = zip(zip(*rows, strict=True), arrow_fields.types, strict=True)
-        return pa.record_batch(kept + [pa.array(*column) for column in columns], keep + arrow_fields.names)
+    def labelled(source: pa.RecordBatch, owners: list[int], rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([source[name].take(owners) for name in keep] + rows.columns, keep + arrow_fields.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, rows, size = [], [], 0
             for index, (name, cell) in enumerate(zip(batch["_name"], batch["_content"], strict=True)):
-                content = cell.as_py()
-                size += len(content)
-                for row in rows_of(name.as_py(), content):
-                    owners.append(index)
-                    rows.append(row)
-                    if len(rows) >= _BATCH_ROWS or size >= _BATCH_INPUT_BYTES:
-                        yield assemble(batch, owners, rows)
-                        owners, rows, size = [], [], 0
+                waiting, rest, rest_size = decode(name.as_py(), cell.as_py())
+                for part in chain.from_iterable(map(pa.ipc.open_stream, waiting)):
+                    yield labelled(batch, [index] * len(part), part)
+                owners += [index] * len(rest)
+                rows += rest
+                size += rest_size
+                if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                    yield labelled(batch, owners, as_batch(rows))
+                    owners, rows, size = [], [], 0
             if rows:
-                yield assemble(batch, owners, rows)
+                yield labelled(batch, owners, as_batch(rows))
 
     present = files.where(F.col("content").isNotNull())
     narrow = present.select(*keep, F.col("object_key").alias("_name"), F.col("content").alias("_content"))
@@ -131,10 +157,10 @@ def rejection_counts(weight: Column | None = None) -> dict[str, Column]:
     }
 
 
-def decompress(name: str, content: bytes) -> bytes:
-    """The content, unpacked if the name ends in .gz, .bz2 or .xz."""
+def unpacked(name: str, content: bytes) -> BinaryIO:
+    """The content as a stream, which is unpacked as it is read if the name ends in .gz, .bz2 or .xz."""
     codec = CODECS.get("." + name.rpartition(".")[2])
-    return codec.decompress(content) if codec else content
+    return codec.open(io.BytesIO(content)) if codec else io.BytesIO(content)
 
 
 def recompress_files(files: DataFrame, suffix: str = "", keep: Sequence[str] = ()) -> DataFrame:
@@ -143,8 +169,10 @@ def recompress_files(files: DataFrame, suffix: str = "", keep: Sequence[str] = (
         raise ValueError(f"suffix must be one of {list(CODECS)}, not {suffix}")
 
     def convert(name: str, content: bytes) -> Iterator[tuple]:
-        plain = decompress(name, content)
-        yield re.sub(r"\.(gz|bz2|xz)$", "", name) + suffix, CODECS[suffix].compress(plain) if suffix else plain
+        copy = io.BytesIO()
+        with CODECS[suffix].open(copy, "wb") if suffix else nullcontext(copy) as target:
+            shutil.copyfileobj(unpacked(name, content), target)
+        yield re.sub(r"\.(gz|bz2|xz)$", "", name) + suffix, copy.getvalue()
 
     return decode_files(files, convert, "object_key string, content binary", keep)
 
@@ -153,37 +181,61 @@ def text_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The non-empty lines of possibly compressed UTF-8 files, as `line_no` (empty lines counted) and `line`."""
 
     def split(name: str, content: bytes) -> Iterator[tuple]:
-        lines = decompress(name, content).decode("utf-8-sig").replace("\r\n", "\n").split("\n")
-        return ((number, line) for number, line in enumerate(lines, 1) if line)
+        for number, line in enumerate(io.TextIOWrapper(unpacked(name, content), "utf-8-sig", newline="\n"), 1):
+            if line := line.removesuffix("\r\n").removesuffix("\n"):
+                yield number, line
 
     return decode_files(files, split, "line_no int, line string", keep)
 
 
-def csv_records(files: DataFrame, schema: Schema, keep: Sequence[str] = (), by_name: bool = False) -> DataFrame:
+def csv_records(
+    files: DataFrame, schema: Schema, keep: Sequence[str] = (), by_name: bool = False, numbered: bool = False
+) -> DataFrame:
     """The records of possibly compressed UTF-8 CSV files with a header line.
 
     Fields stand in the order of `schema`. With `by_name` they are found through each file's own header, and
-    columns that a file lacks are null. Blank lines are skipped; empty and unparsable fields are null.
+    columns that a file lacks are null. Blank lines are skipped; empty and unparsable fields are null. `numbered` adds
+    `record_no`, the place in the file.
     """
     schema = as_struct(schema)
     names = schema.names
 
     def split(name: str, content: bytes) -> Iterator[tuple]:
         csv.field_size_limit(sys.maxsize)
-        text = io.TextIOWrapper(io.BytesIO(decompress(name, content)), "utf-8-sig", newline="")
+        text = io.TextIOWrapper(unpacked(name, content), "utf-8-sig", newline="")
         records = filter(None, csv.reader(text))
         header = next(records, [])
-        if not by_name:
-            return ((record if len(record) == len(names) else None,) for record in records)
         places = [header.index(column) if column in header else None for column in names]
-        return (
-            ([None if place is None else record[place] for place in places] if len(record) == len(header) else None,)
-            for record in records
-        )
+        for number, record in enumerate(records, 1):
+            if len(record) != len(header if by_name else names):
+                yield number, None
+            else:
+                yield number, [None if place is None else record[place] for place in places] if by_name else record
 
-    split_up = decode_files(files, split, "fields array<string>", keep)
+    split_up = decode_files(files, split, "record_no long, fields array<string>", keep)
     problem = F.coalesce("problem", F.when(F.col("fields").isNull(), WRONG_FIELD_COUNT))
-    return split_up.select(*keep, *typed_fields(schema), problem.alias("problem"))
+    return split_up.select(*keep, *["record_no"] * numbered, *typed_fields(schema), problem.alias("problem"))
+
+
+def csv_folder_records(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:
+    """Like `csv_records`, for all files under a folder.
+
+    Spark's own reader takes the plain .csv files and splits large ones among tasks, unless `multi_line` allows line
+    breaks in quoted fields; it replaces bytes that are not UTF-8. The compressed files, which cannot be split, and
+    those that it takes for hidden are decoded from their bytes.
+    """
+    schema = as_struct(schema)
+    as_text = ", ".join(f"`{name}` string" for name in [*schema.names, "_corrupt_record"])
+    # With pruning, the parser would not notice a wrong number of fields.
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", "columnPruning": "false"}
+    lines = reader(spark, "csv", multiLine=str(multi_line), **options).schema(as_text).load(path)
+    problem = F.when(F.element_at("fields", -1).isNotNull(), WRONG_FIELD_COUNT).alias("problem")
+    plain = lines.select(evaluated_once(F.array(*lines.columns)).alias("fields")).select(*typed_fields(schema), problem)
+
+    below = F.substr("object_key", F.lit(len(Folder(spark, path).uri) + 1))
+    is_hidden, is_checksum = below.rlike(r"/\.|/_[^/=]*(/|\z)"), below.rlike(r"/\.[^/]*\.crc\z")
+    others = read_objects(spark, path).where((is_hidden | ~below.endswith(".csv")) & ~is_checksum)
+    return plain.union(csv_records(others, schema))
 
 
 def xml_records(
@@ -203,7 +255,7 @@ def xml_records(
         return "" if child is None else "".join(child.itertext()).strip()
 
     def split(name: str, content: bytes) -> Iterator[tuple]:
-        for number, element in enumerate(ElementTree.fromstring(decompress(name, content)).iterfind(row_tag), 1):
+        for number, element in enumerate(_children(unpacked(name, content), row_tag), 1):
             yield number, [text_at(element, place) for place in places]
 
     split_up = decode_files(files, split, "record_no int, fields array<string>", keep)
@@ -213,19 +265,20 @@ def xml_records(
 def json_documents(files: DataFrame, schema: Schema, keep: Sequence[str] = ()) -> DataFrame:
     """The objects in JSON files: one per line if the name ends in .jsonl, else one array of them.
 
-    An invalid line is rejected alone and an invalid array whole. No Python is involved.
+    An invalid line is rejected alone and an invalid array whole. Files are cut into documents before Spark parses
+    them, so their size does not matter.
     """
-    # Whatever describes a whole file is computed before its explode, or the file would travel with every document.
-    text = F.col("_text")
-    texts = files.where(F.col("content").isNotNull()).withColumn("_text", utf8_text("content"))
-    labelled = texts.withColumn("_by_line", F.col("object_key").endswith(".jsonl") & text.isNotNull())
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    pieces = labelled.withColumn("_text", F.explode(F.when(F.col("_by_line"), lines).otherwise(F.array(text))))
-    parsed = parse_json(text)
-    listed = pieces.withColumn("_list", F.when(F.col("_by_line"), F.array(parsed)).otherwise(get_list(parsed)))
-    judged = listed.withColumn("_problem", F.when(F.col("_list").isNull(), f"{UNREADABLE_FILE}: not a JSON array"))
-    documents = judged.withColumn("_document", F.explode(F.coalesce("_list", F.array(F.lit(None).cast("variant")))))
-    problem = F.coalesce("_problem", F.when(~is_object("_document"), INVALID_DOCUMENT))
+
+    def split(name: str, content: bytes) -> Iterator[tuple]:
+        if name.endswith(".jsonl"):
+            yield from ((line,) for line in io.BytesIO(content) if line.removeprefix(codecs.BOM_UTF8).strip())
+        else:
+            with as_damage(RecursionError):
+                yield from ((element.encode(),) for element in list_elements(content.decode("utf-8-sig")))
+
+    texts = decode_files(files, split, "_document binary", keep)
+    documents = texts.withColumn("_document", evaluated_once(parse_json(utf8_text("_document"))))
+    problem = F.coalesce("problem", F.when(~is_object("_document"), INVALID_DOCUMENT))
     fields = (conform("_document", item.dataType, f'$["{item.name}"]').alias(item.name) for item in as_struct(schema))
     return documents.select(*keep, *fields, problem.alias("problem"))
 
@@ -233,3 +286,36 @@ def json_documents(files: DataFrame, schema: Schema, keep: Sequence[str] = ()) -
 def typed_fields(schema: StructType) -> list[Column]:
     """The elements of the text list `fields` as the columns of a schema."""
     return [parse_as(F.get("fields", place), item.dataType).alias(item.name) for place, item in enumerate(schema)]
+
+
+def _size(values: Iterable) -> int:
+    size = 0
+    for value in values:
+        if isinstance(value, list):
+            size += sum(map(len, filter(None, value)))
+        elif isinstance(value, (str, bytes)):
+            size += len(value)
+    return size
+
+
+def _compressed(batch: pa.RecordBatch) -> pa.Buffer:
+    buffer = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(buffer, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return buffer.getvalue()
+
+
+def _children(document: BinaryIO, tag: str) -> Iterator[ElementTree.Element]:
+    """The root's children with a tag, each forgotten before the next is read."""
+    ancestors = []
+    with as_damage(LookupError, ValueError):
+        for event, element in ElementTree.iterparse(document, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+                continue
+            ancestors.pop()
+            if len(ancestors) == 1:
+                ancestors[0].clear()
+                if element.tag == tag:
+                    yield element

@@ -7,12 +7,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polyloom.sources.filesystem import join_path
-from polyloom.sources.records import Schema
+from polyloom.sources.filesystem import Folder, join_path
+from polyloom.sources.records import Schema, as_struct, from_records
 from polyloom.sources.table import Table
 from polyloom.sources.versions import partition_values
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DESCRIPTION = """
+    table_name string, column_name string, column_position int, data_type string, is_partition boolean,
+    row_count bigint"""
 
 
 class Database:
@@ -29,14 +32,14 @@ class Database:
         self, name: str, schema: Schema, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> Table:
         """Open a Parquet table, creating it empty if it is absent."""
-        return Table(self.spark, join_path(self.location, name), "parquet", partition_by, sort_by).create(schema)
+        return Table(self.spark, join_path(self.location, name), partition_by, sort_by).create(schema)
 
     def publish(self, name: str, table: Table) -> None:
         """Point an external catalog table at the current files of a compacted Parquet table.
 
         Only the catalog entry is replaced, never a file. Publishing under a second name makes an alias.
         """
-        if table.file_format != "parquet" or table.partitions(more_pieces_than=1):
+        if table.partitions(more_pieces_than=1):
             raise ValueError("only a compacted Parquet table can be published")
         target = f"{_identifier(self.name)}.{_identifier(name)}"
         catalog = self.spark.catalog
@@ -55,6 +58,69 @@ class Database:
             self.spark.sql(f"ALTER TABLE {target} ADD {' '.join(places)}")
 
 
+class LoadArea:
+    """A database in Spark's catalog that one run fills anew, in the empty folder `location`.
+
+    Every table is pointed at that folder before it is touched, so truncating and dropping can only remove what this
+    run has loaded. The files of earlier runs stay where they are.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        self.spark, self.name, self.location = spark, _identifier(name), Folder(spark, location).create_empty()
+        self._own: set[str] = set()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_literal(self.location)}")
+        spark.sql(f"ALTER DATABASE {self.name} SET LOCATION {_literal(self.location)}")
+
+    def create_table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> None:
+        """Start an empty Parquet table. A partitioned one is external: it cannot be truncated and outlives a drop."""
+        self.drop_table(name)
+        statement = f"CREATE TABLE {self._qualified(name)} ({as_struct(schema).toNullable().toDDL()}) USING parquet"
+        if partition_by:
+            statement += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))}) LOCATION {self._folder(name)}"
+        self.spark.sql(statement)
+        self._own.add(name)
+
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Append rows, matching columns by name."""
+        rows.select(*self.read(name).columns).write.insertInto(self._qualified(name))
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
+        return self.spark.table(self._qualified(name))
+
+    def truncate_table(self, name: str) -> None:
+        """Remove the rows of a table that this run created, and keep its columns."""
+        if name not in self._own:
+            raise ValueError(f"{name} was not created by this run")
+        self.spark.sql(f"TRUNCATE TABLE {self._qualified(name)}")
+
+    def drop_table(self, name: str) -> None:
+        """Remove a table with the rows that this run loaded into it; an absent one is no error."""
+        catalog, target = self.spark.catalog, self._qualified(name)
+        if name not in self._own and catalog.tableExists(target) and catalog.getTable(target).tableType == "MANAGED":
+            if any(column.isPartition for column in catalog.listColumns(target)):
+                raise ValueError(f"dropping {target} would remove files that this run did not write")
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {self._folder(name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+
+    def describe(self) -> DataFrame:
+        """One row per column of every table that the catalog lists, with the table's number of rows."""
+        catalog = self.spark.catalog
+        names = [table.name for table in catalog.listTables(self.name) if not table.isTemporary]
+        columns = [
+            (name, column.name, position, column.dataType, column.isPartition, row_count)
+            for name, row_count in ((name, self.read(name).count()) for name in names)
+            for position, column in enumerate(catalog.listColumns(self._qualified(name)), 1)
+        ]
+        return from_records(self.spark, columns, _DESCRIPTION)
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.name}.{_identifier(name)}"
+
+    def _folder(self, name: str) -> str:
+        return _literal(join_path(self.location, name))
+
+
 def run_sql(
     spark: SparkSession, text: str, parameters: Mapping[str, Any] | Sequence[Any] = (), **views: DataFrame
 ) -> DataFrame:

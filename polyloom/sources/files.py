@@ -6,12 +6,13 @@ import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.temporal import EXACT_TIMES
-from polyloom.plans.workspace import materialize
-from polyloom.sources.filesystem import Folder, save_from_task
+from polyloom.functions.text import matches_glob
+from polyloom.plans.workspace import materialize, materialize_measured
+from polyloom.sources.filesystem import Folder, list_from_task, load_from_task, save_from_task
 from polyloom.sources.records import Schema
 
 _CSV_DIALECT = {
@@ -24,11 +25,12 @@ _CSV_DIALECT = {
 _WRITE_OPTIONS = {"csv": _CSV_DIALECT | EXACT_TIMES, "json": EXACT_TIMES, "xml": {"rowTag": "row"} | EXACT_TIMES}
 _READ_OPTIONS = {
     # An absent field is null and a quoted empty one is text. Spark merges the two unless null has a marker.
-    "csv": _CSV_DIALECT | {"timeZone": "UTC", "multiLine": "true", "nullValue": "\0null\0"},
+    "csv": _CSV_DIALECT | {"timeZone": "UTC", "nullValue": "\0null\0"},
     "json": {"timeZone": "UTC"},
     "xml": {"timeZone": "UTC", "rowTag": "row"},
 }
 _FORMAT_OF_EXTENSION = {"csv": "csv", "json": "json", "jsonl": "json", "xml": "xml", "parquet": "parquet", "orc": "orc"}
+_OBJECT_BYTES_PER_TASK = 64 << 20
 
 
 def format_of(path: str) -> str:
@@ -40,7 +42,7 @@ def format_of(path: str) -> str:
 
 
 def reader(spark: SparkSession, file_format: str, **options: str) -> DataFrameReader:
-    """Spark's reader for a format. Pass multiLine="false" to split large CSV files without quoted line breaks."""
+    """Spark's reader for a format. CSV with quoted line breaks needs multiLine="true", and then cannot be split."""
     return spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {}) | options)
 
 
@@ -58,24 +60,56 @@ def read_files(
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str | None = None, partition_by: Sequence[str] = (), **options: str
-) -> None:
-    """Write rows to a new folder. Use a `Table` for output that later runs extend or replace."""
+    rows: DataFrame,
+    path: str,
+    file_format: str | None = None,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    gather: bool = True,
+    **options: str,
+) -> int:
+    """Write rows to a new folder and return their number. Use an `Export` for output that later runs replace.
+
+    Every file is sorted by `sort_by`. Rows are shuffled so that each partition gets few files, and a large one
+    several; turn `gather` off where they already arrive grouped by partition. As always in Spark, empty text in
+    a partition column reads back as null.
+    """
+    written = Observation()
+    if partition_by and gather:
+        rows = rows.hint("rebalance", *partition_by)
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer(rows, file_format or format_of(path), **options).partitionBy(*partition_by).save(path)
+    return written.get["rows"]
 
 
 def read_objects(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """The visible, non-empty files under a folder as `object_key`, `last_modified`, `size_bytes` and `content`.
+    """The files under a folder whose name matches, as `object_key`, `last_modified`, `size_bytes` and `content`.
 
-    Without `content` in the final projection this is a listing and no file is opened.
+    Unlike Spark's readers, this includes empty files and names that start with "_" or ".". Subfolders are listed by
+    the tasks. Without `content` in the final projection no file is opened.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=glob).load(path)
-    return files.select(
-        F.col("path").alias("object_key"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+
+    def with_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            for folder in batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist():
+                yield from list_from_task(folder, recursive=True).cast(batch.schema).to_batches()
+
+    def load(keys: pa.Array) -> pa.Array:
+        return pa.array(map(load_from_task, keys.to_pylist()), pa.binary())
+
+    top = list_from_task(Folder(spark, path).uri, recursive=False)
+    entries = spark.createDataFrame(top)
+    if top["size_bytes"].null_count:
+        entries = entries.mapInArrow(with_subfolders, entries.schema)
+    wanted = F.col("size_bytes").isNotNull() & matches_glob(F.substring_index("object_key", "/", -1), glob)
+    files, measured = materialize_measured(entries.where(wanted), size=F.sum("size_bytes"))
+    tasks = max(spark.sparkContext.defaultParallelism, (measured["size"] or 0) // _OBJECT_BYTES_PER_TASK)
+    # Known not to be null, the content is not loaded a second time for a filter on that.
+    content = F.coalesce(F.arrow_udf(load, "binary")("object_key"), F.lit(b""))
+    return files.repartition(tasks).withColumn("content", content)
 
 
 def write_objects(files: DataFrame, path: str) -> DataFrame:

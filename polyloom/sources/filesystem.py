@@ -95,6 +95,27 @@ def task_files(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
+def list_from_task(folder_uri: str, recursive: bool) -> pyarrow.Table:
+    """The URI, time and size of the entries of a folder. A subfolder has no size."""
+    files, folder = task_files(folder_uri)
+    entries = files.get_file_info(pyarrow.fs.FileSelector(folder, recursive=recursive))
+    uris = [folder_uri + entry.path.removeprefix(folder) for entry in entries]
+    return pyarrow.table(
+        {
+            "object_key": pyarrow.array(uris, pyarrow.string()),
+            "last_modified": pyarrow.array([entry.mtime for entry in entries], pyarrow.timestamp("us", "UTC")),
+            "size_bytes": pyarrow.array([entry.size if entry.is_file else None for entry in entries], pyarrow.int64()),
+        }
+    )
+
+
+def load_from_task(uri: str) -> bytes:
+    """The bytes of a file as they are stored."""
+    files, path = task_files(uri)
+    with files.open_input_file(path) as stream:
+        return stream.read()
+
+
 @contextmanager
 def written_from_task(uri: str) -> Iterator[pyarrow.NativeFile]:
     """A stream that becomes the file `uri`, for use inside a task.

@@ -7,6 +7,7 @@ missing page or a body that is not JSON ends the endpoint as failed.
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -16,20 +17,24 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName, evaluated_once
+from polyloom.functions.columns import evaluated_once
 from polyloom.functions.variants import get_list, parse_json
 from polyloom.plans.skew import attach, explode_range
 from polyloom.plans.workspace import materialize, materialize_measured
 from polyloom.session import parallelism
+from polyloom.sources.jsonlists import list_elements
 
 Fetcher = Callable[[str, int], str | None]
 
 # HTTP statuses after which a request is worth repeating.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+# A longer body is cut into its records before Spark parses them.
+_LARGE_BODY_BYTES = 4 << 20
+
 
 class PagedRecords(NamedTuple):
     """`records` has endpoint, page, record_no, record and complete; `endings` has endpoint, last_page and complete."""
@@ -38,9 +43,16 @@ class PagedRecords(NamedTuple):
     endings: DataFrame
 
 
-def page_items(body: ColumnOrName) -> Column:
-    """The list of records in a parsed body; null if it has none."""
-    return F.coalesce(get_list(body), get_list(body, "$.items"))
+def parse_bodies(pages: DataFrame) -> DataFrame:
+    """Add `items`, the list of records in the text `body`. Where there is none, `body` becomes its JSON value."""
+
+    def split(bodies: pa.Array) -> pa.Array:
+        return pa.array([_listed_records(body.as_py()) for body in bodies], pa.list_(pa.string()))
+
+    large = F.when(F.octet_length("body") > _LARGE_BODY_BYTES, F.col("body"))
+    cut = pages.withColumn("items", F.transform(F.arrow_udf(split, "array<string>")(large), parse_json))
+    parsed = cut.withColumn("body", evaluated_once(F.when(F.col("items").isNull(), parse_json("body"))))
+    return parsed.withColumn("items", F.coalesce("items", get_list("body"), get_list("body", "$.items")))
 
 
 def follow_pages(pages: DataFrame) -> PagedRecords:
@@ -126,11 +138,17 @@ def http_fetcher(
     return fetch
 
 
+def _listed_records(body: str | None) -> list[str] | None:
+    try:
+        return body and list(list_elements(body, "items"))
+    except (json.JSONDecodeError, RecursionError):
+        return None
+
+
 def _classify(pages: DataFrame) -> DataFrame:
     """Each page with its `records` and its `outcome`: more, last or failed."""
-    parsed = pages.where(F.col("page") >= 1).withColumn("body", evaluated_once(parse_json("body")))
-    listed = parsed.withColumn("items", page_items("body"))
-    failed = F.col("body").isNull()
+    listed = parse_bodies(pages.where(F.col("page") >= 1))
+    failed = F.col("items").isNull() & F.col("body").isNull()
     return listed.select(
         "endpoint",
         "page",

@@ -1,8 +1,8 @@
-"""Output that jobs can extend and replace safely on plain file storage.
+"""Parquet output that takes numbered batches exactly once, on plain file storage.
 
-Every write is an ordinary Spark write to a new subfolder. A small version file, added last, lists the folders that
-now make up the table. So readers never see half a write, a job can rewrite the table that it is reading, and a
-numbered batch that is replayed after a stop is recognised. A table has one writer at a time.
+Every write is an ordinary Spark write to a new subfolder. A small marker, added last, names the batch and the folders
+that now count. So readers never see half a batch, and one that is replayed after a stop is recognised. A table has one
+writer at a time. Results that need neither belong in an `Export`, which is a plain folder.
 """
 
 from __future__ import annotations
@@ -13,18 +13,20 @@ from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polyloom.functions.columns import named
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.session import parallelism
-from polyloom.sources.files import reader, writer
+from polyloom.sources.files import write_files
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema, as_struct, no_rows
 from polyloom.sources.versions import Piece, Version, Write
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _LARGEST_FILE_BYTES = 128 << 20
 _VERSIONS = "_versions"
 _WRITE_COLUMN = "write_id"
@@ -38,27 +40,13 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """A versioned folder of files. An existing table keeps the layout that it was created with.
-
-    Every file is sorted by `sort_by`. Rows are shuffled so that each partition gets few files, and a large one
-    several; turn `gather` off where they already arrive grouped by partition. As always in Spark, empty text in
-    a partition column reads back as null.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        gather: bool = True,
-        **write_options: str,
-    ):
+    """A folder of batches, with files sorted by `sort_by`. An existing table keeps the layout that it has."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._written: set[Piece] = set()
-        self._current = Version(file_format, partition_by, sort_by, gather, write_options)
+        self._current = Version(partition_by, sort_by)
         self.refresh()
 
     @property
@@ -66,11 +54,6 @@ class Table:
         """The number of changes so far; 0 if the table does not exist."""
         return self._current.number
 
-    @property
-    def file_format(self) -> str:
-        """The format of the data files."""
-        return self._current.file_format
-
     @property
     def partition_by(self) -> Sequence[str]:
         """The columns that name the partitions."""
@@ -80,7 +63,7 @@ class Table:
         """Move on to the newest version, which another process may have written."""
         versions = [name for name in self.folder.list(_VERSIONS) if name.endswith(".json")]
         if versions:
-            self._current = self._load(int(versions[-1].removesuffix(".json")))
+            self._current = Version.from_json(self.folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
         return self
 
     def create(self, schema: Schema) -> Table:
@@ -97,9 +80,13 @@ class Table:
         """The number of the last batch written from a source."""
         return self._current.batches.get(source, default)
 
-    def pieces(self) -> list[Piece]:
-        """The folders that make up the table."""
-        return self._current.pieces()
+    def pieces(self, partitions: Collection[str] | None = None) -> list[Piece]:
+        """The folders that make up the table or some of its partitions, oldest first."""
+        return [piece for piece in self._current.pieces() if partitions is None or piece.partition in partitions]
+
+    def size(self, piece: Piece) -> int:
+        """The stored bytes of a piece."""
+        return self.folder.size("/".join(piece))
 
     def partitions(self, more_pieces_than: int = 0, **written_with: str) -> list[str]:
         """The sorted partitions, optionally only the fragmented ones or those wholly written with some options."""
@@ -108,57 +95,46 @@ class Table:
         counts = Counter(piece.partition for piece in self.pieces())
         return sorted(name for name, count in counts.items() if count > more_pieces_than and name not in unlike)
 
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the table, of some partitions, or of an earlier version."""
-        chosen = self._current if version is None else self._load(version)
-        return self._scan(chosen if partitions is None else chosen.without(chosen.partitions() - set(partitions)))
-
-    def read_last_write(self) -> DataFrame:
-        """The rows that the most recent write added."""
-        last = {name: write for name, write in self._current.writes.items() if name == self._current.last_write}
-        return self._scan(dataclasses.replace(self._current, writes=last))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table or of some partitions."""
+        return self._scan(self.pieces(partitions))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return their number. New columns extend the schema and read as null in older rows."""
         return self.replace_partitions(rows, (), batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Make `rows` the whole table and return their number. Earlier versions stay readable."""
-        return self._write(rows, self.partitions(), batch, {})
+        """Make `rows` the whole table and return their number."""
+        return self._write(rows, self.pieces(), batch, {})
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None, **options: str
-    ) -> int:
-        """Put `rows` in place of the named partitions, by default of those in which they fall."""
-        return self._write(self._with_known_columns(rows), partitions, batch, options)
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None) -> int:
+        """Put `rows` in place of the named partitions."""
+        return self._write(self._with_known_columns(rows), self.pieces(partitions), batch, {})
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table."""
         if partitions:
-            self._commit(self._current.without(partitions))
-
-    def truncate(self) -> None:
-        """Take all rows out of the table."""
-        self.drop_partitions(self.partitions())
+            self._commit(self._current.without(self.pieces(partitions)))
 
     def compact(
-        self,
-        partitions: Collection[str] | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        **options: str,
+        self, partitions: Collection[str] | None = None, combine: Combine | None = None, **options: str
     ) -> None:
-        """Rewrite partitions, by default the fragmented ones, into few sorted files, optionally combining rows."""
+        """`rewrite` whole partitions, by default the fragmented ones."""
         partitions = self.partitions(more_pieces_than=1) if partitions is None else partitions
-        if not partitions:
+        self.rewrite(self.pieces(partitions), combine, **options)
+
+    def rewrite(self, pieces: Collection[Piece], combine: Combine | None = None, **options: str) -> None:
+        """Turn pieces into few sorted files, optionally combining their rows."""
+        if not pieces:
             return
-        stored = self.read(partitions)
+        stored = self._scan(pieces)
         rows = stored if combine is None else combine(stored)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        else:
-            needed = sum(self.folder.size(piece.write) for piece in self.pieces()) // _LARGEST_FILE_BYTES + 1
-            rows = rows.repartition(max(needed, min(parallelism(self.spark), len(stored.inputFiles()) - 1)))
-        self.replace_partitions(rows, partitions, **options)
+        if not self.partition_by:
+            needed = sum(map(self.size, pieces)) // _LARGEST_FILE_BYTES + 1
+            files = max(needed, min(parallelism(self.spark), len(stored.inputFiles()) - 1))
+            sort_by = self._current.sort_by
+            rows = rows.repartitionByRange(files, *sort_by) if sort_by else rows.repartition(files)
+        self._write(self._with_known_columns(rows), pieces, None, options)
 
     def statistics(self, **measures: Column) -> DataFrame:
         """`row_count`, `file_count`, `size_bytes` and any further aggregates per partition, from the files."""
@@ -172,7 +148,7 @@ class Table:
         return both.groupBy(*self.partition_by).agg(*figures)
 
     def remove_retired_files(self) -> list[str]:
-        """Free the storage of replaced and dropped pieces that this object wrote; their versions become unreadable.
+        """Free the storage of the replaced and dropped pieces that this object wrote.
 
         Pieces of earlier runs are never removed. Their paths are returned, for the storage's own expiry rules.
         """
@@ -180,48 +156,39 @@ class Table:
         for piece in self._written - live:
             self.folder.remove("/".join(filter(None, piece)))
         self._written &= live
-        known = {piece for version in range(1, self.version) for piece in self._load(version).pieces()}
-        return sorted(self.folder.path(*piece) for piece in known - live if self.folder.exists("/".join(piece)))
+        writes = (name for name in self.folder.list() if name.startswith(f"{_WRITE_COLUMN}="))
+        stored = {Piece(write, partition) for write in writes for partition in self._partitions_in(write)}
+        return sorted(self.folder.path(*piece) for piece in stored - live)
 
-    def _scan(self, version: Version) -> DataFrame:
-        if version.schema is None:
+    def _scan(self, pieces: Collection[Piece]) -> DataFrame:
+        if self._current.schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder.uri}")
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(self._current.schema)
         paths = [
             self.folder.path(name, partition)
-            for name, write in version.writes.items()
+            for name, write in self._current.without(set(self.pieces()) - set(pieces)).writes.items()
             for partition in ([""] if write.is_whole else write.partitions)
         ]
         if not paths:
             return no_rows(self.spark, schema)
-        source = reader(self.spark, version.file_format, basePath=self.folder.uri, lineSep="\n")
-        return source.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string")).load(paths).select(*schema.names)
+        source = self.spark.read.schema(StructType(list(schema)).add(_WRITE_COLUMN, "string"))
+        return source.option("basePath", self.folder.uri).parquet(*paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, stale: Collection[str] | None, batch: Batch | None, options: dict) -> int:
+    def _write(self, rows: DataFrame, stale: Collection[Piece], batch: Batch | None, options: dict) -> int:
         if self.has_batch(batch):
             return 0
-        layout = self._current
         name = f"{_WRITE_COLUMN}={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        options = {**layout.options, **options}
-        written = Observation()
-        if layout.partition_by and layout.gather:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        writer(rows, layout.file_format, **options).partitionBy(*layout.partition_by).save(self.folder.path(name))
-
+        kept = self._current.without(stale)
+        written = write_files(rows, self.folder.path(name), "parquet", kept.partition_by, kept.sort_by, **options)
         partitions = self._partitions_in(name)
         self._written |= {Piece(name, partition) for partition in partitions}
-        kept = layout.without(partitions if stale is None else stale)
         self._commit(
             kept,
             schema=rows.schema.jsonValue(),
             writes={**kept.writes, name: Write(partitions, options)} if partitions else kept.writes,
-            last_write=name,
             batches={**kept.batches, batch.source: batch.number} if batch else kept.batches,
         )
-        return written.get["rows"]
+        return written
 
     def _partitions_in(self, write: str) -> list[str]:
         found = [""]
@@ -242,14 +209,7 @@ class Table:
         missing = {name: F.lit(None).cast(known[name]) for name in known if name not in given}
         return rows.withColumns(missing).select(*known | given)
 
-    def _load(self, number: int) -> Version:
-        return Version.from_json(self.folder.read_text(_version_file(number)))
-
     def _commit(self, base: Version, **changes: object) -> None:
         version = dataclasses.replace(base, number=self.version + 1, **changes)
-        self.folder.write_text(_version_file(version.number), version.to_json())
+        self.folder.write_text(f"{_VERSIONS}/{version.number:010d}.json", version.to_json())
         self._current = version
-
-
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:010d}.json"

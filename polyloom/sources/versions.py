@@ -34,15 +34,11 @@ class Write:
 class Version:
     """A table's layout, schema and writes, and the last batch number that it has from each source."""
 
-    file_format: str
     partition_by: Sequence[str]
     sort_by: Sequence[str]
-    gather: bool
-    options: Mapping[str, str]
     number: int = 0
     schema: dict | None = None
     writes: Mapping[str, Write] = field(default_factory=dict)
-    last_write: str | None = None
     batches: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -59,14 +55,10 @@ class Version:
         """The folders that make up this version, oldest first."""
         return [Piece(name, partition) for name, write in self.writes.items() for partition in write.partitions]
 
-    def partitions(self) -> set[str]:
-        """The partitions that have files."""
-        return {piece.partition for piece in self.pieces()}
-
-    def without(self, partitions: Collection[str]) -> Version:
-        """This version with some partitions taken out."""
-        writes = {}
+    def without(self, pieces: Collection[Piece]) -> Version:
+        """This version with some pieces taken out."""
+        gone, writes = set(pieces), {}
         for name, write in self.writes.items():
-            if kept := sorted(set(write.partitions).difference(partitions)):
+            if kept := [partition for partition in write.partitions if (name, partition) not in gone]:
                 writes[name] = Write(kept, write.options, write.is_whole and len(kept) == len(write.partitions))
         return replace(self, writes=writes)

@@ -1,11 +1,13 @@
 """Text, links and tables out of stored HTML.
 
 Real pages are not well-formed XML, so the standard library's tolerant tokenizer reads them inside the tasks.
-Markup in scripts, styles and comments is not markup. White space and URLs are then handled by Spark expressions.
+As in a browser, any bytes make a page, so none is rejected. Markup in scripts, styles and comments is not markup.
+White space and URLs are then handled by Spark expressions.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from html.parser import HTMLParser
 
@@ -18,6 +20,8 @@ from polyloom.functions.urls import resolve_url
 from polyloom.sources.blobs import decode_files
 
 _ASCII_SPACE = " \t\n\f\r"
+# Python refuses to convert a number of thousands of digits. Eight are already beyond the last character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def summarise_pages(
@@ -49,13 +53,13 @@ def extract_links(files: DataFrame, page_url: Column, keep: Sequence[str]) -> Da
     located = files.withColumn("_page_url", page_url)
     links = decode_files(located, _links, "link_no int, href string, anchor_text string", [*keep, "_page_url"])
     url = resolve_url("_page_url", "href").alias("url")
-    return links.select(*keep, "link_no", "href", url, _tidy("anchor_text").alias("anchor_text"), "problem")
+    return links.select(*keep, "link_no", "href", url, _tidy("anchor_text").alias("anchor_text"))
 
 
 def extract_tables(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every table cell of the HTML files, numbered by table, row and cell. Omitted end tags are implied."""
     schema = "table_no int, row_no int, cell_no int, is_header boolean, cell_text string"
-    return decode_files(files, _cells, schema, keep).withColumn("cell_text", _tidy("cell_text"))
+    return decode_files(files, _cells, schema, keep).withColumn("cell_text", _tidy("cell_text")).drop("problem")
 
 
 def _tidy(text: ColumnOrName) -> Column:
@@ -89,7 +93,7 @@ class _Tokenizer(HTMLParser):
 
 def _tokens(html: str) -> list[tuple]:
     tokenizer = _Tokenizer()
-    tokenizer.feed(html)
+    tokenizer.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     if not tokenizer.rawdata.startswith("<!--"):
         tokenizer.close()
     return tokenizer.tokens

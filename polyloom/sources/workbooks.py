@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, Tim
 from polyloom.functions.columns import ColumnOrName
 from polyloom.functions.temporal import utc_date
 from polyloom.plans.workspace import materialize
-from polyloom.sources.blobs import decode_files
+from polyloom.sources.blobs import as_damage, decode_files
 from polyloom.sources.filesystem import Folder, save_from_task
 from polyloom.sources.records import Schema, as_struct
 
@@ -69,8 +69,13 @@ def read_sheets(files: DataFrame, schema: Schema, sheet: str | None = None, keep
     width = len(schema)
     numeric = {place for place, item in enumerate(schema) if isinstance(item.dataType, NumericType)}
 
+    def rows_of(content: bytes) -> Iterator[dict]:
+        # A part, sheet or shared string that the workbook refers to may be missing, or an index not a number.
+        with as_damage(LookupError, RuntimeError, ValueError):
+            yield from _sheet_rows(content, sheet)
+
     def split(_: str, content: bytes) -> Iterator[tuple]:
-        for cells in _sheet_rows(content, sheet):
+        for cells in rows_of(content):
             usable = {place: text for place, (text, is_number) in cells.items() if is_number or place not in numeric}
             yield ([usable.get(place) for place in range(width)],)
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ def deduplicate(stream: DataFrame, keys: Sequence[str], ts: str | None = None, h
     With one, such as "7 days", rows whose `ts` is further behind the newest are dropped, and the state of this and
     of later windows is bounded.
     """
-    thinned = stream.mapInArrow(partial(_first_per_key, keys=list(keys)), stream.schema)
+    thinned = stream.where(F.arrow_udf(_is_first_copy, "boolean").asNondeterministic()(F.struct(*keys)))
     if horizon is None:
         return thinned.dropDuplicates(list(keys))
     return thinned.withWatermark(ts, horizon).dropDuplicatesWithinWatermark(list(keys))
@@ -65,9 +64,9 @@ class LiveTable:
         return self._rows.read().drop("batch_no")
 
 
-def _first_per_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+def _is_first_copy(keys: pa.Array) -> pa.Array:
     """The map-side step that streaming deduplication lacks: a storm of copies must not all reach one task."""
-    for batch in batches:
-        numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-        yield batch.take(firsts["_row_min"].combine_chunks())
+    columns = pa.Table.from_struct_array(keys)
+    numbered = columns.append_column("_row", pa.array(np.arange(len(keys))))
+    firsts = numbered.group_by(columns.column_names, use_threads=False).aggregate([("_row", "min")])
+    return pa.array(np.bincount(firsts["_row_min"].to_numpy(), minlength=len(keys)) > 0)

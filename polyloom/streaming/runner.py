@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from polyloom.plans.workspace import materialize_measured, scratch_space
 from polyloom.session import parallelism, session_settings
+from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema
 from polyloom.sources.table import Batch
 
@@ -33,13 +34,12 @@ class Pacing:
 
 
 ONCE = Pacing()
-# For sinks that put a batch in order, where the files of a backlog may not be.
-IN_ONE_BATCH = Pacing(files_per_batch=2**31 - 1)
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, pacing: Pacing = ONCE) -> DataFrame:
     """A Parquet file, or all that appear under a folder, as a stream from the start."""
-    source = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default a file is passed over if it is a week older than the newest one, however recently it was delivered.
+    source = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
     if pacing.files_per_batch:
         source = source.option("maxFilesPerTrigger", pacing.files_per_batch)
     else:
@@ -78,3 +78,23 @@ def run_stream(stream: DataFrame, checkpoint: str, sink: Sink, mode: str = "appe
     finally:
         query.stop()
     return passed
+
+
+def run_in_batches(stream: DataFrame, checkpoint: str, sink: Sink, split_by: str, parts: int) -> int:
+    """Load the files that have not been loaded yet, whatever ids they hold, and return the number of their rows.
+
+    Each micro-batch reaches `sink` as `parts` ascending ranges of the integer column `split_by`, which has no nulls.
+    A checkpoint keeps the number of parts that it was started with, so a replayed batch has the same rows.
+    """
+    folder = Folder(stream.sparkSession, checkpoint)
+    if not folder.exists("parts"):
+        folder.write_text("parts", str(parts))
+    parts = int(folder.read_text("parts"))
+
+    def split(rows: DataFrame, batch: Batch) -> None:
+        low, high = rows.agg(F.min(split_by), F.max(split_by)).first()
+        for part in range(0 if low is None else parts):
+            start, end = (low + (high + 1 - low) * edge // parts for edge in (part, part + 1))
+            sink(rows.where(F.col(split_by).between(start, end - 1)), Batch(batch.source, batch.number * parts + part))
+
+    return run_stream(stream, checkpoint, split)

@@ -9,10 +9,11 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from polyloom.functions.columns import ColumnOrName, as_column, evaluated_once, named
 from polyloom.functions.variants import conform, parse_object, to_json_text
-from polyloom.plans.skew import attach
+from polyloom.plans.skew import attach, latest
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema, as_struct
 from polyloom.sources.table import Batch
@@ -54,9 +55,15 @@ class FileTopic:
         self._folder.rename(draft, name)
         return published.get["rows"]
 
-    def publish_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
-        """Append only the rows whose keys have not been published yet, as for alerts that must not repeat."""
-        return self.publish(attach(rows, self.read().select(*keys), keys, "left_anti"), batch)
+    def publish_new(
+        self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, among: Column | None = None
+    ) -> int:
+        """Append only the rows whose keys have not been published yet, as for alerts that must not repeat.
+
+        `among` is a condition that all `rows` meet. It lets the search for their keys skip older files.
+        """
+        published = self.read() if among is None else self.read().where(among)
+        return self.publish(attach(rows, published.select(*keys), keys, "left_anti"), batch)
 
     def read(self) -> DataFrame:
         """Everything published so far."""
@@ -67,6 +74,35 @@ class FileTopic:
         return read_stream(self._spark, self._folder.uri, self._schema, pacing)
 
 
+class RevisedTopic:
+    """A topic of keyed rows that may be corrected later. Of a key's rows the greatest `revision` counts.
+
+    A row that no longer applies is followed by a copy of it with `withdrawn` set.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
+        self._columns, self._keys = as_struct(schema).names, list(keys)
+        extended = StructType([*as_struct(schema).toNullable(), *as_struct("revision int, withdrawn boolean")])
+        self.log = FileTopic(spark, path, extended)
+
+    def revise(self, rows: DataFrame) -> int:
+        """Append what it takes to make `rows` the current ones, and return the number of appended rows."""
+        old, new = F.col("old"), F.col("new")
+        published = self._newest().select(*self._keys, "revision", "withdrawn", F.struct(*self._columns).alias("old"))
+        both = published.join(rows.select(*self._keys, F.struct(*self._columns).alias("new")), self._keys, "full")
+        corrections = both.where(~F.when(~F.col("withdrawn"), old).eqNullSafe(new)).select(
+            *named(row=F.coalesce(new, old), revision=F.coalesce("revision", F.lit(0)) + 1, withdrawn=new.isNull())
+        )
+        return self.log.publish(corrections.select("row.*", "revision", "withdrawn"))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._newest().where(~F.col("withdrawn")).select(*self._columns)
+
+    def _newest(self) -> DataFrame:
+        return latest(self.log.read(), self._keys, ["revision"])
+
+
 @dataclass(frozen=True)
 class KafkaTopics:
     """Messages in Kafka, through Spark's Kafka connector, which must be on the class path."""

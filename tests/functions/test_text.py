@@ -63,10 +63,6 @@ def test_utf8_text(evaluate):
     assert evaluate(text.utf8_text("x"), [" é".encode("utf-8-sig"), b"\xff"], "binary") == [" é", None]
 
 
-def test_xml_values(evaluate):
-    assert evaluate(text.xml_values("x", "a/b/@n"), ['<a><b n="1"/><b/><b n="2"/></a>']) == [["1", "2"]]
-
-
 def test_links_resolve_as_in_the_examples_of_rfc_3986(evaluate):
     examples = {
         "g:h": "g:h",

@@ -1,5 +1,6 @@
 """Streams and batch loads give the same result across batches, restarts and crashes."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,32 +11,31 @@ from polyloom.jobs.streams.monitoring import OFFLINE_NOTICE_SCHEMA, error_burst_
 from polyloom.sources.table import Table
 from polyloom.streaming.runner import Pacing
 from polyloom.streaming.topics import FileTopic
-from tests.jobs.expected import JOBS, assert_expected_result
+from tests.jobs.expected import EXACT_JOBS, JOBS, assert_expected_result
 from tests.support.compare import assert_same_rows, utc
-from tests.support.shops import add_file, read_table
+from tests.support.shops import REDELIVERED, add_file, read_table
 
 ANY_ORDER = {
     "app_metrics_stream_rollup": "app_logs",
     "error_burst_alerts": "app_logs",
     "exchange_routing": "broker_messages",
+    "hourly_event_rollup": "web_events",
     "message_stream_archive": "broker_messages",
     "missed_heartbeats": "broker_messages",
+    "order_stream_load": "broker_messages",
+    "page_view_warehouse_load": "web_events",
     "product_upsert_stream": "product_writes",
     "retained_messages": "broker_messages",
+    "search_index_update": "product_writes",
     "sensor_stream_analytics": "broker_messages",
     "topic_filter_subscriptions": "broker_messages",
     "user_sessions_stream": "web_events",
-}
-IN_ARRIVAL_ORDER = {
     "daily_sales_rollup": "shop_orders",
-    "kv_counters": "kv_commands",
-    "order_stream_load": "broker_messages",
     "orders_incremental_load": "shop_orders",
-    "page_view_warehouse_load": "web_events",
-    "search_index_update": "product_writes",
     "sensor_chunk_lifecycle": "sensor_data",
     "sensor_compaction_final": "sensor_data",
 }
+IN_ARRIVAL_ORDER = {"kv_counters": "kv_commands"}
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,8 @@ def interrupted_runs(request, spark, sample_shop, tmp_path_factory):
         table = (ANY_ORDER | IN_ARRIVAL_ORDER)[name]
         rows = sorted(read_table(source, table), key=lambda row: next(iter(row.values())))
         if name in ANY_ORDER:
-            rows = random.Random(1).sample(rows * 2, len(rows) * 2)
+            rows *= 2 if table in REDELIVERED else 1
+            random.Random(1).shuffle(rows)
         add_file(shop, "products", read_table(source, "products"))
         add_file(shop, table, rows[: len(rows) // 2])
         JOBS[name](spark, shop, output)
@@ -75,8 +76,52 @@ def interrupted_runs(request, spark, sample_shop, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ANY_ORDER | IN_ARRIVAL_ORDER)
-def test_result_survives_a_crash_between_write_and_checkpoint(interrupted_runs, name):
-    assert_expected_result(name, *interrupted_runs[name].result())
+def test_result_survives_a_crash_between_write_and_checkpoint(spark, interrupted_runs, name):
+    shop, result = interrupted_runs[name].result()
+    if name in EXACT_JOBS:
+        assert_expected_result(name, shop, result)
+    else:
+        assert_same_rows(result, JOBS[name](spark, shop, batches=1))
+
+
+def test_an_old_file_with_lower_ids_is_still_loaded_with_another_number_of_batches(spark, tmp_path):
+    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    orders = [{"order_id": number, "order_time": utc("2025-01-01")} for number in range(4)]
+    add_file(shop, "shop_orders", orders[2:])
+    JOBS["daily_sales_rollup"](spark, shop, output, batches=2)
+    add_file(shop, "shop_orders", orders[:2])
+    os.utime(f"{shop}/shop_orders.parquet/part-001.parquet", (10**9, 10**9))
+    assert JOBS["daily_sales_rollup"](spark, shop, output, batches=1).first().order_count == 4
+
+
+def test_the_least_message_of_an_order_is_inserted_even_if_it_comes_last(spark, tmp_path):
+    payload = '{"order_id": "A", "total": %d}'
+    for number in (3, 2, 4, 1):
+        add_file(tmp_path, "broker_messages", [{"message_id": number, "topic": "orders", "payload": payload % number}])
+    outcomes = JOBS["order_stream_load"](spark, str(tmp_path), pacing=Pacing(files_per_batch=1))
+    expected = [(1, "inserted", None), *((number, "duplicate", payload % number) for number in (2, 3, 4))]
+    assert_same_rows(outcomes.select("message_id", "outcome", "raw_payload"), expected)
+
+
+def test_the_change_feed_is_corrected_when_later_writes_change_or_undo_a_day(spark, tmp_path):
+    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    product = {"product_id": 1, "product_name": "Desk", "stock": 1}
+    add_file(shop, "products", [product])
+    for seq, (stock, changes) in enumerate([(5, [(5,)]), (9, [(9,)]), (9, [(9,)]), (1, []), (9, [(9,)])]):
+        write = {"seq": seq, "ts": utc("2025-01-01"), "op": "replace", "stock": stock}
+        add_file(shop, "product_writes", [product | write])
+        assert_same_rows(JOBS["product_change_feed"](spark, shop, output).select("stock"), changes)
+    log = spark.read.parquet(f"{output}/product-changes/*").select("revision", "stock", "withdrawn")
+    assert_same_rows(log, [(1, 5, False), (2, 9, False), (3, 9, True), (4, 9, False)])
+
+
+def test_a_device_that_was_online_gets_its_notice_from_a_much_later_batch(spark, tmp_path):
+    for device, time in [("quiet", "10:00"), ("other", "10:01"), ("other", "15:00"), ("late", "08:00")]:
+        beat = {"message_id": 0, "ts": utc(f"2025-01-01T{time}"), "topic": f"devices/{device}/heartbeat"}
+        add_file(tmp_path, "broker_messages", [beat])
+    missed_heartbeats(spark, str(tmp_path), str(tmp_path / "output"), Pacing(files_per_batch=1))
+    notices = FileTopic(spark, f"{tmp_path}/output/offline-notices", OFFLINE_NOTICE_SCHEMA).read()
+    assert_same_rows(notices.select("device_id"), [("late",), ("other",), ("quiet",)])
 
 
 def test_a_window_alerts_once_however_often_it_grows(spark, tmp_path):

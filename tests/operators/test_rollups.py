@@ -28,3 +28,14 @@ def test_a_target_that_fell_behind_first_gets_the_batch_that_the_other_has(spark
     assert_same_rows(ahead.read(), spark.range(-5, 10))
     assert_same_rows(behind.read(), spark.range(-5, 10))
     assert list(pending_batches(spark.range(-5, 10), "id", 2, ahead, behind)) == []
+
+
+def test_many_small_batches_do_not_rewrite_a_long_history(spark, tmp_path):
+    summary = Summary(["id"], {"n": counted()})
+    merged = MergedTable(Table(spark, str(tmp_path)), summary.merge, max_pieces=4)
+    merged.add(summary.of(spark.range(100_000)), Batch("stream", 0))
+    [history] = merged.table.pieces()
+    for number in range(1, 13):
+        merged.add(summary.of(spark.range(2)), Batch("stream", number))
+    assert history in merged.table.pieces() and len(merged.table.pieces()) <= 4
+    assert_same_rows(merged.read().groupBy("n").count(), [(1, 99_998), (13, 2)])

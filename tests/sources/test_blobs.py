@@ -5,9 +5,15 @@ import json
 import lzma
 import time
 
+import pytest
+from pyspark.sql import functions as F
+
+from polyloom.session import session_settings
 from polyloom.sources.blobs import (
     accepted,
+    csv_folder_records,
     csv_records,
+    decode_files,
     json_documents,
     recompress_files,
     rejection_counts,
@@ -15,6 +21,7 @@ from polyloom.sources.blobs import (
     xml_records,
 )
 from polyloom.sources.files import read_objects
+from polyloom.sources.jsonlists import list_elements
 from tests.support.compare import assert_same_rows
 
 SCHEMA = "id int, name string"
@@ -64,14 +71,14 @@ def test_xml_records(files):
 
 def test_a_bad_json_line_is_rejected_alone_and_a_bad_array_whole(files):
     contents = {
-        "a.jsonl": b'{"id": 1}\r\n\r\n{"id": 2\n[3]\n',
+        "a.jsonl": b'{"id": 1}\r\n\r\n{"id": 2\n[3]\n{"name": "\xff"}\n',
         "b.json": b'[{"id": 4,\n"name": "d"}]',
         "cut.json": b'[{"id": 5}, {"id"',
         "none.json": b"[]",
     }
     documents = json_documents(files(contents), SCHEMA)
     assert_same_rows(accepted(documents), [(1, None), (4, "d")])
-    assert rejections(documents) == (1, 2)
+    assert rejections(documents) == (1, 3)
 
 
 def test_the_cost_of_a_json_document_does_not_grow_with_its_file(spark, tmp_path):
@@ -82,3 +89,45 @@ def test_the_cost_of_a_json_document_does_not_grow_with_its_file(spark, tmp_path
     assert json_documents(read_objects(spark, str(tmp_path)), SCHEMA).toArrow().num_rows == 80_000
     # Copying the file for each of its documents would take many minutes.
     assert time.monotonic() - started < 60
+
+
+def test_an_array_too_large_for_one_value_is_imported_whole(spark, tmp_path):
+    document = json.dumps({"id": 1, "name": "x" * 150_000})
+    (tmp_path / "huge.json").write_text(f"[{','.join([document] * 1000)}]")
+    documents = json_documents(read_objects(spark, str(tmp_path)), SCHEMA)
+    assert_same_rows(documents.agg(F.sum("id"), F.count("problem")), [(1000, 0)])
+
+
+def test_list_elements_keep_their_text():
+    assert list(list_elements(' [1.50 , "],",\n{"a": [ ]}]\n')) == ["1.50", '"],"', '{"a": [ ]}']
+    assert list(list_elements('{"x": {"items": [0]}, "items": [[], 2]}', "items")) == ["[]", "2"]
+
+
+@pytest.mark.parametrize("text", ["", "{}", "[1,]", "[,1]", "[1 2]", "[1]]", "[NaN]", "[1", '{"items": 1}', "{1: []}"])
+def test_anything_but_a_whole_list_is_refused(text):
+    with pytest.raises(json.JSONDecodeError):
+        list(list_elements(text, "items"))
+
+
+def test_a_large_file_is_decoded_once_and_a_bug_is_not_taken_for_damage(files):
+    passes = []
+
+    def decoder(name, _):
+        passes.append(name)
+        yield from [(len(passes), "x" * 500)] * 50_000
+        if name == "bug":
+            raise KeyError(name)
+
+    decoded = decode_files(files({"large": b""}), decoder, "pass int, text string")
+    assert_same_rows(decoded.groupBy("pass").count(), [(1, 50_000)])
+    with pytest.raises(Exception, match="KeyError"):
+        decode_files(files({"bug": b""}), decoder, "pass int, text string").count()
+
+
+def test_a_large_plain_csv_file_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b"id,name\n" + b"1,a\n" * 50_000 + b"2\n3,b,c\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        records = csv_folder_records(spark, str(tmp_path), SCHEMA)
+        per_task = accepted(records).groupBy(F.spark_partition_id()).agg(F.sum("id")).collect()
+    assert len(per_task) >= 4 and sum(total for _, total in per_task) == 50_000
+    assert rejections(records) == (0, 2)

@@ -9,6 +9,7 @@ import pytest
 from polyloom.sources.files import format_of, read_files, read_objects, write_files, write_objects
 from polyloom.sources.jdbc import SqlDatabase
 from tests.support.compare import assert_same_rows, utc
+from tests.support.plans import plan_of
 from tests.support.shops import AWKWARD_TEXTS
 
 SCHEMA = "id long, text string, amount decimal(10,2), day date, at timestamp, ratio double"
@@ -24,7 +25,7 @@ ROWS = [
 )
 def test_every_value_survives_a_round_trip(spark, frame, tmp_path, name, compression):
     write_files(frame(SCHEMA, *ROWS).coalesce(1), str(tmp_path / name), compression=compression)
-    assert_same_rows(read_files(spark, str(tmp_path / name), SCHEMA), ROWS)
+    assert_same_rows(read_files(spark, str(tmp_path / name), SCHEMA, multiLine=str("csv" in name)), ROWS)
 
 
 def test_a_dataset_can_be_copied_into_another_format(spark, tmp_path):
@@ -59,6 +60,17 @@ def test_objects_can_be_listed_by_glob(spark, tmp_path):
     assert_same_rows(read_objects(spark, str(tmp_path), "*.log").select("size_bytes", "content"), [(3, b"123")])
 
 
+def test_a_listing_has_empty_and_hidden_files_and_opens_none(spark, tmp_path):
+    contents = {"plain.txt": b"1", "empty.txt": b"", "_marked.txt": b"22", ".hidden": b"333"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    objects = read_objects(spark, str(tmp_path))
+    expected = [(f"file:{tmp_path}/{name}", len(content), content) for name, content in contents.items()]
+    assert_same_rows(objects.drop("last_modified"), expected)
+    assert "Python" not in plan_of(objects.drop("content"))
+    assert plan_of(objects.where("content IS NOT NULL")).count("EvalPython") == 1
+
+
 def test_a_database_is_read_in_ranges_that_miss_no_row(spark, frame, tmp_path):
     rows = frame(SCHEMA, *ROWS).select("id", "text", "amount")
     database = SqlDatabase.embedded(spark, str(tmp_path))

@@ -7,6 +7,7 @@ import urllib.request
 import pytest
 
 from polyloom.functions.variants import get_integer
+from polyloom.sources import rest
 from polyloom.sources.rest import fetch_pages, follow_pages, http_fetcher
 from tests.support.compare import assert_same_rows
 
@@ -55,3 +56,11 @@ def test_only_passing_faults_are_retried(monkeypatch, statuses, body, calls):
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     assert http_fetcher(backoff_seconds=0)("https://api.example.test/users?active=1", 2) == body
     assert urls == ["https://api.example.test/users?active=1&per_page=100&page=2"] * calls
+
+
+def test_bodies_that_are_cut_before_parsing_give_the_same_records(frame, monkeypatch):
+    rows = [(name, page, body) for name, bodies in RESPONSES.items() for page, body in enumerate(bodies, 1)]
+    pages = frame("endpoint string, page int, body string", *rows)
+    whole = follow_pages(pages).records.withColumn("record", get_integer("record"))
+    monkeypatch.setattr(rest, "_LARGE_BODY_BYTES", 0)
+    assert_same_rows(follow_pages(pages).records.withColumn("record", get_integer("record")), whole)

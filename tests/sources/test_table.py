@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from polyloom.sources.catalog import Database, call_routine, create_routine, run_sql
+from polyloom.sources.catalog import Database, LoadArea, call_routine, create_routine, run_sql
 from polyloom.sources.table import Batch, Table
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
@@ -22,7 +22,7 @@ def test_a_reopened_table_knows_its_layout_and_its_batches(spark, table, frame):
     assert reopened.append(frame(SCHEMA, ("a", 1)), Batch("loader", 4)) == 0
     assert reopened.append(frame(SCHEMA, ("b", 2)), Batch("other loader", 0)) == 1
     assert reopened.partitions() == ["part=a", "part=b"]
-    assert_same_rows(reopened.read_last_write(), [("b", 2)])
+    assert_same_rows(reopened.read(), [("a", 1), ("b", 2)])
 
 
 def test_odd_partition_values_survive(table, frame):
@@ -46,12 +46,12 @@ def test_the_second_of_two_writers_fails(spark, table, frame):
         rival.append(frame(SCHEMA, ("a", 2)))
 
 
-def test_a_replaced_partition_can_become_empty_and_old_versions_stay(table, frame):
+def test_a_replaced_partition_can_become_empty_and_old_files_stay(table, frame, tmp_path):
     table.append(frame(SCHEMA, ("a", 1), ("b", 2), ("c", 3)))
     table.replace_partitions(frame(SCHEMA, ("a", 9)), ["part=a", "part=b"])
     assert_same_rows(table.read(), [("a", 9), ("c", 3)])
-    table.truncate()
-    assert (table.read().count(), table.read(version=1).count()) == (0, 3)
+    table.drop_partitions(table.partitions())
+    assert (table.read().count(), len(list(tmp_path.rglob("*.parquet")))) == (0, 4)
 
 
 def test_columns_can_be_added_but_not_retyped(table, frame):
@@ -75,7 +75,7 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, table, frame, tmp_pa
     table.append(frame(SCHEMA, ("earlier", 1)))
     later = Table(spark, table.folder.uri)
     later.append(frame(SCHEMA, ("own", 2)))
-    later.truncate()
+    later.drop_partitions(later.partitions())
     [left] = tmp_path.glob("table/*/part=earlier")
     assert later.remove_retired_files() == [f"file:{left}"]
     assert list(tmp_path.glob("table/*/part=*")) == [left]
@@ -93,7 +93,7 @@ def test_a_published_table_shows_its_current_pieces(spark, frame, tmp_path):
     database.publish("items", table)
     assert spark.table("publishing_test.items").count() == 0
     table.append(frame(SCHEMA, ("007", 1), ("8", 2), (None, 3), ("a/b %c", 5)))
-    table.replace_partitions(frame("part string, value int, note string", ("8", 4, "new")))
+    table.replace_partitions(frame("part string, value int, note string", ("8", 4, "new")), ["part=8"])
     database.publish("alias", table)
     assert_same_rows(spark.sql("SELECT part, value, note FROM publishing_test.alias"), table.read())
 
@@ -105,6 +105,22 @@ def test_publishing_never_replaces_a_managed_table(spark, table, tmp_path):
         database.publish("precious", table.create(SCHEMA))
 
 
+def test_a_load_area_never_removes_files_that_it_did_not_write(spark, frame, tmp_path):
+    Database(spark, "load_test", str(tmp_path / "before"))
+    frame(SCHEMA, ("a", 1)).write.saveAsTable("load_test.flat")
+    frame(SCHEMA, ("a", 1)).write.partitionBy("part").saveAsTable("load_test.parted")
+    files = set(tmp_path.rglob("*.parquet"))
+    area = LoadArea(spark, "load_test", str(tmp_path / "now"))
+    with pytest.raises(ValueError, match="this run"):
+        area.truncate_table("flat")
+    with pytest.raises(ValueError, match="this run"):
+        area.drop_table("parted")
+    area.drop_table("flat")
+    area.drop_table("absent")
+    assert {row.table_name for row in area.describe().collect()} == {"parted"}
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
 def test_sql_parameters_are_only_data(spark, frame):
     items = frame(SCHEMA, ("a", 1), ("b", 2))
     hostile = "a' OR '1'='1"

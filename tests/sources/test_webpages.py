@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from polyloom.sources.blobs import accepted
 from polyloom.sources.webpages import extract_links, extract_tables, summarise_pages
 from tests.support.compare import assert_same_rows
 
@@ -17,6 +16,7 @@ def test_element_texts(frame):
         '<script>"<article><a href=x>"</script><article>open<p>to <a href>end<!-- cut': ("open to end", None, 1),
         "<article><style>p{}</style></article><a name=x><![broken": ("", None, 0),
         "<![odd section]><article>still read": ("still read", None, 0),
+        f"<a href='&#{'9' * 5000};'><article>&#{'9' * 5000};&#{'0' * 5000}65;": ("\N{REPLACEMENT CHARACTER}A", None, 1),
         None: (None, None, 0),
     }
     rows = frame("html string", *((html,) for html in pages))
@@ -27,7 +27,7 @@ def test_links(files):
     page = b"<A HREF=' ../x?a=1&amp;b=2 '>one<b>two</b>\n three<a href=#top></a>outside<a name=n>no</a>"
     links = extract_links(files({"page": page}), F.lit("https://example.test/a/b/c.html"), [])
     assert_same_rows(
-        accepted(links),
+        links,
         [
             (1, "../x?a=1&b=2", "https://example.test/a/x?a=1&b=2", "onetwo three"),
             (2, "#top", "https://example.test/a/b/c.html#top", ""),
@@ -38,4 +38,4 @@ def test_links(files):
 def test_tables_with_implied_tags_and_nesting(files):
     page = b"<td>stray<table><th>h<tr></tr><tr><td>a</td>between<td>b<table><tr><td>in</table>c<td></table>after"
     outer = [(1, 1, 1, True, "h"), (1, 3, 1, False, "a"), (1, 3, 2, False, "binc"), (1, 3, 3, False, "")]
-    assert_same_rows(accepted(extract_tables(files({"page": page}), [])), [*outer, (2, 1, 1, False, "in")])
+    assert_same_rows(extract_tables(files({"page": page}), []), [*outer, (2, 1, 1, False, "in")])

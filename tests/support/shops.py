@@ -29,11 +29,13 @@ NEVER_NULL = {
     "kv_commands": "seq ts command kv_key",
     "broker_messages": "message_id ts topic",
     "stored_objects": "version_id bucket_name object_key last_modified size_bytes is_delete_marker",
+    "secret_calls": "seq ts op secret_path",
+    "directory_groups": "group_id group_name",
     "documents": "doc_id",
     "pages": "page_id",
     "embeddings": "vec_id",
 }
-REDELIVERED = ("product_writes", "web_events", "app_logs", "kv_commands", "broker_messages")
+REDELIVERED = ("product_writes", "web_events", "app_logs", "kv_commands", "broker_messages", "secret_calls")
 HOT_COLUMNS = {
     "user_profiles": "email address dn",
     "products": "product_name price",
@@ -42,6 +44,7 @@ HOT_COLUMNS = {
     "web_events": "user_id page_url",
     "sensor_data": "sensor_id",
     "metric_samples": "tags",
+    "secret_calls": "secret_path ts",
 }
 # Deliberately troublesome values, made up for the tests.
 AWKWARD_TEXTS = ["", " ", " a ", 'say "hi", twice', "l\nf", "cr\r\nlf", "c\rr", "back\\", "NA", "#é軽😀", "{name}"]
@@ -145,7 +148,10 @@ def _crowd(name, rows, rng):
             row["tags"] = rng.choice([row["tags"][::-1], row["tags"][1:], [*row["tags"], ("spare", None)]])
         elif name == "broker_messages" and rng.random() < 0.15:
             row["topic"] = rng.choice(["", "/", "home/", "alerts/", "devices//heartbeat", "events.", ".critical"])
+        elif name == "app_logs" and rng.random() < 0.1:
+            row.update(user_id=1, log_level="ERROR", ts=utc("2025-01-30") + timedelta(minutes=30 * rng.randint(0, 150)))
         elif name == "web_events":
+            row["user_id"] = rng.choice([1, *[row["user_id"]] * 9])
             row["event_time"] = utc("2025-01-30") + timedelta(minutes=30 * rng.randint(0, 150))
         elif name == "stored_objects" and row["bucket_name"] == "shared-files" and rng.random() < 0.4:
             row["object_key"] = "notes/hot file.txt"
