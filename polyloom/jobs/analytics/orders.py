@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import MONEY, share_where, sum_money, sum_money_or_zero
-from polyloom.functions.temporal import Moment, date_parts, days_until, utc_date
+from polyloom.functions.temporal import Duration, Moment, date_parts, days_until, duration, utc_date
 from polyloom.functions.text import bare_email, is_email, render_template
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import AS_OF, load
 from polyloom.operators.relational import pivot, union_tables
 from polyloom.operators.statistics import profile
-from polyloom.operators.timeseries import bucket_aggregate
+from polyloom.operators.timeseries import bucket_aggregate, fill_gaps
 from polyloom.plans.ordered import number_rows
 from polyloom.plans.skew import top_per_key
 from polyloom.plans.workspace import materialize, materialize_measured
@@ -115,3 +115,18 @@ def order_reminder_mail_merge(
     run.save("outbox", messages.where("valid").select("user_id", "address", "body"))
     run.save("invalid_recipients", messages.where(~F.col("valid")).select("user_id", "address"))
     return messages
+
+
+def product_price_calendar(
+    spark: SparkSession, data_dir: str, start: Moment = "2025-01-01", end: Moment = AS_OF, width: Duration = "1 day"
+) -> DataFrame:
+    """The mean selling price of every product in every bucket of [start, end), with the gaps filled in two ways.
+
+    `sale_date` is the day on which a bucket starts, or its exact time if the width is not whole days.
+    """
+    orders = load(spark, data_dir, "shop_orders").withColumn("price", F.col("price").cast("double"))
+    catalog = load(spark, data_dir, "products")
+    grid = fill_gaps(orders, ["product_id"], "order_time", width, ["price"], start, end, True, catalog)
+    bucket = F.col("bucket") if duration(width) % duration("1 day") else utc_date("bucket")
+    shown = grid.select("product_id", bucket, "row_count", "price_avg", "price_locf", "price_linear")
+    return shown.toDF("product_id", "sale_date", "order_count", "avg_price", "price_locf", "price_linear")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.numeric import in_sample
-from polyloom.functions.temporal import Duration, utc_date
+from polyloom.functions.temporal import Duration, duration, shift, utc_date
+from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, once
 from polyloom.operators.relational import rename_columns
 from polyloom.operators.statistics import compare_variants, funnel, trailing_distinct
+from polyloom.operators.timelines import Timelines
 from polyloom.plans.skew import top, top_per_key
 
 PURCHASE_STEPS = ("pageview", "click", "add_to_cart", "purchase")
@@ -84,3 +86,17 @@ def sampled_traffic_estimate(spark: SparkSession, data_dir: str, one_in: int = 1
     sample = load(spark, data_dir, "web_events").where(in_sample("event_id", 1 / one_in))
     groups = once(sample, "event_id", "country", "device_type").groupBy("country", "device_type")
     return groups.agg(F.count("*").alias("sampled_events"), (F.count("*") * one_in).alias("estimated_events"))
+
+
+def user_activity_range_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None, look_back: Duration = "24 hours", limit: int = 10
+) -> DataFrame:
+    """Store all activity by user and time, and look up what the user last did before every logged error."""
+    known = load(spark, data_dir, "web_events").where(F.col("user_id").isNotNull())
+    events = once(known, "event_id", "user_id", "event_time", "event_type", "page_url")
+    path = Run(spark, "user_activity_range_lookup", output).path("activity")
+    activity = Timelines(events, "user_id", "event_time", "event_id").save(path)
+    errors = load(spark, data_dir, "app_logs").where(F.col("log_level").isin("ERROR", "CRITICAL"))
+    requests = once(errors, "log_id", "user_id", shift("ts", -duration(look_back)).alias("since"), "ts")
+    hits = activity.lookup_many(requests, "since", "ts", F.col("event_type") != "pageview", limit)
+    return hits.select("log_id", "hit_position", "user_id", "event_id", "event_time", "event_type", "page_url")

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.columns import evaluated_once, holds
 from polyloom.functions.nested import add_to_set, contains_any, map_put, map_remove, remove_all, sorted_entries
+from polyloom.functions.numeric import sum_or_zero
 from polyloom.functions.variants import get_number, get_string, has_field, json_type, parse_object
+from polyloom.jobs.files.spreadsheets import CUSTOMER_SCHEMA
 from polyloom.jobs.run import Run
-from polyloom.jobs.shop import load
-from polyloom.operators.directory import in_scope, scope_counts
-from polyloom.operators.documents import update_many
+from polyloom.jobs.shop import bucket, load
+from polyloom.operators.directory import group_members, in_scope, scope_counts
+from polyloom.operators.documents import newest_by_tags, update_many, update_one_each
 from polyloom.operators.relational import enrich, nest
-from polyloom.plans.workspace import materialize_measured
+from polyloom.plans.workspace import materialize, materialize_measured
+from polyloom.sources.blobs import accepted, csv_records
 
 
 def document_find(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,32 @@ def document_update_many(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def customer_update_one(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Let each record of the customer files set age and country on one customer with its email, or add a customer."""
+    run = Run(spark, "customer_update_one", output)
+    order, fields = ["version_id", "record_no"], ["age", "country"]
+    records = csv_records(bucket(spark, data_dir, "raw-customers"), CUSTOMER_SCHEMA, ["version_id"], numbered=True)
+    updates = materialize(accepted(records).select("email", *order, *fields).dropna(subset="email"))
+    updated, counts = materialize_measured(
+        update_one_each(load(spark, data_dir, "user_profiles"), "user_id", updates, "email", order, fields),
+        matched=sum_or_zero("matched_count"),
+        modified=sum_or_zero("modified_count"),
+        upserted=F.count_if("upserted"),
+    )
+    run.report(**counts)
+    run.save("user_profiles", updated.drop("upserted", "matched_count", "modified_count"))
+    return updated.select("user_id", "email", "username", *fields, "matched_count", "modified_count")
+
+
+def user_interest_feed(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """For every customer, the newest products that are tagged with one of their interests."""
+    shown = ["product_id", "product_name", "created_at"]
+    products = load(spark, data_dir, "products").select(*shown, "tags")
+    newest_first = [F.desc_nulls_last("created_at"), F.asc("product_id")]
+    feed = newest_by_tags(load(spark, data_dir, "user_profiles"), "user_id", products, "tags", newest_first, limit)
+    return feed.select("user_id", F.col("rank").alias("feed_position"), *shown, "shared_tags")
+
+
 def user_orders_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every customer as a JSON document that lists their pending orders, oldest first."""
     pending = load(spark, data_dir, "shop_orders").where(F.col("status") == "pending")
@@ -73,3 +102,11 @@ def directory_search(
 ) -> DataFrame:
     """The customers that a directory search from `base` finds."""
     return load(spark, data_dir, "user_profiles").where(in_scope("dn", base, scope)).select("user_id", "username", "dn")
+
+
+def directory_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every directory group with their entries. Empty groups and unknown names are listed too."""
+    groups = load(spark, data_dir, "directory_groups").select("group_id", "group_name", "members")
+    accounts = load(spark, data_dir, "user_profiles").select("username", "user_id", F.col("dn").alias("member_dn"))
+    members = group_members(groups, "members", accounts, "username", "user_id")
+    return members.select("group_id", "group_name", "member_name", "user_id", "member_dn", "member_count")

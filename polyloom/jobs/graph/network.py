@@ -9,9 +9,12 @@ from polyloom.jobs.shop import load
 from polyloom.operators.graph.centrality import degree_centrality, pagerank
 from polyloom.operators.graph.communities import connected_components, label_propagation
 from polyloom.operators.graph.model import pairs_of, undirected
-from polyloom.operators.graph.traversal import shortest_paths, within_hops
+from polyloom.operators.graph.reach import seed_reach
+from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
 from polyloom.operators.relational import enrich
-from polyloom.plans.skew import with_group_totals
+from polyloom.plans.ordered import number_rows
+from polyloom.plans.skew import earliest, explode_range, with_group_totals
+from polyloom.plans.workspace import materialize
 
 
 def graph_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,32 @@ def graph_shortest_paths(spark: SparkSession, data_dir: str, max_hops: int = 5)
     return paths.select(F.col("id").alias("node_id"), "hops", "path")
 
 
+def graph_pair_paths(
+    spark: SparkSession, data_dir: str, pairs: DataFrame | None = None, max_hops: int = 5
+) -> DataFrame:
+    """A shortest path over any relationships for every pair of `from_id` and `to_id`, or nulls if there is none.
+
+    The default pairs are those of the first customers of all countries.
+    """
+    pairs = _first_customer_pairs(load(spark, data_dir, "user_profiles")) if pairs is None else pairs
+    links = undirected(pairs_of(load(spark, data_dir, "graph_edges")))
+    paths = find_paths(links, pairs.withColumnsRenamed({"from_id": "source", "to_id": "id"}), max_hops, symmetric=True)
+    return paths.withColumnsRenamed({"source": "from_id", "id": "to_id"})
+
+
+def graph_seed_reach(
+    spark: SparkSession, data_dir: str, seeds: DataFrame | None = None, max_hops: int = 2
+) -> DataFrame:
+    """Everyone within a few acquaintances of the `id`s in `seeds`, by default the suspended accounts."""
+    if seeds is None:
+        suspended = load(spark, data_dir, "user_profiles").where(F.col("status") == "suspended")
+        seeds = suspended.select(F.col("user_id").alias("id"))
+    reached = seed_reach(undirected(_acquaintances(spark, data_dir)), seeds, max_hops)
+    marked = reached.join(seeds.select("id", F.lit(True).alias("is_seed")).distinct(), "id", "left")
+    shown = marked.select("id", F.col("is_seed").isNotNull(), "hops", "nearest", "seed_count")
+    return shown.toDF("person_id", "is_seed", "hops", "nearest_seed_id", "seed_count")
+
+
 def graph_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The degrees of every node over all relationships, and the share of all other nodes that it touches."""
     return degree_centrality(pairs_of(load(spark, data_dir, "graph_edges"))).withColumnRenamed("id", "node_id")
@@ -54,3 +83,12 @@ def graph_label_propagation(spark: SparkSession, data_dir: str, iterations: int
 
 def _acquaintances(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs_of(load(spark, data_dir, "graph_edges"), "KNOWS")
+
+
+def _first_customer_pairs(users: DataFrame) -> DataFrame:
+    placed = users.select("country", "user_id", "created_at").dropna(subset="country")
+    firsts = earliest(placed, ["country"], [F.col("created_at").isNull(), "created_at", "user_id"])
+    numbered = materialize(number_rows(materialize(firsts.select("user_id", "country")), [], ["user_id"], "place"))
+    later = explode_range(numbered.toDF("to_id", "to_country", "own"), F.lit(1), F.col("own") - 1, "place")
+    pairs = later.join(numbered.toDF("from_id", "from_country", "place"), "place")
+    return pairs.select("from_id", "to_id", "from_country", "to_country")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName, holds
+from polyloom.functions.columns import ColumnOrName, evaluated_once, holds
+from polyloom.operators.relational import enrich
+from polyloom.plans.skew import earliest
 
 
 def name_components(name: ColumnOrName) -> Column:
@@ -33,3 +35,21 @@ def scope_counts(entries: DataFrame, name: str) -> DataFrame:
         F.count_if(depth == 1).alias("level_count"),
         F.count("*").alias("subtree_count"),
     )
+
+
+def group_members(groups: DataFrame, members: str, accounts: DataFrame, login: str, tie: str) -> DataFrame:
+    """Replace the list `members` by one row per distinct `member_name`, with the group's `member_count`.
+
+    Names are compared without case and outer spaces. A row gets the other columns of the account with that `login`,
+    of several the one with the least `tie`. Unknown names stay, and so does an empty group, as one row without a name.
+    """
+
+    def plain(name: ColumnOrName) -> Column:
+        return F.trim(F.lower(name))
+
+    names = F.array_distinct(F.filter(F.transform(members, plain), lambda name: name != ""))
+    cleaned = groups.withColumn(members, evaluated_once(F.coalesce(names, F.array())))
+    counted = cleaned.withColumn("member_count", F.array_size(members).cast("long"))
+    listed = counted.withColumn("member_name", F.explode_outer(members)).drop(members)
+    owners = earliest(accounts.withColumn("member_name", plain(login)).drop(login), ["member_name"], [tie])
+    return enrich(listed, owners, ["member_name"])

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from polyloom.functions.columns import any_of, evaluated_once, holds
 from polyloom.functions.nested import sorted_entries
 from polyloom.functions.variants import json_type, parse_object
-from polyloom.operators.relational import enrich
-from polyloom.plans.skew import with_group_totals
+from polyloom.operators.relational import enrich, union_tables
+from polyloom.plans.ordered import KeyedOrder, running_last
+from polyloom.plans.skew import attach, top_per_key, with_group_totals
+from polyloom.plans.workspace import materialize
 
 
 def set_fields(documents: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
@@ -21,27 +23,13 @@ def set_fields(documents: DataFrame, changes: Mapping[str, Column]) -> DataFrame
 
 
 def drop_fields(documents: DataFrame, *paths: str) -> DataFrame:
-    """Remove top-level and nested fields."""
-    for path in paths:
-        column, _, inner = path.partition(".")
-        documents = documents.withColumn(column, F.col(column).dropFields(inner)) if inner else documents.drop(column)
-    return documents
+    """Remove top-level and nested fields. A path through a list applies to each of its elements."""
+    return documents.select(*_projected(F.col, documents.schema, paths, keep=False))
 
 
 def keep_fields(documents: DataFrame, *paths: str) -> DataFrame:
-    """Keep only the named fields, in their nesting."""
-
-    def branches(prefix: str, below: list[str]) -> list[Column]:
-        columns = []
-        for name in dict.fromkeys(path.partition(".")[0] for path in below):
-            value = F.col(prefix + name)
-            if name not in below:
-                inner = [path.removeprefix(f"{name}.") for path in below if path.startswith(f"{name}.")]
-                value = F.when(value.isNotNull(), F.struct(*branches(f"{prefix}{name}.", inner)))
-            columns.append(value.alias(name))
-        return columns
-
-    return documents.select(*branches("", list(paths)))
+    """Keep only the named fields, in their nesting. A path through a list applies to each of its elements."""
+    return documents.select(*_projected(F.col, documents.schema, paths, keep=True))
 
 
 def unwind(documents: DataFrame, path: str, keep_empty: bool = False, index: str | None = None) -> DataFrame:
@@ -74,6 +62,48 @@ def update_one(documents: DataFrame, key: str, where: Column, changes: Mapping[s
     return update_many(chosen, F.col("_chosen"), changes).drop("_chosen")
 
 
+def update_one_each(
+    documents: DataFrame, key: str, updates: DataFrame, match: str, order: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Apply many updates in `order`. Each sets `fields` on the document with its `match` value and the least `key`.
+
+    An update that matches nothing inserts a document, which later ones match. Adds `upserted`, `matched_count` and
+    `modified_count`, the updates that changed a value. An update need only be compared with the one before it.
+    """
+    values = F.struct(*fields)
+    ordered = KeyedOrder.fit(updates, [match], order).running(updates, _before=running_last(values).before())
+    effects = ordered.groupBy(match).agg(
+        F.count("*").alias("_updates"),
+        F.count_if(F.col("_before") != values).alias("_changes"),
+        F.min_by(values, F.struct(*order)).alias("_first"),
+        F.max_by(values, F.struct(*order)).alias("_last"),
+    )
+    aimed = materialize(enrich(effects, documents.groupBy(match).agg(F.min(key).alias(key)), [match]))
+    known = enrich(documents, aimed.drop(match), [key]).withColumn("upserted", F.lit(False))
+    both = union_tables([known, aimed.where(F.col(key).isNull()).withColumn("upserted", F.lit(True))])
+    first_changes = ~F.col("upserted") & (F.col("_first") != values)
+    results = {
+        **{name: F.coalesce("_last", values)[name] for name in fields},
+        "matched_count": F.coalesce(F.col("_updates") - F.col("upserted").cast("int"), F.lit(0)),
+        "modified_count": F.coalesce(F.col("_changes") + first_changes.cast("int"), F.lit(0)),
+    }
+    return both.withColumns(results).drop("_updates", "_changes", "_first", "_last")
+
+
+def newest_by_tags(
+    readers: DataFrame, reader: str, items: DataFrame, tags: str, order: Sequence[Column], limit: int
+) -> DataFrame:
+    """For every `reader`, the first `limit` items that share one of their `tags`, with `rank` and `shared_tags`.
+
+    An item among a reader's first is among the first of every tag that they share, so only those are joined.
+    """
+    tag = F.explode(F.array_distinct(F.array_compact(tags))).alias("_tag")
+    shown = items.drop(tags).columns
+    leading = top_per_key(items.select(*shown, tag), ["_tag"], order, limit).drop("rank")
+    offers = attach(readers.select(reader, tag), leading, ["_tag"], "inner").groupBy(reader, *shown)
+    return top_per_key(offers.agg(F.sort_array(F.collect_list("_tag")).alias("shared_tags")), [reader], order, limit)
+
+
 def patch(documents: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge one partial document per key into the collection. Null means "not given", at any depth."""
 
@@ -118,3 +148,17 @@ def _edited_columns(changes: Mapping[str, Column]) -> dict[str, Column]:
         column, _, inner = path.partition(".")
         edited[column] = edited.get(column, F.col(column)).withField(inner, value) if inner else value
     return edited
+
+
+def _projected(field: Callable[[str], Column], schema: StructType, paths: Sequence[str], keep: bool) -> list[Column]:
+    def narrowed(value: Column, data_type: DataType, inner: list[str]) -> Column:
+        if isinstance(data_type, ArrayType):
+            return F.transform(value, lambda element: narrowed(element, data_type.elementType, inner))
+        return F.when(value.isNotNull(), F.struct(*_projected(value.getField, data_type, inner, keep)))
+
+    names = [path.partition(".")[0] for path in paths] if keep else [name for name in schema.names if name not in paths]
+    columns = []
+    for name in dict.fromkeys(names):
+        inner = [path.removeprefix(f"{name}.") for path in paths if path.startswith(f"{name}.") and name not in paths]
+        columns.append((narrowed(field(name), schema[name].dataType, inner) if inner else field(name)).alias(name))
+    return columns

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import nullcontext
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polyloom.operators.graph.adjacency import Adjacency
+from polyloom.operators.graph.model import reversed_links
 from polyloom.plans.skew import attach, tiled_join
 from polyloom.plans.workspace import materialize, materialize_measured
 
@@ -34,21 +38,44 @@ def shortest_paths(links: DataFrame, sources: DataFrame, max_hops: int = 5) -> D
     Of several shortest paths the least is taken, comparing ids from the source onward. Only one path per node is
     ever extended, so the work is that of a plain breadth-first search.
     """
-    links = materialize(links).withColumnRenamed("src", "id")
+    with Adjacency(links) as graph:
+        reached = _least_paths(graph, sources, max_hops)
+    return reached.select("source", "id", _hops(), "path").where(F.col("hops") > 0)
+
+
+def find_paths(links: DataFrame, requests: DataFrame, max_hops: int = 5, symmetric: bool = False) -> DataFrame:
+    """A shortest `path` and its `hops` for each requested (source, id); null where there is none in reach.
+
+    The search goes half the way from either end, which visits far fewer nodes than going all the way from one. Set
+    `symmetric` if every link is also given in reverse, so that both halves can share one layout of the links.
+    """
+    requests = materialize(requests)
+    targets = requests.select("id")
+    with Adjacency(links) as graph:
+        onward = _least_paths(graph, requests.select(F.col("source").alias("id")), (max_hops + 1) // 2)
+        with nullcontext(graph) if symmetric else Adjacency(reversed_links(links)) as reverse:
+            back = _least_paths(reverse, targets, max_hops // 2).toDF("id", "middle", "way_back")
+    awaited = attach(requests.select("source", "id").distinct(), back, ["id"], "inner")
+    met = attach(awaited, onward.withColumnRenamed("id", "middle"), ["source", "middle"], "inner")
+    whole = F.concat("path", F.reverse(F.slice("way_back", 1, F.array_size("way_back") - 1)))
+    best = met.withColumn("path", whole).groupBy("source", "id").agg(F.min(F.struct(_hops(), "path")).alias("best"))
+    return requests.join(best.select("source", "id", "best.*"), ["source", "id"], "left")
+
+
+def _hops() -> Column:
+    return (F.array_size("path") - 1).alias("hops")
+
+
+def _least_paths(graph: Adjacency, sources: DataFrame, max_hops: int) -> DataFrame:
+    """`source`, `id` and `path` for all nodes in reach, the sources included. Only the frontier is shuffled."""
     starts = sources.select(F.col("id").alias("source"), "id", F.array("id").alias("path"))
     reached = frontier = materialize(starts.distinct())
     for _ in range(max_hops):
-        arrivals = attach(links, frontier, ["id"], "inner").groupBy("source", F.col("dst").alias("id"))
+        arrivals = graph.send(frontier.join(graph.nodes, "id")).groupBy("source", F.col("dst").alias("id"))
         unseen = arrivals.agg(F.min("path").alias("path")).join(reached, ["source", "id"], "left_anti")
         extended = unseen.withColumn("path", F.array_append("path", F.col("id")))
         frontier, measured = materialize_measured(extended, rows=F.count("*"))
         if not measured["rows"]:
             break
         reached = reached.unionByName(frontier)
-    return reached.select("source", "id", (F.array_size("path") - 1).alias("hops"), "path").where(F.col("hops") > 0)
-
-
-def find_paths(links: DataFrame, requests: DataFrame, max_hops: int = 5) -> DataFrame:
-    """The shortest `path` and its `hops` for each requested (source, id); null where there is none in reach."""
-    paths = shortest_paths(links, requests.select(F.col("source").alias("id")), max_hops)
-    return requests.join(paths, ["source", "id"], "left")
+    return reached

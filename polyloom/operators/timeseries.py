@@ -22,7 +22,7 @@ from polyloom.functions.temporal import (
 )
 from polyloom.operators.rollups import Summary
 from polyloom.plans.ordered import SLICE, KeyedOrder, large_key_rows, running_last
-from polyloom.plans.skew import explode_range
+from polyloom.plans.skew import attach, explode_range
 from polyloom.plans.workspace import materialize
 
 
@@ -42,18 +42,25 @@ def fill_gaps(
     start: Moment,
     end: Moment,
     whole_range: bool = False,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """Put every series on a regular grid within [start, end), from its first bucket with rows to its last.
 
     Each value gives three columns: `_avg`, the mean of the bucket's finite values or null; `_locf`, with the last
     mean carried forward; and `_linear`, interpolated between the nearest means. `whole_range` extends every series
-    to the bounds. Only bucket means are put in order, so a series has to be sliced only on a very fine grid.
+    to the bounds, and `series` then may list the keys to report, whether or not they have rows. Only bucket means are
+    put in order, so a series has to be sliced only on a very fine grid.
     """
     means = (
         rows.where(in_period(ts, start, end))
         .groupBy(*keys, bucket_number(ts, width).alias("_slot"))
         .agg(F.count("*").alias("row_count"), *(F.avg(finite(value)).alias(value) for value in values))
     )
+    if series is not None:
+        if not whole_range:
+            raise ValueError("a series without rows can only be filled over the whole range")
+        listed = attach(series.select(*keys).distinct(), means, keys).fillna({"row_count": 0})
+        means = listed.withColumn("_slot", F.coalesce("_slot", bucket_number(F.lit(moment(start)), width)))
     is_fine = (moment(end) - moment(start)) / duration(width) > large_key_rows(rows.sparkSession)
     means = materialize(means) if is_fine else means
     slot, filled = F.col("_slot"), F.col("_filled")

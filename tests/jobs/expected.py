@@ -16,6 +16,7 @@ OPEN_COLUMNS = {
     "folder_backup_restore": ["archive_name"],
     "sensor_chunk_lifecycle": ["size_bytes"],
     "user_sync_publish": ["payload"],
+    "xml_feed_extract": ["error_reason"],
 }
 
 

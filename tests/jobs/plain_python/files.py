@@ -339,3 +339,32 @@ def html_tables(shop):
                 cells = re.split(r"(?i)<(t[dh])\b[^>]*>", line)[1:]
                 for cell_no, (tag, cell) in enumerate(zip(cells[::2], cells[1::2], strict=True), 1):
                     yield row["version_id"], table_no, row_no, cell_no, tag.lower() == "th", _visible(cell)
+
+
+def customer_update_one(shop):
+    users = sorted(read_table(shop, "user_profiles"), key=lambda user: user["user_id"])
+    rows = [[*map(user.get, ("user_id", "email", "username", "age", "country")), 0, 0] for user in users]
+    for _, _, email, age, country, _ in _records(shop, "raw-customers", (int, str, str, int, str, _cents)):
+        if email is None:
+            continue
+        if row := next((row for row in rows if row[1] == email), None):
+            row[3:] = age, country, row[5] + 1, row[6] + (row[3:5] != [age, country])
+        else:
+            rows.append([None, email, None, age, country, 0, 0])
+    return map(tuple, rows)
+
+
+def xml_feed_extract(shop):
+    def text(item, child):
+        return _or_none(lambda: "".join(item.find(child).itertext()).strip()) or None
+
+    for row in _files(shop, "inventory-feeds"):
+        root = _or_none(ElementTree.fromstring, row["content"])
+        if root is None:
+            yield row["version_id"], row["object_key"], False, None, None, None, None
+            continue
+        items = root.findall("item")
+        low = [item.get("sku", "").strip() for item in items if _or_none(lambda i: float(text(i, "stock")) < 10, item)]
+        prices = [_or_none(lambda i: i.find("pricing").find("unit_price").get("currency"), item) for item in items]
+        first = text(items[0], "product") if items else None
+        yield row["version_id"], row["object_key"], True, len(items), first, [*filter(None, low)], prices.count("EUR")

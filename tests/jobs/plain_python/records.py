@@ -5,7 +5,8 @@ import hashlib
 import hmac
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import date
 
 from tests.support.compare import utc
@@ -62,3 +63,43 @@ def sensor_chunk_lifecycle(shop):
             sensors = {row["sensor_id"] for row in rows} - {None}
             times = [row["ts"] for row in rows]
             yield day, len(rows), len(sensors), min(times), max(times), day <= date(2025, 1, 24)
+
+
+def order_document_match(shop):
+    def get(parent, name, *kinds):
+        return parent[name] if type(parent) is dict and type(parent.get(name)) in kinds else None
+
+    def only(parent, **kinds):
+        return tuple(get(parent, *field) for field in kinds.items()) if type(parent) is dict else None
+
+    orders = {}
+    for row in read_table(shop, "broker_messages"):
+        with suppress(TypeError, ValueError):
+            if row["topic"] == "orders" and type(order := json.loads(row["payload"])) is dict:
+                orders[row["message_id"]] = order, get(order, "items", list)
+    products = {key: {get(item, "product", str) for item in items or []} - {None} for key, (_, items) in orders.items()}
+    counts = Counter(product for own in products.values() for product in own)
+    best = set(sorted(counts, key=lambda product: (-counts[product], product))[:2])
+    for key, (order, items) in orders.items():
+        amounts = [(get(item, "quantity", int) or 0, get(item, "price", int, float) or 0) for item in items or []]
+        searches = {
+            "same_item": any(quantity >= 2 and price > 100 for quantity, price in amounts),
+            "three_items": len(amounts) == 3,
+            "all_products": len(best & products[key]) == 2,
+        }
+        for name in filter(searches.get, searches):
+            people = only(order.get("customer"), name=str), only(order.get("shipping_address"), country=str)
+            shown = [only(item, product=str, quantity=int) for item in items]
+            yield name, key, get(order, "order_id", str), *people, shown
+
+
+def warehouse_table_lifecycle(shop):
+    orders = "order_id bigint, order_time timestamp, user_id bigint, total decimal(10,2), order_month int"
+    tables = {
+        "orders": (orders, len(read_table(shop, "shop_orders"))),
+        "orders_staging": (orders, 0),
+        "users": ("user_id bigint, username string, country string", len(read_table(shop, "user_profiles"))),
+    }
+    for table, (columns, rows) in tables.items():
+        for position, (name, data_type) in enumerate(map(str.split, columns.split(", ")), 1):
+            yield table, name, position, data_type, (table, name) == ("orders", "order_month"), rows

@@ -9,6 +9,7 @@ import zipfile
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from polyloom.jobs.metrics.samples import rebuild_coarser_levels
@@ -56,6 +57,12 @@ def stored(spark, output):
     return lambda name: Table(spark, str(output / name))
 
 
+@pytest.fixture
+def exported(spark, output):
+    """Reads an output folder as anyone would, without this library."""
+    return lambda name, kind="parquet": spark.read.load(str(output / name), kind, header=True, inferSchema=True)
+
+
 def sales_shop(folder, *contents):
     files = [
         {"version_id": number, "bucket_name": "raw-sales", "object_key": f"{number}.csv.gz", "content": content}
@@ -77,27 +84,30 @@ def test_region_report_counts_rejects_and_writes_a_sorted_workbook(run_job, tmp_
 
 def test_region_report_can_read_a_plain_folder(run_job, tmp_path):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "sales.csv").write_bytes(SALES_FILE)
-    ranking, _ = run_job("csv_region_revenue_report", threshold=1999.99, source=str(tmp_path / "inbox"))
-    assert_same_rows(ranking, [("North, East", 1, Decimal("2000.00"), 1)])
+    files = {"sales.csv": SALES_FILE, "_late.csv": SALES_FILE, "old.csv.gz": gzip.compress(SALES_FILE)}
+    for name, content in (files | {"bad.csv.gz": b"not gzip"}).items():
+        (tmp_path / "inbox" / name).write_bytes(content)
+    ranking, report = run_job("csv_region_revenue_report", threshold=1999.99, source=str(tmp_path / "inbox"))
+    assert_same_rows(ranking, [("North, East", 3, Decimal("6000.00"), 1)])
+    assert report == {"rejected_files": 1, "rejected_records": 3}
 
 
-def test_a_second_run_replaces_the_customer_totals(run_job, stored, tmp_path):
+def test_a_second_run_replaces_the_customer_totals(run_job, exported, tmp_path):
     run_job("raw_sales_customer_totals")
     _, report = run_job("raw_sales_customer_totals", sales_shop(tmp_path, gzip.compress(SALES_FILE)))
     assert report["rejected_records"] == 2
-    assert_same_rows(stored("processed/customer_totals").read().select("customer_id", "sale_count"), [(7, 2)])
+    assert_same_rows(exported("processed/customer_totals", "csv").select("customer_id", "sale_count"), [(7, 2)])
 
 
-def test_uploaded_files_are_listed_with_their_sizes(run_job, stored, output):
+def test_uploaded_files_are_listed_with_their_sizes(run_job, exported, output):
     run_job("csv_filter_upload")
-    listed = {key.rpartition("/")[2]: size for key, size in rows_of(stored("written_files").read())}
-    assert listed == {path.name: path.stat().st_size for path in output.glob("reports/large_sales/*/*.csv")} != {}
+    listed = {key.rpartition("/")[2]: size for key, size in rows_of(exported("written_files", "csv"))}
+    assert listed == {path.name: path.stat().st_size for path in output.glob("reports/large_sales/*.csv")} != {}
 
 
 def test_cleaned_customer_files_have_no_email(run_job, output):
     run_job("csv_customer_cleanup")
-    headers = {path.read_text().splitlines()[0] for path in output.glob("customers/*/*.csv")}
+    headers = {path.read_text().splitlines()[0] for path in output.glob("customers/*.csv")}
     assert headers == {"customer_id,name,age,country,revenue"}
 
 
@@ -139,21 +149,23 @@ def test_the_database_job_can_run_again(run_job, small_shop):
     assert report["inserted_orders"] == len(read_table(small_shop, "shop_orders"))
 
 
-def test_page_views_are_compacted_and_queryable_by_name(spark, run_job, stored):
+def test_page_views_are_compacted_and_queryable_by_name(spark, run_job, stored, exported):
     totals, report = run_job("page_view_warehouse_load", database="shop_test")
     views = sum(row.total_views for row in totals.collect())
     assert sum(report["inserted_per_batch"]) == views == spark.table("shop_test.page_views").count()
     assert stored("warehouse/page_views").partitions(more_pieces_than=1) == []
-    assert sum(row.row_count for row in stored("partitions").read().collect()) == views
+    assert sum(row.row_count for row in exported("partitions", "json").collect()) == views
 
 
-def test_exporting_a_day_again_replaces_only_that_day(run_job, stored, output):
+def test_exporting_a_day_again_replaces_only_that_day(run_job, exported, output):
     figures = rows_of(run_job("daily_event_export")[0])
-    before = set(stored("lake/csv").pieces())
+    before = set(output.glob("lake/csv/*/*.csv.gz"))
     day = str(figures[3][0])
     assert rows_of(run_job("daily_event_export", day=day)[0]) == figures
-    assert {piece.partition for piece in before ^ set(stored("lake/csv").pieces())} == {f"event_date={day}"}
-    assert gzip.decompress(next(output.glob("lake/csv/*/*/*.csv.gz")).read_bytes()).startswith(b"event_id,")
+    after = set(output.glob("lake/csv/*/*.csv.gz"))
+    assert {path.parent.name for path in before ^ after} == {f"event_date={day}"}
+    assert gzip.decompress(min(after).read_bytes()).startswith(b"event_id,")
+    assert_same_rows(exported("lake/parquet").groupBy("event_date").count(), [row[:2] for row in figures])
 
 
 def test_a_repeated_incremental_load_adds_nothing(run_job):
@@ -177,25 +189,36 @@ def test_chunk_policies_free_storage_and_then_have_nothing_to_do(run_job, output
     assert sorted(output.glob("readings/*/*/*.parquet")) == files
 
 
-def test_compaction_reports_its_effect_and_keeps_the_old_version(run_job, stored):
-    rows, report = run_job("sensor_compaction_final")
-    table = stored("readings")
+def test_chunks_that_expire_later_leave_the_table_and_are_reported(run_job, output):
+    run_job("sensor_chunk_lifecycle")
+    chunks, report = run_job("sensor_chunk_lifecycle", as_of="2025-02-20")
+    assert report["dropped_chunks"] and min(str(row.chunk_date) for row in chunks.collect()) >= "2025-01-21"
+    live = {f"file:{path}" for path in output.glob("readings/write_id=*/chunk_date=*")} - set(report["retired_paths"])
+    assert len(live) == chunks.count()
+
+
+def test_compaction_reports_its_effect_keeps_the_old_files_and_writes_disjoint_ranges(run_job, output):
+    rows, report = run_job("sensor_compaction_final", batches=5)
     assert report["after"]["row_count"] == rows.count() < report["before"]["row_count"]
-    assert report["after"]["file_count"] < report["before"]["file_count"]
-    assert table.read(version=table.version - 1).count() == report["before"]["row_count"]
+    assert 1 < report["after"]["file_count"] < report["before"]["file_count"]
+    *appended, compacted = sorted(output.glob("readings/write_id=*"))
+    assert sum(pq.read_table(path).num_rows for path in appended) == report["before"]["row_count"]
+    files = [pq.read_table(path)["sensor_id"].drop_null() for path in sorted(compacted.glob("*.parquet"))]
+    sensors = [sensor for file in files for sensor in file.to_pylist()]
+    assert sensors == sorted(sensors)
 
 
-def test_bulk_write_reports_its_effects_and_keeps_the_old_snapshot(run_job, stored, small_shop):
+def test_bulk_write_reports_its_effects_and_keeps_the_old_snapshot(spark, run_job, small_shop):
     _, report = run_job("product_bulk_write")
     assert apply_product_writes(small_shop)[1].items() <= report.items()
-    old = stored("products").read(version=report["old_version"])
+    old = spark.read.parquet(report["old_snapshot"])
     assert old.count() == len(read_table(small_shop, "products")) and "reviews_count" not in old.columns
 
 
-def test_reserved_stock_leaves_the_product_table(run_job, stored, small_shop):
+def test_reserved_stock_leaves_the_product_table(run_job, exported, small_shop):
     reserved = run_job("order_stock_reservation")[0].where("outcome = 'reserved'").collect()
     before = sum(product["stock"] or 0 for product in read_table(small_shop, "products"))
-    after = sum(product.stock or 0 for product in stored("products").read().collect())
+    after = sum(product.stock or 0 for product in exported("products").collect())
     assert before - after == sum(order.quantity for order in reserved) > 0
 
 
@@ -204,9 +227,9 @@ def test_rules_without_violations_are_reported_as_zero(run_job, tmp_path):
     assert list(report["violations_per_rule"].values()) == [1, 0, 0, 0, 0]
 
 
-def test_fetched_users_are_written_back_to_the_cache(run_job, stored):
+def test_fetched_users_are_written_back_to_the_cache(run_job, exported):
     fetched = run_job("cache_aside_lookup")[0].where("source = 'database'").collect()
-    cache = {row.kv_key: row.val for row in stored("cache").read().collect()}
+    cache = {row.kv_key: row.val for row in exported("cache").collect()}
     assert fetched and all(json.loads(cache[row.kv_key])["username"] == row.username for row in fetched)
 
 
@@ -230,3 +253,92 @@ def test_sensor_statistics_and_alerts_are_published(spark, run_job, output):
     assert_same_rows(statistics.select("device_id", "reading_count"), published)
     alerts = FileTopic(spark, str(output / "sensor-alerts"), statistics.schema).read()
     assert_same_rows(alerts, statistics.where("sensor_type = 'temperature'"))
+
+
+def test_reminders_go_to_the_outbox_or_to_the_invalid_recipients(run_job, exported, sample_shop):
+    messages, report = run_job("order_reminder_mail_merge", sample_shop)
+    assert_same_rows(exported("outbox"), messages.where("valid").select("user_id", "address", "body"))
+    assert_same_rows(exported("invalid_recipients"), messages.where("NOT valid").select("user_id", "address"))
+    assert 1 > report["valid_share"] == pytest.approx(report["outbox_rows"] / messages.count())
+
+
+def test_failed_endpoints_and_rejected_files_are_listed(run_job, exported, tmp_path):
+    # Deliberately broken responses and files.
+    objects = [
+        ("api-users", "good/1.json", b"[]"),
+        ("api-users", "bad/1.json", b"<h1>Busy</h1>"),
+        ("order-exports", "cut.json", b"[{"),
+        ("inventory-feeds", "cut.xml", b"<inventory>"),
+        ("workbooks", "cut.xlsx", b"PK"),
+        ("log-archives", "cut.zip", b"PK"),
+    ]
+    names = ("version_id", "bucket_name", "object_key", "content")
+    rows = [dict(zip(names, (number, *row), strict=True)) for number, row in enumerate(objects)]
+    shop = write_shop(tmp_path, stored_objects=rows)
+    run_job("api_active_users_ingest", shop)
+    assert_same_rows(exported("failed_endpoints", "json"), [("bad", 1)])
+    jobs = ["json_order_import_unwind", "xml_inventory_upsert", "workbook_region_reports", "archive_extract"]
+    for job, (_, key, _) in zip(jobs, objects[2:], strict=True):
+        run_job(job, shop)
+        [reject] = exported("rejects").collect()
+        assert reject.object_key == key and reject.problem.startswith("unreadable file")
+
+
+@pytest.mark.parametrize(
+    ("name", "limit"), [("request_rate_alerts", {"errors_per_second": 0}), ("latency_p95_alerts", {"seconds": 0.5})]
+)
+def test_the_saved_alerts_are_the_rows_over_the_limit(run_job, exported, sample_shop, name, limit):
+    evaluated, report = run_job(name, sample_shop, **limit)
+    assert 0 < report["alerts_rows"] < evaluated.count()
+    assert_same_rows(exported("alerts"), evaluated.where("alert"))
+
+
+def test_the_lifecycle_plan_has_a_folder_per_action(run_job, exported, output):
+    totals, _ = run_job("object_storage_lifecycle", delete_after="60 days")
+    assert_same_rows(exported("plan").groupBy("action").count(), totals.groupBy("action").sum("object_count"))
+    assert {path.name for path in output.glob("plan/action=*")} == {"action=delete", "action=keep", "action=transition"}
+
+
+def test_price_bars_are_stored_by_week_and_symbol(run_job, stored):
+    daily, _ = run_job("stock_daily_ohlcv")
+    bars = stored("minute_bars").read().toArrow().to_pylist()
+    assert len(bars) == sum(row.bar_count for row in daily.collect()) > 0
+    assert stored("minute_bars").partition_by == ["chunk_date", "shard"]
+    assert all(0 <= (bar["ts"].date() - bar["chunk_date"]).days < 7 for bar in bars)
+    assert len({(bar["symbol"], bar["shard"]) for bar in bars}) == len({bar["symbol"] for bar in bars})
+
+
+def test_deleting_people_reports_its_counts(run_job, sample_shop):
+    people, report = run_job("graph_detach_delete", sample_shop)
+    users = read_table(sample_shop, "user_profiles")
+    gone = {("Person", user["user_id"]) for user in users if user["status"] == "suspended"}
+    edges = read_table(sample_shop, "graph_edges")
+    cut = sum(any((edge[f"{end}_label"], edge[f"{end}_id"]) in gone for end in ("src", "dst")) for edge in edges)
+    minors = people.where("minor").count()
+    assert cut and report == {"nodes_deleted": len(gone), "relationships_deleted": cut, "properties_set": minors}
+
+
+def test_changing_products_by_query_reports_its_counts(run_job, sample_shop):
+    _, report = run_job("product_update_delete_by_query", sample_shop)
+    products = read_table(sample_shop, "products")
+    listed = {write["product_id"] for write in read_table(sample_shop, "product_writes") if write["op"] == "delete"}
+    assert report == {
+        "updated": sum(product["price"] is not None for product in products),
+        "deleted_sold_out": sum(product["stock"] == 0 for product in products),
+        "deleted_by_id": sum(product["stock"] != 0 and product["product_id"] in listed for product in products),
+    }
+
+
+def test_secret_reads_are_counted_for_compliance(run_job, exported):
+    reads, _ = run_job("secret_access_audit")
+    assert_same_rows(exported("compliance_report", "csv"), reads.groupBy("secret_path", "user_id", "outcome").count())
+
+
+def test_reloading_the_warehouse_clears_only_what_the_same_run_loaded(spark, run_job, small_shop, output):
+    described = rows_of(run_job("warehouse_table_lifecycle", database="lifecycle_test")[0])
+    first_files = set(output.rglob("*.parquet"))
+    assert {path.relative_to(output).parts[2] for path in first_files} == {"orders", "users"}
+    assert rows_of(run_job("warehouse_table_lifecycle", database="lifecycle_test")[0]) == described
+    assert first_files < set(output.rglob("*.parquet"))
+    assert spark.sql("FROM lifecycle_test.orders").count() == len(read_table(small_shop, "shop_orders"))
+    assert not spark.catalog.tableExists("lifecycle_test.old_products")

@@ -1,5 +1,6 @@
 """Every job against its SQL or plain Python version, on the sample shop, an awkward one and an empty one."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -25,7 +26,10 @@ INEXACT_JOBS = {
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def shop_and_results(request, spark, sample_shop, tmp_path_factory):
-    """A shop and the pending results of the selected jobs. Small jobs mostly wait, so several run at once."""
+    """A shop and the pending results of the selected jobs. Small jobs mostly wait, so several run at once.
+
+    A result comes with its plan, and on the awkward shop also with the plans of all that the job stored on the way.
+    """
     folder = tmp_path_factory.mktemp(request.param)
     shop = {
         "sample": lambda: sample_shop,
@@ -35,11 +39,22 @@ def shop_and_results(request, spark, sample_shop, tmp_path_factory):
     cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     selected = [case["name"] for case in cases if case[request.fixturename] == request.param]
 
+    frame_type, current = type(spark.range(0)), threading.local()
+    writer_of = frame_type.write.fget
+
+    def note_plan(rows):
+        getattr(current, "plans", []).append(plan_of(rows))
+        return writer_of(rows)
+
     def run(name):
+        current.plans = []
         result = JOBS[name](spark, shop)
-        return result.toArrow(), plan_of(result)
+        return result.toArrow(), "\n".join([*current.plans, plan_of(result)])
 
-    with session_settings(spark, EVERYTHING_IS_HOT if request.param == "awkward" else {}):
+    settings = EVERYTHING_IS_HOT if request.param == "awkward" else {}
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        if request.param == "awkward":
+            patch.setattr(frame_type, "write", property(note_plan))
         pool = ThreadPoolExecutor(6)
         yield shop, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)

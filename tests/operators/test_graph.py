@@ -9,7 +9,8 @@ from polyloom.operators.graph.centrality import pagerank
 from polyloom.operators.graph.communities import connected_components
 from polyloom.operators.graph.model import Hop, PropertyGraph, undirected
 from polyloom.operators.graph.peers import peer_traits
-from polyloom.operators.graph.suggestions import recommend
+from polyloom.operators.graph.reach import seed_reach
+from polyloom.operators.graph.suggestions import overlap_candidates, recommend, similar_nodes
 from polyloom.operators.graph.traversal import find_paths, within_hops
 from tests.support.compare import assert_same_rows
 
@@ -65,3 +66,37 @@ def test_peers_in_several_shared_groups_count_once(frame, few_groups):
                 expected.append((person, trait, len(peers), min(peers)))
     memberships = frame(PAIRS, *[(person, group) for person, own in groups.items() for group in own] * 2)
     assert_same_rows(peer_traits(memberships, frame(PAIRS, *traits), few_groups), expected)
+
+
+def test_similar_buyers_are_exact_with_popular_and_rare_products(frame):
+    rng = random.Random(8)
+    baskets = [{int(rng.paretovariate(0.4)) % 300 for _ in range(rng.randint(1, 14))} for _ in range(300)]
+    expected = []
+    for buyer, own in enumerate(baskets):
+        overlaps = [(-len(own & its) / len(own | its), peer, len(own & its)) for peer, its in enumerate(baskets)]
+        best = sorted(entry for entry in overlaps if entry[2] and entry[1] != buyer)[:3]
+        expected += [(buyer, peer, shared, -score, rank) for rank, (score, peer, shared) in enumerate(best, 1)]
+    purchases = frame(PAIRS, *((buyer, product) for buyer, own in enumerate(baskets) for product in own))
+    assert_same_rows(similar_nodes(purchases, 3), expected)
+
+
+def test_the_candidates_per_buyer_of_popular_products_are_bounded(spark):
+    purchases = spark.range(6 * 4000).selectExpr("id DIV 6 AS src", "pmod(hash(id), 100) AS dst")
+    assert overlap_candidates(purchases, 10).count() <= 4000 * 2**6 * 11
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+@pytest.mark.parametrize("max_hops", [1, 3])
+def test_seed_reach_sums_up_the_pairs_of_seeds_and_nodes(frame, max_hops):
+    rng = random.Random(9)
+    links = undirected(frame(PAIRS, *((rng.randrange(150), int(rng.paretovariate(0.3)) % 150) for _ in range(200))))
+    seeds = frame("id long", *zip(range(1, 150, 5)), (1,), (999,))
+    pairs = within_hops(links, max_hops, seeds).groupBy("dst")
+    expected = pairs.agg(F.min("hops"), F.min_by("src", F.struct("hops", "src")), F.count("*"))
+    assert_same_rows(seed_reach(links, seeds, max_hops), expected)
+
+
+def test_paths_between_pairs_follow_direction_and_the_limit(frame):
+    chain = frame(PAIRS, *((node, node + 1) for node in range(9)))
+    paths = find_paths(chain, frame("source long, id long", (0, 4), (0, 5), (4, 0), (2, 2)), max_hops=4)
+    assert_same_rows(paths, [(0, 4, 4, [0, 1, 2, 3, 4]), (0, 5, None, None), (4, 0, None, None), (2, 2, 0, [2])])
