@@ -15,7 +15,7 @@ from polyloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from polyloom.llm.packing import cut_pieces, pack_pieces
 from polyloom.llm.quality_classifier import QualityClassifier
 from polyloom.llm.quality_rules import fit_log_ratios, judge_quality
-from polyloom.llm.secrets import PATTERNS, scan_secrets
+from polyloom.llm.secret_scan import PATTERNS, scan_secrets
 from polyloom.llm.substrings import remove_repeated_passages
 from polyloom.llm.tables import held_out, load, training_labels
 from polyloom.llm.token_counts import length_histogram
