@@ -6,6 +6,7 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from polyloom.llm.jobs import LEAST_QUALITY, SEQUENCE_END_ID, SEQUENCE_TOKENS, W
 from polyloom.llm.near_duplicates import drop_near_duplicates
 from polyloom.llm.packing import cut_pieces, pack_pieces
 from polyloom.llm.quality_classifier import QualityClassifier
-from polyloom.llm.secrets import redact_secrets
+from polyloom.llm.secret_scan import redact_secrets
 from polyloom.llm.tables import load, training_labels
 from polyloom.llm.tokenizing import Vocabulary
-from polyloom.plans.workspace import IterationState
-from polyloom.session import configure
+from polyloom.plans.workspace import IterationState, scratch_space
+from polyloom.session import build_session, configure
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +74,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Entry point for spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds the input tables")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    spark = build_session("corpus_pipeline")
+    with scratch_space(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
 def _sparing(docs: DataFrame, added: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step and drop the column that it adds, without losing a column of `docs` that has the same name."""
     clashing = next((name for name in docs.columns if name.lower() == added), added)
     aside = unused_name(docs)
     return step(docs.withColumnRenamed(clashing, aside)).drop(added).withColumnRenamed(aside, clashing)
+
+
+if __name__ == "__main__":
+    main()
