@@ -15,27 +15,30 @@ def peer_traits(memberships: DataFrame, traits: DataFrame, few_groups: int = 10)
 
     The inputs are (person, group) and (person, trait). Members of a group are not paired. Traits are counted for
     every combination of groups that someone belongs to, and inclusion-exclusion over a person's combinations counts
-    each peer once. Only people in more than `few_groups` groups, who have too many combinations, are joined to
-    their peers directly.
+    each peer once. That covers the `few_groups` largest groups of each person. Only through further, smaller ones are
+    people joined to their peers directly.
     """
     traits = materialize(traits.toDF("person", "trait").distinct())
-    members = with_group_totals(memberships.toDF("person", "group").distinct(), ["person"], groups=F.count("*"))
-    in_many = F.col("groups") > few_groups
-    members, measured = materialize_measured(members, in_many=F.count_if(in_many))
-
-    parts = _through_combinations(members.where(~in_many), traits)
-    if measured["in_many"]:
-        everyone = members.select(F.col("person").alias("peer"), "group")
-        met = tiled_join(members.where(in_many).select("person", "group"), everyone, "group")
-        pairs = met.select("person", "peer").union(met.select("peer", "person")).where("person != peer").distinct()
+    sized = materialize(with_group_totals(memberships.toDF("person", "group").distinct(), ["group"], size=F.count("*")))
+    ranked = top_per_key(sized, ["person"], [F.desc("size"), "group"], few_groups + 1).groupBy("person")
+    largest = F.sort_array(F.collect_list(F.when(F.col("rank") <= few_groups, F.col("group")))).alias("groups")
+    people, measured = materialize_measured(ranked.agg(largest, F.max("rank").alias("rank")), most=F.max("rank"))
+    people = people.drop("rank")
+
+    parts = _through_combinations(people, traits)
+    if (measured["most"] or 0) > few_groups:
+        members = attach(sized, people, ["person"]).select("person", "group", "groups")
+        further = members.where(~F.array_contains("groups", F.col("group")))
+        met = tiled_join(further, members.toDF("peer", "group", "peer_groups"), "group")
+        met = met.where(~F.arrays_overlap("groups", "peer_groups"))
+        pairs = met.select("person", "peer").union(met.select("peer", "person")).distinct()
         parts.append(attach(pairs, traits.toDF("peer", "trait"), ["peer"], "inner").withColumn("peers", F.lit(1)))
     totals = union_tables(parts).groupBy("person", "trait")
     return totals.agg(F.sum("peers").alias("peer_count"), F.min("peer").alias("first_peer")).where("peer_count > 0")
 
 
-def _through_combinations(members: DataFrame, traits: DataFrame) -> list[DataFrame]:
-    """Terms (person, trait, peers, peer) for the peers among `members`."""
-    people = members.groupBy("person").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+def _through_combinations(people: DataFrame, traits: DataFrame) -> list[DataFrame]:
+    """Terms (person, trait, peers, peer) for the people whose `groups` overlap."""
     combinations = materialize(explode_subsets(people, "groups", "combination"))
 
     holders = attach(combinations, traits, ["person"], "inner")
@@ -48,5 +51,5 @@ def _through_combinations(members: DataFrame, traits: DataFrame) -> list[DataFra
 
     first_other = F.coalesce(F.nullif(F.get("least", 0), F.col("person")), F.get("least", 1)).alias("peer")
     terms = attach(spread(combinations), tallies, ["combination"], "inner")
-    own_traits = attach(traits, members.select("person").distinct(), ["person"], "left_semi")
+    own_traits = attach(traits, people.select("person"), ["person"], "left_semi")
     return [terms.select("person", "trait", "peers", first_other), own_traits.withColumn("peers", F.lit(-1))]
