@@ -16,9 +16,9 @@ from polyloom.sources.files import write_files
 from polyloom.streaming.runner import Pacing
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Entry point of `python -m polyloom`."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, package: str = "polyloom.jobs") -> None:
+    """Entry point of `python -m polyloom`, for the jobs in `package`."""
+    jobs = all_jobs(package)
     parser = argparse.ArgumentParser(prog="polyloom", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """By name, every public function in this package that takes (spark, data_dir) and returns a DataFrame."""
-    package = importlib.import_module(__package__)
-    names = (entry.name for entry in pkgutil.walk_packages(package.__path__, f"{__package__}."))
+def all_jobs(package: str = __package__) -> dict[str, Job]:
+    """By name, every public function in a package that takes (spark, data_dir) and returns a DataFrame."""
+    names = (entry.name for entry in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}."))
     members = (member for name in names for member in vars(importlib.import_module(name)).values())
     return dict(sorted({member.__name__: member for member in members if _is_job(member)}.items()))
 

@@ -7,4 +7,4 @@ from pathlib import Path
 def test_the_example_runs(spark, sample_shop, tmp_path, capsys):
     [example] = re.findall(r"(?s)```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text())
     exec(example, {"spark": spark, "shop": sample_shop, "output": tmp_path})
-    assert "hit_rank" in capsys.readouterr().out and list(tmp_path.glob("grid/*/*.parquet"))
+    assert "hit_rank" in capsys.readouterr().out and list(tmp_path.glob("grid/*.parquet"))
