@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from polyloom.functions.columns import named
@@ -17,6 +19,7 @@ from polyloom.sources.filesystem import Folder, join_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_process_scratches: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
-    """An unused path in the shared folder; unless `lasting`, within the current `scratch_space`."""
-    scratch = None if lasting else _scratch.get()
-    return join_path(scratch or shared_folder(spark), f"{label}-{uuid.uuid4().hex[:16]}")
+    """An unused path in the shared folder.
+
+    Unless it is `lasting`, it is removed with the current `scratch_space`, or else when this process ends.
+    """
+    folder = shared_folder(spark) if lasting else _scratch.get() or _process_scratch(spark)
+    return join_path(folder, f"{label}-{uuid.uuid4().hex[:16]}")
 
 
 @contextmanager
@@ -83,6 +89,21 @@ class IterationState:
         return result
 
 
+def _process_scratch(spark: SparkSession) -> str:
+    path = shared_folder(spark)
+    if path not in _process_scratches:
+        shared, name = Folder(spark, path), f"scratch-{uuid.uuid4().hex}"
+        _process_scratches[path] = shared.path(name)
+
+        @atexit.register
+        def remove() -> None:
+            # The JVM may have ended first.
+            with suppress(Py4JError, ConnectionError):
+                shared.remove(name)
+
+    return _process_scratches[path]
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,11 +1,13 @@
 """Intermediate results in the shared folder."""
 
+import atexit
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from polyloom.plans import workspace
 from polyloom.plans.workspace import IterationState, materialize, scratch_space, shared_folder
 
 
@@ -14,7 +16,7 @@ def folder_of(stored):
 
 
 def test_results_go_to_the_folder_that_the_cluster_names(spark):
-    assert folder_of(materialize(spark.range(3))).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert folder_of(materialize(spark.range(3))).parents[1] == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -30,6 +32,16 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_other_intermediate_results_are_removed_when_the_process_ends(spark, monkeypatch):
+    earlier, at_exit = folder_of(materialize(spark.range(3))), []
+    monkeypatch.setattr(workspace, "_process_scratches", {})
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    own = folder_of(materialize(spark.range(3)))
+    [remove] = at_exit
+    remove()
+    assert earlier.exists() and not own.exists()
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     state = IterationState(spark)
     rows = spark.range(3)
