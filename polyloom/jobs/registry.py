@@ -22,7 +22,9 @@ def all_jobs(package: str = __package__) -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that returns the same rows as a job with its default arguments, if SQL can state them."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    if not (package := inspect.getmodule(job).__package__):
+        return None
+    file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text("utf-8") if file.is_file() else None
 
 
