@@ -102,6 +102,7 @@ class LoadArea:
                 raise ValueError(f"dropping {target} would remove files that this run did not write")
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION {self._folder(name)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        self._own.discard(name)
 
     def describe(self) -> DataFrame:
         """One row per column of every table that the catalog lists, with the table's number of rows."""
