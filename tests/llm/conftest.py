@@ -1,11 +1,16 @@
 """Small corpora for the tests of the training-data operators."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from polyloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from polyloom.llm.tokenizing import Vocabulary
 from tests.llm.texts import ODD_ROWS
 
+# Generated cases are the same in every run, and a busy machine does not fail them.
+settings.register_profile("steady", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture
 def corpus(frame):

@@ -40,7 +40,7 @@ def named_encoder(request):
 
 
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join) | st.text(), min_size=1, max_size=20))
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(named_encoder, texts):
     name, encoder = named_encoder
     assert encoded(encoder, texts) == [[*token_ids(name, text), 7] for text in texts]
