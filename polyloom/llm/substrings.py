@@ -6,7 +6,8 @@ minimiser's bucket as one packed string, which moves each word about three times
 bucket, sorting brings equal windows together, and their bytes are compared before any counts as a repeat.
 
 Frequent word runs would make crowded buckets, so they are never minimisers. A window that has no other travels by its
-own hash, and a task settles its further copies of that window without sending them.
+own hash, and once per task: the task settles its copies in later documents itself, and those in the same text share
+the verdict of the one that travels.
 """
 
 from __future__ import annotations
@@ -22,23 +23,34 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.llm.arrays import list_array, merge_spans, ragged, ranges, rows_of, run_bounds, struct_array
+from polyloom.llm.arrays import (
+    count_per_row,
+    list_array,
+    merge_spans,
+    ragged,
+    ranges,
+    rows_of,
+    run_bounds,
+    struct_array,
+)
 from polyloom.llm.corpus import per_text, stored_lookup, text_slices, unused_name, whole_text, with_fields
 from polyloom.llm.words import Words, gram_hashes
 from polyloom.plans.workspace import materialize
 from polyloom.session import parallelism
 
-# A survey of one row in so many finds the frequent word runs: those seen in several of its rows, the most frequent
+# A probe of one row in so many finds the frequent word runs: those seen in several of its rows, the most frequent
 # up to a number. It also yields excerpts for the packing dictionary. It decides where windows meet, not what is found.
-SURVEY_ONE_IN = 64
-FREQUENT_IN_SURVEY = 3
+PROBE_ONE_IN = 64
+FREQUENT_IN_PROBE = 3
 MOST_FREQUENT_RUNS = 1 << 20
 _EXCERPTS, _EXCERPT_CHARS, _DICTIONARY_BYTES = 4096, 512, 1 << 15
 
 _MOST_WINDOWS = 256
 _MEMO_WINDOWS = 200_000
-_PARCEL = "minimiser long, doc_id long, version long, first long, windows long, packed binary"
-_REPEAT = "doc_id long, version long, first long, windows long"
+
+# Neighbouring windows of one version of a document, and the `places` in it at which the first of them starts.
+_STRETCH = "doc_id long, version long, places array<long>, windows long"
+_SPANS = "array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
@@ -61,33 +73,36 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, minimiser_w
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
-    routing = _survey(texts, window, min(minimiser_words, window))
-    parcels = texts.withColumn("version", F.xxhash64("text")).mapInArrow(partial(_send, routing=routing), _PARCEL)
+    routing = _plan_routing(texts, window, min(minimiser_words, window))
+    # What a task sends depends on the order of its rows, which must be the same when a lost task is run again.
+    versions = texts.withColumn("version", F.xxhash64("text")).sortWithinPartitions("doc_id", "version")
+    parcels = versions.mapInArrow(partial(_send, routing=routing), f"{_STRETCH}, minimiser long, packed binary")
     buckets = parcels.repartition(parallelism(spark), "minimiser").sortWithinPartitions("minimiser", "doc_id")
-    repeats = buckets.mapInArrow(partial(_count, routing=routing), _REPEAT)
+    repeats = buckets.mapInArrow(partial(_count, routing=routing), _STRETCH).withColumn("start", F.explode("places"))
 
-    span = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("windows") + (window - 1)).alias("end"))
+    span = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
+    gathered = repeats.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans"))
+    merged = gathered.withColumn("spans", F.arrow_udf(_merged, _SPANS)("spans"))
     name = unused_name(documents)
-    spans = repeats.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans"))
-    spans = stored_lookup(spans, 2 + 2 * F.size("spans")).select(F.struct("*").alias(name))
+    lookup = stored_lookup(merged, 2 + 2 * F.size("spans")).select(F.struct("*").alias(name))
     same_text = (F.col("doc_id") == F.col(name)["doc_id"]) & (F.xxhash64(whole_text()) == F.col(name)["version"])
-    result = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
-    cut = per_text(_cut, result, F.col(name)["spans"]["start"], F.col(name)["spans"]["end"], F.col("text").isNull())
-    return with_fields(documents.join(spans, same_text, "left"), cut).drop(name)
+    removed = F.coalesce(F.col(name)["spans"], F.array())
+    cut = per_text(_cut, "text string, n_words long, n_removed long", removed, F.col("text").isNull())
+    return with_fields(documents.join(lookup, same_text, "left"), cut).withColumn("removed", removed).drop(name)
 
 
-def _survey(texts: DataFrame, window: int, minimiser_words: int) -> _Routing:
+def _plan_routing(texts: DataFrame, window: int, minimiser_words: int) -> _Routing:
     def word_runs(batch: pa.Array) -> pa.Array:
         words = Words(batch)
         starts, bounds = words.windows(minimiser_words)
         return list_array(gram_hashes(words.hashes(), minimiser_words)[starts].view(np.int64), bounds)
 
-    surveyed = materialize(texts.select("text").sample(1 / SURVEY_ONE_IN, seed=0))
-    runs = surveyed.select(F.explode(F.array_distinct(per_text(word_runs, "array<long>"))).alias("run"))
-    counted = runs.groupBy("run").count().where(F.col("count") >= FREQUENT_IN_SURVEY)
+    probed = materialize(texts.select("text").sample(1 / PROBE_ONE_IN, seed=0))
+    runs = probed.select(F.explode(F.array_distinct(per_text(word_runs, "array<long>"))).alias("run"))
+    counted = runs.groupBy("run").count().where(F.col("count") >= FREQUENT_IN_PROBE)
     frequent = counted.orderBy(F.desc("count"), "run").limit(MOST_FREQUENT_RUNS).toArrow()["run"].to_numpy()
 
-    excerpts = surveyed.select(F.substring("text", 1, _EXCERPT_CHARS).cast("binary").alias("excerpt"))
+    excerpts = probed.select(F.substring("text", 1, _EXCERPT_CHARS).cast("binary").alias("excerpt"))
     excerpts = excerpts.orderBy(F.xxhash64("excerpt")).limit(_EXCERPTS).toArrow()["excerpt"].to_pylist()
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, excerpts, k=200, d=6, level=1).as_bytes()
@@ -101,50 +116,62 @@ def _send(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.R
     """Cut texts into parcels of neighbouring windows. A parcel that is known to be a repeat has nothing packed."""
     dictionary = zstandard.ZstdCompressionDict(routing.dictionary)
     pack = zstandard.ZstdCompressor(level=1, dict_data=dictionary, write_dict_id=False).compress
-    sent: dict[bytes, tuple[int, int, int]] = {}
-    for batch in batches:
-        for rows in map(batch.__getitem__, text_slices(batch["text"])):
-            words = _single_spaced(rows["text"])
-            starts, bounds = words.windows(routing.window)
-            keys, alone = _minimisers(words.hashes(), starts, routing)
-            owners = rows_of(bounds)
-            places = starts - words.bounds[owners]
-            runs = run_bounds(keys, owners)
-            runs = np.union1d(runs, np.flatnonzero(ranges(0 * runs[1:], np.diff(runs)) % _MOST_WINDOWS == 0))
-            heads, windows = runs[:-1], np.diff(runs)
-            owners, places, keys = owners[heads], places[heads], keys[heads].view(np.int64)
-            doc_ids, versions = (rows[name].to_numpy()[owners] for name in ("doc_id", "version"))
-            strings = words.passages(starts[heads], windows + routing.window - 1)
-
-            if len(sent) > _MEMO_WINDOWS:
-                sent.clear()
-            repeat, needed = np.zeros(len(heads), bool), np.ones(len(heads), bool)
-            lone = np.flatnonzero(alone[heads])
-            origins = zip(doc_ids[lone].tolist(), versions[lone].tolist(), places[lone].tolist(), strict=True)
-            for parcel, origin in zip(lone.tolist(), origins, strict=True):
-                earlier = sent.setdefault(strings[parcel], origin)
-                if earlier[0] < origin[0]:
-                    repeat[parcel] = True
-                elif earlier[0] > origin[0]:
-                    sent[strings[parcel]] = origin
-                elif earlier == origin and earlier is not origin:
-                    needed[parcel] = False
-
-            # Neighbouring repeats are reported as one, to a bucket that depends on their document.
-            joined = run_bounds(owners, np.where(repeat, -1, np.arange(len(heads))))
-            heads, windows = joined[:-1], np.diff(runs[joined])
-            heads, windows = heads[needed[heads]], windows[needed[heads]]
-            packed = [None if repeat[parcel] else pack(strings[parcel]) for parcel in heads.tolist()]
-            yield pa.record_batch(
-                {
-                    "minimiser": np.where(repeat, doc_ids ^ versions ^ places, keys)[heads],
-                    "doc_id": doc_ids[heads],
-                    "version": versions[heads],
-                    "first": places[heads],
-                    "windows": windows,
-                    "packed": pa.array(packed, pa.binary()),
-                }
-            )
+    sent = _SentWindows()
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        words = _single_spaced(rows["text"])
+        starts, bounds = words.windows(routing.window)
+        keys, alone = _minimisers(words.hashes(), starts, routing)
+        runs = run_bounds(keys, owners := rows_of(bounds))
+        runs = np.union1d(runs, np.flatnonzero(ranges(0 * runs[1:], np.diff(runs)) % _MOST_WINDOWS == 0))
+        owners, starts, keys, alone = (values[runs[:-1]] for values in (owners, starts, keys.view(np.int64), alone))
+        doc_ids, versions = (rows[name].to_numpy()[owners] for name in ("doc_id", "version"))
+        places = starts - words.bounds[owners]
+        strings = words.passages(starts, np.diff(runs) + routing.window - 1)
+        repeat, carriers = sent.settle(np.flatnonzero(alone), strings, doc_ids, versions)
+
+        # Neighbouring repeats are reported as one, to a bucket that depends on their document.
+        joined = run_bounds(owners, np.where(repeat, -1, np.arange(len(repeat))))
+        needed = carriers[joined[:-1]] >= 0
+        parcels, windows = joined[:-1][needed], np.diff(runs[joined])[needed]
+        leading = carriers[parcels] == parcels
+        heads = parcels[leading]
+        all_places, _, edges = count_per_row(places[parcels], np.searchsorted(heads, carriers[parcels]), len(heads))
+        packed = [None if repeat[parcel] else pack(strings[parcel]) for parcel in heads.tolist()]
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids[heads],
+                "version": versions[heads],
+                "places": list_array(all_places, edges),
+                "windows": windows[leading],
+                "minimiser": np.where(repeat, doc_ids ^ versions ^ places, keys)[heads],
+                "packed": pa.array(packed, pa.binary()),
+            }
+        )
+
+
+class _SentWindows:
+    """The least document from which a task has sent each frequent window. Forgetting one only costs a parcel."""
+
+    def __init__(self) -> None:
+        self._origins: dict[bytes, tuple[int, int]] = {}
+
+    def settle(
+        self, frequent: np.ndarray, strings: list[bytes], doc_ids: np.ndarray, versions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For every parcel, whether it is a known repeat, and which parcel carries it; -1 if it has already left."""
+        if len(self._origins) > _MEMO_WINDOWS:
+            self._origins.clear()
+        repeat, carriers, leaving = np.zeros(len(strings), bool), np.arange(len(strings)), {}
+        origins = zip(doc_ids[frequent].tolist(), versions[frequent].tolist(), strict=True)
+        for parcel, origin in zip(frequent.tolist(), origins, strict=True):
+            earlier = self._origins.get(strings[parcel])
+            if earlier == origin:
+                carriers[parcel] = leaving.get(strings[parcel], -1)
+            elif earlier and earlier[0] < origin[0]:
+                repeat[parcel] = True
+            else:
+                self._origins[strings[parcel]], leaving[strings[parcel]] = origin, parcel
+        return repeat, carriers
 
 
 def _single_spaced(texts: pa.Array) -> Words:
@@ -178,7 +205,7 @@ def _count(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.
     unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(routing.dictionary)).decompress
     carried: list[pa.RecordBatch] = []
     for batch in batches:
-        yield batch.filter(batch["packed"].is_null()).select(["doc_id", "version", "first", "windows"])
+        yield batch.filter(batch["packed"].is_null()).drop_columns(["minimiser", "packed"])
         parcels = batch.filter(batch["packed"].is_valid())
         for fresh in map(parcels.__getitem__, text_slices(parcels["packed"])):
             rows = pa.concat_batches([*carried, fresh])
@@ -194,9 +221,10 @@ def _count(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.
             repeated = doc_ids[firsts] < doc_ids[owners]
             runs = run_bounds(owners, repeated)
             heads, windows = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]]
-            found = rows.select(["doc_id", "version", "first"]).take(owners[heads])
-            first = pc.add(found["first"], heads - bounds[owners[heads]])
-            yield found.set_column(2, "first", first).append_column("windows", pa.array(windows))
+            found = rows.select(["doc_id", "version", "places"]).take(owners[heads])
+            places, edges = ragged(found["places"])
+            places = list_array(places + np.repeat(heads - bounds[owners[heads]], np.diff(edges)), edges)
+            yield found.set_column(2, "places", places).append_column("windows", pa.array(windows))
 
             last_bucket = len(rows) - (buckets[-1] - buckets[-2])
             carried = [rows.take(np.unique(firsts[bounds[last_bucket] :]))]
@@ -224,20 +252,22 @@ def _first_occurrences(words: Words, starts: np.ndarray, window: int) -> np.ndar
     return np.array([known.setdefault(text, number) for number, text in enumerate(words.passages(starts, window))])
 
 
-def _cut(texts: pa.Array, span_starts: pa.Array, span_ends: pa.Array, missing: pa.Array) -> pa.Array:
-    words = Words(texts)
-    (starts, bounds), (ends, _) = ragged(span_starts), ragged(span_ends)
-    touched = np.diff(bounds) > 0
-    n_removed, removed, shortened = np.zeros(len(texts), np.int64), [[] for _ in texts], []
+def _merged(spans: pa.Array) -> pa.Array:
+    """The union of each list of spans. The lists are laid far apart on one line, and merged together."""
+    lanes = pc.list_parent_indices(spans).to_numpy().astype(np.int64) << 32
+    starts, ends = merge_spans(*(lanes + edges.to_numpy() for edges in spans.flatten().flatten()))
+    bounds = np.searchsorted(starts, np.arange(len(spans) + 1) << 32)
+    return list_array(struct_array(start=starts & 0xFFFFFFFF, end=ends & 0xFFFFFFFF), bounds)
+
+
+def _cut(texts: pa.Array, spans: pa.Array, missing: pa.Array) -> pa.Array:
+    words, touched = Words(texts), spans.value_lengths().to_numpy() > 0
+    n_removed, shortened = np.zeros(len(texts), np.int64), []
     for row in np.flatnonzero(touched):
-        first, end = merge_spans(*(edges[bounds[row] : bounds[row + 1]] for edges in (starts, ends)))
-        n_removed[row], removed[row] = (end - first).sum(), list(zip(first.tolist(), end.tolist(), strict=True))
+        first, end = (edges.to_numpy() for edges in spans[row].values.flatten())
+        n_removed[row] = (end - first).sum()
         places = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], words.text_bounds[row + 1] - 1)
         kept = zip([words.text_bounds[row], *places[end]], [*places[first], places[-1]], strict=True)
         shortened.append(b"".join(words.raw[start:stop] for start, stop in kept).decode())
-    return struct_array(
-        text=pc.if_else(missing, None, pc.replace_with_mask(texts, touched, pa.array(shortened, texts.type))),
-        n_words=words.counts,
-        n_removed=n_removed,
-        removed=pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
-    )
+    text = pc.if_else(missing, None, pc.replace_with_mask(texts, touched, pa.array(shortened, texts.type)))
+    return struct_array(text=text, n_words=words.counts, n_removed=n_removed)

@@ -40,9 +40,9 @@ def parcels_of(texts, frequent=()):
     return pa.Table.from_batches(substrings._send(iter([batch]), routing))
 
 
-@pytest.mark.parametrize(("window", "survey_one_in"), [(50, 1), (50, 10**9), (7, 4), (3, 1)])
-def test_removal_is_exact_however_the_windows_are_routed(spark, corpus, monkeypatch, window, survey_one_in):
-    monkeypatch.setattr(substrings, "SURVEY_ONE_IN", survey_one_in)
+@pytest.mark.parametrize(("window", "probe_one_in"), [(50, 1), (50, 10**9), (7, 4), (3, 1)])
+def test_removal_is_exact_however_the_windows_are_routed(spark, corpus, monkeypatch, window, probe_one_in):
+    monkeypatch.setattr(substrings, "PROBE_ONE_IN", probe_one_in)
     rows = ODD_ROWS + patchwork(random.Random(window), window)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
         assert_as_plain(remove_repeated_passages(with_clashing_columns(corpus(rows)), window), rows, window)
@@ -72,6 +72,13 @@ def test_a_passage_in_every_document_crowds_no_bucket():
     assert max(plainly.to_pylist()) >= 300 and max(guided.to_pylist()) <= 3
 
 
+def test_a_text_that_loops_sends_each_of_its_windows_once():
+    loop = "tick tock " * 1000
+    parcels = parcels_of([loop, loop], gram_hashes(Words(pa.array([loop])).hashes(), 5)).to_pylist()
+    sizes = [(row["doc_id"], len(row["places"]), row["windows"]) for row in parcels]
+    assert sizes == [(0, 976, 1), (0, 975, 1), (1, 1, 1951)]
+
+
 def test_colliding_hashes_do_not_make_windows_equal(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     words = Words([b"a b c", b"x b c"])
