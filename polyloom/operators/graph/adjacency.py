@@ -27,9 +27,10 @@ class Adjacency:
         ends = pairs.select(F.col("src").alias("id"), is_link.alias("leaves")).union(pairs.select("dst", F.lit(False)))
         degrees = ends.groupBy("id").agg(F.count_if("leaves").alias("degree"))
         sizes = {"nodes": F.count("*"), "links": sum_or_zero("degree"), "dead_ends": F.count_if(F.col("degree") == 0)}
-        self.nodes, measured = materialize_measured(degrees, **sizes)
+        self.nodes, measured = materialize_measured(degrees, **sizes, largest=F.max("degree"))
         self.node_count = measured["nodes"]
         self.dead_end_count = measured["dead_ends"]
+        self._has_hubs = (measured["largest"] or 0) > _BLOCK_LINKS
 
         hubs = self.nodes.where(F.col("degree") > _BLOCK_LINKS).select("id", _block_count().alias("blocks"))
         links = attach(pairs.where(is_link).withColumnRenamed("src", "id"), hubs, ["id"])
@@ -52,6 +53,12 @@ class Adjacency:
         delivered = self._blocks.join(states.withColumn("block", self._every_block), ["id", "block"])
         return delivered.select(*states.columns, F.explode("neighbours").alias("dst"))
 
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """Like `send`, for rows without a `degree`. It is looked up only for the nodes that have several blocks."""
+        if self._has_hubs:
+            return self.send(attach(rows, self.nodes.where(F.col("degree") > _BLOCK_LINKS), ["id"])).drop("degree")
+        return self.send(rows.withColumn("degree", F.lit(1))).drop("degree")
+
 
 def _block_count() -> Column:
     return F.greatest(F.ceil(F.col("degree") / _BLOCK_LINKS), F.lit(1)).cast("int")

@@ -71,7 +71,7 @@ def _least_paths(graph: Adjacency, sources: DataFrame, max_hops: int) -> DataFra
     starts = sources.select(F.col("id").alias("source"), "id", F.array("id").alias("path"))
     reached = frontier = materialize(starts.distinct())
     for _ in range(max_hops):
-        arrivals = graph.send(frontier.join(graph.nodes, "id")).groupBy("source", F.col("dst").alias("id"))
+        arrivals = graph.follow(frontier).groupBy("source", F.col("dst").alias("id"))
         unseen = arrivals.agg(F.min("path").alias("path")).join(reached, ["source", "id"], "left_anti")
         extended = unseen.withColumn("path", F.array_append("path", F.col("id")))
         frontier, measured = materialize_measured(extended, rows=F.count("*"))

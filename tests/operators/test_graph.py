@@ -11,7 +11,7 @@ from polyloom.operators.graph.model import Hop, PropertyGraph, undirected
 from polyloom.operators.graph.peers import peer_traits
 from polyloom.operators.graph.reach import seed_reach
 from polyloom.operators.graph.suggestions import overlap_candidates, recommend, similar_nodes
-from polyloom.operators.graph.traversal import find_paths, within_hops
+from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
 from tests.support.compare import assert_same_rows
 
 PAIRS = "src long, dst long"
@@ -47,6 +47,11 @@ def test_pagerank_reaches_all_neighbours_of_a_hub_that_spans_several_blocks(spar
     assert tuple(extremes) == pytest.approx((1, everyone, everyone + 0.85 / size / (size - 1)), rel=1e-9)
 
 
+def test_paths_lead_through_all_blocks_of_a_hub(spark, frame):
+    links = spark.range(2, 10_000).selectExpr("1L AS src", "id AS dst").union(frame(PAIRS, (0, 1)))
+    assert_same_rows(shortest_paths(links, frame("id long", (0,)), 2).groupBy("hops").count(), [(1, 1), (2, 9998)])
+
+
 def test_a_product_that_everyone_bought_does_not_pair_all_buyers(spark):
     buyers = spark.range(30_000).withColumnRenamed("id", "src")
     purchases = buyers.select("src", F.explode(F.array(F.lit(-1), "src")).alias("dst"))
