@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Texts and files reach Python in small portions, so neither side keeps large buffers outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Stream state spills to disk and is checkpointed as changes, so it may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
