@@ -4,8 +4,8 @@
    of them goes on.
 2. The least id in a band's bucket is its pivot. All buckets with the same pivot form a star, so a document is sent to
    a few stars instead of dozens of buckets, and any two documents that share a band still meet.
-3. A star is cut into blocks of bounded size. A task compares the full sets in a block, joins similar ones by
-   union-find, and emits only a spanning forest. The forests are then merged.
+3. A large star is cut into overlapping blocks of bounded size. A task compares the full sets in a block, joins similar
+   ones by union-find, and emits only a spanning forest. The forests are then merged.
 4. Where a star of several blocks has not become one group, its outsiders are compared with all its members, in tiles.
 """
 
@@ -149,8 +149,10 @@ def _components(documents: DataFrame, stars: DataFrame, similarity: Similarity)
         rows = rows.repartition(parallelism(documents.sparkSession), "tile").sortWithinPartitions("tile")
         return rows.mapInArrow(partial(_verify_tiles, similarity=similarity), "doc_id long, component long")
 
-    alone = members.withColumn("component", F.col("doc_id"))
-    forests = verified(alone, "pivot", F.pmod("member", "blocks"))
+    # Each member of a large star sits in two half-size blocks, and so ties the groups found in them together.
+    half_blocks = F.when(F.col("blocks") > 1, 4 * F.col("blocks")).otherwise(1)
+    seats = F.array_distinct(F.array(*(F.pmod(F.xxhash64("pivot", "member", F.lit(n)), half_blocks) for n in (0, 1))))
+    forests = verified(members.withColumns({"component": F.col("doc_id"), "block": F.explode(seats)}), "pivot", "block")
     if (largest["blocks"] or 0) <= 1:
         return forests
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from polyloom.llm import near_duplicates
 from polyloom.llm.near_duplicates import Similarity, UnionFind, drop_near_duplicates, near_duplicate_groups
 from polyloom.llm.signatures import band_keys, super_min_hash
 from tests.llm import plain
@@ -75,6 +76,20 @@ def test_a_crowd_of_near_copies_in_many_blocks_loses_no_link(corpus):
     assert_same_rows(near_duplicate_groups(corpus(rows), Similarity(shingle_words=2, block_bytes=20_000)), expected)
 
 
+def test_a_crowd_that_is_one_group_needs_no_tiles(corpus, monkeypatch):
+    tiles, outsider_tiles = [], near_duplicates._outsider_tiles
+
+    def noted(*arguments):
+        tiles.append(outsider_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", noted)
+    crowd = corpus([f"{text('template', 300)} visit{number}" for number in range(400)])
+    groups = near_duplicate_groups(crowd, Similarity(block_bytes=100_000))
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 400)])
+    assert [rows.count() for rows in tiles] == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(corpus):
     rows = [*ODD_ROWS, (60, text("near", 200)), (61, text("near", 199))]
     documents = with_clashing_columns(corpus(rows).select("text", "doc_id"))
