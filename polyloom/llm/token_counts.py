@@ -15,7 +15,7 @@ from polyloom.llm.tokenizing import Encoder, Vocabulary
 from polyloom.plans.workspace import materialize
 
 # Suffix sums run within blocks of this many lengths, and then over one row per block.
-_BLOCK_LENGTHS = 4096
+_BLOCK_LENGTHS = 256
 
 
 def length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
