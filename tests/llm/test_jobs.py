@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import corpus_pipeline
+from polyloom.jobs.registry import equivalent_sql
 from polyloom.llm import jobs
 from polyloom.llm.tables import SCHEMAS
 from polyloom.sources.records import as_struct
@@ -55,6 +57,16 @@ def test_near_duplicates(spark, folder, rows):
     assert_same_rows(jobs.near_duplicates(spark, folder), plain.near_duplicate_groups(rows, 2))
 
 
+@pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.repeated_passages])
+def test_a_job_equals_its_sql(spark, sample_shop, tmp_path, job):
+    odd = [{"doc_id": -number, "text": text} for number, (_, text) in enumerate(ODD_ROWS, 1)]
+    result = job(spark, write_tables(tmp_path, documents=[*read_table(sample_shop, "documents"), *odd])).toArrow()
+    database = duckdb.connect().register("documents", pq.read_table(tmp_path / "documents.parquet"))
+    expected = database.sql(equivalent_sql(job))
+    assert result.column_names == expected.columns
+    assert_same_rows(result, expected.fetchall())
+
+
 def test_token_files(spark, folder, rows):
     ids = {doc_id: [*plain.token_ids(jobs.BYTE_TOKENIZER, text), 0] for doc_id, text in rows}
     starts = dict(zip(ids, accumulate(map(len, ids.values()), initial=0), strict=False))
