@@ -54,7 +54,34 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 
 
-def stored_lookup(rows: DataFrame, numbers_per_row: Column | int = 1) -> DataFrame:
+def stored_lookup(rows: DataFrame, numbers_per_row: Column | int) -> DataFrame:
     """Store a table that will be joined to texts. If it is small enough to broadcast, the texts are not shuffled."""
     stored, measured = materialize_measured(rows, numbers=F.sum(F.lit(numbers_per_row)))
     return F.broadcast(stored) if (measured["numbers"] or 0) <= BROADCAST_NUMBERS else stored
+
+
+class IdSet:
+    """The `doc_id`s of some rows, to choose documents by. A null id is in no set.
+
+    It is stored as one bit mask per 64 consecutive ids, so any choice among 64 million consecutive ids is within the
+    bound for a broadcast. Only a set with more masks than that makes the documents move.
+    """
+
+    def __init__(self, rows: DataFrame):
+        doc_id = F.col("doc_id").cast("long")
+        self._block = F.shiftright(doc_id, 6)
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+        self._masks = stored_lookup(rows.groupBy(self._block.alias("block")).agg(F.bit_or(self._bit).alias("mask")), 2)
+
+    def members(self, documents: DataFrame) -> DataFrame:
+        """The documents whose id is in the set."""
+        return self._join(documents, "left_semi")
+
+    def others(self, documents: DataFrame) -> DataFrame:
+        """The documents whose id is not in the set."""
+        return self._join(documents, "left_anti")
+
+    def _join(self, documents: DataFrame, how: str) -> DataFrame:
+        block, mask = (unused_name(documents) + name for name in self._masks.columns)
+        is_member = (self._block == F.col(block)) & (self._bit.bitwiseAND(F.col(mask)) != 0)
+        return documents.join(self._masks.toDF(block, mask), is_member, how)

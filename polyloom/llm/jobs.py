@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
-from polyloom.llm.corpus import stored_lookup
+from polyloom.llm.corpus import IdSet
 from polyloom.llm.decontamination import find_benchmark_items
 from polyloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from polyloom.llm.packing import cut_pieces, pack_pieces
@@ -82,8 +82,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by its likeness to those labelled as good."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
-    good = training_labels(spark, data_dir, "quality").where(F.col("label") == 1).select("doc_id")
-    trusted = documents.join(stored_lookup(good), "doc_id", "left_semi")
+    trusted = IdSet(training_labels(spark, data_dir, "quality").where(F.col("label") == 1)).members(documents)
     return judge_quality(documents, fit_log_ratios(trusted, documents)).drop("text")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
 from polyloom.llm.arrays import list_array, mix, reduce_rows, rows_of, run_bounds, struct_array
-from polyloom.llm.corpus import per_text, stored_lookup, text_slices, unused_name, whole_text
+from polyloom.llm.corpus import IdSet, per_text, text_slices, whole_text
 from polyloom.llm.signatures import band_keys, shingle_sets, super_min_hash
 from polyloom.operators.graph.communities import connected_components
 from polyloom.plans.skew import attach, explode_range, with_group_totals
@@ -76,12 +76,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the least id of every group, with all its columns. Of a repeated row, one stays."""
     groups = near_duplicate_groups(documents, similarity).where(F.col("doc_id").isNotNull())
-    verdicts = groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
-    repeated = unused_name(documents)
-    verdicts = stored_lookup(verdicts.select("doc_id", F.col("kept").alias(repeated)), 2)
-    single = documents.join(verdicts, "doc_id", "left_anti")
-    several = documents.join(verdicts.where(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.union(several).to(documents.schema)
+    affected = materialize(groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    repeated = IdSet(affected.where("kept")).members(documents)
+    return IdSet(affected).others(documents).union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 class UnionFind:
@@ -135,7 +132,7 @@ def _stars(sketches: DataFrame) -> DataFrame:
 def _components(documents: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of every `doc_id` that has a confirmed link within a star."""
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = texts.join(stored_lookup(stars.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
+    texts = IdSet(stars).members(texts).distinct()
     weight = F.octet_length("text") + _MEMBER_BYTES
     texts = materialize(texts.withColumns({"weight": weight, "member": F.xxhash64("doc_id", "text")}))
     blocks = F.ceil(F.sum("weight") / similarity.block_bytes)

@@ -33,7 +33,7 @@ from polyloom.llm.arrays import (
     run_bounds,
     struct_array,
 )
-from polyloom.llm.corpus import per_text, stored_lookup, text_slices, unused_name, whole_text, with_fields
+from polyloom.llm.corpus import IdSet, per_text, stored_lookup, text_slices, unused_name, whole_text, with_fields
 from polyloom.llm.words import Words, gram_hashes
 from polyloom.plans.workspace import materialize
 from polyloom.session import parallelism
@@ -82,13 +82,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, minimiser_w
 
     span = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     gathered = repeats.groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans"))
-    merged = gathered.withColumn("spans", F.arrow_udf(_merged, _SPANS)("spans"))
-    name = unused_name(documents)
-    lookup = stored_lookup(merged, 2 + 2 * F.size("spans")).select(F.struct("*").alias(name))
+    return _remove_spans(documents, gathered.withColumn("spans", F.arrow_udf(_merged, _SPANS)("spans")))
+
+
+def _remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cut each version's `spans` out of it. If they are too many to broadcast, only the texts that have some move."""
+    spans = stored_lookup(spans, 2 + 2 * F.size("spans"))
+    name, touched = unused_name(documents), IdSet(spans)
     same_text = (F.col("doc_id") == F.col(name)["doc_id"]) & (F.xxhash64(whole_text()) == F.col(name)["version"])
+    rows = touched.members(documents).join(spans.select(F.struct("*").alias(name)), same_text, "left")
+    rows = rows.union(touched.others(documents).withColumn(name, F.lit(None)))
     removed = F.coalesce(F.col(name)["spans"], F.array())
     cut = per_text(_cut, "text string, n_words long, n_removed long", removed, F.col("text").isNull())
-    return with_fields(documents.join(lookup, same_text, "left"), cut).withColumn("removed", removed).drop(name)
+    return with_fields(rows, cut).withColumn("removed", removed).drop(name)
 
 
 def _plan_routing(texts: DataFrame, window: int, minimiser_words: int) -> _Routing:
