@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import ColumnOrName, as_column, named
 from polyloom.functions.numeric import finite, is_finite
 from polyloom.functions.temporal import Duration, micros
-from polyloom.plans.ordered import KeyedOrder, running_max, running_sum
+from polyloom.plans.ordered import SLICE, KeyedOrder, running_sum
 from polyloom.plans.skew import attach
 from polyloom.plans.workspace import materialize
 
 _SKETCH_ENTRIES_LOG2 = 14
+# In microseconds, about 146,000 years ago.
+_BEFORE_ALL_EVENTS = -(1 << 62)
 
 
 def percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
@@ -121,7 +124,8 @@ def funnel(
     """How many users pass the `steps` in order, at strictly increasing times, within a period of the first.
 
     For each step, a running maximum gives the latest start of any chain that has come this far. The latest start
-    leaves the most time, so no combinations of events are formed.
+    leaves the most time, so no combinations of events are formed. A very active user's events are cut into slices,
+    which are read once and side by side; chains that cross a cut are then followed through one summary per slice.
     """
     numbers = F.array(*(F.when(F.col(kind) == name, number) for number, name in enumerate(steps, 1)))
     rows = (
@@ -131,15 +135,9 @@ def funnel(
     )
     # At equal times later steps come first, so they cannot continue a chain of that same moment.
     order = KeyedOrder.fit(rows, [user], ["at", -F.col("step")])
-    rows = order.prepared(rows.distinct()).withColumn("start_1", F.when(F.col("step") == 1, F.col("at")))
-    for number in range(2, len(steps) + 1):
-        start = f"start_{number}"
-        rows = order.running(rows, **{start: running_max(f"start_{number - 1}")})
-        continues = (F.col("step") == number) & (F.col("at") - F.col(start) <= micros(within))
-        rows = rows.withColumn(start, F.when(continues, F.col(start)))
-
-    in_chain = F.coalesce(*(f"start_{number}" for number in range(1, len(steps) + 1))).isNotNull()
-    furthest = rows.where(in_chain).groupBy(user).agg(F.max("step").alias("step"))
+    slices = _funnel_slices(rows.distinct(), order, len(steps), micros(within))
+    across_cuts = _furthest_across_cuts(F.sort_array(F.collect_list("summary")), len(steps))
+    furthest = slices.groupBy(user).agg(F.greatest(F.max("step"), across_cuts).alias("step"))
     reached = F.array(*(F.count_if(F.col("step") > passed) for passed in range(len(steps))))
     totals = furthest.agg(reached.alias("users")).select("users", F.posexplode("users").alias("place", "user_count"))
     return totals.select(
@@ -150,6 +148,57 @@ def funnel(
     )
 
 
+def _funnel_slices(rows: DataFrame, order: KeyedOrder, n_steps: int, period: int) -> DataFrame:
+    """Per slice, the furthest `step` of the chains that start in it and, if its user is cut, a `summary`.
+
+    A chain that took its first n steps in earlier slices has the start `_BEFORE_ALL_EVENTS` - n as a placeholder.
+    The summary has the latest of the `starts` at each step, and the `crossings`: how late a chain that comes in with
+    `taken` steps must have started in order to reach a further `step` in time.
+    """
+    numbers, step, needed_start = range(1, n_steps + 1), F.col("step"), F.col("at") - period
+    so_far = order.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = order.sliced(rows).withColumn("start", F.when(step == 1, F.col("at")))
+    for taken in numbers[:-1]:
+        latest = F.max(F.when(step == taken, F.col("start"))).over(so_far)
+        inherited = F.coalesce(latest, F.lit(_BEFORE_ALL_EVENTS - taken))
+        rows = rows.withColumn("start", F.when(step == taken + 1, inherited).otherwise(F.col("start")))
+
+    def latest_start(number: int) -> Column:
+        return F.max(F.when(step == number, F.col("start")).otherwise(_BEFORE_ALL_EVENTS - number))
+
+    def crossing(taken: int, number: int) -> Column:
+        needed = F.min(F.when((step == number) & (F.col("start") == _BEFORE_ALL_EVENTS - taken), needed_start))
+        return F.struct(*named(taken=F.lit(taken), step=F.lit(number), needed_start=needed))
+
+    crossings = F.array(*(crossing(*pair) for pair in combinations(numbers, 2)))
+    crossings = crossings.cast("array<struct<taken int, step int, needed_start long>>")
+    summary = F.struct(SLICE, *named(starts=F.array(*map(latest_start, numbers)), crossings=crossings))
+    return rows.groupBy(*order.keys, SLICE).agg(
+        F.max(F.when(F.col("start") >= needed_start, step)).alias("step"),
+        F.when(F.col(SLICE).isNotNull(), summary).alias("summary"),
+    )
+
+
+def _furthest_across_cuts(summaries: Column, n_steps: int) -> Column:
+    """Follow one user's summaries in order. Their number depends on the cluster's size, not on the data."""
+
+    def advance(state: Column, summary: Column) -> Column:
+        def carried(taken: Column) -> Column:
+            return F.get(state["starts"], taken.cast("int") - 1)
+
+        def in_time(crossing: Column) -> Column:
+            return F.when(carried(crossing["taken"]) >= crossing["needed_start"], crossing["step"])
+
+        def filled_in(start: Column) -> Column:
+            return F.when(start < _BEFORE_ALL_EVENTS, carried(_BEFORE_ALL_EVENTS - start)).otherwise(start)
+
+        step = F.greatest(state["step"], F.array_max(F.transform(summary["crossings"], in_time)))
+        return F.struct(*named(step=step, starts=F.transform(summary["starts"], filled_in)))
+
+    nothing = F.struct(*named(step=F.lit(0), starts=F.array_repeat(F.lit(None).cast("long"), n_steps)))
+    return F.aggregate(summaries, nothing, advance)["step"]
+
+
 def _percentiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     ranked = KeyedOrder.fit(counts, keys, ["value"]).running(counts, reached=running_sum("count"))
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("value_count"))

@@ -54,3 +54,26 @@ def test_funnel_chains_may_start_late_need_rising_times_and_may_repeat_a_step(fr
     rows = frame("user string, kind string, ts timestamp", *events)
     reached = statistics.funnel(rows, "user", "ts", "kind", ["view", "buy", "view"], "24 hours")
     assert_same_rows(reached, [(1, "view", 3, 1.0), (2, "buy", 2, 2 / 3), (3, "view", 1, 1 / 3)])
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+@pytest.mark.parametrize(("steps", "hours"), [("a", 1), ("abcd", 500), ("abab", 900), ("abcdab", 1500)])
+def test_funnel_chains_continue_across_the_slices_of_very_active_users(frame, steps, hours):
+    rng = random.Random(hours)
+    kinds = [*steps, *steps[-1] * 600]
+    histories = [sorted((rng.randrange(2000), rng.choice(kinds)) for _ in range(1500)) for _ in range(6)]
+
+    def steps_from(start, history):
+        taken, last = 1, start
+        for hour, kind in history:
+            if last < hour <= start + hours and steps[taken : taken + 1] == kind:
+                taken, last = taken + 1, hour
+        return taken
+
+    furthest = [max((steps_from(h, seen) for h, kind in seen if kind == steps[0]), default=0) for seen in histories]
+    began = utc("1969-12-01")
+    events = [(user, kind, began + timedelta(hours=h)) for user, seen in enumerate(histories) for h, kind in seen]
+    rows = frame("user int, kind string, ts timestamp", *events)
+    reached = statistics.funnel(rows, "user", "ts", "kind", list(steps), f"{hours} hours")
+    expected = [(number, sum(step >= number for step in furthest)) for number in range(1, len(steps) + 1)]
+    assert_same_rows(reached.select("step_no", "user_count"), expected)
