@@ -23,7 +23,7 @@ from polyloom.llm.arrays import binary_array, bounds_of, ranges, reduce_rows
 MEMO_WORDS = 750_000
 MEMO_IDS = 8_000_000
 
-# The normalizers and pre-tokenizers that always start afresh at the places found by `_word_bounds`.
+# The normalizers and pre-tokenizers that always start afresh at the places found by `word_bounds`.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
@@ -71,13 +71,15 @@ class Encoder:
         entries, bounds = self._look_up(texts)
         return reduce_rows(self._bounds[entries + 1] - self._bounds[entries], bounds)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and the bounds of each text's ids."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id` if there is one, and the bounds of each text's ids."""
         entries, bounds = self._look_up(texts)
         starts = self._bounds[entries]
         sizes = self._bounds[entries + 1] - starts
-        lengths = reduce_rows(sizes, bounds)
-        return np.insert(self._ids[ranges(starts, sizes)], np.cumsum(lengths), end_id), bounds_of(lengths + 1)
+        ids, lengths = self._ids[ranges(starts, sizes)], reduce_rows(sizes, bounds)
+        if end_id is None:
+            return ids, bounds_of(lengths)
+        return np.insert(ids, np.cumsum(lengths), end_id), bounds_of(lengths + 1)
 
     def _forget(self) -> None:
         self._entries: dict[bytes, int] = {}
@@ -89,7 +91,7 @@ class Encoder:
             self._forget()
         encoded = texts.cast(pa.large_binary()).to_pylist()
         data, text_bounds = b"".join(encoded), bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        cuts = _word_bounds(data, text_bounds) if self._wordwise else np.unique(text_bounds)
+        cuts = word_bounds(data, text_bounds) if self._wordwise else np.unique(text_bounds)
         words = binary_array(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64, len(distinct))
@@ -112,7 +114,7 @@ class Encoder:
         return entries
 
 
-def _word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+def word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Where texts begin and end, where white space begins, and where a closing mark follows a letter."""
 
     def among(characters: str) -> np.ndarray:
@@ -132,5 +134,5 @@ def _word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
 def _is_one_word(added_token: dict) -> bool:
     """Whether an added token is never cut, and is recognised whatever stands beside it."""
     content = added_token["content"].encode()
-    uncut = len(_word_bounds(b"a" + content + b".", np.zeros(0, np.int64))) == 0
+    uncut = len(word_bounds(b"a" + content + b".", np.zeros(0, np.int64))) == 0
     return uncut and not any(added_token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
