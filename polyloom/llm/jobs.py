@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder with the tables `documents`, `labels` and `benchmark`.
+"""The corpus operators as jobs on a folder with the tables `documents`, `labels`, `benchmark` and `embeddings`.
 
 Each job applies one operator to all documents and returns a compact report, with digests in place of texts and ids.
 """
@@ -9,19 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
+from polyloom.llm.bpe import decode_documents, encode_documents
 from polyloom.llm.corpus import IdSet
 from polyloom.llm.decontamination import find_benchmark_items
+from polyloom.llm.filter_audit import FilterAudit, standard_filters
 from polyloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from polyloom.llm.packing import cut_pieces, pack_pieces
 from polyloom.llm.quality_classifier import QualityClassifier
 from polyloom.llm.quality_rules import fit_log_ratios, judge_quality
 from polyloom.llm.secret_scan import PATTERNS, scan_secrets
 from polyloom.llm.substrings import remove_repeated_passages
-from polyloom.llm.tables import held_out, load, training_labels
+from polyloom.llm.tables import document_stream, held_out, load, training_labels
 from polyloom.llm.token_counts import length_histogram
 from polyloom.llm.token_files import read_token_files, write_token_files
 from polyloom.llm.tokenizing import Vocabulary
 from polyloom.llm.toxicity import ToxicityClassifier
+from polyloom.llm.whitening import Whitening
 from polyloom.plans.workspace import fresh_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -116,6 +119,35 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents, shared passages only once, decode them again, and report digests of ids and texts."""
+    vocabulary = Vocabulary.load(WORD_TOKENIZER, tokenizer_dir)
+    decoded = decode_documents(encode_documents(load(spark, data_dir, "documents"), vocabulary), vocabulary)
+    digests = named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2("decoded", 256))
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 4) -> DataFrame:
+    """Report per language what five filters remove in every order. With the same `output`, only new files are read."""
+    audit = FilterAudit(spark, output or fresh_path(spark, "filter_audit"), standard_filters())
+    documents, stored_bytes = document_stream(spark, data_dir, batches)
+    audit.follow(documents, "lang", load(spark, data_dir, "labels"), stored_bytes)
+    return audit.report()
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Give every embedding its whitened value on each leading component, with figures on the quality of the fit."""
+    embeddings = load(spark, data_dir, "embeddings")
+    whitening = Whitening.fit(embeddings, components)
+    values = whitening.transform(embeddings).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        *named(component=F.col("pos") + 1, n=F.lit(whitening.n).cast("long"), deviation=F.col("deviation")),
+        *named(whitened=F.col("col"), explained=F.lit(whitening.explained()).cast("array<double>")[F.col("pos")]),
+        F.lit(whitening.identity_error()).alias("identity_error"),
+    )
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import holds
 from polyloom.plans.skew import spread
 from polyloom.session import configure
-from polyloom.sources.filesystem import join_path
+from polyloom.sources.filesystem import Folder, join_path
+from polyloom.streaming.runner import Pacing, read_stream
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 FOLDS = 5
 
@@ -24,6 +28,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(rows) if table == "documents" else rows
 
 
+def document_stream(spark: SparkSession, data_dir: str, batches: int) -> tuple[DataFrame, int]:
+    """The documents as a stream that brings their present files in about `batches` parts, and their stored bytes."""
+    path, schema = join_path(data_dir, "documents.parquet"), SCHEMAS["documents"]
+    files = len(configure(spark).read.schema(schema).parquet(path).inputFiles())
+    return read_stream(spark, path, schema, Pacing(math.ceil(files / batches))), Folder(spark, path).size("")
+
+
 def held_out() -> Column:
     """Whether a row belongs to the fold whose labels no model sees. A row without an id does not."""
     return holds(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0)

@@ -6,7 +6,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
-import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +21,7 @@ from polyloom.sources.records import as_struct
 from tests.llm import plain
 from tests.llm.texts import ODD_ROWS, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.shops import read_table
+from tests.support.shops import read_table, run_duckdb
 
 
 @pytest.fixture(scope="module")
@@ -57,14 +57,14 @@ def test_near_duplicates(spark, folder, rows):
     assert_same_rows(jobs.near_duplicates(spark, folder), plain.near_duplicate_groups(rows, 2))
 
 
-@pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.repeated_passages])
+@pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.repeated_passages, jobs.filter_interactions])
 def test_a_job_equals_its_sql(spark, sample_shop, tmp_path, job):
     odd = [{"doc_id": -number, "text": text} for number, (_, text) in enumerate(ODD_ROWS, 1)]
-    result = job(spark, write_tables(tmp_path, documents=[*read_table(sample_shop, "documents"), *odd])).toArrow()
-    database = duckdb.connect().register("documents", pq.read_table(tmp_path / "documents.parquet"))
-    expected = database.sql(equivalent_sql(job))
-    assert result.column_names == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    documents, labels = [*read_table(sample_shop, "documents"), *odd], read_table(sample_shop, "labels")
+    result = job(spark, write_tables(tmp_path, documents=documents, labels=labels)).toArrow()
+    expected = run_duckdb(tmp_path, equivalent_sql(job))
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)
 
 
 def test_token_files(spark, folder, rows):
@@ -143,6 +143,36 @@ def test_packed_sequences(spark, folder, rows):
     assert plain.assert_valid_packing(pieces, 4096) <= math.ceil(sum(piece.length for piece in pieces) / 4096) + 1
 
 
+def test_token_round_trip(spark, folder, rows):
+    expected = []
+    for doc_id, text in rows:
+        ids = plain.token_ids(jobs.WORD_TOKENIZER, text)
+        decoded = plain.tokenizer(jobs.WORD_TOKENIZER).decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), hashlib.sha256(plain.packed(ids)).hexdigest(), sha256(decoded)))
+    assert_same_rows(jobs.token_round_trip(spark, folder), expected)
+
+
+def test_whitened_embeddings(spark, folder):
+    table = sorted(read_table(folder, "embeddings"), key=lambda row: row["vec_id"])
+    on_grid = np.floor(256 * np.array([row["embedding"] for row in table])).astype(np.int64)
+    fitted = np.unique(on_grid, axis=0)
+    variances, directions = (part[..., :-5:-1] for part in np.linalg.eigh(np.cov(fitted.T, bias=True)))
+    expected = (on_grid - fitted.mean(axis=0)) @ directions / variances**0.5
+
+    result = jobs.whitened_embeddings(spark, folder).orderBy("vec_id", "component").toArrow()
+    found = {name: result[name].to_numpy().reshape(-1, 4) for name in result.column_names}
+    assert (found["component"] == [1, 2, 3, 4]).all() and (found["n"] == len(fitted)).all()
+    assert (found["deviation"].T == ((len(fitted) * on_grid - fitted.sum(axis=0)) ** 2).sum(axis=1)).all()
+    assert found["whitened"] == pytest.approx(expected * np.sign(expected[0] * found["whitened"][0]), abs=1e-9)
+    assert found["explained"][0] == pytest.approx(variances / fitted.var(axis=0).sum())
+    assert found["identity_error"].max() < 1e-12
+
+
+@pytest.mark.parametrize("job", [jobs.token_round_trip, jobs.filter_interactions, jobs.whitened_embeddings])
+def test_a_job_gives_no_rows_for_empty_tables(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path)).collect() == []
+
+
 def test_every_stage_of_the_pipeline_takes_effect_and_keeps_the_columns(spark, folder, frame, tmp_path):
     odd = [(None if doc_id is None else doc_id + 1000, text, None, None, None) for doc_id, text in ODD_ROWS]
     # The password is made up for the test.
