@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from typing import Any
 
@@ -21,7 +22,8 @@ class Export:
     """A folder that holds exactly the current rows. `layout` is passed on to `write_files`.
 
     Nothing is overwritten. New rows are written completely before they take the place of the old ones, and those stay
-    readable in the neighbouring folder `_replaced`. An export has one writer at a time.
+    readable in the neighbouring folder `_replaced`. If any step fails, the old rows return to their place. An export
+    has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **layout: Any):
@@ -37,13 +39,16 @@ class Export:
             return write_files(rows, self.path, self._format, **self._layout)
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft, kept = f"_draft-{stamp}", f"{REPLACED}/{self._name}-{stamp}"
-        try:
+        with ExitStack() as cleanup, ExitStack() as undo:
+            cleanup.callback(self._parent.remove, draft)
             written = write_files(rows, self._parent.path(draft), self._format, **self._layout)
             for part in [""] if partitions is None else [f"/{partition}" for partition in partitions]:
-                self._move(self._name + part, kept + part)
-                self._move(draft + part, self._name + part)
-        finally:
-            self._parent.remove(draft)
+                for name, new_name in ((self._name + part, kept + part), (draft + part, self._name + part)):
+                    if self._parent.exists(name):
+                        self._parent.create(posixpath.dirname(new_name))
+                        self._parent.rename(name, new_name)
+                        undo.callback(self._parent.rename, new_name, name)
+            undo.pop_all()
         self.replaced_path = self._parent.path(kept)
         return written
 
@@ -54,8 +59,3 @@ class Export:
         if schema is None:
             return source.load(self.path)
         return source.schema(schema).load(self.path).select(*as_struct(schema).names)
-
-    def _move(self, name: str, new_name: str) -> None:
-        if self._parent.exists(name):
-            self._parent.create(posixpath.dirname(new_name))
-            self._parent.rename(name, new_name)

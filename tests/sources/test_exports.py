@@ -1,9 +1,12 @@
 """Plain output folders that later runs replace."""
 
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
 from polyloom.sources.exports import Export
+from polyloom.sources.filesystem import Folder
 from tests.support.compare import assert_same_rows
 
 SCHEMA = "value int, part string"
@@ -31,3 +34,18 @@ def test_a_failed_write_leaves_the_export_as_it_was(export):
     with pytest.raises(Exception, match="broken"):
         export.replace(export.read().withColumn("value", F.raise_error("broken").cast("int")))
     assert export.read().count() == 3
+
+
+@pytest.mark.parametrize(("partitions", "failing_move"), [(None, 2), (["part=a", "part=b"], 4)])
+def test_a_failed_move_puts_the_old_rows_back(export, frame, monkeypatch, partitions, failing_move):
+    moves, rename = count(1), Folder.rename
+
+    def unreliable(folder, *names):
+        if next(moves) == failing_move:
+            raise OSError("simulated fault")
+        rename(folder, *names)
+
+    monkeypatch.setattr(Folder, "rename", unreliable)
+    with pytest.raises(OSError, match="simulated fault"):
+        export.replace(frame(SCHEMA, (8, "a"), (9, "b")), partitions)
+    assert_same_rows(export.read(), [(1, "a"), (2, "b"), (3, "c")])
