@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.functions.numeric import sum_or_zero
 from polyloom.functions.temporal import EXACT_TIMES
 from polyloom.functions.text import matches_glob
 from polyloom.plans.workspace import materialize, materialize_measured
+from polyloom.session import parallelism
 from polyloom.sources.filesystem import Folder, list_from_task, load_from_task, save_from_task
-from polyloom.sources.records import Schema
+from polyloom.sources.records import Schema, from_records
 
 _CSV_DIALECT = {
     "header": "true",
@@ -31,6 +34,7 @@ _READ_OPTIONS = {
 }
 _FORMAT_OF_EXTENSION = {"csv": "csv", "json": "json", "jsonl": "json", "xml": "xml", "parquet": "parquet", "orc": "orc"}
 _OBJECT_BYTES_PER_TASK = 64 << 20
+_ENTRY_SCHEMA = "object_key string, last_modified timestamp, size_bytes bigint"
 
 
 def format_of(path: str) -> str:
@@ -87,26 +91,31 @@ def write_files(
 def read_objects(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """The files under a folder whose name matches, as `object_key`, `last_modified`, `size_bytes` and `content`.
 
-    Unlike Spark's readers, this includes empty files and names that start with "_" or ".". Subfolders are listed by
-    the tasks. Without `content` in the final projection no file is opened.
+    Unlike Spark's readers, this includes empty files and names that start with "_" or ".". The tasks list the tree
+    level by level, each some of its folders. Without `content` in the final projection no file is opened.
     """
 
-    def with_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch
-            for folder in batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist():
-                yield from list_from_task(folder, recursive=True).cast(batch.schema).to_batches()
+            for folder in batch["object_key"].to_pylist():
+                yield from list_from_task(folder)
 
     def load(keys: pa.Array) -> pa.Array:
         return pa.array(map(load_from_task, keys.to_pylist()), pa.binary())
 
-    top = list_from_task(Folder(spark, path).uri, recursive=False)
-    entries = spark.createDataFrame(top)
-    if top["size_bytes"].null_count:
-        entries = entries.mapInArrow(with_subfolders, entries.schema)
-    wanted = F.col("size_bytes").isNotNull() & matches_glob(F.substring_index("object_key", "/", -1), glob)
-    files, measured = materialize_measured(entries.where(wanted), size=F.sum("size_bytes"))
-    tasks = max(spark.sparkContext.defaultParallelism, (measured["size"] or 0) // _OBJECT_BYTES_PER_TASK)
+    is_folder = F.col("size_bytes").isNull()
+    wanted = matches_glob(F.substring_index("object_key", "/", -1), glob)
+    folders, n_folders = from_records(spark, [(Folder(spark, path).uri,)], "object_key string"), 1
+    levels, size = [], 0
+    while n_folders:
+        entries = folders.repartition(min(n_folders, parallelism(spark))).mapInArrow(children, _ENTRY_SCHEMA)
+        measures = {"folders": F.count_if(is_folder), "size": sum_or_zero("size_bytes")}
+        entries, measured = materialize_measured(entries.where(is_folder | wanted), **measures)
+        folders, n_folders = entries.where(is_folder), measured["folders"]
+        levels.append(entries.where(~is_folder))
+        size += measured["size"]
+    files = reduce(DataFrame.union, levels)
+    tasks = max(spark.sparkContext.defaultParallelism, size // _OBJECT_BYTES_PER_TASK)
     # Known not to be null, the content is not loaded a second time for a filter on that.
     content = F.coalesce(F.arrow_udf(load, "binary")("object_key"), F.lit(b""))
     return files.repartition(tasks).withColumn("content", content)

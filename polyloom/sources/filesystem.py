@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_ENTRIES_AT_ONCE = 10_000
+_ENTRY = pyarrow.schema(
+    {"object_key": pyarrow.string(), "last_modified": pyarrow.timestamp("us", "UTC"), "size_bytes": pyarrow.int64()}
+)
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -73,6 +80,12 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def remember(self, name: str, text: str) -> str:
+        """The content of a small text file, which is created with `text` if it is absent."""
+        if not self.exists(name):
+            self.write_text(name, text)
+        return self.read_text(name)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.exists(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
@@ -95,18 +108,21 @@ def task_files(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def list_from_task(folder_uri: str, recursive: bool) -> pyarrow.Table:
-    """The URI, time and size of the entries of a folder. A subfolder has no size."""
+def list_from_task(folder_uri: str) -> Iterator[pyarrow.RecordBatch]:
+    """The URI, time and size of the entries of a folder, a bounded number at a time. A subfolder has no size.
+
+    A mounted folder is read entry by entry. Arrow's clients for other stores hand over one folder's names at once.
+    """
     files, folder = task_files(folder_uri)
-    entries = files.get_file_info(pyarrow.fs.FileSelector(folder, recursive=recursive))
-    uris = [folder_uri + entry.path.removeprefix(folder) for entry in entries]
-    return pyarrow.table(
-        {
-            "object_key": pyarrow.array(uris, pyarrow.string()),
-            "last_modified": pyarrow.array([entry.mtime for entry in entries], pyarrow.timestamp("us", "UTC")),
-            "size_bytes": pyarrow.array([entry.size if entry.is_file else None for entry in entries], pyarrow.int64()),
-        }
-    )
+    if isinstance(files, pyarrow.fs.LocalFileSystem):
+        entries = (files.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = iter(files.get_file_info(pyarrow.fs.FileSelector(folder)))
+    present = (entry for entry in entries if entry.is_file or entry.type == pyarrow.fs.FileType.Directory)
+    while some := list(islice(present, _ENTRIES_AT_ONCE)):
+        uris = [join_path(folder_uri, entry.base_name) for entry in some]
+        sizes = [entry.size if entry.is_file else None for entry in some]
+        yield pyarrow.record_batch([uris, [entry.mtime for entry in some], sizes], schema=_ENTRY)
 
 
 def load_from_task(uri: str) -> bytes:

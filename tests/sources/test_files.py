@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from polyloom.sources import filesystem
 from polyloom.sources.files import format_of, read_files, read_objects, write_files, write_objects
 from polyloom.sources.jdbc import SqlDatabase
 from tests.support.compare import assert_same_rows, utc
@@ -78,3 +79,10 @@ def test_a_database_is_read_in_ranges_that_miss_no_row(spark, frame, tmp_path):
     read_back = database.read(spark, "SELECT * FROM samples", split_by="id")
     assert read_back.rdd.getNumPartitions() == database.connections
     assert_same_rows(read_back, rows)
+
+
+def test_a_large_folder_is_listed_in_bounded_portions(tmp_path, monkeypatch):
+    for number in range(25):
+        (tmp_path / f"{number}.txt").write_text("x")
+    monkeypatch.setattr(filesystem, "_ENTRIES_AT_ONCE", 10)
+    assert [len(batch) for batch in filesystem.list_from_task(f"file:{tmp_path}")] == [10, 10, 5]
