@@ -26,7 +26,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark, self.name, self.location = spark, name, location
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(location)}")
 
     def create_table(
         self, name: str, schema: Schema, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
@@ -41,42 +41,39 @@ class Database:
         """
         if table.partitions(more_pieces_than=1):
             raise ValueError("only a compacted Parquet table can be published")
-        target = f"{_identifier(self.name)}.{_identifier(name)}"
-        catalog = self.spark.catalog
-        if catalog.tableExists(target) and catalog.getTable(target).tableType != "EXTERNAL":
-            raise ValueError(f"{target} exists and is not an external table")
+        target = f"{identifier(self.name)}.{identifier(name)}"
         pieces = table.pieces()
-        partitioned = ", ".join(map(_identifier, table.partition_by))
+        partitioned = ", ".join(map(identifier, table.partition_by))
         location = table.folder.path(pieces[0].write if pieces and not partitioned else "_no_rows")
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        unpublish(self.spark, target)
         self.spark.sql(
             f"CREATE TABLE {target} ({table.read().schema.toDDL()}) USING parquet "
-            f"{f'PARTITIONED BY ({partitioned})' if partitioned else ''} LOCATION {_literal(location)}"
+            f"{f'PARTITIONED BY ({partitioned})' if partitioned else ''} LOCATION {literal(location)}"
         )
         if partitioned and pieces:
-            places = (f"{_partition_spec(p.partition)} LOCATION {_literal(table.folder.path(*p))}" for p in pieces)
+            places = (f"{_partition_spec(p.partition)} LOCATION {literal(table.folder.path(*p))}" for p in pieces)
             self.spark.sql(f"ALTER TABLE {target} ADD {' '.join(places)}")
 
 
 class LoadArea:
     """A database in Spark's catalog that one run fills anew, in the empty folder `location`.
 
-    Every table is pointed at that folder before it is touched, so truncating and dropping can only remove what this
-    run has loaded. The files of earlier runs stay where they are.
+    Every table and partition is pointed at that folder before it is touched, so truncating and dropping can only remove
+    what this run has loaded. The files of earlier runs stay where they are.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        self.spark, self.name, self.location = spark, _identifier(name), Folder(spark, location).create_empty()
+        self.spark, self.name, self.location = spark, identifier(name), Folder(spark, location).create_empty()
         self._own: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_literal(self.location)}")
-        spark.sql(f"ALTER DATABASE {self.name} SET LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {literal(self.location)}")
+        spark.sql(f"ALTER DATABASE {self.name} SET LOCATION {literal(self.location)}")
 
     def create_table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> None:
-        """Start an empty Parquet table. A partitioned one is external: it cannot be truncated and outlives a drop."""
+        """Start an empty Parquet table."""
         self.drop_table(name)
         statement = f"CREATE TABLE {self._qualified(name)} ({as_struct(schema).toNullable().toDDL()}) USING parquet"
         if partition_by:
-            statement += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))}) LOCATION {self._folder(name)}"
+            statement += f" PARTITIONED BY ({', '.join(map(identifier, partition_by))})"
         self.spark.sql(statement)
         self._own.add(name)
 
@@ -99,7 +96,9 @@ class LoadArea:
         catalog, target = self.spark.catalog, self._qualified(name)
         if name not in self._own and catalog.tableExists(target) and catalog.getTable(target).tableType == "MANAGED":
             if any(column.isPartition for column in catalog.listColumns(target)):
-                raise ValueError(f"dropping {target} would remove files that this run did not write")
+                for (partition,) in self.spark.sql(f"SHOW PARTITIONS {target}").collect():
+                    place = self._folder(f"{name}/{partition}")
+                    self.spark.sql(f"ALTER TABLE {target} {_partition_spec(partition)} SET LOCATION {place}")
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION {self._folder(name)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {target}")
         self._own.discard(name)
@@ -116,10 +115,18 @@ class LoadArea:
         return from_records(self.spark, columns, _DESCRIPTION)
 
     def _qualified(self, name: str) -> str:
-        return f"{self.name}.{_identifier(name)}"
+        return f"{self.name}.{identifier(name)}"
 
     def _folder(self, name: str) -> str:
-        return _literal(join_path(self.location, name))
+        return literal(join_path(self.location, name))
+
+
+def unpublish(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog, which leaves its files. An absent one is no error."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
 
 
 def run_sql(
@@ -133,26 +140,28 @@ def run_sql(
 
 def create_routine(spark: SparkSession, name: str, parameters: str, query: str, **views: DataFrame) -> None:
     """Make a query callable from SQL as a table function. `parameters` is their DDL, such as "wanted STRING"."""
-    statement = f"CREATE OR REPLACE TEMPORARY FUNCTION {_identifier(name)}({parameters}) RETURNS TABLE RETURN {query}"
+    statement = f"CREATE OR REPLACE TEMPORARY FUNCTION {identifier(name)}({parameters}) RETURNS TABLE RETURN {query}"
     run_sql(spark, statement, {}, **views)
 
 
 def call_routine(spark: SparkSession, name: str, *arguments: Any) -> DataFrame:
     """The rows of a routine for bound arguments."""
-    return run_sql(spark, f"SELECT * FROM {_identifier(name)}({', '.join('?' * len(arguments))})", arguments)
+    return run_sql(spark, f"SELECT * FROM {identifier(name)}({', '.join('?' * len(arguments))})", arguments)
 
 
 def _partition_spec(partition: str) -> str:
     values = (
-        f"{_identifier(column)} = {'NULL' if value == _NULL_PARTITION else _literal(value)}"
+        f"{identifier(column)} = {'NULL' if value == _NULL_PARTITION else literal(value)}"
         for column, value in partition_values(partition).items()
     )
     return f"PARTITION ({', '.join(values)})"
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """A name, quoted for SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A text, quoted for SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -22,7 +22,7 @@ def as_struct(schema: Schema) -> StructType:
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in as_struct(schema))
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def from_records(spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: Schema) -> DataFrame:

@@ -113,14 +113,23 @@ def test_a_load_area_never_removes_files_that_it_did_not_write(spark, frame, tmp
     area = LoadArea(spark, "load_test", str(tmp_path / "now"))
     with pytest.raises(ValueError, match="this run"):
         area.truncate_table("flat")
-    with pytest.raises(ValueError, match="this run"):
-        area.drop_table("parted")
     area.drop_table("flat")
     area.drop_table("absent")
     assert {row.table_name for row in area.describe().collect()} == {"parted"}
+    area.drop_table("parted")
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
+def test_a_partitioned_table_of_this_run_is_truncated_and_dropped_with_its_rows(spark, frame, tmp_path):
+    area = LoadArea(spark, "parted_test", str(tmp_path))
+    area.create_table("parted", SCHEMA, partition_by=["part"])
+    for clear in (area.truncate_table, area.drop_table):
+        area.insert("parted", frame(SCHEMA, ("a", 1), (None, 2)))
+        assert area.read("parted").count() == 2
+        clear("parted")
+        assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_sql_parameters_are_only_data(spark, frame):
     items = frame(SCHEMA, ("a", 1), ("b", 2))
     hostile = "a' OR '1'='1"
