@@ -94,8 +94,9 @@ def user_activity_range_lookup(
     """Store all activity by user and time, and look up what the user last did before every logged error."""
     known = load(spark, data_dir, "web_events").where(F.col("user_id").isNotNull())
     events = once(known, "event_id", "user_id", "event_time", "event_type", "page_url")
-    path = Run(spark, "user_activity_range_lookup", output).path("activity")
-    activity = Timelines(events, "user_id", "event_time", "event_id").save(path)
+    run = Run(spark, "user_activity_range_lookup", output)
+    table = run.save_keyed("activity", events, "user_id", sort_by=["user_id", "event_time", "event_id"])
+    activity = Timelines(table, "event_time", "event_id")
     errors = load(spark, data_dir, "app_logs").where(F.col("log_level").isin("ERROR", "CRITICAL"))
     requests = once(errors, "log_id", "user_id", shift("ts", -duration(look_back)).alias("since"), "ts")
     hits = activity.lookup_many(requests, "since", "ts", F.col("event_type") != "pageview", limit)

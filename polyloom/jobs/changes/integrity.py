@@ -27,11 +27,11 @@ def cart_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_by_email(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the first customer of every email address in files sorted by address, so a lookup skips all others."""
+    """Store the first customer of every email address in a table that is laid out for lookups and joins by address."""
     users = load(spark, data_dir, "user_profiles").where(F.col("email").isNotNull())
     shown = users.select("email", "user_id", "username", "full_name", "age", "created_at")
-    first = earliest(shown, ["email"], ["user_id"], user_count=F.count("*")).repartitionByRange("email")
-    return Run(spark, "users_by_email", output).save("users_by_email", first, sort_by=["email"])
+    first = earliest(shown, ["email"], ["user_id"], user_count=F.count("*"))
+    return Run(spark, "users_by_email", output).save_keyed("users_by_email", first, "email", skewed=False).read()
 
 
 def constraint_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -13,8 +14,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.plans.workspace import fresh_path
+from polyloom.sources.catalog import Database
 from polyloom.sources.exports import Export
 from polyloom.sources.filesystem import Folder
+from polyloom.sources.keyed import KeyedTable
+from polyloom.sources.records import Schema
 from polyloom.sources.table import Table
 
 _REPORTS = "_reports"
@@ -48,6 +52,22 @@ class Run:
         """A table in the output folder, for what arrives in batches."""
         return Table(self.spark, self.path(name), **layout)
 
+    def catalog_name(self, name: str) -> str:
+        """A table's full name in the database that belongs to this output folder, which is reported as `database`."""
+        database = f"{self.job}_{hashlib.sha256(self._folder.uri.encode()).hexdigest()[:8]}"
+        Database(self.spark, database, self.path("_catalog"))
+        self.report(database=database)
+        return f"{database}.{name}"
+
+    def keyed_table(self, name: str, schema: Schema, key: str, **layout: Any) -> KeyedTable:
+        """A catalog table in the output folder, laid out by a key, to which every run adds."""
+        return KeyedTable(self.spark, self.catalog_name(name), self.path(name), schema, key, **layout)
+
+    def save_keyed(self, name: str, rows: DataFrame, key: str, **layout: Any) -> KeyedTable:
+        """Store `rows` by a key in this run's own folder, and point the catalog table `name` at it."""
+        table = KeyedTable(self.spark, self.catalog_name(name), self.new_folder(name), rows.schema, key, **layout)
+        return table.append(rows)
+
     def export(self, name: str, file_format: str = "parquet", **layout: Any) -> Export:
         """A plain folder of files in the output folder."""
         return Export(self.spark, self.path(name), file_format, **layout)

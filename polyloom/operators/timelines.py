@@ -4,65 +4,80 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.temporal import Moment, moment
-from polyloom.operators.relational import union_tables, with_keys
+from polyloom.operators.relational import union_tables
 from polyloom.plans.ordered import KeyedOrder, running_sum
 from polyloom.plans.skew import attach, explode_range, top
-from polyloom.plans.workspace import materialize
-from polyloom.sources.exports import Export
+from polyloom.plans.workspace import materialize, materialize_measured
+from polyloom.sources.keyed import KeyedTable, per_key
 
 
 @dataclass(frozen=True)
 class Timelines:
-    """Rows with a `key`, a time `ts` and a number `tie` that orders equal times.
+    """A table that is sorted by its key, a time `ts` and a number `tie` that orders equal times.
 
     A lookup gives the newest rows of a key from a start to an end, both included, that meet a condition. It numbers
     them as `hit_position`.
     """
 
-    rows: DataFrame
-    key: str
+    table: KeyedTable
     ts: str
     tie: str
 
-    def save(self, path: str) -> Timelines:
-        """Store the rows in files that each hold one range of keys and times, and continue from those."""
-        order = [self.key, self.ts, self.tie]
-        files = Export(self.rows.sparkSession, path, sort_by=order)
-        files.replace(self.rows.repartitionByRange(*order))
-        return Timelines(files.read(self.rows.schema), *order)
-
     def lookup(
         self, key: object, start: Moment, end: Moment, where: Column | None = None, limit: int = 10
     ) -> DataFrame:
         """One lookup. Key and range reach the scan, which skips all stored data that cannot hold them."""
-        in_range = (F.col(self.key) == key) & F.col(self.ts).between(moment(start), moment(end))
-        return top(self._meeting(where).where(in_range), [F.desc(self.ts), F.desc(self.tie)], limit, "hit_position")
+        rows = self.table.lookup(key).where(self._between(moment(start), moment(end), where))
+        return top(rows, [F.desc(self.ts), F.desc(self.tie)], limit, "hit_position")
 
     def lookup_many(
         self, requests: DataFrame, start: str, end: str, where: Column | None = None, limit: int = 10
     ) -> DataFrame:
         """A lookup for every row of `requests`, whose columns other than the key must differ from the stored ones.
 
-        Requests are not joined to all rows of their key. The rows are numbered in time order, a request learns the
-        last number before its end, and then fetches just the numbers that it needs.
+        The requests go to the stored buckets, which are read only over the time that they span. They are not joined to
+        all rows of their key. The rows are numbered in time order, a request learns the last number before its end, and
+        then fetches just the numbers that it needs.
         """
-        is_row = F.col(self.tie).isNotNull()
-        rows = with_keys(self._meeting(where), requests, [self.key])
-        both = union_tables([rows, requests.dropna(subset=self.key).withColumn(self.ts, F.col(end))])
+        key, is_row = self.table.key, F.col(self.tie).isNotNull()
+        span = {"first": F.min(F.unix_micros(start)), "last": F.max(F.unix_micros(end))}
+        requests, asked = materialize_measured(requests.dropna(subset=[key, start, end]), **span)
+        wanted = self._between(*(F.timestamp_micros(F.lit(asked[edge]).cast("long")) for edge in span), where)
         rows_then_requests = [F.unix_micros(self.ts), ~is_row, self.tie, F.xxhash64(*requests.columns)]
-        order = KeyedOrder.fit(both, [self.key], rows_then_requests)
-        numbered = materialize(order.running(both, _number=running_sum(is_row.cast("int"))))
-
-        asking = numbered.where(~is_row).select(*requests.columns, "_number")
-        wanted = explode_range(asking, F.lit(1), F.least("_number", F.lit(limit)), "hit_position")
-        wanted = wanted.withColumn("_number", F.col("_number") + 1 - F.col("hit_position"))
-        hits = attach(wanted, numbered.where(is_row).select(*rows.columns, "_number"), [self.key, "_number"], "inner")
-        recent = hits.where(F.col(self.ts) >= F.col(start)).drop("_number")
-        return recent.withColumn("hit_position", F.col("hit_position").cast("int"))
-
-    def _meeting(self, condition: Column | None) -> DataFrame:
-        return self.rows if condition is None else self.rows.where(condition)
+
+        def merged(rows: DataFrame, asking: DataFrame) -> DataFrame:
+            whole = F.struct(*(name for name in rows.columns if name != key)).alias("_row")
+            stored = rows.where(wanted).select(key, self.ts, self.tie, whole)
+            return union_tables([stored, asking.withColumn(self.ts, F.col(end))])
+
+        def numbered(both: DataFrame, order: KeyedOrder) -> DataFrame:
+            """Each row with its `_number`, and each request once for every number that it needs."""
+            counted = order.running(both, _number=running_sum(is_row.cast("int")))
+            needed = F.when(is_row, 1).otherwise(F.least("_number", F.lit(limit)))
+            copies = explode_range(counted, F.lit(1), needed, "hit_position")
+            return copies.withColumn("_number", F.col("_number") + 1 - F.col("hit_position"))
+
+        def hits(answered: DataFrame) -> DataFrame:
+            found = answered.select(*requests.columns, F.col("hit_position").cast("int"), "_row.*")
+            return found.where(F.col(self.ts) >= F.col(start))
+
+        def in_place(rows: DataFrame, asking: DataFrame) -> DataFrame:
+            both = numbered(merged(rows, asking), KeyedOrder.uncut([key], rows_then_requests))
+            row_first = Window.partitionBy(key, "_number").orderBy(~is_row).rowsBetween(Window.unboundedPreceding, 0)
+            return hits(both.withColumn("_row", F.first("_row").over(row_first)).where(~is_row))
+
+        def in_slices(rows: DataFrame, asking: DataFrame) -> DataFrame:
+            both = merged(rows, asking)
+            both = materialize(numbered(both, KeyedOrder.fit(both, [key], rows_then_requests)))
+            stored = both.where(is_row).select(key, "_number", "_row")
+            return hits(attach(both.where(~is_row).drop("_row"), stored, [key, "_number"], "inner"))
+
+        return per_key(in_place, self.table, requests, if_heavy=in_slices)
+
+    def _between(self, start: object, end: object, condition: Column | None) -> Column:
+        in_range = F.col(self.ts).between(start, end)
+        return in_range if condition is None else in_range & condition

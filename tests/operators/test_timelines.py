@@ -1,18 +1,44 @@
 """Lookups by key and range of time."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from polyloom.operators.timelines import Timelines
+from polyloom.plans.skew import top_per_key
 from polyloom.session import session_settings
+from polyloom.sources.keyed import KeyedTable
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of, shuffles_of
 
 
-def test_a_lookup_reads_only_the_file_with_its_key_and_range(spark, tmp_path):
-    rows = spark.range(80_000).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS ts", "id")
+@pytest.fixture
+def store(spark, tmp_path):
+    def stored(rows):
+        table = KeyedTable(spark, "timelines", str(tmp_path), rows.schema, "key", ["key", "ts", "id"])
+        return Timelines(table.append(rows), "ts", "id")
+
+    return stored
+
+
+def test_a_lookup_reads_only_the_file_with_its_key_and_range(spark, store):
+    stored = store(spark.range(80_000).selectExpr("id % 2 AS key", "timestamp_seconds(id) AS ts", "id"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        stored = Timelines(rows, "key", "ts", "id").save(str(tmp_path / "rows"))
         hits = stored.lookup(1, "1970-01-01T00:00:03", "1970-01-01T00:00:09", F.col("id") != 7, limit=5)
         assert_same_rows([(row.hit_position, row.id) for row in hits.collect()], [(1, 9), (2, 5), (3, 3)])
     scan = hits._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert len(stored.rows.inputFiles()) == 8
     assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+@pytest.mark.parametrize("key", ["id % 50", "IF(id % 3 = 0, id % 50, 7)"])
+def test_many_lookups_equal_a_plain_join_and_only_the_requests_move(spark, store, key):
+    rows = spark.range(30_000).selectExpr(f"{key} AS key", "timestamp_seconds(id DIV 200) AS ts", "id")
+    times = ["timestamp_seconds(id - 2) AS start", "timestamp_seconds(id) AS end"]
+    requests = spark.range(120).selectExpr("id AS request", "nullif(id % 60, 0) AS key", *times)
+    stored, wanted = store(rows), F.col("id") % 7 != 0
+    joined = requests.join(rows.where(wanted), "key").where(F.col("ts").between(F.col("start"), F.col("end")))
+    expected = top_per_key(joined, ["request"], [F.desc("ts"), F.desc("id")], 10, "hit_position")
+    hits = stored.lookup_many(requests, "start", "end", wanted)
+    if not stored.table.heavy_keys():
+        assert shuffles_of(hits) == 1 and "Bucketed: true" in plan_of(hits)
+    assert stored.table.heavy_keys() == ({"7"} if "IF" in key else set())
+    assert_same_rows(hits.select(*expected.columns), expected)

@@ -1,6 +1,13 @@
 """Looking at physical plans."""
 
+import re
+
 
 def plan_of(rows):
     """The plan of a DataFrame as text; after an action, as it was finally run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(rows):
+    """The number of shuffles in the plan of a DataFrame that has not been run."""
+    return len(re.findall(r"\bExchange ", plan_of(rows)))
