@@ -102,3 +102,26 @@ def embedding_intent_match(shop):
         scores = [(_cosine(row["embedding"], vector), label) for label, vector in templates]
         score, label = max((pair for pair in scores if pair[0] > 0), key=lambda p: (p[0], -p[1]), default=(0.0, None))
         yield row["vec_id"], label, score, str(label) if score >= 0.78 else "generic"
+
+
+def phrase_hits(texts, phrases):
+    """For (doc_id, text) pairs: phrase, doc_id, occurrences, first position and the marked best twenty words."""
+    for doc_id, text in texts:
+        words = list(re.finditer(r"[^\W_]+", text or ""))
+        terms = [word[0].lower() for word in words]
+        for phrase in phrases:
+            wanted = [word.lower() for word in re.findall(r"[^\W_]+", phrase)]
+            if starts := [start for start in range(len(terms)) if terms[start : start + len(wanted)] == wanted]:
+                held = {first: [at for at in starts if first <= at <= first + 20 - len(wanted)] for first in starts}
+                best = max(starts, key=lambda first, held=held: len(held[first]))
+                marked = {start + step for start in held[best] for step in range(len(wanted))}
+                snippet, done = "", words[best].start()
+                for place, word in enumerate(words[best : best + 20], best):
+                    snippet += text[done : word.start()] + (f"<em>{word[0]}</em>" if place in marked else word[0])
+                    done = word.end()
+                yield phrase, doc_id, len(starts), starts[0] + 1, snippet
+
+
+def search_phrase_snippets(shop):
+    texts = ((row["doc_id"], row["text"]) for row in read_table(shop, "documents"))
+    return phrase_hits(texts, ["of the", "it is", "the the", "and in the", "de la", "für der"])
