@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ class Pacing:
     files_per_batch: int | None = None
     every: str | None = None
 
+    def unlimited(self) -> Pacing:
+        """The same pacing, except that by default a batch takes all files that have arrived."""
+        return Pacing(self.files_per_batch or 2**31 - 1, self.every)
+
 
 ONCE = Pacing()
 
@@ -86,15 +91,17 @@ def run_in_batches(stream: DataFrame, checkpoint: str, sink: Sink, split_by: str
     Each micro-batch reaches `sink` as `parts` ascending ranges of the integer column `split_by`, which has no nulls.
     A checkpoint keeps the number of parts that it was started with, so a replayed batch has the same rows.
     """
-    folder = Folder(stream.sparkSession, checkpoint)
-    if not folder.exists("parts"):
-        folder.write_text("parts", str(parts))
-    parts = int(folder.read_text("parts"))
+    parts = int(Folder(stream.sparkSession, checkpoint).remember("parts", str(parts)))
 
     def split(rows: DataFrame, batch: Batch) -> None:
         low, high = rows.agg(F.min(split_by), F.max(split_by)).first()
-        for part in range(0 if low is None else parts):
-            start, end = (low + (high + 1 - low) * edge // parts for edge in (part, part + 1))
-            sink(rows.where(F.col(split_by).between(start, end - 1)), Batch(batch.source, batch.number * parts + part))
+        for part, edges in enumerate([] if low is None else equal_ranges(low, high, parts)):
+            sink(rows.where(F.col(split_by).between(*edges)), Batch(batch.source, batch.number * parts + part))
 
     return run_stream(stream, checkpoint, split)
+
+
+def equal_ranges(low: int, high: int, parts: int) -> list[tuple[int, int]]:
+    """The first and last of consecutive ranges that share the integers from `low` to `high`; some may be empty."""
+    edges = (low + (high + 1 - low) * edge // parts for edge in range(parts + 1))
+    return [(start, end - 1) for start, end in pairwise(edges)]

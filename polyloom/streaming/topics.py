@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from polyloom.functions.columns import ColumnOrName, as_column, evaluated_once, named
 from polyloom.functions.variants import conform, parse_object, to_json_text
 from polyloom.plans.skew import attach, latest
+from polyloom.session import parallelism
 from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import Schema, as_struct
 from polyloom.sources.table import Batch
@@ -43,9 +44,13 @@ class FileTopic:
         self._folder = Folder(spark, path)
         self._folder.create()
 
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this batch has been published."""
+        return self._folder.exists(_publication(batch))
+
     def publish(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Append rows and return their number."""
-        name = f"batch-{quote(batch.source, safe='')}-{batch.number:010d}" if batch else f"batch-{uuid.uuid4().hex}"
+        name = _publication(batch)
         if self._folder.exists(name):
             return 0
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -103,6 +108,27 @@ class RevisedTopic:
         return latest(self.log.read(), self._keys, ["revision"])
 
 
+class SignedTopic:
+    """A topic of distinct rows with a `weight`: 1 when a row is published, and -1 when it is taken back.
+
+    A consumer that sums by weight needs no memory of earlier rows to follow a correction.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        self._columns = as_struct(schema).names
+        self.log = FileTopic(spark, path, StructType(list(as_struct(schema).toNullable())).add("weight", "integer"))
+
+    def revise(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Append what it takes to make `rows` the current ones, and return the number of appended rows.
+
+        All that concerns one key goes into one file, so a consumer never stops between two of its rows.
+        """
+        undone = self.log.read().withColumn("weight", -F.col("weight"))
+        both = undone.unionByName(rows.select(*self._columns, F.lit(1).alias("weight")))
+        equal_rows = both.repartition(parallelism(rows.sparkSession), *keys).groupBy(*self._columns)
+        return self.log.publish(equal_rows.agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0))
+
+
 @dataclass(frozen=True)
 class KafkaTopics:
     """Messages in Kafka, through Spark's Kafka connector, which must be on the class path."""
@@ -140,3 +166,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("payload"),
         F.map_from_arrays(names, F.transform(names, last_value)).alias("headers"),
     )
+
+
+def _publication(batch: Batch | None) -> str:
+    return f"batch-{quote(batch.source, safe='')}-{batch.number:010d}" if batch else f"batch-{uuid.uuid4().hex}"
