@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.functions.columns import named
 from polyloom.functions.nested import contains
 from polyloom.functions.temporal import utc_date
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, stream
-from polyloom.operators.changes import bulk_write, change_feed, delete_where, reserve_stock, upsert
+from polyloom.operators.changes import bulk_write, change_feed, delete_where, reserve_stock, snapshot_changes, upsert
 from polyloom.operators.documents import patch
 from polyloom.operators.relational import union_tables, without_keys
 from polyloom.operators.rollups import MergedTable
 from polyloom.plans.skew import earliest, latest
 from polyloom.plans.workspace import materialize
+from polyloom.session import parallelism
 from polyloom.sources.table import Batch
 from polyloom.streaming.runner import ONCE, Pacing, run_stream
-from polyloom.streaming.topics import RevisedTopic
+from polyloom.streaming.topics import RevisedTopic, SignedTopic
+from polyloom.streaming.views import MaintainedTotals, signed_rows
 
 VALUES = ["product_name", "category", "price", "stock"]
 WHOLE_ROW_OPS = ("insert", "replace", "delete")
@@ -60,15 +64,48 @@ def product_change_feed(spark: SparkSession, data_dir: str, output: str | None =
     Where later writes change or undo what has been published for a day, a correction is appended.
     """
     run = Run(spark, "product_change_feed", output)
-    writes = _whole_row_writes(load(spark, data_dir, "product_writes")).withColumn("change_date", utc_date("ts"))
-    key = ["change_date", "product_id"]
-    states = union_tables([latest(writes.drop("ts"), key, ["seq"]), _first_snapshot(spark, data_dir)])
-    changes = change_feed(states, ["product_id"], "change_date", VALUES, "present")
-    feed = RevisedTopic(spark, run.path("product-changes"), changes.schema, key)
+    changes = change_feed(_daily_states(spark, data_dir), ["product_id"], "change_date", VALUES, "present")
+    feed = RevisedTopic(spark, run.path("product-changes"), changes.schema, ["change_date", "product_id"])
     run.report(published=feed.revise(changes))
     return feed.read()
 
 
+def category_totals_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Publish the daily product changes with old and new values, and keep stock totals per category by following them.
+
+    The totals start from the first snapshot and from then on see only the feed, corrections of earlier days included.
+    """
+    run = Run(spark, "category_totals_stream", output)
+    values = ["category", "price", "stock"]
+    changes = snapshot_changes(_daily_states(spark, data_dir), ["product_id"], "change_date", values, "present")
+    feed = SignedTopic(spark, run.path("product-changes"), changes.schema)
+    run.report(published=feed.revise(changes, ["product_id"]))
+
+    def shares(products: DataFrame, weight: Column, entered: Column, left: Column) -> DataFrame:
+        amounts = named(total_stock=F.col("stock").cast("long"), stock_value=F.col("price") * F.col("stock"))
+        moves = named(entered_count=entered.cast("int"), left_count=left.cast("int"))
+        return products.select("category", weight.alias("weight"), F.col("price").alias("max_price"), *amounts, *moves)
+
+    def follow(arrived: DataFrame, batch: Batch) -> None:
+        old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
+        moved = old.isNull() | new.isNull() | ~old["category"].eqNullSafe(new["category"])
+        # The row that leaves has a negative weight, so it carries -1 to count as one.
+        left = -(moved & ~is_new).cast("int")
+        totals.apply(shares(signed_rows(arrived).select("*", "row.*"), F.col("weight"), moved & is_new, left), batch)
+
+    first = shares(_first_snapshot(spark, data_dir), F.lit(1), F.lit(0), F.lit(0))
+    amounts, moves = ["total_stock", "stock_value"], ["entered_count", "left_count"]
+    totals = MaintainedTotals(run.path("categories"), first, ["category"], [*amounts, *moves], "max_price")
+    totals.apply(first, Batch("first snapshot", -1))
+    pacing = Pacing(files_per_batch=math.ceil(parallelism(spark) / batches))
+    run.report(processed=run_stream(feed.log.subscribe(pacing), run.path("checkpoint"), follow))
+
+    ever_held = totals.read().withColumnRenamed("row_count", "product_count").where("product_count + left_count > 0")
+    return ever_held.select("category", "product_count", *amounts, "max_price", *moves)
+
+
 def product_update_delete_by_query(
     spark: SparkSession, data_dir: str, output: str | None = None, price_factor: str = "1.10"
 ) -> DataFrame:
@@ -115,6 +152,13 @@ def order_stock_reservation(spark: SparkSession, data_dir: str, output: str | No
     return outcomes.drop("order_time")
 
 
+def _daily_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last write of each `change_date` makes of a product, and the first snapshot without a date."""
+    writes = _whole_row_writes(load(spark, data_dir, "product_writes")).withColumn("change_date", utc_date("ts"))
+    daily = latest(writes.drop("ts"), ["change_date", "product_id"], ["seq"])
+    return union_tables([daily, _first_snapshot(spark, data_dir)])
+
+
 def _first_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "products").select("product_id", *VALUES, F.lit(True).alias("present"))
 

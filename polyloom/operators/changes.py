@@ -126,17 +126,24 @@ def bulk_write(snapshot: DataFrame, writes: DataFrame, key: str, values: Sequenc
     return BulkWriteResult(without_keys(base, outcomes, [key]).unionByName(written), counts)
 
 
-def change_feed(states: DataFrame, keys: Sequence[str], period: str, values: Sequence[str], present: str) -> DataFrame:
-    """The inserts, updates and deletes between successive snapshots, without building each snapshot.
+def snapshot_changes(
+    states: DataFrame, keys: Sequence[str], period: str, values: Sequence[str], present: str
+) -> DataFrame:
+    """How successive snapshots differ, as the structs `old` and `new`, without building each snapshot.
 
     `states` has at most one row per key and period, such as a day, with a null period for the first snapshot; so
-    the window over a key is as long as the calendar at most. Updates list their `changed_fields`, and a delete
-    carries the last values.
+    the window over a key is as long as the calendar at most. A struct is null where the key is absent.
     """
-    old, new = F.col("_old"), F.col("_new")
     history = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(period))
-    boxed = states.withColumn("_new", F.when(F.col(present), F.struct(*values)))
-    changes = boxed.withColumn("_old", F.lag(new).over(history)).where(F.col(period).isNotNull() & ~old.eqNullSafe(new))
+    boxed = states.withColumn("new", F.when(F.col(present), F.struct(*values)))
+    both = boxed.select(period, *keys, F.lag("new").over(history).alias("old"), "new")
+    return both.where(F.col(period).isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+
+
+def change_feed(states: DataFrame, keys: Sequence[str], period: str, values: Sequence[str], present: str) -> DataFrame:
+    """The `snapshot_changes` as inserts, updates with their `changed_fields`, and deletes with the last values."""
+    old, new = F.col("old"), F.col("new")
+    changes = snapshot_changes(states, keys, period, values, present)
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(values)))
     return changes.select(
         period,
