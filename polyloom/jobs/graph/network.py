@@ -11,6 +11,7 @@ from polyloom.operators.graph.communities import connected_components, label_pro
 from polyloom.operators.graph.model import pairs_of, undirected
 from polyloom.operators.graph.reach import seed_reach
 from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
+from polyloom.operators.graph.triangles import clustering
 from polyloom.operators.relational import enrich
 from polyloom.plans.ordered import number_rows
 from polyloom.plans.skew import earliest, explode_range, with_group_totals
@@ -63,6 +64,11 @@ def graph_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return degree_centrality(pairs_of(load(spark, data_dir, "graph_edges"))).withColumnRenamed("id", "node_id")
 
 
+def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every person, the triangles of mutual acquaintance that they are in, and how close-knit their circle is."""
+    return clustering(_acquaintances(spark, data_dir)).withColumnsRenamed({"id": "person_id", "degree": "friend_count"})
+
+
 def graph_pagerank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """The PageRank of every person over who knows whom."""
     return pagerank(_acquaintances(spark, data_dir), iterations).toDF("node_id", "pagerank")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.graph.adjacency import Adjacency
 from polyloom.operators.graph.model import reversed_links
+from polyloom.operators.relational import union_tables
 from polyloom.plans.skew import attach, tiled_join
 from polyloom.plans.workspace import materialize, materialize_measured
 
+# A frontier of up to this many paths is broadcast.
+BROADCAST_PATHS = 200_000
+
 
 def within_hops(links: DataFrame, max_hops: int, sources: DataFrame | None = None) -> DataFrame:
     """Every `dst` at most `max_hops` from a `src`, with the least number of `hops`.
@@ -38,44 +43,87 @@ def shortest_paths(links: DataFrame, sources: DataFrame, max_hops: int = 5) -> D
     Of several shortest paths the least is taken, comparing ids from the source onward. Only one path per node is
     ever extended, so the work is that of a plain breadth-first search.
     """
-    with Adjacency(links) as graph:
-        reached = _least_paths(graph, sources, max_hops)
-    return reached.select("source", "id", _hops(), "path").where(F.col("hops") > 0)
+    with ExitStack() as cleanup:
+        search = _Search(_Links(links, cleanup), sources.select("id"))
+        while search.depth < max_hops and search.frontier_rows:
+            search.advance()
+    return search.reached.select("source", "id", _hops(), "path").where(F.col("hops") > 0)
 
 
 def find_paths(links: DataFrame, requests: DataFrame, max_hops: int = 5, symmetric: bool = False) -> DataFrame:
     """A shortest `path` and its `hops` for each requested (source, id); null where there is none in reach.
 
-    The search goes half the way from either end, which visits far fewer nodes than going all the way from one. Set
-    `symmetric` if every link is also given in reverse, so that both halves can share one layout of the links.
+    Searches start from both ends, and the side with the smaller frontier takes the next step. A pair is solved when its
+    frontiers meet, and an end whose pairs are all solved is followed no further. Set `symmetric` if every link is also
+    given in reverse, so that both sides can share one layout of the links.
     """
     requests = materialize(requests)
-    targets = requests.select("id")
-    with Adjacency(links) as graph:
-        onward = _least_paths(graph, requests.select(F.col("source").alias("id")), (max_hops + 1) // 2)
-        with nullcontext(graph) if symmetric else Adjacency(reversed_links(links)) as reverse:
-            back = _least_paths(reverse, targets, max_hops // 2).toDF("id", "middle", "way_back")
-    awaited = attach(requests.select("source", "id").distinct(), back, ["id"], "inner")
-    met = attach(awaited, onward.withColumnRenamed("id", "middle"), ["source", "middle"], "inner")
-    whole = F.concat("path", F.reverse(F.slice("way_back", 1, F.array_size("way_back") - 1)))
-    best = met.withColumn("path", whole).groupBy("source", "id").agg(F.min(F.struct(_hops(), "path")).alias("best"))
-    return requests.join(best.select("source", "id", "best.*"), ["source", "id"], "left")
+    unsolved = requests.select("source", "id").distinct()
+    with ExitStack() as cleanup:
+        onward = _Links(links, cleanup)
+        back = onward if symmetric else _Links(reversed_links(links), cleanup)
+        sides = {"source": _Search(onward, unsolved.select("source")), "id": _Search(back, unsolved.select("id"))}
+        solved = [unsolved.where(F.col("source") == F.col("id")).withColumn("path", F.array("id"))]
+        unsolved = unsolved.where(F.col("source") != F.col("id"))
+        for _ in range(max_hops):
+            end = min(sides, key=lambda name: sides[name].frontier_rows)
+            sides[end].advance(only=unsolved.select(F.col(end).alias("source")))
+            outcomes = unsolved.join(_meetings(unsolved, sides), ["source", "id"], "left")
+            outcomes, measured = materialize_measured(outcomes, unsolved=F.count_if(F.col("path").isNull()))
+            solved.append(outcomes.dropna(subset="path"))
+            unsolved = outcomes.where(F.col("path").isNull()).drop("path")
+            if not (measured["unsolved"] and sides[end].frontier_rows):
+                break
+    return requests.join(union_tables(solved).select("source", "id", _hops(), "path"), ["source", "id"], "left")
+
+
+class _Links:
+    """Links to follow. A small frontier is broadcast to them as they lie; they are laid out only for a large one."""
+
+    def __init__(self, links: DataFrame, cleanup: ExitStack):
+        self._links, self._cleanup = links, cleanup
+
+    def follow(self, frontier: DataFrame, rows: int) -> DataFrame:
+        """Copy each of the at most `rows` rows once for every neighbour `dst` of its `id`."""
+        if rows <= BROADCAST_PATHS:
+            return self._links.withColumnRenamed("src", "id").join(F.broadcast(frontier), "id")
+        return self._layout.follow(frontier)
+
+    @cached_property
+    def _layout(self) -> Adjacency:
+        return self._cleanup.enter_context(Adjacency(self._links))
+
+
+class _Search:
+    """A breadth-first search from many starts. Its rows are a `source`, an `id` and the least `path` between them."""
+
+    def __init__(self, links: _Links, starts: DataFrame):
+        self._links, self.depth = links, 0
+        self._enter(starts.toDF("id").distinct().select(F.col("id").alias("source"), "id", F.array("id").alias("path")))
+        self.reached = self.frontier
+
+    def advance(self, only: DataFrame | None = None) -> None:
+        """Go one step further from all sources, or from `only` some. The others cannot be taken up again."""
+        frontier = self.frontier if only is None else self.frontier.join(only, "source", "left_semi")
+        arrivals = self._links.follow(frontier, self.frontier_rows).groupBy("source", F.col("dst").alias("id"))
+        unseen = arrivals.agg(F.min("path").alias("path")).join(self.reached, ["source", "id"], "left_anti")
+        self._enter(unseen.withColumn("path", F.array_append("path", F.col("id"))))
+        self.reached, self.depth = self.reached.unionByName(self.frontier), self.depth + 1
+
+    def _enter(self, frontier: DataFrame) -> None:
+        self.frontier, measured = materialize_measured(frontier, rows=F.count("*"))
+        self.frontier_rows = measured["rows"]
+
+
+def _meetings(pairs: DataFrame, sides: dict[str, _Search]) -> DataFrame:
+    """The least `path` of each pair whose frontiers share a node. Pairs are joined to the smaller frontier first."""
+    keys = []
+    for end in sorted(sides, key=lambda name: sides[name].frontier_rows):
+        pairs = attach(pairs, sides[end].frontier.toDF(end, "middle", f"from_{end}"), [end, *keys], "inner")
+        keys = ["middle"]
+    whole = F.concat("from_source", F.reverse(F.slice("from_id", 1, F.array_size("from_id") - 1)))
+    return pairs.groupBy("source", "id").agg(F.min(whole).alias("path"))
 
 
 def _hops() -> Column:
     return (F.array_size("path") - 1).alias("hops")
-
-
-def _least_paths(graph: Adjacency, sources: DataFrame, max_hops: int) -> DataFrame:
-    """`source`, `id` and `path` for all nodes in reach, the sources included. Only the frontier is shuffled."""
-    starts = sources.select(F.col("id").alias("source"), "id", F.array("id").alias("path"))
-    reached = frontier = materialize(starts.distinct())
-    for _ in range(max_hops):
-        arrivals = graph.follow(frontier).groupBy("source", F.col("dst").alias("id"))
-        unseen = arrivals.agg(F.min("path").alias("path")).join(reached, ["source", "id"], "left_anti")
-        extended = unseen.withColumn("path", F.array_append("path", F.col("id")))
-        frontier, measured = materialize_measured(extended, rows=F.count("*"))
-        if not measured["rows"]:
-            break
-        reached = reached.unionByName(frontier)
-    return reached

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from polyloom.operators.graph import traversal
 from polyloom.operators.graph.centrality import pagerank
 from polyloom.operators.graph.communities import connected_components
 from polyloom.operators.graph.model import Hop, PropertyGraph, undirected
@@ -12,6 +13,7 @@ from polyloom.operators.graph.peers import peer_traits
 from polyloom.operators.graph.reach import seed_reach
 from polyloom.operators.graph.suggestions import overlap_candidates, recommend, similar_nodes
 from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
+from polyloom.operators.graph.triangles import links_and_degrees, onward_lists, triangles
 from tests.support.compare import assert_same_rows
 
 PAIRS = "src long, dst long"
@@ -105,3 +107,28 @@ def test_paths_between_pairs_follow_direction_and_the_limit(frame):
     chain = frame(PAIRS, *((node, node + 1) for node in range(9)))
     paths = find_paths(chain, frame("source long, id long", (0, 4), (0, 5), (4, 0), (2, 2)), max_hops=4)
     assert_same_rows(paths, [(0, 4, 4, [0, 1, 2, 3, 4]), (0, 5, None, None), (4, 0, None, None), (2, 2, 0, [2])])
+
+
+def test_triangles_are_listed_once_and_the_neighbours_of_a_hub_are_not_paired(spark):
+    spokes = spark.range(1, 5001).selectExpr("0L AS src", "id AS dst")
+    rim, repeats_and_loops = spark.range(1, 5000).selectExpr("id + 1", "id"), spokes.selectExpr("dst", "dst % 2 * dst")
+    wheel = spokes.union(rim).union(repeats_and_loops)
+    found = triangles(wheel).selectExpr("sort_array(array(*))")
+    assert_same_rows(found, [([0, number, number + 1],) for number in range(1, 5000)])
+    assert onward_lists(*links_and_degrees(wheel)).selectExpr("max(size(onward))").first()[0] <= 3
+
+
+@pytest.mark.parametrize("broadcast_paths", [0, 1000])
+def test_the_ends_of_a_solved_pair_are_followed_no_further(spark, frame, monkeypatch, broadcast_paths):
+    followed, follow = [], traversal._Links.follow
+
+    def noted(links, frontier, rows):
+        followed.extend(row.source for row in frontier.collect())
+        return follow(links, frontier, rows)
+
+    monkeypatch.setattr(traversal._Links, "follow", noted)
+    monkeypatch.setattr(traversal, "BROADCAST_PATHS", broadcast_paths)
+    chain = spark.range(30).selectExpr("id AS src", "id + 1 AS dst")
+    paths = find_paths(chain, frame("source long, id long", (0, 1), (10, 13)), max_hops=9)
+    assert_same_rows(paths, [(0, 1, 1, [0, 1]), (10, 13, 3, [10, 11, 12, 13])])
+    assert len(followed) == 1 + 3
