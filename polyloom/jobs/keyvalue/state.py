@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from polyloom.functions.temporal import Duration, Moment, duration, moment
 from polyloom.functions.variants import to_json_text
 from polyloom.jobs.run import Run
-from polyloom.jobs.shop import AS_OF, load
+from polyloom.jobs.shop import AS_OF, load, stream
 from polyloom.operators import keyvalue
+from polyloom.operators.counters import Counters, counter_changes
 from polyloom.operators.keyvalue import KEY
 from polyloom.operators.relational import first_match
-from polyloom.operators.rollups import MergedTable, pending_batches
 from polyloom.plans.skew import with_group_totals
 from polyloom.plans.workspace import materialize
+from polyloom.streaming.runner import run_in_batches
 
 USER_KEY_PREFIX = "user:"
 
@@ -33,13 +34,12 @@ def kv_conditional_writes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def kv_counters(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Fold batches of increments, decrements and deletes into a stored table of counters."""
-    changes = keyvalue.counter_changes(load(spark, data_dir, "kv_commands"))
-    table = Run(spark, "kv_counters", output).table("counters").create(changes.schema)
-    counters = MergedTable(table, keyvalue.fold_counters)
-    for batch, arrived in pending_batches(changes, "seq", batches, table):
-        counters.merge(arrived, batch)
-    return counters.settle().read().where(F.col("command") != "DEL").drop("command", "seq")
+    """Fold batches of increments, decrements and deletes, delivered in any order, into a stored table of counters."""
+    run = Run(spark, "kv_counters", output)
+    counters = Counters(spark, run.path())
+    changes = counter_changes(stream(spark, data_dir, "kv_commands"))
+    run.report(processed=run_in_batches(changes, run.path("checkpoint"), counters.merge, "seq", batches))
+    return counters.read()
 
 
 def kv_hash_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polyloom.functions.temporal import time_bucket, utc_date
-from polyloom.jobs.shop import load, once
+from polyloom.functions.columns import named
+from polyloom.functions.temporal import month_label, time_bucket, utc_date
+from polyloom.jobs.run import Run
+from polyloom.jobs.shop import load, once, stream
 from polyloom.operators.metrics import cumulative_histogram
+from polyloom.operators.rollups import MergedTable, Summary, counted, quantile_sketch, sketch_quantile, summed
 from polyloom.operators.search.facets import top_terms, with_empty_periods
 from polyloom.operators.statistics import approximate_quantiles
 from polyloom.plans.workspace import materialize
+from polyloom.sources.table import Batch
+from polyloom.streaming.runner import ONCE, run_in_batches
+
+PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +33,43 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and approximate median, 95th and 99th percentile of response times per service and day."""
     day = utc_date("ts").alias("log_date")
     requests = once(load(spark, data_dir, "app_logs"), "log_id", "service", day, "duration_ms")
-    fractions = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    summary = approximate_quantiles(requests, ["service", "log_date"], "duration_ms", fractions)
+    summary = approximate_quantiles(requests, ["service", "log_date"], "duration_ms", PERCENTILES)
     return summary.withColumnRenamed("total", "total_ms")
 
 
+def latency_summary_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep a small latency summary per service and hour, and give percentiles for hours, days and months from those.
+
+    A run takes all files that are new in `batches` ranges of ids, and counts the copies within them once. No ids are
+    kept, so the output stays small, but a record that a later run gets again counts again.
+    """
+    run = Run(spark, "latency_summary_rollup", output)
+    place = named(month=month_label(utc_date("ts")), bucket=time_bucket("ts", "1 hour"))
+    records = stream(spark, data_dir, "app_logs", ONCE.unlimited()).select("log_id", *place, "service", "duration_ms")
+    summary = _latency_summary("month")
+    table = run.table("hourly", partition_by=["month"]).create(summary.of(records).schema)
+    hourly = MergedTable(table, summary.merge)
+
+    def merge(arrived: DataFrame, batch: Batch) -> None:
+        hourly.add(summary.of(arrived.distinct()), batch)
+
+    timed = records.where(F.col("duration_ms").isNotNull())
+    run.report(processed=run_in_batches(timed, run.path("checkpoint"), merge, "log_id", batches))
+    return latency_percentiles(table.read())
+
+
+def latency_percentiles(hourly: DataFrame) -> DataFrame:
+    """Percentiles per hour, day and month, for each service and for all, from summaries that may share an hour."""
+    periods = (part for name in ("hour", "day", "month") for part in (F.lit(name), time_bucket("bucket", f"1 {name}")))
+    summary, buckets = _latency_summary("resolution"), F.explode(F.create_map(*periods)).alias("resolution", "bucket")
+    widened = hourly.select(buckets, "service", *summary.measures)
+    merged = summary.merge(widened.withColumn("service", F.explode(F.array("service", F.lit(None)))))
+    quantiles = {name: sketch_quantile("sketch", fraction) for name, fraction in PERCENTILES.items()}
+    return merged.withColumns(quantiles).drop("sketch")
+
+
 def failing_endpoints(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The endpoints of each service with most server errors, and how long those requests took."""
     failed = load(spark, data_dir, "app_logs").where(F.col("status_code") >= 500)
@@ -52,3 +91,8 @@ def log_level_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("records").alias("top_service_count"),
     )
     return with_empty_periods(materialize(hours), "1 hour", ["log_level"], "log_count")
+
+
+def _latency_summary(period: str) -> Summary:
+    measures = {"sample_count": counted(), "total_ms": summed("duration_ms"), "sketch": quantile_sketch("duration_ms")}
+    return Summary([period, "bucket", "service"], measures)

@@ -65,26 +65,6 @@ def conditional_writes(log: DataFrame) -> DataFrame:
     return replayed.select("seq", *KEY, "command", "applied", F.col("state").alias("value_after"))
 
 
-def counter_changes(log: DataFrame) -> DataFrame:
-    """INCRBY, DECRBY, HINCRBY and DEL as rows for `fold_counters`. A key's own counter has a null `kv_field`."""
-    relevant = log.where(_is("INCRBY", "DECRBY", "DEL") | (_is("HINCRBY") & F.col("kv_field").isNotNull()))
-    amount = F.coalesce("amount", F.lit(1))
-    changes = relevant.select(
-        *KEY,
-        F.when(_is("HINCRBY"), F.col("kv_field")).alias("kv_field"),
-        F.when(_is("DEL"), "DEL").otherwise("ADD").alias("command"),
-        "seq",
-        F.when(_is("DEL"), 0).when(_is("DECRBY"), -amount).otherwise(amount).alias("counter_value"),
-    )
-    return changes.distinct().withColumn("update_count", F.lit(1).cast("long"))
-
-
-def fold_counters(changes: DataFrame) -> DataFrame:
-    """Sum each counter since its key's last DEL, and keep that DEL, so the folds of consecutive batches fold again."""
-    current = _since_last_delete(changes, F.lit(True)).groupBy(*MEMBER, "command")
-    return current.agg(F.max("seq").alias("seq"), *(F.sum(n).alias(n) for n in ("counter_value", "update_count")))
-
-
 def hash_fields(log: DataFrame) -> DataFrame:
     """The current `val` of every hash field after HSET, HDEL and DEL, one row per field."""
     return _latest_members(log, _is("HSET") & F.col("val").isNotNull(), "HDEL", "val")

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import ColumnOrName
+from polyloom.functions.columns import ColumnOrName, as_column
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.sources.table import Batch, Table
 from polyloom.sources.versions import Piece
 
+# At this size a quantile's rank is off by less than 0.14% in 99 of 100 cases, and by 0.5% practically never.
+QUANTILE_SKETCH_SIZE = 2048
+
 _SKETCH_REGISTERS_LOG2 = 13
 
 
@@ -50,6 +52,20 @@ def distinct_sketch(value: ColumnOrName) -> Measure:
     return Measure(F.hll_sketch_agg(value, _SKETCH_REGISTERS_LOG2), F.hll_union_agg)
 
 
+def quantile_sketch(value: ColumnOrName, size: int = QUANTILE_SKETCH_SIZE) -> Measure:
+    """A KLL sketch (Karnin et al., 2016), to be read with `sketch_quantile`. It keeps at most about 3 * `size` values.
+
+    Merging sketches, in any order and any number of times, leaves the error where one sketch of all values has it.
+    """
+    of_rows = F.kll_sketch_agg_double(as_column(value).cast("double"), size)
+    return Measure(of_rows, lambda sketches: F.kll_merge_agg_double(sketches, size))
+
+
+def sketch_quantile(sketch: ColumnOrName, fraction: float) -> Column:
+    """The least sketched value that about this fraction of all values do not exceed. The sketch must not be empty."""
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(float(fraction)))
+
+
 @dataclass(frozen=True)
 class Summary:
     """A grouped aggregation whose partial results can be merged in any order."""
@@ -110,20 +126,3 @@ class MergedTable:
                 return
             gathered += size
             yield piece
-
-
-def pending_batches(rows: DataFrame, arrival: str, count: int, *targets: Table) -> Iterator[tuple[Batch, DataFrame]]:
-    """Cut the end of a log that the target tables still lack into about `count` ranges of its position `arrival`.
-
-    A batch is numbered by the last position in its range, so the targets themselves tell where to resume. This is
-    only for logs that must be applied in order and grow at their end: an entry that turns up before the position
-    reached is not read. For deliveries in any order, use `run_in_batches`.
-    """
-    low, high = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if low is None:
-        return
-    reached = [target.last_batch(arrival, default=low - 1) for target in targets]
-    backlog = max(high - max(reached), 0)
-    ends = {*reached, *(max(reached) + backlog * part // count for part in range(1, count + 1))}
-    for done, end in pairwise(sorted(ends)):
-        yield Batch(arrival, end), rows.where(F.col(arrival).between(done + 1, end))

@@ -2,12 +2,14 @@
 
 import json
 import math
+from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from polyloom.jobs.analytics.traffic import sampled_traffic_estimate, unique_users_approx
-from polyloom.jobs.metrics.requests import latency_quantiles_approx
+from polyloom.jobs.metrics.requests import latency_quantiles_approx, latency_summary_rollup
 from polyloom.jobs.models.customers import churn_classifier, revenue_regressor
 from polyloom.jobs.run import read_report
 from polyloom.jobs.search.queries import search_stemmed_match
@@ -15,7 +17,7 @@ from polyloom.jobs.streams.messages import custom_message_handler
 from polyloom.jobs.warehouse.summaries import hourly_event_rollup
 from tests.jobs.plain_python.matching import relevance
 from tests.support.compare import assert_same_rows, rows_of, utc
-from tests.support.shops import read_table, run_duckdb, write_shop
+from tests.support.shops import add_file, read_table, run_duckdb, write_shop
 
 
 def is_near(estimate, exact):
@@ -148,3 +150,24 @@ def test_models_cope_with_one_class_and_with_no_features(spark, tmp_path):
     splits = [(1, "train"), (3, "train"), (5, "test"), (6, "score")]
     assert_same_rows(churn_classifier(spark, shop), [(*user, 1.0, True) for user in splits])
     assert_same_rows(revenue_regressor(spark, shop), [(*user, 2.0) for user in splits])
+
+
+def test_latency_percentiles_from_merged_summaries_are_within_half_a_percent_of_rank(spark, sample_shop, tmp_path):
+    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    logs = read_table(str(Path(sample_shop).with_name("sf0.1")), "app_logs")
+    for remainder in (1, 0):
+        add_file(shop, "app_logs", [row for row in logs if row["log_id"] % 2 == remainder])
+        found = latency_summary_rollup(spark, shop, output)
+    durations = defaultdict(list)
+    for row in {row["log_id"]: row for row in logs if row["duration_ms"] is not None}.values():
+        hour = row["ts"].replace(minute=0, second=0, microsecond=0)
+        for period in [("hour", hour), ("day", hour.replace(hour=0)), ("month", hour.replace(day=1, hour=0))]:
+            durations[*period, row["service"]].append(row["duration_ms"])
+            durations[*period, None].append(row["duration_ms"])
+    for *key, size, total, p50, p95, p99 in rows_of(found):
+        values = sorted(durations.pop(tuple(key)))
+        assert (size, total) == (len(values), sum(values)) and p50 <= p95 <= p99
+        for fraction, value in [(0.5, p50), (0.95, p95), (0.99, p99)]:
+            low, high = math.floor((fraction - 0.005) * size), math.ceil((fraction + 0.005) * size)
+            assert values[max(low, 1) - 1] <= value <= values[high - 1]
+    assert not durations

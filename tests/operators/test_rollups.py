@@ -1,8 +1,19 @@
 """Summaries that are merged batch by batch."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from polyloom.operators.rollups import MergedTable, Summary, counted, greatest, least, pending_batches, summed
+from polyloom.operators.counters import Counters
+from polyloom.operators.rollups import (
+    MergedTable,
+    Summary,
+    counted,
+    greatest,
+    least,
+    quantile_sketch,
+    sketch_quantile,
+    summed,
+)
 from polyloom.sources.table import Batch, Table
 from tests.support.compare import assert_same_rows
 
@@ -19,15 +30,22 @@ def test_merging_equals_one_aggregation_and_rewrites_only_fragmented_partitions(
     assert quiet.write.startswith("write_id=000001")
 
 
-def test_a_target_that_fell_behind_first_gets_the_batch_that_the_other_has(spark, tmp_path):
-    ahead, behind = (Table(spark, str(tmp_path / name)) for name in ("ahead", "behind"))
-    ahead.append(spark.range(-5, 3), Batch("id", 2))
-    for batch, arrived in pending_batches(spark.range(-5, 10), "id", 2, ahead, behind):
-        ahead.append(arrived, batch)
-        behind.append(arrived, batch)
-    assert_same_rows(ahead.read(), spark.range(-5, 10))
-    assert_same_rows(behind.read(), spark.range(-5, 10))
-    assert list(pending_batches(spark.range(-5, 10), "id", 2, ahead, behind)) == []
+def test_merged_quantile_sketches_stay_small_and_within_half_a_percent_of_rank(spark):
+    summary = Summary(["part"], {"sketch": quantile_sketch("id")})
+    parts = summary.of(spark.range(2_000_000).selectExpr("id", "int(sqrt(id)) % 200 AS part"))
+    fractions = [0.01, 0.5, 0.95, 0.99]
+    whole = summary.merge(summary.merge(parts.withColumn("part", F.col("part") % 7)).withColumn("part", F.lit(0)))
+    size, *found = whole.select(F.length("sketch"), *(sketch_quantile("sketch", share) for share in fractions)).first()
+    assert size < 60_000 and found == pytest.approx([share * 2_000_000 for share in fractions], abs=10_000)
+
+
+def test_a_late_delete_cuts_a_stored_counter_at_its_place(spark, frame, tmp_path):
+    counters = Counters(spark, str(tmp_path))
+    deliveries = [[(1, 10), (5, 500), (9, 9000)], [(4, None), (5, 500)], [(2, 20), (3, None), (7, 7)]]
+    for number, changes in enumerate(deliveries):
+        rows = frame("kv_key string, kv_field string, seq long, change long", *(("k", None, *one) for one in changes))
+        counters.merge(rows, Batch("stream", number))
+    assert_same_rows(counters.read(), [("k", None, 9507, 3)])
 
 
 def test_many_small_batches_do_not_rewrite_a_long_history(spark, tmp_path):
