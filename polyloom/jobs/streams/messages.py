@@ -15,6 +15,7 @@ from polyloom.functions.variants import parse_object
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, stream
 from polyloom.operators.handlers import Handler, Record, map_rows
+from polyloom.operators.membership import KeyLedger
 from polyloom.operators.relational import union_tables, with_keys
 from polyloom.operators.rollups import MergedTable
 from polyloom.plans.skew import earliest, latest, with_group_totals
@@ -65,6 +66,7 @@ def order_stream_load(
 
     Of the valid messages of one order, that with the least id counts. If it comes after another has been inserted,
     it takes that one's place and the other becomes a duplicate, so the result does not depend on the batches.
+    Earlier order ids are read only where a Bloom filter cannot rule out a duplicate.
     """
     run = Run(spark, "order_stream_load", output)
     messages = stream(spark, data_dir, "broker_messages", pacing).where(F.col("topic") == "orders")
@@ -72,12 +74,14 @@ def order_stream_load(
     table = run.table("orders").create(STORED_ORDER_SCHEMA)
     orders = MergedTable(table, lambda rows: earliest(rows, ["order_id"], ["message_id"]))
     failures = FileTopic(spark, run.path("failed-orders"), FAILED_ORDER_SCHEMA)
+    known = KeyLedger(spark, run.path("order_ids"), "order_id string, message_id bigint", "order_id")
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        inserted, failed = _decide_orders(arrived, table.read())
-        # The table changes last, so a batch that is replayed before then is decided in the same way.
+        inserted, failed = _decide_orders(arrived, known, table.read())
         failures.publish(failed, batch)
         orders.add(inserted, batch)
+        # The ledger changes last, so a batch that is replayed before then is decided in the same way.
+        known.add(inserted, batch)
 
     run.report(processed=run_stream(checked, run.path("checkpoint"), store, pacing=pacing))
     stored = orders.read().select("message_id", F.lit("inserted").alias("outcome"), "order_id", "total", "item_count")
@@ -198,10 +202,10 @@ def _checked_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def _decide_orders(arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _decide_orders(arrived: DataFrame, known: KeyLedger, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The messages to insert, and those that fail with their `outcome`: new ones, and stored ones that must yield."""
     valid = arrived.where(F.col("fault").isNull()).drop("fault")
-    holders = with_keys(stored, valid, ["order_id"]).groupBy("order_id").agg(F.min("message_id").alias("message_id"))
+    holders = known.find(valid).groupBy("order_id").agg(F.min("message_id").alias("message_id"))
     claims = with_group_totals(union_tables([valid, holders]), ["order_id"], winner=F.min("message_id"))
     is_new, loses = F.col("raw_payload").isNotNull(), F.col("message_id") != F.col("winner")
     claims, measured = materialize_measured(claims, displaced=F.count_if(loses & ~is_new))
