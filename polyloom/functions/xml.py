@@ -1,10 +1,14 @@
 """XPath over a column of XML documents, of which any may be malformed.
 
-Spark's XPath functions fail the whole job on one bad document, and their parser follows external declarations. So each
-document is first checked and reduced to its elements, attributes and text, and only that reaches them.
+Spark's XPath functions fail the whole job on one bad document, and their parser follows external declarations and has
+limits of its own. So each document is first checked, and reduced to what the paths can see: its elements, its text and
+the attributes that they ask for. Elements too deep for a path of single steps are replaced by their text.
 """
 
+import hashlib
+import re
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
 
@@ -14,61 +18,87 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.columns import evaluated_once
 
-Extraction = Callable[[Column], Column]
-
 _WHITE_SPACE = " \t\r\n"
-# The JVM's parser refuses longer names, and deeper nesting could exhaust its stack.
-_MOST = 1000
+# The JVM's parser refuses longer names and more attributes, and deeper nesting could exhaust its stack.
+_LONGEST_NAME, _MOST_ATTRIBUTES, _DEEPEST = 1000, 10_000, 1000
+_ANY_DEPTH = re.compile(r"//|\b(descendant|descendant-or-self|following|preceding)\s*::")
+_ANY_ATTRIBUTE = re.compile(r"(@|attribute\s*::)\s*(\*|node\s*\()")
+
+
+class Extraction(NamedTuple):
+    """An XPath, and how to take a value with it from a column of documents."""
+
+    path: str
+    take: Callable[[Column, Column], Column]
 
 
 def xml_text(path: str) -> Extraction:
     """The trimmed text of the first node that a path selects; null if that is missing or empty."""
-    return lambda document: F.nullif(F.btrim(F.xpath_string(document, F.lit(path)), F.lit(_WHITE_SPACE)), F.lit(""))
+    return Extraction(path, lambda document, xpath: F.nullif(_trimmed(F.xpath_string(document, xpath)), F.lit("")))
 
 
 def xml_texts(path: str) -> Extraction:
     """The trimmed, non-empty values of all attributes or text nodes that a path selects, in document order."""
 
-    def extract(document: Column) -> Column:
-        values = F.transform(F.xpath(document, F.lit(path)), lambda value: F.btrim(value, F.lit(_WHITE_SPACE)))
-        return F.filter(values, lambda value: value != "")
+    def take(document: Column, xpath: Column) -> Column:
+        return F.filter(F.transform(F.xpath(document, xpath), _trimmed), lambda value: value != "")
 
-    return extract
+    return Extraction(path, take)
 
 
 def xml_count(path: str) -> Extraction:
     """The number of nodes that a path selects."""
-    return lambda document: F.xpath_int(document, F.lit(f"count({path})"))
+    return Extraction(f"count({path})", F.xpath_int)
 
 
 def extract_xml(rows: DataFrame, column: str, extractions: Mapping[str, Extraction]) -> DataFrame:
-    """Replace a column of XML text or UTF-8 bytes by `error_reason` and the extractions, which are null on an error."""
+    """Replace a column of XML text or UTF-8 bytes by `well_formed`, `error_reason` and the extractions.
+
+    They are null where there is an error. A well-formed document has one only if a path searches all its levels or all
+    its attributes, and they are more than the JVM can take.
+    """
+    paths = " ".join(extraction.path for extraction in extractions.values())
 
-    @F.arrow_udf("xml string, error string")
+    @F.arrow_udf("xml string, well_formed boolean, error_reason string")
     def check(documents: pa.Array) -> pa.Array:
-        checked = [_checked(document.as_py() or b"") for document in documents]
-        return pa.array(checked, pa.struct({"xml": pa.string(), "error": pa.string()}))
+        fields = pa.struct({"xml": pa.string(), "well_formed": pa.bool_(), "error_reason": pa.string()})
+        return pa.array([_reduced(document.as_py() or b"", paths) for document in documents], fields)
 
     checked = rows.withColumn(column, evaluated_once(check(F.col(column).cast("binary"))))
-    values = {name: extract(F.col(column)["xml"]) for name, extract in extractions.items()}
-    return checked.withColumns({"error_reason": F.col(column)["error"], **values}).drop(column)
+    verdict = {name: F.col(column)[name] for name in ("well_formed", "error_reason")}
+    values = {name: take(F.col(column)["xml"], F.lit(path)) for name, (path, take) in extractions.items()}
+    return checked.withColumns(verdict | values).drop(column)
 
 
-def _checked(content: bytes) -> tuple[str | None, str | None]:
-    parts, open_names = ['<?xml version="1.0"?>'], []
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def _reduced(content: bytes, paths: str) -> tuple[str | None, bool, str | None]:
+    any_depth, any_attribute = _ANY_DEPTH.search(paths), _ANY_ATTRIBUTE.search(paths)
+    parts, end_tags, too_large = ['<?xml version="1.0"?>'], [], False
 
     def start(name: str, attributes: dict[str, str]) -> None:
-        open_names.append(name)
-        if max(map(len, [open_names, attributes, name, *attributes])) > _MOST:
-            raise expat.ExpatError(f"more than {_MOST} levels, attributes or characters of a name")
-        parts.extend(["<", name, *(f" {key}={quoteattr(value)}" for key, value in attributes.items()), ">"])
+        nonlocal too_large
+        wanted = {_short(key): value for key, value in attributes.items() if any_attribute or key in paths}
+        is_shown = len(end_tags) < _DEEPEST
+        too_large |= len(wanted) > _MOST_ATTRIBUTES if is_shown else bool(any_depth)
+        end_tags.append(f"</{_short(name)}>" if is_shown else "")
+        if is_shown:
+            parts.extend(["<", _short(name), *(f" {key}={quoteattr(value)}" for key, value in wanted.items()), ">"])
 
     parser = expat.ParserCreate("utf-8")
     parser.StartElementHandler = start
-    parser.EndElementHandler = lambda _: parts.append(f"</{open_names.pop()}>")
+    parser.EndElementHandler = lambda _: parts.append(end_tags.pop())
     parser.CharacterDataHandler = lambda text: parts.append(escape(text, {"\r": "&#13;"}))
     try:
         parser.Parse(content.decode("utf-8-sig"), True)
     except (expat.ExpatError, UnicodeDecodeError) as error:
-        return None, str(error)
-    return "".join(parts), None
+        return None, False, str(error)
+    if too_large:
+        return None, True, "too many levels or attributes for a path that searches them all"
+    return "".join(parts), True, None
+
+
+def _short(name: str) -> str:
+    return name if len(name) < _LONGEST_NAME else f"_{hashlib.sha256(name.encode()).hexdigest()}"

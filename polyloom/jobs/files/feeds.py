@@ -130,5 +130,4 @@ def xml_inventory_upsert(spark: SparkSession, data_dir: str, output: str | None
 def xml_feed_extract(spark: SparkSession, data_dir: str, paths: Mapping[str, Extraction] = FEED_PATHS) -> DataFrame:
     """Pick values out of every inventory feed by XPath, and say what is wrong with each malformed one."""
     feeds = bucket(spark, data_dir, "inventory-feeds").select("version_id", "object_key", "content").dropna()
-    well_formed = F.col("error_reason").isNull().alias("well_formed")
-    return extract_xml(feeds, "content", paths).select("version_id", "object_key", well_formed, "error_reason", *paths)
+    return extract_xml(feeds, "content", paths)

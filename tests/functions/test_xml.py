@@ -19,3 +19,14 @@ def test_a_malformed_document_gets_a_reason_and_affects_no_other(frame):
     found = extract_xml(rows, "xml", {"all": xml_texts("a/b/@n"), "text": xml_text("a/b"), "n": xml_count("a/b")})
     shown = found.selectExpr("given", "error_reason IS NOT NULL", "`all`", "text", "n")
     assert_same_rows(shown, [(document, *expected) for document, expected in documents.items()])
+
+
+def test_very_deep_and_wide_documents_are_well_formed_and_extracted(frame):
+    deep = f'<a><b n="1">{"<x>" * 50_000}text{"</x>" * 50_000}</b></a>'
+    attributes = " ".join(f'a{number}=""' for number in range(20_000))
+    wide = f'<a><b {attributes} n="1">text</b><{"c" * 5000}/></a>'
+    rows = frame("xml string", (deep,), (wide,))
+    found = extract_xml(rows, "xml", {"all": xml_texts("a/b/@n"), "text": xml_text("a/b"), "n": xml_count("a/*")})
+    assert_same_rows(found, [(True, None, ["1"], "text", 1), (True, None, ["1"], "text", 2)])
+    searched = extract_xml(rows, "xml", {"n": xml_count("//@*")})
+    assert_same_rows(searched.selectExpr("well_formed", "error_reason IS NOT NULL", "n"), [(True, True, None)] * 2)
