@@ -1,14 +1,17 @@
-"""Housekeeping of versioned object storage. These jobs read metadata only."""
+"""Housekeeping of versioned object storage. Only replication reads more than metadata."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.functions.columns import named
 from polyloom.functions.temporal import Duration, Moment, duration, moment
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import AS_OF, load
 from polyloom.operators.changes import version_history, visible_versions
+from polyloom.operators.replicas import OBJECT, Replica
+from polyloom.sources.filesystem import Folder
 
 ARCHIVE_CLASSES = ("GLACIER", "DEEP_ARCHIVE")
 
@@ -55,3 +58,32 @@ def object_version_history(spark: SparkSession, data_dir: str, as_of: Moment = "
         "ended_by",
         F.col("visible").isNotNull().alias("visible_as_of"),
     )
+
+
+def bucket_replication(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: Moment = "2025-01-25", until: Moment = AS_OF
+) -> DataFrame:
+    """Replicate all buckets as they were just before two moments in turn, and verify what changed from the replica.
+
+    Only added and updated objects are copied. A moment that the replica has already moved on from is not copied again.
+    """
+    run = Run(spark, "bucket_replication", output)
+    versions = load(spark, data_dir, "stored_objects")
+    is_gone = F.col("is_delete_marker") | F.col("content").isNull()
+    history = versions.select(*OBJECT, "version_id", "last_modified", is_gone.alias("is_delete_marker"))
+    replica, reached = Replica(spark, run.catalog_name("replica"), run.path("replica")), Folder(spark, run.path("runs"))
+
+    def replicate(as_of: Moment) -> DataFrame:
+        """The objects at a moment, with sizes and digests of the bytes that the replica holds."""
+        name = f"{moment(as_of):%Y%m%dT%H%M%S%f}"
+        if not (reached.exists(name) and name < reached.list()[-1]):
+            listing = visible_versions(history.where(F.col("last_modified") < moment(as_of)), *_VERSIONING)
+            run.report(**{moment(as_of).isoformat(): replica.sync(listing, versions)})
+            reached.create(f"{name}/{replica.generation:010d}")
+        copy = F.struct(*named(size_bytes=F.length("content").cast("long"), sha256=F.sha2("content", 256)))
+        return replica.objects(int(reached.list(name)[-1])).select(*OBJECT, copy)
+
+    both = replicate(since).toDF(*OBJECT, "old").join(replicate(until).toDF(*OBJECT, "new"), OBJECT, "full")
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "added").when(new.isNull(), "deleted").when(old != new, "updated")
+    return both.select(*OBJECT, action.otherwise("unchanged").alias("action"), "new.*")

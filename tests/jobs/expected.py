@@ -1,14 +1,13 @@
 """What each job must return, from its SQL or from its plain Python version."""
 
 from polyloom.jobs.registry import all_jobs, equivalent_sql
-from tests.jobs.plain_python import files, matching, records, replays
+from tests.jobs.plain_python import files, matching, records, replays, storage, watching
 from tests.support.compare import assert_same_rows
 from tests.support.shops import run_duckdb
 
 JOBS = all_jobs()
-PLAIN_VERSIONS = {
-    name: function for module in (files, matching, records, replays) for name, function in vars(module).items()
-}
+PLAIN_MODULES = (files, matching, records, replays, storage, watching)
+PLAIN_VERSIONS = {name: function for module in PLAIN_MODULES for name, function in vars(module).items()}
 EXACT_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job) or name in PLAIN_VERSIONS]
 # Columns whose values a job is free to choose.
 OPEN_COLUMNS = {

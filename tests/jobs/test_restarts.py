@@ -2,24 +2,30 @@
 
 import os
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from polyloom.jobs.run import read_report
 from polyloom.jobs.streams.monitoring import OFFLINE_NOTICE_SCHEMA, error_burst_alerts, missed_heartbeats
+from polyloom.operators.replicas import Replica
 from polyloom.sources.table import Table
 from polyloom.streaming.runner import Pacing
 from polyloom.streaming.topics import FileTopic
 from tests.jobs.expected import EXACT_JOBS, JOBS, assert_expected_result
+from tests.jobs.plain_python.storage import objects_before
 from tests.support.compare import assert_same_rows, utc
 from tests.support.shops import REDELIVERED, add_file, read_table
 
 ANY_ORDER = {
     "app_metrics_stream_rollup": "app_logs",
+    "category_totals_stream": "product_writes",
     "error_burst_alerts": "app_logs",
     "exchange_routing": "broker_messages",
     "hourly_event_rollup": "web_events",
+    "kv_counters": "kv_commands",
     "message_stream_archive": "broker_messages",
     "missed_heartbeats": "broker_messages",
     "order_stream_load": "broker_messages",
@@ -35,7 +41,6 @@ ANY_ORDER = {
     "sensor_chunk_lifecycle": "sensor_data",
     "sensor_compaction_final": "sensor_data",
 }
-IN_ARRIVAL_ORDER = {"kv_counters": "kv_commands"}
 
 
 @pytest.fixture(scope="module")
@@ -54,11 +59,10 @@ def interrupted_runs(request, spark, sample_shop, tmp_path_factory):
     def run(name, folder):
         shop = str(folder / "shop")
         output = str(folder / "output")
-        table = (ANY_ORDER | IN_ARRIVAL_ORDER)[name]
+        table = ANY_ORDER[name]
         rows = sorted(read_table(source, table), key=lambda row: next(iter(row.values())))
-        if name in ANY_ORDER:
-            rows *= 2 if table in REDELIVERED else 1
-            random.Random(1).shuffle(rows)
+        rows *= 2 if table in REDELIVERED else 1
+        random.Random(1).shuffle(rows)
         add_file(shop, "products", read_table(source, "products"))
         add_file(shop, table, rows[: len(rows) // 2])
         JOBS[name](spark, shop, output)
@@ -75,7 +79,7 @@ def interrupted_runs(request, spark, sample_shop, tmp_path_factory):
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
-@pytest.mark.parametrize("name", ANY_ORDER | IN_ARRIVAL_ORDER)
+@pytest.mark.parametrize("name", ANY_ORDER)
 def test_result_survives_a_crash_between_write_and_checkpoint(spark, interrupted_runs, name):
     shop, result = interrupted_runs[name].result()
     if name in EXACT_JOBS:
@@ -160,3 +164,16 @@ def test_offline_notices_go_out_at_once_and_a_late_heartbeat_closes_the_gap(spar
     assert_same_rows(silent, [("gone", utc("2025-01-01T10:00"), utc("2025-01-01T10:01:30"), None)])
     notices = FileTopic(spark, f"{output}/offline-notices", OFFLINE_NOTICE_SCHEMA).read()
     assert_same_rows(notices.select("device_id"), [("a",), ("gone",)])
+
+
+def test_a_replica_copies_only_what_changed_and_serves_each_object(spark, sample_shop, tmp_path):
+    actions = Counter(row.action for row in JOBS["bucket_replication"](spark, sample_shop, str(tmp_path)).collect())
+    second_run = "2025-02-01T00:00:00+00:00"
+    changed = {"copied": actions["added"] + actions["updated"], "deleted": actions["deleted"]}
+    assert read_report(spark, str(tmp_path))[second_run] == changed and actions["unchanged"] > 0
+    again = JOBS["bucket_replication"](spark, sample_shop, str(tmp_path))
+    assert Counter(row.action for row in again.collect()) == actions
+    assert read_report(spark, str(tmp_path))[second_run] == {"copied": 0, "deleted": 0}
+    replica = Replica(spark, "reopened_replica", f"{tmp_path}/replica")
+    name, content = objects_before(sample_shop, "2025-02-01").popitem()
+    assert replica.get(*name) == content and replica.get(name[0], "absent") is None

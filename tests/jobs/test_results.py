@@ -15,8 +15,10 @@ from tests.support.shops import write_awkward_shop, write_shop
 INEXACT_JOBS = {
     "churn_classifier",
     "custom_message_handler",
+    "embedding_index_search",
     "hourly_event_rollup",
     "latency_quantiles_approx",
+    "latency_summary_rollup",
     "revenue_regressor",
     "sampled_traffic_estimate",
     "search_stemmed_match",
