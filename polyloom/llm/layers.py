@@ -1,4 +1,4 @@
-"""Unwrapping one layer of encoding from a text, while remembering where each character came from."""
+"""Unwrapping one layer of encoding from some bytes, while remembering where each byte came from."""
 
 from __future__ import annotations
 
@@ -7,139 +7,178 @@ import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import numpy as np
 import zstandard
 
-PERCENT_ESCAPE = "%[0-9A-Fa-f]{2}"
-# Escapes of programming languages and of HTML; then full-width forms of ASCII, and invisible characters.
-UNICODE_ESCAPE = (
-    r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}|&#[xX][0-9A-Fa-f]{1,6};"
-    "|&#[0-9]{1,7};|&(?:amp|quot|apos);|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
+from polyloom.llm.arrays import merge_spans
+
+# Escapes of URLs, of programming languages and of HTML.
+WRITTEN_ESCAPE = (
+    r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}"
+    "|&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};|&(?:amp|quot|apos);"
+)
+# Full-width forms of ASCII, and invisible characters: as characters, and in UTF-8 with the soft hyphen of Latin-1.
+DISGUISE = "[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
+_DISGUISE_BYTES = (
+    rb"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
+    rb"|\xad(?<![\x80-\xff]\xad)"
 )
 # Eighteen characters of base64 hold thirteen bytes, one less than the shortest secret.
 BASE64_START = "[A-Za-z0-9+/_-]{18}"
 
-_PERCENT = re.compile(f"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){{1,3}}|{PERCENT_ESCAPE}")
-_UNICODE = re.compile(UNICODE_ESCAPE)
-_BASE64 = re.compile(rf"{BASE64_START}[A-Za-z0-9+/_-]*(?:(?<=[A-Za-z0-9+/]{{60}})\r?\n[A-Za-z0-9+/]+)*(=*)")
+# Unpacked data is examined in overlapping parts, so that memory stays bounded however much there is.
+PART_BYTES = 16 << 20
+OVERLAP_BYTES = 1 << 20
+
+_ESCAPE = re.compile(WRITTEN_ESCAPE.encode() + b"|" + _DISGUISE_BYTES)
+_BASE64 = re.compile(rf"{BASE64_START}[A-Za-z0-9+/_-]*(?:(?<=[A-Za-z0-9+/]{{60}})\r?\n[A-Za-z0-9+/]+)*(=*)".encode())
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
-_ENTITIES = {"&amp;": "&", "&quot;": '"', "&apos;": "'"}
+_ENTITIES = {"&amp;": b"&", "&quot;": b'"', "&apos;": b"'"}
+# A secret has spaces only around its equals sign, so it reaches no further than this from any of its parts.
+_CONTEXT_WORDS = 2
 
 # The first bytes of gzip, zlib at its four levels, bzip2, xz and Zstandard.
 _DECOMPRESSORS = {
-    ("\x1f\x8b\x08", "x\x01", "x^", "x\x9c", "x\xda"): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
-    ("BZh",): lambda: bz2.BZ2Decompressor(),
-    ("\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=1 << 27),
-    ("(\xb5/\xfd",): lambda: zstandard.ZstdDecompressor().decompressobj(),
+    (b"\x1f\x8b\x08", b"x\x01", b"x^", b"x\x9c", b"x\xda"): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
+    (b"BZh",): lambda: bz2.BZ2Decompressor(),
+    (b"\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=1 << 27),
+    (b"(\xb5/\xfd",): lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
+_PACKED_START = re.compile(b"|".join(re.escape(mark) for marks in _DECOMPRESSORS for mark in marks))
 _PACKED_STEP = 64
 
 
-class TooLarge(Exception):
-    """A layer unpacks to more than may be examined."""
-
-
 @dataclass(frozen=True)
 class Layer:
-    """A text whose character `i` was decoded from `starts[i]:ends[i]` of the document.
+    """Bytes of which number `i` was decoded from the code points `starts[i]:ends[i]` of the document.
 
-    Bytes that are not UTF-8 are held as the characters with the same numbers. `path` names the decodings so far.
+    `path` names the decodings so far. `is_cut` tells that the bytes end only because a part of unpacked data does, and
+    `is_opaque` that they were unpacked from such bytes, so that what follows them cannot be read.
     """
 
-    text: str
+    data: bytes
     starts: np.ndarray
     ends: np.ndarray
     path: tuple[str, ...] = ()
+    is_cut: bool = False
+    is_opaque: bool = False
 
     @classmethod
     def of_document(cls, text: str) -> Layer:
         """The outermost layer."""
-        places = np.arange(len(text) + 1, dtype=np.int32)
-        return cls(text, places[:-1], places[1:])
+        data = text.encode(errors="surrogatepass")
+        ends = np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, dtype=np.int32)
+        return cls(data, ends - 1, ends)
 
     def origin(self, start: int = 0, end: int = 0) -> tuple[int, int]:
         """The span of the document that a span of this layer, by default all of it, came from."""
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def is_cut_at(self, end: int) -> bool:
+        """Whether a span may end here, give or take half an escape, only because the layer is cut."""
+        return self.is_cut and len(self.data) - end <= 10
+
 
-def inner_layers(layer: Layer, most_bytes: int) -> Iterator[Layer]:
+def inner_layers(layer: Layer) -> Iterator[Layer]:
     """Everything that one more decoding makes of a layer."""
-    yield from _unescaped(layer, "url", _PERCENT, lambda escapes: unquote(escapes)[0])
-    yield from _unescaped(layer, "unicode", _UNICODE, _unicode_character)
+    yield from _unescaped(layer)
     yield from _base64_layers(layer)
-    yield from _decompressed(layer, most_bytes)
+    yield from _decompressed(layer)
 
 
-def _unescaped(layer: Layer, name: str, escapes: re.Pattern, character: Callable[[str], str]) -> Iterator[Layer]:
-    """The layer with all escapes of one kind replaced. The text around them stays, as a secret may be part of it."""
-    if not escapes.search(layer.text):
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """The words around each escape, with the escapes replaced. The rest of the layer is not copied."""
+    escapes = np.fromiter((escape.start() for escape in _ESCAPE.finditer(layer.data)), np.int64)
+    if not len(escapes):
         return
-    kept, ends = np.ones(len(layer.text), bool), layer.ends.copy()
+    edges = np.flatnonzero(np.diff(np.frombuffer(layer.data, np.uint8) != ord(" "), prepend=False, append=False))
+    words = np.searchsorted(edges[0::2], escapes, side="right") - 1
+    first = edges[0::2].take(words - _CONTEXT_WORDS, mode="clip")
+    last = edges[1::2].take(words + _CONTEXT_WORDS, mode="clip")
+    for start, end in zip(*merge_spans(first, last), strict=True):
+        if (stretch := _unescaped_stretch(layer, start, end)).data:
+            yield stretch
 
-    def replace(escape: re.Match) -> str:
-        replacement = character(escape[0])
-        kept[escape.start() + len(replacement) : escape.end()] = False
-        ends[escape.start()] = layer.ends[escape.end() - 1]
-        return replacement
 
-    if text := escapes.sub(replace, layer.text):
-        yield Layer(text, layer.starts[kept], ends[kept], (*layer.path, name))
+def _unescaped_stretch(layer: Layer, start: int, end: int) -> Layer:
+    starts, ends = layer.starts[start:end].copy(), layer.ends[start:end].copy()
+    kept, kinds = np.ones(end - start, bool), set()
 
+    def replace(escape: re.Match) -> bytes:
+        meant, (first, last) = _meaning(escape[0].decode(errors="replace")), escape.span()
+        kinds.add("url" if escape[0].startswith(b"%") else "unicode")
+        starts[first:last], ends[first:last] = starts[first], ends[last - 1]
+        kept[first + len(meant) : last] = False
+        return meant
 
-def _unicode_character(escape: str) -> str:
+    data = _ESCAPE.sub(replace, layer.data[start:end])
+    return Layer(data, starts[kept], ends[kept], (*layer.path, "+".join(sorted(kinds))), layer.is_cut_at(end))
+
+
+def _meaning(escape: str) -> bytes:
+    """What an escape stands for. A number below 256 is one byte, so that escaped binary data comes out whole."""
     if len(escape) == 1:
-        return chr(ord(escape) - 0xFEE0) if escape >= "\uff01" else ""
+        return bytes([ord(escape) - 0xFEE0]) if "\uff01" <= escape <= "\uff5e" else b""
     if escape in _ENTITIES:
         return _ENTITIES[escape]
     decimal = escape[1] == "#" and escape[2].isdigit()
-    number = int(escape[2:].strip("xX{};"), 10 if decimal else 16)
-    return chr(number) if number <= 0x10FFFF else "\ufffd"
+    number = int(escape.strip("%\\uUxX&#{};"), 10 if decimal else 16)
+    return bytes([number]) if number < 256 else chr(min(number, 0x10FFFF)).encode(errors="surrogatepass")
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     """Every run of base64, wrapped or URL-safe too, at each of the four alignments that a prefix may cause."""
-    for run in _BASE64.finditer(layer.text):
-        codes = np.frombuffer(layer.text[run.start() : run.start(1)].encode().translate(_STANDARD_ALPHABET), np.uint8)
-        places = run.start() + np.flatnonzero(codes > ord(" "))
-        digits, starts, ends = codes[codes > ord(" ")].tobytes(), layer.starts[places], layer.ends[places]
+    for run in _BASE64.finditer(layer.data):
+        span, path = slice(run.start(), run.start(1)), (*layer.path, "base64")
+        codes = np.frombuffer(layer.data[span].translate(_STANDARD_ALPHABET), np.uint8)
+        is_digit = codes > ord(" ")
+        digits, starts, ends = codes[is_digit].tobytes(), layer.starts[span][is_digit], layer.ends[span][is_digit]
         ends[-1] = layer.ends[run.end() - 1]
         for skipped in range(4):
-            size = (len(digits) - skipped) * 3 // 4
-            data = base64.b64decode(digits[skipped:] + b"A" * ((skipped - len(digits)) % 4))[:size]
-            first_digits = skipped + np.arange(size) * 4 // 3
-            yield _from_bytes(data, starts[first_digits], ends[first_digits + 1], (*layer.path, "base64"))
-
-
-def _decompressed(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    """What a compressed layer holds, as far as it can be read. All of it maps to the whole layer."""
-    start = next((start for marks, start in _DECOMPRESSORS.items() if layer.text.startswith(marks)), None)
-    if start is None:
-        return
-    decompressor, packed, data = start(), layer.text.encode("latin-1", "replace"), bytearray()
-    for place in range(0, len(packed), _PACKED_STEP):
-        try:
-            data += decompressor.decompress(packed[place : place + _PACKED_STEP])
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            break
-        if len(data) > most_bytes:
-            raise TooLarge
-        if decompressor.eof:
-            break
-    if data:
-        starts, ends = (np.broadcast_to(np.int32(edge), len(data)) for edge in layer.origin())
-        yield _from_bytes(bytes(data), starts, ends, (*layer.path, "compressed"))
-
-
-def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, path: tuple[str, ...]) -> Layer:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        text = data.decode("latin-1")
-    if len(text) < len(data):
-        leads = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
-        starts, ends = starts[leads], ends[np.roll(leads, -1)]
-    return Layer(text, starts, ends, path)
+            # A byte begins in each of the first three digits of four, and ends in the next.
+            begins_byte = np.resize([True, True, True, False], len(digits) - skipped - 1)
+            data = base64.b64decode(digits[skipped:] + b"A" * ((skipped - len(digits)) % 4))[: begins_byte.sum()]
+            origins = starts[skipped:-1][begins_byte], ends[skipped + 1 :][begins_byte]
+            yield Layer(data, *origins, path, layer.is_cut_at(run.end()))
+
+
+def _decompressed(layer: Layer) -> Iterator[Layer]:
+    """What each compressed stream holds, as far as it can be read. All of it maps to the whole stream."""
+    place, path = 0, (*layer.path, "compressed")
+    while mark := _PACKED_START.search(layer.data, place):
+        # A first reading finds where the stream ends, which every part must know.
+        size = end = 0
+        for piece, end in _unpacked(layer.data, mark.start()):
+            size += len(piece)
+        place = end if size else mark.end()
+        if size:
+            for part, is_cut in _in_parts(piece for piece, _ in _unpacked(layer.data, mark.start())):
+                origins = (np.broadcast_to(np.int32(edge), len(part)) for edge in layer.origin(mark.start(), end))
+                yield Layer(part, *origins, path, is_cut, layer.is_cut_at(end))
+
+
+def _unpacked(data: bytes, place: int) -> Iterator[tuple[bytes, int]]:
+    """The output of the members that follow each other from a place on, each piece with the place reached."""
+    while mark := _PACKED_START.match(data, place):
+        decompressor = next(start for marks, start in _DECOMPRESSORS.items() if mark[0] in marks)()
+        while not decompressor.eof and (packed := data[place : place + _PACKED_STEP]):
+            try:
+                piece = decompressor.decompress(packed)
+            except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+                return
+            place += len(packed) - len(decompressor.unused_data)
+            yield piece, place
+
+
+def _in_parts(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """Overlapping parts of a stream, each with whether more follows."""
+    gathered = bytearray()
+    for piece in pieces:
+        gathered += piece
+        while len(gathered) > PART_BYTES:
+            yield bytes(gathered[:PART_BYTES]), True
+            del gathered[: PART_BYTES - OVERLAP_BYTES]
+    yield bytes(gathered), False

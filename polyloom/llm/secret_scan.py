@@ -6,8 +6,8 @@ one appears. What is found in any layer is reported as a span of the document it
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from polyloom.llm.arrays import struct_array
 from polyloom.llm.corpus import per_text, with_fields
-from polyloom.llm.layers import BASE64_START, PERCENT_ESCAPE, UNICODE_ESCAPE, Layer, TooLarge, inner_layers
+from polyloom.llm.layers import BASE64_START, DISGUISE, WRITTEN_ESCAPE, Layer, inner_layers
 
 # The kinds of secret: a value assigned to a telling name, a cloud access key, and a long hexadecimal number.
 PATTERNS = {
@@ -27,16 +27,12 @@ PATTERNS = {
 }
 LEAST_ASSIGNED_CHARS = 8
 
-# The kind of a span that could not be examined within the allowance, and so may hide a secret.
+# The kind of a span that may hide a secret: compressed data with more of it inside, across the end of a part.
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 
-# The characters of inner layers that one document may give rise to: a fixed number, and more for each of its own.
-ALLOWANCE = 1 << 23
-ALLOWANCE_PER_CHAR = 64
-
-_COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
-_WORTH_A_LOOK = "|".join([*PATTERNS.values(), PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_START])
+_COMPILED = {kind: re.compile(pattern.encode()) for kind, pattern in PATTERNS.items()}
+_WORTH_A_LOOK = "|".join([*PATTERNS.values(), WRITTEN_ESCAPE, DISGUISE, BASE64_START])
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encoding": pa.string()})
 
 
@@ -52,7 +48,8 @@ class Finding(NamedTuple):
 def scan_secrets(documents: DataFrame) -> DataFrame:
     """Add `secrets`, the `Finding`s of each text by start, kind and end. It is empty for a null or empty text.
 
-    Every row is scanned by itself, so ids may be null or repeated. Nothing is shuffled.
+    Every row is scanned by itself and to its end, so ids may be null or repeated. No rows give none. All columns stay,
+    except one that is already named `secrets`. Nothing is shuffled.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -65,7 +62,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """Replace every secret in `text` by `mask`, overlapping ones by a single one, and add `n_secrets`.
 
-    A text without secrets stays as it is, a null one too.
+    A text without secrets stays as it is, a null one too. Rows and columns are treated as in `scan_secrets`.
     """
 
     def redact(texts: pa.Array, missing: pa.Array) -> pa.Array:
@@ -80,24 +77,20 @@ def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
 
 def find_secrets(text: str) -> list[Finding]:
     """The secrets in all layers of one text. Of several that cover the same span, the least wrapped is reported."""
-    allowance = ALLOWANCE + ALLOWANCE_PER_CHAR * len(text)
-    worklist, seen, found = deque([Layer.of_document(text)] if text else []), set(), {}
+    # Each entry yields the inner layers of one layer as they are asked for, so only one chain of layers is in memory.
+    worklist, seen, found = [iter([Layer.of_document(text)] if text else [])], set(), {}
     while worklist:
-        layer = worklist.popleft()
-        for kind, start, end in _matches(layer.text):
-            found.setdefault((kind, *layer.origin(start, end)), layer.path)
-        try:
-            for inner in inner_layers(layer, allowance):
-                # A cycle, or the same decodings in another order, brings up a text again at the same place.
-                if (identity := (inner.text, inner.origin())) in seen:
-                    continue
-                if len(inner.text) > allowance:
-                    raise TooLarge
-                allowance -= len(inner.text)
-                seen.add(identity)
-                worklist.append(inner)
-        except TooLarge:
-            found.setdefault((OPAQUE, *layer.origin()), layer.path)
+        if (layer := next(worklist[-1], None)) is None:
+            worklist.pop()
+            continue
+        # A cycle, or the same decodings in another order, brings up the same bytes again at the same place.
+        if (identity := (hashlib.sha256(layer.data).digest(), layer.origin())) in seen:
+            continue
+        seen.add(identity)
+        for kind, start, end in _matches(layer):
+            span = (kind, *layer.origin(start, end))
+            found[span] = min(found.get(span, layer.path), layer.path, key=len)
+        worklist.append(inner_layers(layer))
     findings = (Finding(*span, ">".join(path)) for span, path in found.items())
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
@@ -108,9 +101,11 @@ def _findings(texts: pa.Array) -> list[list[Finding]]:
     return [find_secrets(texts[row].as_py()) if look else [] for row, look in enumerate(suspect)]
 
 
-def _matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _matches(layer: Layer) -> Iterator[tuple[str, int, int]]:
+    if layer.is_opaque:
+        yield OPAQUE, 0, len(layer.data)
     for kind, pattern in _COMPILED.items():
-        for match in pattern.finditer(text):
+        for match in pattern.finditer(layer.data):
             if kind != "assign" or len(match[2]) >= LEAST_ASSIGNED_CHARS:
                 yield kind, *match.span()
 

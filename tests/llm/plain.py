@@ -1,13 +1,18 @@
 """What the operators compute, written as directly as possible and without regard to cost."""
 
+import base64
+import gzip
+import html
 import os
 import re
 import string
 import struct
 from collections import Counter
+from contextlib import suppress
 from functools import cache
 from itertools import combinations
 from pathlib import Path
+from urllib.parse import unquote
 
 from tokenizers import Tokenizer
 
@@ -85,6 +90,22 @@ def plain_secrets(text):
     return sorted(found, key=lambda secret: secret[1])
 
 
+def all_decodings(text):
+    """The text and all that the standard library's decoders make of it, in any order."""
+    decoders = [
+        lambda some: [unquote(some), html.unescape(some)],
+        lambda some: [re.sub(r"\\u([0-9a-f]{4})", lambda escape: chr(int(escape[1], 16)), some)],
+        lambda some: [base64.b64decode(max(some.split(), key=len), validate=True).decode()],
+        lambda some: [gzip.decompress(base64.b64decode(max(some.split(), key=len), validate=True)).decode()],
+    ]
+    texts = [text]
+    for some in texts:
+        for decode in decoders:
+            with suppress(ValueError, OSError, EOFError):
+                texts += set(decode(some)) - set(texts)
+    return texts
+
+
 def passage_distances(item, words):
     """For every end in `words`, the least edit distance between the item and a passage that ends there."""
     row = [0] * (len(words) + 1)
