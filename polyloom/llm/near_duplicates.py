@@ -1,12 +1,13 @@
 """Groups of documents that are linked by similar shingle sets.
 
-1. One pass gives every document the bands of its SuperMinHash signature. Equal sets are linked at once, and only one
+1. One pass gives every document the bands of its SuperMinHash signature. Equal texts are linked at once, and only one
    of them goes on.
 2. The least id in a band's bucket is its pivot. All buckets with the same pivot form a star, so a document is sent to
    a few stars instead of dozens of buckets, and any two documents that share a band still meet.
-3. A large star is cut into overlapping blocks of bounded size. A task compares the full sets in a block, joins similar
-   ones by union-find, and emits only a spanning forest. The forests are then merged.
-4. Where a star of several blocks has not become one group, its outsiders are compared with all its members, in tiles.
+3. A large star is cut into overlapping blocks of bounded size. A task compares the full sets in a block by their bytes,
+   joins similar ones by union-find, and emits only a spanning forest. The forests are then merged.
+4. Where a star of several blocks has not become one group, the exact filters of `crowds` name the pairs that may still
+   be linked, and only their texts are compared.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
-from polyloom.llm.arrays import list_array, mix, reduce_rows, rows_of, run_bounds, struct_array
+from polyloom.functions.numeric import sum_or_zero
+from polyloom.llm.arrays import list_array, rows_of, run_bounds, struct_array
 from polyloom.llm.corpus import IdSet, per_text, text_slices, whole_text
+from polyloom.llm.crowds import possible_links
 from polyloom.llm.signatures import band_keys, shingle_sets, super_min_hash
 from polyloom.operators.graph.communities import connected_components
-from polyloom.plans.skew import attach, explode_range, with_group_totals
+from polyloom.plans.skew import attach, with_group_totals
 from polyloom.plans.workspace import materialize, materialize_measured
 from polyloom.session import parallelism
 from polyloom.sources.records import no_rows
@@ -33,6 +36,7 @@ from polyloom.sources.records import no_rows
 # What a member weighs in a block besides its text, which bounds the number of members too.
 _MEMBER_BYTES = 1024
 _MATRIX_CELLS = 1 << 22
+_TASK_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,16 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Per row: `doc_id`, `n_shingles`, the least id that it reaches as `component_id`, and `kept` if that is its own.
 
     A text that is null or has no words is linked with nothing. Rows with the same id count as one document, which has
-    the links of all their texts. A row without an id is linked with nothing, has a null component and is kept.
+    the links of all their texts. A row without an id is linked with nothing, has a null component and is kept. Texts
+    of any length are compared whole. Other columns are neither read nor returned, and no rows give none.
     """
-    sketch = per_text(partial(_sketch, similarity=similarity), "n_shingles long, digest long, bands array<long>")
-    sketches = materialize(documents.select(F.col("doc_id").cast("long"), sketch.alias("s")).select("doc_id", "s.*"))
+    sketch = per_text(partial(_sketch, similarity=similarity), "n_shingles long, bands array<long>").alias("sketch")
+    digest = F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 20).alias("digest")
+    sketched = documents.select(F.col("doc_id").cast("long"), digest, sketch)
+    sketches = materialize(sketched.select("doc_id", "digest", "sketch.*"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    same_set = ["digest", "band_digest"]
-    linkable = linkable.withColumn("band_digest", F.xxhash64("bands"))
-    copied_sets = _shared(linkable, same_set, "first_copy")
-    linkable = materialize(attach(linkable, copied_sets, same_set).select("doc_id", "first_copy", "bands"))
+    copied_texts = _shared(linkable, ["digest"], "first_copy")
+    linkable = materialize(attach(linkable, copied_texts, ["digest"]).select("doc_id", "first_copy", "bands"))
     is_copy = F.coalesce(F.col("first_copy") < F.col("doc_id"), F.lit(False))
 
     components = _components(documents, _stars(linkable.where(~is_copy)), similarity)
@@ -109,11 +114,8 @@ class UnionFind:
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     shingles, bounds = shingle_sets(texts, similarity.shingle_words)
     keys = band_keys(super_min_hash(shingles, bounds, similarity.bands * similarity.band_rows), similarity.bands)
-    return struct_array(
-        n_shingles=np.diff(bounds),
-        digest=reduce_rows(mix(shingles), bounds).view(np.int64),
-        bands=list_array(keys.ravel().view(np.int64), similarity.bands * np.arange(len(bounds))),
-    )
+    bands = list_array(keys.ravel().view(np.int64), similarity.bands * np.arange(len(bounds)))
+    return struct_array(n_shingles=np.diff(bounds), bands=bands)
 
 
 def _shared(rows: DataFrame, keys: list[str], least_id: str) -> DataFrame:
@@ -136,48 +138,47 @@ def _components(documents: DataFrame, stars: DataFrame, similarity: Similarity)
     weight = F.octet_length("text") + _MEMBER_BYTES
     texts = materialize(texts.withColumns({"weight": weight, "member": F.xxhash64("doc_id", "text")}))
     blocks = F.ceil(F.sum("weight") / similarity.block_bytes)
-    members, largest = materialize_measured(
-        with_group_totals(stars.join(texts.drop("text"), "doc_id"), ["pivot"], blocks=blocks), blocks=F.max("blocks")
-    )
+    members = with_group_totals(stars.join(texts.drop("text"), "doc_id"), ["pivot"], blocks=blocks)
+    members, measured = materialize_measured(members, blocks=F.max("blocks"), weight=sum_or_zero("weight"))
 
-    def verified(tiles: DataFrame, *tile_key: Column | str) -> DataFrame:
-        rows = tiles.select(F.xxhash64(*tile_key).alias("tile"), "doc_id", "member", "component")
-        rows = rows.join(texts, ["doc_id", "member"]).select("tile", "component", "text")
-        rows = rows.repartition(parallelism(documents.sparkSession), "tile").sortWithinPartitions("tile")
+    def verified(tiles: DataFrame, total_bytes: int) -> DataFrame:
+        rows = tiles.select("tile", "doc_id", "member", "component").join(texts, ["doc_id", "member"])
+        tasks = max(parallelism(documents.sparkSession), total_bytes // _TASK_BYTES)
+        rows = rows.select("tile", "component", "text").repartition(tasks, "tile").sortWithinPartitions("tile")
         return rows.mapInArrow(partial(_verify_tiles, similarity=similarity), "doc_id long, component long")
 
     # Each member of a large star sits in two half-size blocks, and so ties the groups found in them together.
-    half_blocks = F.when(F.col("blocks") > 1, 4 * F.col("blocks")).otherwise(1)
-    seats = F.array_distinct(F.array(*(F.pmod(F.xxhash64("pivot", "member", F.lit(n)), half_blocks) for n in (0, 1))))
-    forests = verified(members.withColumns({"component": F.col("doc_id"), "block": F.explode(seats)}), "pivot", "block")
-    if (largest["blocks"] or 0) <= 1:
+    seats = F.explode(F.array_distinct(F.array(_block(0), _block(1))))
+    forests = verified(members.withColumns({"component": F.col("doc_id"), "tile": seats}), measured["weight"])
+    if (measured["blocks"] or 0) <= 1:
         return forests
 
     components = materialize(_merge(forests))
-    large = members.where(F.col("blocks") > 1).drop("blocks").join(components, "doc_id", "left")
-    tiles = _outsider_tiles(large.withColumn("component", F.coalesce("component", "doc_id")), blocks)
-    return components.union(verified(tiles, "pivot", F.least("block", "other"), F.greatest("block", "other")))
+    large = members.where(F.col("blocks") > 1).join(components, "doc_id", "left")
+    tiles = _crowd_tiles(large.withColumn("component", F.coalesce("component", "doc_id")), texts, similarity)
+    tiles, measured = materialize_measured(tiles, weight=sum_or_zero("weight"))
+    return components.union(verified(tiles, measured["weight"]))
+
+
+def _block(seat: int) -> Column:
+    """The block of its star in which a member has its first or its second seat."""
+    half_blocks = F.when(F.col("blocks") > 1, 4 * F.col("blocks")).otherwise(1)
+    return F.xxhash64("pivot", F.pmod(F.xxhash64("pivot", "member", F.lit(seat)), half_blocks))
 
 
-def _outsider_tiles(members: DataFrame, blocks: Column) -> DataFrame:
-    """Copies of the members, each in its `block` and facing an `other` one.
+def _crowd_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of divided stars that may have a further link, once for each `tile` in which they may have it.
 
-    Those outside their star's heaviest component get the first blocks, which face all blocks. The blocks of the
-    heaviest component do not face each other, so a star that is one group costs nothing here.
+    A tile is a pair of blocks, so it is bounded, and a text goes there once however many partners it has in it.
     """
-    members = materialize(members)
-    parts = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
-    heaviest = parts.groupBy("pivot").agg(F.max(F.struct("weight", "component"))["component"].alias("main"))
-    sided = attach(members, heaviest, ["pivot"]).withColumn("outside", F.col("component") != F.col("main"))
-    sided = materialize(sided)
-    sides = sided.groupBy("pivot", "outside").agg(blocks.alias("blocks"))
-    outer = F.sum(F.when(F.col("outside"), F.col("blocks")))
-    grid = sides.groupBy("pivot").agg(*named(outer=outer, total=F.sum("blocks"))).where(F.col("outer").isNotNull())
-    inner_block = F.col("outer") + F.pmod("member", F.col("total") - F.col("outer"))
-    block = F.when(F.col("outside"), F.pmod("member", "outer")).otherwise(inner_block)
-    faced = F.when(F.col("outside"), F.col("total")).otherwise(F.col("outer"))
-    placed = attach(sided, grid, ["pivot"], "inner").withColumn("block", block)
-    return explode_range(placed, F.lit(0), faced - 1, "other")
+    divided = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
+    crowd = attach(members, divided, ["pivot"], "left_semi").groupBy("doc_id", "member", "component", "weight")
+    crowd = materialize(crowd.agg(F.min_by(_block(0), "pivot").alias("block")))
+    with_texts = crowd.join(texts.drop("weight"), ["doc_id", "member"]).drop("doc_id", "weight")
+    pairs = possible_links(with_texts, similarity.shingle_words, similarity.percent)
+    tile = F.xxhash64(F.least("one.block", "other.block"), F.greatest("one.block", "other.block")).alias("tile")
+    seats = pairs.select(tile, F.explode(F.array("one.member", "other.member")).alias("member"))
+    return seats.distinct().join(crowd, "member")
 
 
 def _merge(forests: DataFrame) -> DataFrame:
@@ -188,7 +189,7 @@ def _merge(forests: DataFrame) -> DataFrame:
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
-        shingles, bounds = shingle_sets(rows["text"], similarity.shingle_words)
+        shingles, bounds = shingle_sets(rows["text"], similarity.shingle_words, exact=True)
         components, groups = rows["component"].to_numpy(), UnionFind()
         tiles = run_bounds(rows["tile"].to_numpy()).tolist()
         for first, end in zip(tiles, tiles[1:], strict=False):

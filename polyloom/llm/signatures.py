@@ -11,6 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from polyloom.llm.arrays import GOLDEN, bounds_of, mix, rows_of, run_bounds
 from polyloom.llm.words import LOWER_CASE, Words, gram_hashes
@@ -19,16 +20,18 @@ _FRACTION_BITS = 52
 _UNFILLED = np.uint64(2**64 - 1)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct runs of `size` words, and their bounds.
 
     Letters A to Z count as a to z. A shorter text has all its words as one shingle, and one without words has none.
+    With `exact` the runs are numbered instead: numbers are equal only for equal bytes, but only within one call.
     """
     words = Words(texts, LOWER_CASE)
-    hashes = words.hashes()
+    numbers, distinct = words.numbered()
+    codes = range(1, len(distinct) + 1) if exact else map(xxhash.xxh3_64_intdigest, distinct.to_numpy(False))
     missing = np.where(words.counts > 0, np.maximum(size - words.counts, 0), 0)
-    hashes = np.insert(hashes, np.repeat(words.bounds[1:], missing), 0)
-    grams, edges = gram_hashes(hashes, size), bounds_of(words.counts + missing).tolist()
+    padded = np.insert(np.fromiter(codes, np.uint64)[numbers], np.repeat(words.bounds[1:], missing), 0)
+    grams, edges = (_gram_numbers if exact else gram_hashes)(padded, size), bounds_of(words.counts + missing).tolist()
     sets = [np.sort(grams[first : max(end - size + 1, first)]) for first, end in zip(edges, edges[1:], strict=False)]
     shingles, bounds = np.concatenate(sets), bounds_of(np.fromiter(map(len, sets), np.int64, len(sets)))
     distinct = run_bounds(shingles, rows_of(bounds))[:-1]
@@ -69,3 +72,15 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     for values in np.split(signatures, signatures.shape[1] // bands, axis=1):
         keys = mix(keys * GOLDEN + values)
     return keys
+
+
+def _gram_numbers(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Like `gram_hashes`, by putting two numbers side by side. They are numbered anew when they outgrow 32 bits."""
+    covered = 1
+    while covered < size:
+        if numbers.max(initial=0) >> 32:
+            numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.uint64)
+        step = min(covered, size - covered)
+        numbers = numbers[:-step] * (numbers.max(initial=0) + 1) + numbers[step:]
+        covered += step
+    return numbers

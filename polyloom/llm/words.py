@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from polyloom.llm.arrays import GOLDEN, bounds_of, mix, ranges
+from polyloom.llm.arrays import GOLDEN, binary_array, bounds_of, mix, ranges
 
 
 def _spelling(separators: str, fold_case: bool) -> bytes:
@@ -60,6 +60,17 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self._spelt[start : start + sizes[word]])
         return hashes
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """For every word, its number among the distinct ones; and those. Unlike hashes, numbers cannot collide."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self._spelt))
+        words_and_gaps = binary_array(np.frombuffer(self._spelt, np.uint8), edges)
+        words = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+        return words.indices.to_numpy(), words.dictionary
+
+    def listed(self, first: int, end: int) -> list[bytes]:
+        """Some consecutive words, as they are compared."""
+        return self._spelt[self.starts[first] : self.ends[end - 1]].split() if first < end else []
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every run of `size` words within one text, and the bounds of each text's runs."""
         counts = np.maximum(self.counts - size + 1, 0)

@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from polyloom.llm import near_duplicates
 from polyloom.llm.near_duplicates import Similarity, UnionFind, drop_near_duplicates, near_duplicate_groups
-from polyloom.llm.signatures import band_keys, super_min_hash
+from polyloom.llm.signatures import band_keys, shingle_sets, super_min_hash
 from tests.llm import plain
-from tests.llm.texts import ODD_ROWS, edited, prose, text, with_clashing_columns
+from tests.llm.texts import ODD_ROWS, ODD_TEXTS, edited, prose, text, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
@@ -41,6 +42,14 @@ def test_pairs_at_the_threshold_share_a_band(shared):
     assert (first == second).any(axis=1).all()
 
 
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_numbered_shingles_overlap_exactly_as_the_words_do(size):
+    texts = [*ODD_TEXTS[1:], text("long", 200), "a b c d e f", "A b c d e", "a b c"]
+    numbers, bounds = shingle_sets(pa.array(texts), size, exact=True)
+    sets = [(set(own), plain.shingles(value, size)) for own, value in zip(np.split(numbers, bounds[1:]), texts)]
+    assert all(len(one & other) == len(first & second) for one, first in sets for other, second in sets)
+
+
 def test_union_find_names_each_set_by_its_least_id():
     groups = UnionFind()
     for members in ([5, 6], [3, 4], [6, 4, 4], [9]):
@@ -58,6 +67,9 @@ def test_groups_follow_chains_and_the_exact_threshold(corpus):
         (302, " ".join(distinct[21:])),
         (303, "É"),
         (304, "é"),
+        # These two words have the same fast hash.
+        (305, "twvrmckcabaaaaaa"),
+        (306, "ywctpweymckzoxif"),
     ]
     groups = near_duplicate_groups(with_clashing_columns(corpus(rows)), Similarity(shingle_words=2)).collect()
     assert_same_rows(groups, plain.near_duplicate_groups(rows, 2))
@@ -76,17 +88,18 @@ def test_a_crowd_of_near_copies_in_many_blocks_loses_no_link(corpus):
     assert_same_rows(near_duplicate_groups(corpus(rows), Similarity(shingle_words=2, block_bytes=20_000)), expected)
 
 
-def test_a_crowd_that_is_one_group_needs_no_tiles(corpus, monkeypatch):
-    tiles, outsider_tiles = [], near_duplicates._outsider_tiles
+def test_a_crowd_that_is_one_group_and_pages_of_one_template_send_no_text_to_tiles(corpus, monkeypatch):
+    tiles, crowd_tiles = [], near_duplicates._crowd_tiles
 
     def noted(*arguments):
-        tiles.append(outsider_tiles(*arguments))
+        tiles.append(crowd_tiles(*arguments))
         return tiles[-1]
 
-    monkeypatch.setattr(near_duplicates, "_outsider_tiles", noted)
-    crowd = corpus([f"{text('template', 300)} visit{number}" for number in range(400)])
-    groups = near_duplicate_groups(crowd, Similarity(block_bytes=100_000))
-    assert_same_rows(groups.groupBy("component_id").count(), [(0, 400)])
+    monkeypatch.setattr(near_duplicates, "_crowd_tiles", noted)
+    visits = [f"{text('visit', 300)} visit{number}" for number in range(400)]
+    pages = [f"{text('template', 240)} {text(number, 60)}" for number in range(1000)]
+    groups = near_duplicate_groups(corpus(visits + pages), Similarity(shingle_words=2, block_bytes=100_000))
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 400), *((page, 1) for page in range(400, 1400))])
     assert [rows.count() for rows in tiles] == [0]
 
 
