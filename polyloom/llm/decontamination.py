@@ -2,7 +2,7 @@
 
 Items, and item-sized windows of the documents, are embedded by random walks and hashed by sampling the embeddings.
 Where a window shares a key with an item, the exact edit distance to the passages around it decides. Words are
-compared without regard to case and ASCII punctuation. The corpus is read where it lies and is never shuffled.
+compared without regard to case and ASCII punctuation. The corpus is searched where it lies and is never rewritten.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.llm.arrays import merge_spans, ranges, run_bounds
-from polyloom.llm.corpus import per_text, whole_text, with_fields
+from polyloom.llm.corpus import per_text, stored_lookup, unused_name, whole_text, with_fields
 from polyloom.llm.edit_distance import PADDING, Walks, closest_passage
 from polyloom.llm.words import UNPUNCTUATED, Words, gram_hashes
-from polyloom.plans.workspace import IterationState
+from polyloom.operators.relational import union_tables
+from polyloom.plans.skew import attach
+from polyloom.plans.workspace import materialize
 
 # A longer item is looked for by its equal parts, one of which has no more than its share of the edits.
 LONGEST_WINDOW = 64
@@ -36,18 +39,17 @@ class Matching:
     """A passage matches an item if it is within `edit_percent` edits per hundred words of the item.
 
     `recall` is the least chance of finding a passage with that many edits at random places; closer ones are found
-    more often, and exact ones always. Items of fewer than `least_words` words prove nothing and are passed over.
-    The benchmark is indexed `block_words` words at a time, with one pass over the corpus for each block.
+    more often, and exact ones always. The benchmark is indexed `block_words` words at a time, with one pass over the
+    corpus for each block.
     """
 
     edit_percent: int = 20
     recall: float = 0.99
-    least_words: int = 8
     block_words: int = 500_000
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_percent <= 25 and self.recall < 1 and self.least_words >= 1):
-            raise ValueError("edit_percent must be from 0 to 25, recall below 1, and least_words at least 1")
+        if not (0 <= self.edit_percent <= 25 and self.recall < 1):
+            raise ValueError("edit_percent must be from 0 to 25, and recall below 1")
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -55,26 +57,32 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, matching: M
 
     A match has the `item_id`, the number of `edits`, and the `start` and `end` of the passage in words. A null or
     empty text or item matches nothing, and a repeated item counts once. Every row is searched by itself, so ids may
-    be null or repeated.
+    be null or repeated. Texts and items of any length count, so leave out items too short to prove anything. No rows
+    give none, and all columns stay except one that is already named `matches`.
     """
-    state = IterationState(documents.sparkSession)
-    searched = documents.withColumn("matches", F.array().cast(_MATCHES))
-    for number, block in enumerate(_blocks(benchmark, matching)):
-        if number:
-            searched, _ = state.save(searched)
-        found = per_text(ItemIndex(block, matching).search, _MATCHES)
-        searched = with_fields(searched, F.struct(F.array_sort(F.array_union("matches", found)).alias("matches")))
-    return searched
+    searches = (per_text(ItemIndex(block, matching).search, _MATCHES) for block in _blocks(benchmark, matching))
+    found = next(searches, F.array().cast(_MATCHES))
+    # Of the passes for further blocks only the matches are stored, by the digest of their text.
+    digest, key, more = F.sha2(whole_text(), 256), unused_name(documents) + "key", unused_name(documents) + "more"
+    if passes := [materialize(documents.select(digest.alias(key), F.explode(other).alias(more))) for other in searches]:
+        per_digest = union_tables(passes).groupBy(key).agg(F.collect_set(more).alias(more))
+        documents = attach(documents.withColumn(key, digest), stored_lookup(per_digest, 8 + 4 * F.size(more)), [key])
+        found = F.concat(found, F.coalesce(more, F.array()))
+    matches = F.array_sort(F.array_distinct(found)).alias("matches")
+    return with_fields(documents, F.struct(matches)).drop(key, more)
 
 
 class ItemIndex:
-    """The hash tables for a block of items, each given as its id and the hashes of its words."""
-
-    def __init__(self, items: list[tuple[int | None, np.ndarray]], matching: Matching):
-        self._items = items
-        self._edits = [len(words) * matching.edit_percent // 100 for _, words in items]
+    """The hash tables for a block of items, each given as its id and a text that has words."""
+
+    def __init__(self, texts: list[tuple[int | None, str]], matching: Matching):
+        parsed = _plain_words(pa.array([text for _, text in texts], pa.string()))
+        self._ids = [item_id for item_id, _ in texts]
+        self._items = [b" ".join(parsed.listed(first, end)) for first, end in pairwise(parsed.bounds)]
+        items = np.split(parsed.hashes(), parsed.bounds[1:-1])
+        self._edits = [len(words) * matching.edit_percent // 100 for words in items]
         by_size = defaultdict(list)
-        for number, (_, words) in enumerate(items):
+        for number, words in enumerate(items):
             parts = -(-len(words) // LONGEST_WINDOW)
             length = len(words) // parts
             # Lengths are rounded down to four binary digits, so that there are at most 32 sizes of window.
@@ -83,7 +91,7 @@ class ItemIndex:
                 by_size[size].append((number, offset, self._edits[number] // parts, words[offset : offset + size]))
         self._tables = [_WindowTable(entries, matching.recall) for entries in by_size.values()]
 
-        self._pair_bits = max(16 * sum(len(words) for _, words in items), 1).bit_length()
+        self._pair_bits = max(16 * sum(map(len, items)), 1).bit_length()
         self._pair_sizes = np.zeros(1 << self._pair_bits, np.uint32)
         for bit, entries in enumerate(by_size.values()):
             for *_, window in entries:
@@ -105,20 +113,20 @@ class ItemIndex:
         rows, items, starts = np.unique(np.hstack(hits), axis=1)
         pairs = run_bounds(rows, items).tolist()
         for first, end in zip(pairs, pairs[1:], strict=False):
-            text = hashes[words.bounds[rows[first]] : words.bounds[rows[first] + 1]]
-            if match := min(self._verify(items[first], text, starts[first:end]), default=None):
-                matches[rows[first]].append((self._items[items[first]][0], *match))
+            if match := min(self._verify(items[first], words, rows[first], starts[first:end]), default=None):
+                matches[rows[first]].append((self._ids[items[first]], *match))
         return pa.array(matches, pa.list_(pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()))))
 
     def _pair_cells(self, hashes: np.ndarray) -> np.ndarray:
         return (gram_hashes(hashes, 2) >> 64 - self._pair_bits).view(np.int64)
 
-    def _verify(self, number: int, text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _verify(self, number: int, words: Words, row: int, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The edits, start and end of the matching passages around the places where the item may start."""
-        item, allowed = self._items[number][1].tolist(), self._edits[number]
+        item, allowed = self._items[number].split(), self._edits[number]
+        base, limit = words.bounds[row : row + 2]
         slack = allowed + min(len(item), LONGEST_WINDOW)
         for first, last in zip(*merge_spans(np.maximum(starts - slack, 0), starts + len(item) + slack), strict=True):
-            around = text[first:last].tolist()
+            around = words.listed(base + first, min(base + last, limit))
             if sum(map(set(around).__contains__, item)) < len(item) - allowed:
                 continue
             edits, end = closest_passage(item, around)
@@ -175,15 +183,14 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), UNPUNCTUATED)
 
 
-def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int | None, np.ndarray]]]:
+def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int | None, str]]]:
     """The items in blocks that end as soon as they have `block_words` words. Only one is held at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     block, filled = [], 0
     for item_id, text in items.orderBy("item_id", "text").toLocalIterator():
-        words = _plain_words(pa.array([text])).hashes()
-        if len(words) >= matching.least_words:
-            block.append((item_id, words))
-            filled += len(words)
+        if n_words := _plain_words(pa.array([text])).counts[0]:
+            block.append((item_id, text))
+            filled += n_words
         if filled >= matching.block_words:
             yield block
             block, filled = [], 0

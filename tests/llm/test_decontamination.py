@@ -10,16 +10,15 @@ from hypothesis import strategies as st
 
 from polyloom.llm.decontamination import ItemIndex, Matching, find_benchmark_items
 from polyloom.llm.edit_distance import Walks, closest_passage
-from polyloom.llm.words import UNPUNCTUATED, Words
 from tests.llm.plain import passage_distances
 from tests.llm.texts import ODD_ROWS, edited, prose, text, with_clashing_columns
 from tests.support.compare import assert_same_rows
-from tests.support.plans import plan_of
+from tests.support.plans import shuffles_of
 
 
 def search(items, documents, matching=Matching()):
-    hashed = [(number, Words(pa.array([" ".join(item)]), UNPUNCTUATED).hashes()) for number, item in enumerate(items)]
-    return ItemIndex(hashed, matching).search(pa.array(map(" ".join, documents), pa.string())).to_pylist()
+    index = ItemIndex(list(enumerate(map(" ".join, items))), matching)
+    return index.search(pa.array(map(" ".join, documents), pa.string())).to_pylist()
 
 
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=12), st.lists(st.integers(0, 3), max_size=30))
@@ -54,6 +53,21 @@ def test_items_with_the_most_edits_allowed_are_found_at_the_target_recall():
             assert match["edits"] == passage_distances(item, words[match["start"] : match["end"]])[-1]
 
 
+def test_items_of_any_length_match_where_the_edit_distance_of_every_item_to_every_document_says():
+    rng = random.Random(6)
+    items = [prose(length, length) for length in range(1, 31)]
+    leaks = [edited(item, rng.choice([0, len(item) // 8, len(item) // 2]), rng) for item in items * 2]
+    documents = [prose(number + 100, 15) + leak + prose(number + 200, 5) for number, leak in enumerate(leaks)]
+    for words, matches in zip(documents, search(items, documents), strict=True):
+        distances = {number: min(passage_distances(item, words)) for number, item in enumerate(items)}
+        close = {number: edits for number, edits in distances.items() if edits <= len(items[number]) // 5}
+        assert {match["item_id"]: match["edits"] for match in matches} == close
+
+
+def test_words_with_the_same_hash_are_no_match():
+    assert search([["twvrmckcabaaaaaa"]], [["ywctpweymckzoxif"]]) == [[]]
+
+
 def test_one_edit_too_many_half_an_item_or_an_item_across_two_texts_is_no_match():
     item = prose("item", 40)
     changed = [["new" if place in range(1, 4 * n, 4) else word for place, word in enumerate(item)] for n in (8, 9)]
@@ -72,8 +86,9 @@ def test_a_corpus_is_searched_whole_in_one_block_or_several(corpus, frame, block
     ]
     documents, benchmark = with_clashing_columns(corpus(rows)), frame("item_id long, text string", *items)
     searched = find_benchmark_items(documents, benchmark, Matching(block_words=block_words))
-    assert searched.columns == [*documents.columns, "matches"] and "Exchange" not in plan_of(searched)
-    expected = [(doc_id, [(6, 0, 0, 9)] if doc_id == 10 else []) for doc_id, _ in ODD_ROWS]
+    assert searched.columns == [*documents.columns, "matches"] and shuffles_of(searched) == 0
+    odd_matches = {3: [(5, 0, 0, 1)], 4: [(5, 0, 0, 1)], 10: [(6, 0, 0, 9)]}
+    expected = [(doc_id, odd_matches.get(doc_id, [])) for doc_id, _ in ODD_ROWS]
     expected += [(50, [(1, 0, 40_000, 40_030)]), (None, [(None, 0, 0, 12), (1, 1, 12, 41), (2, 0, 0, 12)])]
     assert_same_rows(searched.select("doc_id", "matches"), expected)
 
