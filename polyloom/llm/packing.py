@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from polyloom.llm.arrays import binary_array, bounds_of, rows_of
 from polyloom.llm.corpus import text_slices, unused_name, whole_text, with_fields
 from polyloom.llm.tokenizing import Encoder, Vocabulary
+from polyloom.plans.ordered import number_rows
 from polyloom.plans.workspace import materialize_measured
 
 _PLACED = "item long, bin long, offset long, open_fill long"
@@ -30,6 +31,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
 
     Returns `doc_id`, `piece`, its `start` in the document, `length`, and `token_ids` as little-endian unsigned 32-bit
     integers. A null or empty text is the end id alone. Every row is a document, also with a null or repeated id.
+    Other columns are neither read nor returned, and no rows give none.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,17 +57,15 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, end_id: int, capaci
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int, nearly_full: float = 0.99, group_items: int = 65_536, fan_in: int = 16
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, group_items: int = 65_536) -> DataFrame:
     """Add a `sequence_id` and the `offset` there to every row; `length` must be from 1 to `capacity`.
 
-    Offsets in a sequence run from 0 without gaps. A task packs about `group_items` items at a time and hands up at
-    most one in `fan_in` of that many bins, the emptiest, so no group grows on the way to the root. Rows of equal
-    length are placed in their stored order, and repeated rows each get a place of their own.
+    Offsets in a sequence run from 0 without gaps. A task packs about `group_items` items at a time. Rows of equal
+    length are placed in their stored order, and repeated rows each get a place of their own. No rows give none. All
+    columns stay, except those that have the name of an added one.
     """
-    if fan_in < 2 or group_items < fan_in:
-        raise ValueError("fan_in must be from 2 to group_items")
+    if group_items < 4:
+        raise ValueError("group_items must be at least 4")
     item = unused_name(pieces)
     fits = F.col("length").between(1, capacity)
     stored, seen = materialize_measured(
@@ -75,16 +75,16 @@ def pack_pieces(
         raise ValueError(f"{seen['rows'] - seen['fitting']} pieces do not have a length from 1 to {capacity}")
 
     items, n_items, levels = stored.select(F.col(item).alias("item"), F.col("length").cast("long")), seen["rows"], []
-    while n_items or not levels:
+    while True:
         groups = max(math.ceil(n_items / group_items), 1)
-        handed_up = group_items // fan_in if groups > 1 else 0
-        pack = partial(_pack_group, capacity=capacity, full=capacity * nearly_full, handed_up=handed_up)
+        pack = partial(_pack_group, capacity=capacity, full=capacity * nearly_full)
         grouped = items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups))).groupBy("group")
-        placed, seen = materialize_measured(
-            grouped.applyInArrow(lambda group: pack(group), _PLACED), open=F.count("open_fill")
-        )
+        light = F.count_if(2 * F.col("open_fill") <= capacity)
+        placed, seen = materialize_measured(grouped.applyInArrow(lambda group: pack(group), _PLACED), light=light)
         levels.append(placed)
-        items, n_items = placed.select("bin", "open_fill").dropna().toDF("item", "length"), seen["open"]
+        if groups == 1 or not seen["light"]:
+            break
+        items, n_items = _mergeable_bins(placed, seen["light"]), 2 * seen["light"]
 
     places = levels.pop().select("item", F.col("bin").alias("sequence_id"), "offset")
     for placed in reversed(levels):
@@ -122,14 +122,22 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], l
     return bins, offsets, fills
 
 
-def _pack_group(group: pa.Table, capacity: int, full: float, handed_up: int) -> pa.Table:
-    """Pack longest first. A bin is named after its first item, whose `open_fill` is set if the bin is handed up."""
+def _mergeable_bins(placed: DataFrame, light_bins: int) -> DataFrame:
+    """The underfull bins that can still save a sequence, as items.
+
+    Every merge needs a light bin, one that is at most half full, and best fit leaves at most one per group. What fits
+    into any heavier bin also fits into an emptier one. So of the heavier bins only the emptiest can be of use, and only
+    as many as there are light ones.
+    """
+    underfull = placed.select("bin", "open_fill").dropna().toDF("item", "length")
+    return number_rows(underfull, [], ["length", "item"], "rank").where(F.col("rank") <= 2 * light_bins).drop("rank")
+
+
+def _pack_group(group: pa.Table, capacity: int, full: float) -> pa.Table:
+    """Pack longest first. A bin is named after its first item, whose `open_fill` is set if the bin is underfull."""
     group = group.sort_by([("length", "descending"), ("item", "ascending")])
     items = group["item"].to_numpy()
     bins, offsets, fills = map(np.array, best_fit(group["length"].to_pylist(), capacity))
     first_items = np.flatnonzero(offsets == 0)
-    emptiest = np.argsort(fills, kind="stable")[:handed_up]
-    settled = np.ones(len(items), bool)
-    settled[first_items[emptiest[fills[emptiest] < full]]] = False
-    open_fills = pa.array(fills[bins], mask=settled)
+    open_fills = pa.array(fills[bins], mask=(offsets > 0) | (fills[bins] >= full))
     return pa.table({"item": items, "bin": items[first_items[bins]], "offset": offsets, "open_fill": open_fills})

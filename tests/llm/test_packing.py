@@ -42,16 +42,14 @@ def test_merging_underfull_bins_wins_back_what_small_groups_waste(frame):
     rng = random.Random(1)
     lengths = [rng.randint(1, 40) for _ in range(1200)]
     pieces = frame("length int", *zip(lengths))
-    alone, merged = (
-        pack_pieces(pieces, 500, nearly_full, group_items=30, fan_in=4).collect() for nearly_full in (0, 0.99)
-    )
+    alone, merged = (pack_pieces(pieces, 500, nearly_full, group_items=30).collect() for nearly_full in (0, 0.99))
     assert sorted(row.length for row in merged) == sorted(lengths)
     least = math.ceil(sum(lengths) / 500)
     assert assert_valid_packing(merged, 500) <= least + 2 < 1.2 * least < assert_valid_packing(alone, 500)
 
 
 def test_bins_that_cannot_be_merged_do_not_pile_up_at_the_root(frame):
-    placed = pack_pieces(frame("length int", *[(6,)] * 200), 10, group_items=16, fan_in=4).collect()
+    placed = pack_pieces(frame("length int", *[(6,)] * 200), 10, group_items=16).collect()
     assert assert_valid_packing(placed, 10) == 200
 
 
