@@ -3,20 +3,27 @@
 Unlabelled text is toxic with a known prior probability, so the risk on harmless text can be estimated as the risk on
 unlabelled text less the toxic examples' share of it. A model that memorises its examples drives that estimate below
 zero; the non-negative estimator of Kiryo et al. (2017) stops following it there.
+
+All distinct texts of the corpus are the unlabelled set. They are dealt into bounded shards and reduced to counts of
+equal feature rows; each shard is learnt against the toxic examples by a task, and the models are averaged.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.llm.arrays import count_per_row, list_array, ragged, reduce_rows, rows_of, struct_array
-from polyloom.llm.corpus import per_text, with_fields
+from polyloom.llm.corpus import IdSet, per_text, text_slices, whole_text, with_fields
 from polyloom.llm.training import Adam, SampleBound, SparseRows, collect_examples, sample_documents, sigmoid
 from polyloom.llm.words import UNPUNCTUATED, Words
 
@@ -29,6 +36,8 @@ LEAST_EVIDENCE = 4.0
 # Each training step hides this share of the terms, so that the rarer ones learn to stand without the common ones.
 DROPOUT = 0.5
 
+_FEATURES = "terms array<int>, n_words long"
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -45,56 +54,76 @@ class ToxicityClassifier:
         prior: float,
         bound: SampleBound = SampleBound(),
         steps: int = 400,
+        shard_texts: int = 500_000,
     ) -> ToxicityClassifier:
         """Learn from the documents whose `doc_id` is in `toxic_ids`, against all `documents` as unlabelled text.
 
-        `prior` is the share of toxic documents in the corpus. Each of the two sets is sampled within `bound`.
-        Without a toxic example every score is the prior.
+        `prior` is the share of toxic documents in the corpus. Only the toxic examples are sampled, within `bound`. A
+        repeated text counts once, and a row without an id not at all. Without a toxic example every score is the prior.
         """
+        prior, texts = min(max(prior, 1e-6), 1 - 1e-6), documents.select("doc_id", "text")
+        examples = sample_documents(texts, toxic_ids.select("doc_id", F.lit(1).alias("label")), bound)
+        toxic = collect_examples(examples, per_text(describe, _FEATURES))
+        if not len(toxic):
+            return cls(np.zeros(0, np.int32), np.array([np.log(prior / (1 - prior))]))
 
-        def terms(texts: pa.Array) -> pa.Array:
-            words = Words(texts, UNPUNCTUATED)
-            found, _, bounds = count_per_row(*_terms(words), len(texts))
-            return struct_array(terms=list_array(found.astype(np.int32), bounds), n_words=words.counts)
+        firsts = texts.groupBy(F.xxhash64(whole_text())).agg(F.min("doc_id").alias("doc_id"))
+        unlabelled = IdSet(firsts).members(texts)
+        candidates, counts = np.unique(ragged(toxic["terms"])[0], return_counts=True)
+        usual, n_texts = _text_counts(unlabelled, candidates)
+        terms = candidates[is_telling(counts, len(toxic), usual, n_texts, prior)]
+        positive = feature_rows(toxic, terms)
+
+        def learn(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("order")
+            weights = minimise_risk(positive, feature_rows(shard, terms), len(terms), prior, steps, shard["count"])
+            return pa.table({"place": np.arange(len(weights)), "weight": weights})
+
+        shard = F.pmod(F.xxhash64(whole_text()), F.lit(math.ceil(n_texts / shard_texts))).alias("shard")
+        rows = unlabelled.select(shard, per_text(partial(describe, among=terms), _FEATURES).alias("features"))
+        counted = rows.groupBy("shard", "features.terms", "features.n_words").count()
+        shards = counted.withColumn("order", F.xxhash64("terms", "n_words")).groupBy("shard")
+        averaged = shards.applyInArrow(learn, "place long, weight double").groupBy("place").avg("weight")
+        return cls(terms, np.array([weight for _, weight in sorted(averaged.collect())]))
 
-        texts = documents.select("doc_id", "text")
-        toxic, unlabelled = (
-            collect_examples(sample_documents(texts, labels, bound), per_text(terms, "terms array<int>, n_words long"))
-            for labels in (toxic_ids.select("doc_id", F.lit(1).alias("label")), None)
-        )
-        return cls.from_examples(toxic, unlabelled, prior, steps)
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Add `score`, from 0 to 1. Every row gets one, whatever its id; an empty text gets that of the bias.
 
-    @classmethod
-    def from_examples(cls, toxic: pa.Table, unlabelled: pa.Table, prior: float, steps: int) -> ToxicityClassifier:
-        """Learn from two tables with the distinct `terms` and `n_words` of each document."""
-        prior = min(max(prior, 1e-6), 1 - 1e-6)
-        if not len(toxic) or not len(unlabelled):
-            return cls(np.zeros(0, np.int32), np.array([np.log(prior / (1 - prior))]))
-        terms = _telling_terms(toxic["terms"], unlabelled["terms"], prior)
+        Texts of any length are read whole. No rows give none, and all columns stay except one already named `score`.
+        """
+        scored = per_text(partial(_scores, terms=self.terms, weights=self.weights), "score double")
+        return with_fields(documents, scored)
 
-        def rows(examples: pa.Table) -> SparseRows:
-            found, bounds = ragged(examples["terms"])
-            places, columns = _known(found, terms)
-            owners = np.searchsorted(bounds, places, side="right") - 1
-            return _rows(columns, owners, examples["n_words"].to_numpy())
 
-        return cls(terms, minimise_risk(rows(toxic), rows(unlabelled), len(terms), prior, steps))
+def describe(texts: pa.Array, among: np.ndarray | None = None) -> pa.Array:
+    """The distinct `terms` of each text, or those `among` some, and its `n_words`; 0 if it has no such term."""
+    words = Words(texts, UNPUNCTUATED)
+    found, owners = _terms(words)
+    wanted = slice(None) if among is None else _known(found, among)[0]
+    found, _, bounds = count_per_row(found[wanted], owners[wanted], len(texts))
+    return struct_array(terms=list_array(found.astype(np.int32), bounds), n_words=words.counts * (np.diff(bounds) > 0))
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is to be toxic."""
-        words = Words(texts, UNPUNCTUATED)
-        found, owners = _terms(words)
-        places, columns = _known(found, self.terms)
-        return sigmoid(_margins(_rows(columns, owners[places], words.counts), self.weights))
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add `score`, from 0 to 1. Every row gets one, whatever its id; an empty text gets that of the bias."""
-        scored = per_text(lambda texts: struct_array(score=self.probabilities(texts)), "score double")
-        return with_fields(documents, scored)
+def feature_rows(described: pa.Table, terms: np.ndarray) -> SparseRows:
+    """The rows of described texts, with a column for each of `terms`."""
+    found, bounds = ragged(described["terms"])
+    places, columns = _known(found, terms)
+    return _rows(columns, np.searchsorted(bounds, places, side="right") - 1, described["n_words"].to_numpy())
+
+
+def is_telling(counts: np.ndarray, n_toxic: int, usual: np.ndarray, n_texts: int, prior: float) -> np.ndarray:
+    """Which terms are clearly more frequent in toxic documents, and alone make toxicity much likelier."""
+    rate, usual_rate = counts / n_toxic, (usual + 0.5) / n_texts
+    # However few of the unlabelled documents have a term, the toxic share of the corpus has it at the toxic rate.
+    usual_rate = np.maximum(usual_rate, prior * rate)
+    evidence = n_toxic * (rate * np.log(rate / usual_rate) - rate + usual_rate)
+    return (evidence >= LEAST_EVIDENCE) & (prior * rate / usual_rate >= prior**0.5)
 
 
-def minimise_risk(positive: SparseRows, unlabelled: SparseRows, n_terms: int, prior: float, steps: int) -> np.ndarray:
-    """Weights that make prior * toxic risk + max(0, harmless risk) small.
+def minimise_risk(
+    positive: SparseRows, unlabelled: SparseRows, n_terms: int, prior: float, steps: int, times: ArrayLike = 1
+) -> np.ndarray:
+    """Weights that make prior * toxic risk + max(0, harmless risk) small. Each unlabelled row counts `times`.
 
     A toxic text with score s loses -log(s), and a harmless one 2s. The two balance at even odds, and the second is
     bounded, so a prior that is a little too high cannot make the estimated harmless risk arbitrarily negative.
@@ -107,23 +136,40 @@ def minimise_risk(positive: SparseRows, unlabelled: SparseRows, n_terms: int, pr
     def thinned(rows: SparseRows) -> SparseRows:
         return SparseRows(rows.columns, rows.values * (random.random(len(rows.values)) >= DROPOUT), rows.bounds)
 
-    def slope(rows: SparseRows, by_margin: np.ndarray) -> np.ndarray:
-        by_term = np.bincount(rows.columns, np.repeat(by_margin, np.diff(rows.bounds)) * rows.values, n_terms)
-        return np.append(by_term, by_margin.sum()) / len(rows)
-
     for _ in range(steps):
-        toxic, anything = thinned(positive), thinned(unlabelled)
-        known, mixed = sigmoid(_margins(toxic, weights)), sigmoid(_margins(anything, weights))
-        gradient = prior * slope(toxic, known - 1)
-        harmless_risk = 2 * (mixed.mean() - prior * known.mean())
-        if harmless_risk > 0:
-            gradient += 2 * (slope(anything, mixed * (1 - mixed)) - prior * slope(toxic, known * (1 - known)))
+        gradient = risk_gradient(thinned(positive), thinned(unlabelled), times, weights, prior)
         gradient[:-1] += decay * weights[:-1]
         optimizer.step(gradient)
         np.maximum(weights[:-1], 0, out=weights[:-1])
     return weights
 
 
+def risk_gradient(
+    positive: SparseRows, unlabelled: SparseRows, times: ArrayLike, weights: np.ndarray, prior: float
+) -> np.ndarray:
+    """The gradient of the risk that `minimise_risk` describes."""
+
+    def slope(rows: SparseRows, by_margin: np.ndarray) -> np.ndarray:
+        by_cell = np.repeat(by_margin, np.diff(rows.bounds)) * rows.values
+        return np.append(np.bincount(rows.columns, by_cell, len(weights) - 1), by_margin.sum())
+
+    known, mixed = sigmoid(_margins(positive, weights)), sigmoid(_margins(unlabelled, weights))
+    times = np.broadcast_to(times, len(unlabelled))
+    toxic_share, shares = prior / len(positive), times / times.sum()
+    gradient = toxic_share * slope(positive, known - 1)
+    if shares @ mixed > prior * known.mean():
+        gradient += 2 * slope(unlabelled, shares * mixed * (1 - mixed))
+        gradient -= 2 * toxic_share * slope(positive, known * (1 - known))
+    return gradient
+
+
+def _scores(texts: pa.Array, terms: np.ndarray, weights: np.ndarray) -> pa.Array:
+    words = Words(texts, UNPUNCTUATED)
+    found, owners = _terms(words)
+    places, columns = _known(found, terms)
+    return struct_array(score=sigmoid(_margins(_rows(columns, owners[places], words.counts), weights)))
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """31-bit hashes of all words and of the stems of the longer ones, and the text that each belongs to."""
     owners, longer = rows_of(words.bounds), words.ends - words.starts > STEM_BYTES
@@ -131,16 +177,22 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 33).astype(np.int32), np.concatenate([owners, owners[longer]])
 
 
-def _telling_terms(toxic: pa.ChunkedArray, unlabelled: pa.ChunkedArray, prior: float) -> np.ndarray:
-    """The terms that are clearly more frequent in toxic documents, and that alone make toxicity much likelier."""
-    terms, counts = np.unique(ragged(toxic)[0], return_counts=True)
-    everywhere = np.sort(ragged(unlabelled)[0])
-    usual = np.searchsorted(everywhere, terms, side="right") - np.searchsorted(everywhere, terms)
-    rate, usual_rate = counts / len(toxic), (usual + 0.5) / len(unlabelled)
-    # However few of the unlabelled documents have a term, the toxic share of the corpus has it at the toxic rate.
-    usual_rate = np.maximum(usual_rate, prior * rate)
-    evidence = len(toxic) * (rate * np.log(rate / usual_rate) - rate + usual_rate)
-    return terms[(evidence >= LEAST_EVIDENCE) & (prior * rate / usual_rate >= prior**0.5)]
+def _text_counts(documents: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts have each term, and how many texts there are. Every task sends one vector."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(terms) + 1, np.int64)
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                found, _ = ragged(describe(batch["text"][part]).field("terms"))
+                totals[:-1] += np.bincount(_known(found, terms)[1], minlength=len(terms))
+            totals[-1] += len(batch)
+        yield pa.record_batch({"place": np.flatnonzero(totals), "texts": totals[totals > 0]})
+
+    counted = documents.select(whole_text().alias("text")).mapInArrow(count, "place long, texts long")
+    places, sums = counted.groupBy("place").sum("texts").toArrow().columns
+    totals = np.bincount(places.to_numpy(), sums.to_numpy(), len(terms) + 1)
+    return totals[:-1], int(totals[-1])
 
 
 def _known(found: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,20 +21,16 @@ class SampleBound:
     text_bytes: int = 32 << 20
 
 
-def sample_documents(documents: DataFrame, labels: DataFrame | None, bound: SampleBound) -> DataFrame:
-    """A repeatable random sample of whole, distinct texts.
+def sample_documents(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """A repeatable random sample of whole, distinct texts that have a `label` of 0 or 1 in `labels`, with that label.
 
-    With `labels`, a table of `doc_id` and a `label` of 0 or 1, only labelled documents are drawn, and get their
-    `label`. A null id or label counts as unlabelled, and of several labels for one text the greatest holds.
-    Only ids and hashes are shuffled to choose the sample; the chosen texts are then picked up by a second scan.
+    A null id or label counts as unlabelled, and of several labels for one text the greatest holds. Only ids and hashes
+    are shuffled to choose the sample; the chosen texts are then picked up by a second scan.
     """
     draw = F.xxhash64(whole_text())
     candidates = documents.select("doc_id", draw.alias("draw"), F.octet_length(whole_text()).alias("size"))
-    if labels is None:
-        candidates = candidates.withColumn("label", F.lit(None).cast("int"))
-    else:
-        known = labels.select("doc_id", F.col("label").cast("int")).dropna()
-        candidates = attach(candidates, known.groupBy("doc_id").agg(F.max("label").alias("label")), ["doc_id"], "inner")
+    known = labels.select("doc_id", F.col("label").cast("int")).dropna()
+    candidates = attach(candidates, known.groupBy("doc_id").agg(F.max("label").alias("label")), ["doc_id"], "inner")
     distinct = candidates.where(F.col("size") <= bound.text_bytes).groupBy("draw", "size").agg(F.max("label"))
     drawn = distinct.orderBy("draw").limit(bound.documents).toArrow().sort_by("draw")
     chosen = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bound.text_bytes).drop_columns("size")

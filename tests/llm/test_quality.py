@@ -100,7 +100,7 @@ def test_without_labels_every_score_is_even(corpus, frame):
 def test_a_sample_has_distinct_whole_texts_within_its_bounds(corpus, frame):
     documents = corpus([f"{number % 50:010d}" for number in range(200)] + ["x" * 1000])
     by_rows, by_bytes, again = (
-        sorted(row.text for row in sample_documents(rows, None, bound).collect())
+        sorted(row.text for row in sample_documents(rows, rows.selectExpr("doc_id", "1 AS label"), bound).collect())
         for rows, bound in [
             (documents, SampleBound(20, 999)),
             (documents, SampleBound(20, 75)),

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from polyloom.llm.toxicity import ToxicityClassifier, minimise_risk
+from polyloom.llm.toxicity import ToxicityClassifier, minimise_risk, risk_gradient
 from polyloom.llm.training import SparseRows, sigmoid
 from tests.llm.texts import ODD_ROWS, prose, with_clashing_columns
 
@@ -21,10 +21,11 @@ def document(seed):
     return " ".join(words)
 
 
-def test_toxic_documents_are_found_among_the_unlabelled_and_the_unseen(corpus, frame):
+@pytest.mark.parametrize("shard_texts", [700, 10**6])
+def test_toxic_documents_are_found_among_the_unlabelled_and_the_unseen(corpus, frame, shard_texts):
     known = with_clashing_columns(corpus([*ODD_ROWS, *((seed, document(seed)) for seed in range(100, 1300))]))
     confirmed = frame("doc_id long", *zip(range(104, 600, 8)), (104,), (None,))
-    classifier = ToxicityClassifier.fit(known, confirmed, prior=1 / 8)
+    classifier = ToxicityClassifier.fit(known, confirmed, prior=1 / 8, shard_texts=shard_texts)
     unseen = with_clashing_columns(corpus([(seed, document(seed)) for seed in range(1300, 1700)]))
     scores = classifier.score(known.union(unseen)).select("doc_id", "score").collect()
     assert len(scores) == 1600 + len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
@@ -41,6 +42,24 @@ def test_the_prior_decides_whether_a_term_of_the_unlabelled_documents_is_toxic()
     assert scores[0] > 0.9 and scores[1] < 0.2
 
 
+@pytest.mark.parametrize("prior", [0.1, 0.99])
+def test_the_gradient_is_that_of_the_non_negative_risk_over_all_repeated_rows(prior):
+    rng = np.random.default_rng(0)
+    positive, unlabelled, times = 1 + rng.random((5, 3)), rng.random((4, 3)), np.array([1, 30, 2, 7])
+
+    def risk(weights):
+        both = (positive, np.repeat(unlabelled, times, axis=0))
+        toxic, mixed = (1 / (1 + np.exp(-(rows @ weights[:3] + weights[3]))) for rows in both)
+        return prior * -np.log(toxic).mean() + max(0, 2 * mixed.mean() - prior * 2 * toxic.mean())
+
+    def sparse(rows):
+        return SparseRows(np.tile(np.arange(3), len(rows)), rows.ravel(), 3 * np.arange(len(rows) + 1))
+
+    weights = np.array([0.5, 0.2, 0.9, -1.0])
+    slopes = [(risk(weights + step) - risk(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert risk_gradient(sparse(positive), sparse(unlabelled), times, weights, prior) == pytest.approx(slopes, abs=1e-8)
+
+
 def test_without_examples_every_score_is_the_prior(corpus, frame):
     classifier = ToxicityClassifier.fit(corpus([]), frame("doc_id long"), prior=0.1)
     assert [row.score for row in classifier.score(corpus(["a", None])).collect()] == pytest.approx([0.1, 0.1])
