@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `documents`, `labels` and
-`benchmark`. All but the last return the documents that they keep, with the columns that they were given.
+`benchmark`. All but the last return the documents that they keep, with the columns that they were given, whatever
+those are named. Every stage reads whole texts of any length and gives no rows for none. A repeated row is treated like
+any other, so it stays repeated until the second stage keeps one.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from polyloom.session import build_session, configure
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and empty texts are scored too; without labels, all stay."""
-    classifier = QualityClassifier.fit(docs, training_labels(spark, sf_dir, "quality"), ["n_chars"])
+    metadata = [name for name in docs.columns if name == "n_chars"]
+    classifier = QualityClassifier.fit(docs, training_labels(spark, sf_dir, "quality"), metadata)
     return _sparing(docs, "score", lambda rows: classifier.score(rows).where(F.col("score") >= LEAST_QUALITY))
 
 
@@ -44,7 +47,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask plain and encoded secrets, and correct `n_chars` where a text changed. All rows stay."""
+    """Mask plain and encoded secrets, and correct `n_chars`, if there is one, where a text changed. All rows stay."""
+    if "n_chars" not in docs.columns:
+        return _sparing(docs, "n_secrets", redact_secrets)
     n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return _sparing(docs, "n_secrets", lambda rows: redact_secrets(rows).withColumn("n_chars", n_chars))
 
