@@ -33,12 +33,16 @@ CHUNK_BYTES = 512
 _ROW = ["doc_id", "text_hash"]
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
+) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, and `token_ids` as little-endian unsigned 32-bit integers.
 
     The ids are those of the whole text, however long, without added special tokens; `chunk_bytes`, the mean size of a
     chunk, only decides how much is reused. A null or empty text has no ids. Every row is encoded, also with a repeated
     id or text; a row without an id shares no chunks. Other columns are neither read nor returned. No rows give none.
+
+    With `decode`, the same task adds what `decode_documents` would, which saves a second tokenizer in memory.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -47,8 +51,9 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_bytes:
     known = delivered.agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
     sharing = IdSet(uses)
     rows = sharing.members(texts).join(known, _ROW, "left").unionByName(sharing.others(texts), allowMissingColumns=True)
-    assemble = partial(_assemble, vocabulary=vocabulary, chunk_bytes=chunk_bytes)
-    return rows.select("doc_id", "text", "known").mapInArrow(assemble, "doc_id long, n_tokens long, token_ids binary")
+    assemble = partial(_assemble, vocabulary=vocabulary, chunk_bytes=chunk_bytes, decode=decode)
+    schema = "doc_id long, n_tokens long, token_ids binary" + (", decoded string" if decode else "")
+    return rows.select("doc_id", "text", "known").mapInArrow(assemble, schema)
 
 
 def encode_shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +85,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(vocabulary)
+        decoder = Decoder(Tokenizer.from_str(vocabulary.definition), vocabulary.size)
         for packed in batches:
             yield pa.concat_arrays([decoder.decode(packed[part]) for part in text_slices(packed)])
 
@@ -90,9 +95,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class Decoder:
     """Decodes batches of packed ids within one task."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokens = pa.array(map(self._tokenizer.id_to_token, range(vocabulary.size + 1)), pa.string())
+    def __init__(self, tokenizer: Tokenizer, size: int):
+        self._tokenizer = tokenizer
+        self._tokens = pa.array(map(tokenizer.id_to_token, range(size + 1)), pa.string())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of every row."""
@@ -138,8 +143,11 @@ def _encode_wanted(
         yield pa.record_batch({"digest": pa.array(list(contents), pa.binary()), "ids": pa.array(ids, pa.binary())})
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, chunk_bytes: int, decode: bool
+) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(vocabulary)
+    decoder = Decoder(encoder.tokenizer, vocabulary.size) if decode else None
     for rows, texts, chunks in _chunked(batches, chunk_bytes):
         known = dict(zip(*(field.to_pylist() for field in rows["known"].flatten().flatten()), strict=True))
         reused = [
@@ -148,4 +156,5 @@ def _assemble(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, chunk_b
         ]
         ids = pa.array(stitch(encoder, texts, reused), pa.binary())
         n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
-        yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": n_tokens, "token_ids": ids})
+        encoded = pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": n_tokens, "token_ids": ids})
+        yield encoded.append_column("decoded", decoder.decode(ids)) if decoder else encoded

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
-from polyloom.llm.bpe import decode_documents, encode_documents
+from polyloom.llm.bpe import encode_documents
 from polyloom.llm.corpus import IdSet
 from polyloom.llm.decontamination import find_benchmark_items
 from polyloom.llm.filter_audit import FilterAudit, standard_filters
@@ -122,7 +122,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents, shared passages only once, decode them again, and report digests of ids and texts."""
     vocabulary = Vocabulary.load(WORD_TOKENIZER, tokenizer_dir)
-    decoded = decode_documents(encode_documents(load(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_documents(load(spark, data_dir, "documents"), vocabulary, decode=True)
     digests = named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2("decoded", 256))
     return decoded.select("doc_id", "n_tokens", *digests)
 

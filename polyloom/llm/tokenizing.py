@@ -62,7 +62,7 @@ class Encoder:
     """Encodes batches of texts within one task. It adds no special tokens of its own."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._wordwise = vocabulary.wordwise
         self._forget()
 
@@ -104,7 +104,7 @@ class Encoder:
         ids, sizes = [], np.zeros(len(words), np.int64)
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(encoding.ids)
             sizes[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
         entries = np.arange(len(words)) + len(self._entries)

@@ -19,7 +19,7 @@ from tests.llm import plain
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, edited, prose, text, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*"ab' .,\n!1Σİé😀", "  ", "'s", "'ll", "é", " ", " the", " international", "<|endoftext|>", "..."]
+FRAGMENTS = [*"ab' .,\n!1Σİé😀", "  ", "'s", "'ll", "e\u0301", "\u00a0", " the", " nationality", "<|endoftext|>", "..."]
 
 
 @cache
@@ -92,6 +92,7 @@ def test_a_corpus_is_encoded_and_decoded_as_its_whole_texts_are(corpus, name):
         for doc_id, ids in ((doc_id, plain.token_ids(name, value)) for doc_id, value in rows)
     ]
     assert_same_rows(decoded, expected)
+    assert_same_rows(encode_documents(corpus(rows), vocabulary, decode=True), expected)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(frame, word_vocabulary):
