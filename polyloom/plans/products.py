@@ -8,6 +8,7 @@ and keep the best few `dst` per `src`. A hub, that is a `via` with many sources
 join quadratic. That is avoided exactly: a `dst` that a source reaches only through some of its lists can be among
 its best only if it is among the best of those lists alone. So each source's hubs are put in a chain, longest first,
 and every distinct start of a chain gets one shortlist, made from the previous shortlist and one more hub's list.
+That list is read best first, and only as far as an entry could still get on the shortlist (Fagin et al., 2001).
 What the hubs add to any other candidate is looked up rather than enumerated. As in MaxScore (Turtle and Flood, 1995),
 hubs that together cannot lift a `dst` to a score that the source is sure to reach need no shortlist at all.
 """
@@ -36,6 +37,7 @@ SCORE_DIGITS = 6
 
 _LONGEST_CHAIN = 8
 _BEST_VALUES = 32
+_TIERS_PER_DOUBLING = 4
 
 
 def hub_size(spark: SparkSession) -> int:
@@ -63,19 +65,52 @@ def candidate_scores(weights: DataFrame, lists: DataFrame, depths: DataFrame) ->
 
     chains = chains.where(F.col("level") <= levels)
     hub_lists = materialize(attach(lists, chains.select("via").distinct(), ["via"], "left_semi"))
-    shortlists = []
+    reader, shortlists = _BestFirst(hub_lists, deepest), []
     for level in range(1, levels + 1):
         # Each distinct start of a chain acts as one source, which asks as deeply as the most demanding real one.
         starts = latest(chains.where((F.col("level") == level) & F.col("needed")), ["chain"], ["depth"])
         starts = materialize(starts.withColumns({"src": F.col("chain"), "chain": F.col("shorter_chain")}))
-        scores = _sum_paths(starts, hub_lists, _leading(starts, shortlists[-1]) if shortlists else None)
-        if shortlists:
-            scores = _add_lookups(scores, starts.select("src", F.inline("earlier")), hub_lists)
+        scores = reader.chain_scores(starts, shortlists[-1] if shortlists else None)
         shortlists.append(_shortlist(scores.withColumnRenamed("src", "chain"), deepest))
 
     leading = _leading(latest(chains, ["src"], ["level"]), reduce(DataFrame.union, shortlists))
     others = materialize(weights.join(chains, ["src", "via"], "left_anti"))
-    return _add_lookups(_sum_paths(others, lists, leading), chains, hub_lists)
+    return _add_lookups(_sum_paths(others, lists, leading.select("src", "dst")), chains, hub_lists)
+
+
+class _BestFirst:
+    """The lists of hubs, read in two steps: their first `depth` entries, and then whole tiers of like values."""
+
+    def __init__(self, lists: DataFrame, depth: int):
+        self._lists = lists
+        self._heads = _shortlist(lists.select(F.col("via").alias("chain"), "dst", F.col("value").alias("score")), depth)
+        self._tiered = lists.withColumn("tier", F.floor(F.log2("value") * _TIERS_PER_DOUBLING))
+        self._tiers = materialize(self._tiered.groupBy("via", "tier").agg(F.max("value").alias("ceiling")))
+
+    def chain_scores(self, starts: DataFrame, shorter: DataFrame | None) -> DataFrame:
+        """Exact scores that include the best of each start of a chain, given the shortlists without its last hub."""
+        hubs = starts.select("src", F.inline(F.array_append("earlier", F.struct("via", "weight"))))
+
+        def scored(pairs: DataFrame) -> DataFrame:
+            return _add_lookups(pairs.select("src", "dst", F.lit(0).alias("score")).distinct(), hubs, self._lists)
+
+        heads = _leading(starts.withColumn("chain", F.col("via")), self._heads).withColumn("score", F.lit(0))
+        known = materialize(heads if shorter is None else heads.unionByName(_leading(starts, shorter)))
+        first = materialize(scored(known))
+
+        # The earlier hubs give an entry that is not on their shortlist no more than they give its last one. The last
+        # hub must make up the rest, to the score that `depth` entries are known to reach.
+        place = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("score")))
+        terms = first.withColumn("place", place).unionByName(known.withColumn("score", -F.col("score")))
+        last_places = terms.join(starts.select("src", F.col("depth").alias("place")), ["src", "place"])
+        demands = starts.join(last_places.groupBy("src").agg(F.sum("score").alias("rest")), "src", "left")
+        return first.union(scored(self.entries_worth(demands).join(first, ["src", "dst"], "left_anti")))
+
+    def entries_worth(self, demands: DataFrame) -> DataFrame:
+        """For each (src, via, weight), the entries of the tiers that may be worth its `rest`, or of all without one."""
+        too_low = F.col("weight") * F.col("ceiling") + 4 * 10.0**-SCORE_DIGITS < F.col("rest")
+        tiers = attach(demands.select("src", "via", "weight", "rest"), self._tiers, ["via"], "inner")
+        return attach(spread(materialize(tiers.where(~holds(too_low)))), spread(self._tiered), ["via", "tier"], "inner")
 
 
 def _measure_vias(weights: DataFrame, lists: DataFrame) -> tuple[DataFrame, float]:
@@ -127,19 +162,19 @@ def _useful_levels(chains: DataFrame, worthwhile: int) -> tuple[int, int]:
 
 
 def _shortlist(scores: DataFrame, depth: int) -> DataFrame:
-    """The first `depth` entries of every chain as (chain, place, dst)."""
+    """The first `depth` entries of every chain as (chain, place, dst, score)."""
     keys, order = ["chain"], [-F.round("score", SCORE_DIGITS), "dst"]
     if depth <= MAP_SIDE_LIMIT:
         leading = top_per_key(scores, keys, order, depth, "place")
     else:
         leading = number_rows(materialize(scores), keys, order, "place").where(F.col("place") <= depth)
-    return materialize(leading.select("chain", F.col("place").cast("long"), "dst"))
+    return materialize(leading.select("chain", F.col("place").cast("long"), "dst", "score"))
 
 
 def _leading(requests: DataFrame, shortlist: DataFrame) -> DataFrame:
-    """For each request (src, chain, depth), that many entries of the chain's shortlist as (src, dst)."""
+    """For each request (src, chain, depth), that many entries of the chain's shortlist as (src, place, dst, score)."""
     places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("depth").cast("long"))).alias("place")
-    return attach(requests.select("src", "chain", places), shortlist, ["chain", "place"], "inner").select("src", "dst")
+    return attach(requests.select("src", "chain", places), shortlist, ["chain", "place"], "inner").drop("chain")
 
 
 def _sum_paths(weights: DataFrame, lists: DataFrame, further_pairs: DataFrame | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from polyloom.plans import products
 from polyloom.plans.products import candidate_scores
 from polyloom.plans.skew import top_per_key
 from tests.support.compare import assert_same_rows
@@ -48,3 +49,23 @@ def test_a_hub_that_cannot_reach_the_best_scores_is_only_looked_up(spark):
     lists = lists.union(sources.selectExpr("src", "src", "100"))
     candidates = candidate_scores(weights, lists, sources.selectExpr("src", "1 AS depth"))
     assert_same_rows(candidates, [(src, src, 101 + src) for src in range(50)])
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+def test_the_entries_read_per_chain_do_not_grow_with_the_lists_of_popular_items(spark, monkeypatch):
+    read, entries_worth = [], products._BestFirst.entries_worth
+
+    def noted(reader, demands):
+        read.append(entries_worth(reader, demands))
+        return read[-1]
+
+    # Three unconnected markets of growing size, in each of which sources have two of twelve hubs.
+    monkeypatch.setattr(products._BestFirst, "entries_worth", noted)
+    items = spark.range(16_000).selectExpr("id", "explode(array(1000, 4000, 16000)) AS size").where("id < size")
+    lists = items.selectExpr("explode(sequence(size, size + 11)) AS via", "id AS dst", "size")
+    lists = lists.selectExpr("via", "dst", "1 + (4 + pmod(hash(via, dst), 4)) * size DIV (1 + dst) AS value")
+    both = "explode(array(size + id % 6, size + 6 + id DIV 6 % 6)) AS via"
+    weights = items.where("id < size / 10").selectExpr("size + id AS src", both, "1 AS weight")
+    candidate_scores(weights, lists, weights.selectExpr("src", "3 AS depth").distinct())
+    rows = dict(read[-1].groupBy(F.expr("via DIV 1000")).count().collect())
+    assert len(read) == 2 and len(rows) == 3 and max(rows.values()) < 36 * 10
