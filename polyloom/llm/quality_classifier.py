@@ -126,7 +126,10 @@ class QualityClassifier:
         return cls(FactorisationMachine.fit(rows, examples["label"].to_numpy(), n_features, rank, steps), (*metadata,))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add `score`, the probability of good quality. Every row gets one, whatever its id, an empty text too."""
+        """Add `score`, the probability of good quality. Every row gets one, whatever its id, an empty text too.
+
+        Texts of any length are read whole. No rows give none, and all columns stay except one already named `score`.
+        """
 
         def score(texts: pa.Array, hashed_metadata: pa.Array) -> pa.Array:
             return struct_array(score=sigmoid(self.machine.margins(_features(texts, hashed_metadata))))

@@ -50,7 +50,8 @@ def judge_quality(documents: DataFrame, log_ratios: np.ndarray, threshold: float
     word that equal an earlier line; and `n_repeat_words`, the words in five-word windows that the text has twice or
     more. A text fails the base rules with too few words or too many repeated ones. It is kept if it passes them and
     its `log_ratio` is at least `threshold`. A null or empty text measures zero throughout and fails. Every row is
-    judged by itself, so ids may be null or repeated.
+    judged by itself and to its end, so ids may be null or repeated. No rows give none. All columns stay, except those
+    that have the name of an added one.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

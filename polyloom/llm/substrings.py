@@ -69,7 +69,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, minimiser_w
     Adds `n_words`, `n_removed`, and `removed`, the spans of word numbers that went. Words are compared as they are,
     whatever white space lies between them, and all runs are judged on the input. A removed word takes the white space
     after it along. A null text stays null, and it has no words, like an empty one. Rows with the same id do not count
-    against each other, and a row without an id neither loses nor claims a passage.
+    against each other, and a row without an id neither loses nor claims a passage. Texts of any length are read whole,
+    and no rows give none. All columns stay, except those that have the name of an added one.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()

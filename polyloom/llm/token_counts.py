@@ -23,7 +23,8 @@ def length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     `documents_at_least` and `tokens_at_least` cover this and all greater lengths, `total_documents` and
     `total_tokens` the corpus. `truncated_tokens` is what remains if every document is cut at this length.
-    A null or empty text has length 0, and every row counts, whatever its id.
+    A null or empty text has length 0, and every row counts, whatever its id. Texts of any length are encoded whole,
+    other columns are not read, and no rows give none.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

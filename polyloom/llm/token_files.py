@@ -42,6 +42,7 @@ def write_token_files(
 
     A null or empty text is stored as the end id alone. Every row is stored, repeated ones too: null ids come first,
     and rows with the same id follow the hashes of their texts. `shards` defaults to the session's parallelism.
+    Texts of any length are stored whole, other columns are not read, and no rows give an empty manifest.
     """
     spark = documents.sparkSession
     uri = Folder(spark, folder).create_empty()

@@ -1,6 +1,7 @@
 """Quality rules against plain counting, and the quality classifier on rows that it has not seen."""
 
 import math
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -8,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from polyloom.llm.quality_classifier import FactorisationMachine, QualityClassifier
+from polyloom.llm.quality_classifier import HASH_BITS, FactorisationMachine, QualityClassifier
 from polyloom.llm.quality_rules import fit_log_ratios, judge_quality
 from polyloom.llm.training import SampleBound, SparseRows, sample_documents
+from polyloom.llm.words import Words
 from tests.llm.plain import base_measures, runs_of, words_of
-from tests.llm.texts import ODD_ROWS, prose, text, with_clashing_columns
+from tests.llm.texts import ODD_ROWS, ODD_TEXTS, prose, text, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 LABELS = "doc_id long, label int"
@@ -111,3 +113,39 @@ def test_a_sample_has_distinct_whole_texts_within_its_bounds(corpus, frame):
     labels = frame(LABELS, (1, 0), (51, 1), (2, 0), (2, 0), (3, None))
     labelled = sample_documents(documents, labels, SampleBound()).select("text", "label")
     assert_same_rows(labelled, [("0000000001", 1), ("0000000002", 0)])
+
+
+def test_whole_scores_equal_plain_features_put_through_every_pair(corpus):
+    def features(value):
+        words, raw = [word.encode().lower() for word in words_of(value)], (value or "").encode()
+        columns = Counter((Words([b" ".join(words)]).hashes() >> 64 - HASH_BITS).tolist())
+        n, triples, prose_marks = len(words) + 10, runs_of(words, 3), set(".,;:'\"()-?")
+        kinds = [string.ascii_uppercase, string.digits, prose_marks, set(string.punctuation) - prose_marks, "\n"]
+        statistics = [
+            *(3 * math.sqrt(sum(chr(byte) in kind for byte in raw) / (len(raw) + 51)) for kind in kinds),
+            math.log1p(len(words)) / 5,
+            math.log1p(sum(map(len, words)) / n),
+            3 * sum(len(word) <= 3 for word in words) / n,
+            3 * (len(words) - len(columns)) / n,
+            3 * max(columns.values(), default=0) / n,
+            3 * (len(triples) - len(set(triples))) / n,
+            3 * sum(first == second for first, second, _ in triples) / n,
+        ]
+        shares = {column: math.sqrt(count / len(words)) for column, count in columns.items()}
+        return shares | dict(enumerate(statistics, 1 << HASH_BITS))
+
+    def score(value):
+        terms = [table[column].astype(float) * amount for column, amount in features(value).items()]
+        pairs = sum(one[1:] @ other[1:] for one, other in combinations(terms, 2))
+        return 1 / (1 + math.exp(-(0.1 + sum(term[0] for term in terms) + pairs)))
+
+    table = np.random.default_rng(0).normal(0, 0.3, ((1 << HASH_BITS) + 12, 4)).astype(np.float32)
+    texts = [*ODD_TEXTS[:-1], f"{text(1, 150)}, The THE (42)?"]
+    scored = QualityClassifier(FactorisationMachine(0.1, table), ()).score(corpus(texts)).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx(list(map(score, texts)), abs=1e-5)
+
+
+def test_a_column_named_like_a_result_is_replaced_by_it(corpus):
+    documents = corpus(["one two"]).withColumns(dict.fromkeys(["N_WORDS", "kept", "other"], F.lit("old")))
+    judged = judge_quality(documents, fit_log_ratios(documents, documents))
+    assert_same_rows(judged.select("n_words", "kept", "other"), [(2, False, "old")])
