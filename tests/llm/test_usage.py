@@ -13,6 +13,6 @@ def test_the_example_runs(spark, sample_shop, tmp_path, capsys):
     assert "lost_tokens" in capsys.readouterr().out and list(tmp_path.glob("tokens/*.tokens"))
 
 
-def test_all_ten_jobs_are_listed(capsys):
+def test_all_thirteen_jobs_are_listed(capsys):
     cli.main(["list"], package="polyloom.llm")
-    assert len(capsys.readouterr().out.splitlines()) == 10
+    assert len(capsys.readouterr().out.splitlines()) == 13
