@@ -81,7 +81,7 @@ class _Links:
     """Links to follow. A small frontier is broadcast to them as they lie; they are laid out only for a large one."""
 
     def __init__(self, links: DataFrame, cleanup: ExitStack):
-        self._links, self._cleanup = links, cleanup
+        self._links, self._cleanup = materialize(links), cleanup
 
     def follow(self, frontier: DataFrame, rows: int) -> DataFrame:
         """Copy each of the at most `rows` rows once for every neighbour `dst` of its `id`."""
@@ -105,8 +105,10 @@ class _Search:
     def advance(self, only: DataFrame | None = None) -> None:
         """Go one step further from all sources, or from `only` some. The others cannot be taken up again."""
         frontier = self.frontier if only is None else self.frontier.join(only, "source", "left_semi")
-        arrivals = self._links.follow(frontier, self.frontier_rows).groupBy("source", F.col("dst").alias("id"))
-        unseen = arrivals.agg(F.min("path").alias("path")).join(self.reached, ["source", "id"], "left_anti")
+        arrivals = self._links.follow(frontier, self.frontier_rows).select("source", F.col("dst").alias("id"), "path")
+        # A node that has been reached offers the empty path, which is less than any other.
+        visits = arrivals.union(self.reached.select("source", "id", F.array())).groupBy("source", "id")
+        unseen = visits.agg(F.min("path").alias("path")).where(F.array_size("path") > 0)
         self._enter(unseen.withColumn("path", F.array_append("path", F.col("id"))))
         self.reached, self.depth = self.reached.unionByName(self.frontier), self.depth + 1
 
