@@ -9,7 +9,7 @@ import decimal
 import math
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,10 @@ import numpy as np
 SEPARATION_BITS = 128
 _SPARE_BITS = 64
 _INVERSE_ITERATIONS = 3
+# A root stands apart if no other is nearer than this share of the greatest. Doubles then suffice to solve with.
+_APART = Fraction(1, 1 << 20)
+_RESIDUAL_ITERATIONS = 6
+_RESIDUAL_BITS = 80
 
 
 class Root(NamedTuple):
@@ -77,15 +81,16 @@ def positive_roots(polynomial: list[int]) -> Iterator[Root]:
     For such a polynomial Descartes' rule of signs counts the roots above a point exactly, so bisection isolates them.
     """
     beyond_all = Fraction(1 << abs(polynomial[-2]).bit_length())
-    intervals = [(Fraction(0), beyond_all, _roots_above(polynomial, Fraction(0)), 0)]
+    intervals = [(Fraction(0), beyond_all, _sign_changes(polynomial), 0)]
     while intervals:
         low, high, above_low, above_high = intervals.pop()
         inside, middle = above_low - above_high, (low + high) / 2
-        if inside and high - low < min(low / (1 << SEPARATION_BITS + _SPARE_BITS), 1):
+        if inside == 1:
+            yield Root(_only_root(polynomial, low, high, above_high), 1)
+        elif inside and _is_narrow(low, high):
             yield Root(middle, inside)
         elif inside:
-            # With one root inside, the sign alone tells its side, which is much cheaper than a count.
-            above = _roots_above(polynomial, middle) if inside > 1 else _count_by_sign(polynomial, middle, above_high)
+            above = _roots_above(polynomial, middle)
             intervals += [(low, middle, above_low, above), (middle, high, above, above_high)]
 
 
@@ -93,24 +98,53 @@ def eigenpairs(matrix: np.ndarray, roots: Iterator[Root]) -> Iterator[tuple[Frac
     """For each root, as many orthonormal eigenvectors as its multiplicity, each with its largest entry positive.
 
     The matrix less the root is all but singular, so solving with it draws any vector into the root's null space.
-    It is never quite singular: a rational eigenvalue of an integer matrix is an integer, and no `Root` is one.
+    The `roots` are all positive ones, greatest first; their exact distances decide how many digits a solution needs.
     """
-    context = decimal.Context(prec=(int(matrix.trace()).bit_length() + 2 * (SEPARATION_BITS + _SPARE_BITS)) // 3)
-    random, found = np.random.default_rng(0), []
-    for value, multiplicity in roots:
-        with decimal.localcontext(context):
-            shift = decimal.Decimal(value.numerator) / value.denominator
-            factors, order = _factorise(matrix - np.identity(len(matrix), object) * shift)
-            for _ in range(multiplicity):
-                vector = np.array([decimal.Decimal(entry) for entry in random.standard_normal(len(matrix))])
-                for _ in range(_INVERSE_ITERATIONS):
-                    vector = _solve(factors, vector[order])
-                    for earlier in found:
-                        vector = vector - earlier * (earlier @ vector)
-                    vector = vector / (vector @ vector).sqrt()
-                found.append(vector)
-        for vector in (vector.astype(float) for vector in found[-multiplicity:]):
-            yield value, vector * np.sign(vector[np.abs(vector).argmax()])
+    random, greatest, previous, crowded = np.random.default_rng(0), 0, math.inf, []
+    for root, following in pairwise(chain(roots, [Root(Fraction(0), 0)])):
+        greatest, gap = max(greatest, root.value), min(previous - root.value, root.value - following.value)
+        starts = random.standard_normal((root.multiplicity, len(matrix)))
+        if root.multiplicity == 1 and gap >= _APART * greatest:
+            vectors = [_null_vector_by_doubles(matrix, root.value, gap, starts[0])]
+        else:
+            crowded += _null_vectors_by_decimals(matrix, root.value, starts, crowded)
+            vectors = [vector.astype(float) for vector in crowded[-root.multiplicity :]]
+        for vector in vectors:
+            yield root.value, vector * np.sign(vector[np.abs(vector).argmax()])
+        previous = root.value
+
+
+def _null_vector_by_doubles(matrix: np.ndarray, root: Fraction, gap: Fraction, vector: np.ndarray) -> np.ndarray:
+    """Residual inverse iteration (Neumaier, 1985). Residuals are exact, so rounding in the solutions dies away."""
+    shifted = matrix.astype(float) - np.identity(len(matrix)) * float(root + _APART * gap)
+    for _ in range(_RESIDUAL_ITERATIONS):
+        whole = np.array([int(entry) for entry in np.ldexp(vector, _RESIDUAL_BITS)], object)
+        residual = (matrix @ whole * root.denominator - whole * root.numerator) / (root.denominator << _RESIDUAL_BITS)
+        vector = vector - np.linalg.solve(shifted, residual.astype(float))
+        vector /= np.linalg.norm(vector)
+    return vector
+
+
+def _null_vectors_by_decimals(
+    matrix: np.ndarray, root: Fraction, starts: np.ndarray, earlier: list[np.ndarray]
+) -> list[np.ndarray]:
+    """Inverse iteration with as many digits as the root has, keeping each vector orthogonal to those before it.
+
+    The system is never quite singular: a rational eigenvalue of an integer matrix is an integer, and no `Root` is one.
+    """
+    found = []
+    with decimal.localcontext(prec=(int(matrix.trace()).bit_length() + 2 * (SEPARATION_BITS + _SPARE_BITS)) // 3):
+        shift = decimal.Decimal(root.numerator) / root.denominator
+        factors, order = _factorise(matrix - np.identity(len(matrix), object) * shift)
+        for start in starts:
+            vector = np.array([decimal.Decimal(entry) for entry in start])
+            for _ in range(_INVERSE_ITERATIONS):
+                vector = _solve(factors, vector[order])
+                for other in earlier + found:
+                    vector = vector - other * (other @ vector)
+                vector = vector / (vector @ vector).sqrt()
+            found.append(vector)
+    return found
 
 
 def _hessenberg_forms(matrix: np.ndarray, primes: list[int]) -> np.ndarray:
@@ -125,9 +159,11 @@ def _hessenberg_forms(matrix: np.ndarray, primes: list[int]) -> np.ndarray:
         leads = zip(forms[:, row, column].tolist(), primes, strict=True)
         inverses = np.array([lead and pow(lead, -1, prime) for lead, prime in leads])
         factors = forms[:, below, column] * inverses[:, None] % moduli
-        forms[:, below, column:] += (moduli - factors)[:, :, None] * forms[:, None, row, column:]
-        forms[:, below, column:] %= moduli[:, None]
-        forms[:, :, row] = (forms[:, :, row] + np.einsum("prc,pc->pr", forms[:, :, below], factors)) % moduli
+        # Prime by prime a form stays in the cache, and numpy divides by one number much faster than it takes remainders.
+        for form, own, prime in zip(forms, factors, primes, strict=True):
+            block = form[below, column:] - own[:, None] * form[row, column:]
+            np.subtract(block, block // prime * prime, out=form[below, column:])
+            form[:, row] = (form[:, row] + np.einsum("rc,c->r", form[:, below], own)) % prime
     return forms
 
 
@@ -137,20 +173,55 @@ def _cleared(polynomial: list[int], point: Fraction) -> list[int]:
     return [coefficient << bits * place for place, coefficient in enumerate(reversed(polynomial))]
 
 
+def _cleared_value(polynomial: list[int], point: Fraction) -> int:
+    """The value at a point, times the point's denominator to the power of the degree."""
+    value, numerator = 0, point.numerator
+    for coefficient in _cleared(polynomial, point):
+        value = value * numerator + coefficient
+    return value
+
+
+def _sign_changes(coefficients: list[int]) -> int:
+    signs = (coefficient > 0 for coefficient in coefficients if coefficient)
+    return sum(one != other for one, other in pairwise(signs))
+
+
 def _roots_above(polynomial: list[int], point: Fraction) -> int:
-    shifted, step = _cleared(polynomial, point), point.numerator
+    """The roots are first divided by the positive point, since moving them by 1 takes nothing but running sums."""
+    cleared = _cleared(polynomial, point)
+    shifted = [coefficient * point.numerator ** (len(cleared) - place) for place, coefficient in enumerate(cleared, 1)]
     for end in range(len(shifted), 1, -1):
-        for place in range(1, end):
-            shifted[place] += shifted[place - 1] * step
-    return sum(one != other for one, other in pairwise(coefficient > 0 for coefficient in shifted if coefficient))
+        shifted[:end] = accumulate(shifted[:end])
+    return _sign_changes(shifted)
 
 
-def _count_by_sign(polynomial: list[int], point: Fraction, at_least: int) -> int:
-    """The number of roots above a point, if it is known to be `at_least` or one more."""
-    value = 0
-    for coefficient in _cleared(polynomial, point):
-        value = value * point.numerator + coefficient
-    return at_least + (value != 0 and (value < 0) != at_least % 2)
+def _is_narrow(low: Fraction, high: Fraction) -> bool:
+    return high - low < min(low / (1 << SEPARATION_BITS + _SPARE_BITS), 1)
+
+
+def _only_root(polynomial: list[int], low: Fraction, high: Fraction, above: int) -> Fraction:
+    """Narrow down the one root in (low, high], which has `above` greater ones, by quadratic interval refinement.
+
+    Newton's step picks one of many equal parts of the interval. If exact signs confirm it, the number of parts is
+    squared; if not, the interval is halved.
+    """
+
+    def is_below(point: Fraction) -> bool:
+        value = _cleared_value(polynomial, point)
+        return value != 0 and (value < 0) != above % 2
+
+    derivative, bits = [power * coefficient for power, coefficient in enumerate(polynomial)][1:], 2
+    while not _is_narrow(low, high):
+        middle, part, half = (low + high) / 2, (high - low) / (1 << bits), 1 << bits - 1
+        slope = _cleared_value(derivative, middle) * middle.denominator * part.numerator
+        parts_away = -_cleared_value(polynomial, middle) * part.denominator // (slope or 1)
+        guess = middle + part * max(-half, min(parts_away, half - 1))
+        if is_below(guess) and not is_below(guess + part):
+            low, high, bits = guess, guess + part, min(2 * bits, _SPARE_BITS)
+        else:
+            low, high = (middle, high) if is_below(middle) else (low, middle)
+            bits = max(bits // 2, 2)
+    return (low + high) / 2
 
 
 def _factorise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

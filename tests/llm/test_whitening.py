@@ -70,6 +70,28 @@ def test_a_repeated_root_gets_orthonormal_vectors_of_its_null_space():
     assert vectors @ matrix.astype(float) @ vectors.T == pytest.approx(np.diag(values.astype(float)), abs=1e-13)
 
 
+@given(st.lists(st.sampled_from([0, 1, 2, 3, 4, 2**20, 2**20 + 1, 2**20 + 2, 10**30]), min_size=4, max_size=4))
+def test_any_mix_of_equal_close_and_distant_roots_is_found_with_orthonormal_vectors(eigenvalues):
+    matrix, known = turned(*eigenvalues)
+    pairs = list(spectrum.eigenpairs(matrix, spectrum.positive_roots(polynomial_of(matrix))))
+    assert [round(value) for value, _ in pairs] == sorted((4 * value for value in eigenvalues if value), reverse=True)
+    vectors = np.array([vector for _, vector in pairs]).reshape(-1, 4)
+    assert vectors @ vectors.T == pytest.approx(np.eye(len(pairs)), abs=1e-15)
+    for value, vector in pairs:
+        others = known[[4 * other != round(value) for other in eigenvalues]]
+        assert np.abs(others @ vector).max(initial=0) < 1e-15
+
+
+def test_roots_that_stand_apart_need_no_elimination_in_decimals(monkeypatch):
+    rows = np.random.default_rng(2).integers(-200, 200, (400, 80))
+    matrix = (rows.T @ rows).astype(object)
+    monkeypatch.delattr(spectrum, "_factorise")
+    values, vectors = zip(*spectrum.eigenpairs(matrix, spectrum.positive_roots(polynomial_of(matrix))), strict=True)
+    expected_values, expected_vectors = np.linalg.eigh(matrix.astype(float))
+    assert list(map(float, values)) == pytest.approx(expected_values[::-1], rel=1e-12)
+    assert np.abs(np.array(vectors) @ expected_vectors[:, ::-1]) == pytest.approx(np.eye(80), abs=1e-11)
+
+
 def test_whitening_equals_that_of_numpy_on_the_distinct_usable_vectors(frame):
     rng = np.random.default_rng(1)
     good = (rng.standard_normal((200, 9)) @ rng.standard_normal((9, 9)) + 3000).astype(np.float32).tolist()
