@@ -15,13 +15,14 @@ from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, stream
 from polyloom.operators.changes import bulk_write, change_feed, delete_where, reserve_stock, snapshot_changes, upsert
 from polyloom.operators.documents import patch
+from polyloom.operators.keyed_views import KeyedView
 from polyloom.operators.relational import union_tables, without_keys
 from polyloom.operators.rollups import MergedTable
 from polyloom.plans.skew import earliest, latest
 from polyloom.plans.workspace import materialize
 from polyloom.session import parallelism
 from polyloom.sources.table import Batch
-from polyloom.streaming.runner import ONCE, Pacing, run_stream
+from polyloom.streaming.runner import ONCE, Pacing, run_in_batches, run_stream
 from polyloom.streaming.topics import RevisedTopic, SignedTopic
 from polyloom.streaming.views import MaintainedTotals, signed_rows
 
@@ -58,6 +59,25 @@ def product_upsert_stream(
     return current.read().where("present").select("product_id", *VALUES, F.col("seq").alias("last_seq"))
 
 
+def stocked_products_by_category(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2, compact_after: int = 32
+) -> DataFrame:
+    """Keep the products in stock in a copy keyed by category, as writes add, move, sell out and delete them.
+
+    A later run reads only the new files of writes. Beyond `compact_after` batches, the copy is written anew.
+    """
+    run, columns = Run(spark, "stocked_products_by_category", output), ["product_id", *VALUES, "seq"]
+    writes = _whole_row_writes(stream(spark, data_dir, "product_writes"))
+    name, path, schema = run.catalog_name("by_category"), run.path("by_category"), writes.select(*columns).schema
+    view = KeyedView(spark, name, path, schema, "category", "product_id", "seq", where=F.col("stock") > 0)
+    if not view.places.batch_count:
+        view.apply(_first_snapshot(spark, data_dir).withColumn("seq", F.lit(None)), Batch("first snapshot"))
+    run.report(processed=run_in_batches(writes, run.path("checkpoint"), view.apply, "seq", batches))
+    if view.places.batch_count > compact_after:
+        run.report(retired_copy=view.compact())
+    return view.read().withColumnRenamed("seq", "last_seq")
+
+
 def product_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish how each day's snapshot of the product table differs from the one before, for streams to follow.
 

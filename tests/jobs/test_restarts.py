@@ -98,6 +98,18 @@ def test_an_old_file_with_lower_ids_is_still_loaded_with_another_number_of_batch
     assert JOBS["daily_sales_rollup"](spark, shop, output, batches=1).first().order_count == 4
 
 
+def test_the_copy_by_category_takes_older_writes_after_it_has_been_compacted(spark, sample_shop, tmp_path):
+    name, source = "stocked_products_by_category", Path(sample_shop).with_name("sf0.001")
+    shop, output = str(tmp_path / "shop"), str(tmp_path / "output")
+    writes = sorted(read_table(source, "product_writes"), key=lambda write: write["seq"])
+    add_file(shop, "products", read_table(source, "products"))
+    add_file(shop, "product_writes", writes[len(writes) // 2 :])
+    JOBS[name](spark, shop, output, batches=1, compact_after=1)
+    add_file(shop, "product_writes", writes)
+    assert_expected_result(name, shop, JOBS[name](spark, shop, output).toArrow())
+    assert read_report(spark, output)["retired_copy"].endswith("copy-000001")
+
+
 def test_the_least_message_of_an_order_is_inserted_even_if_it_comes_last(spark, tmp_path):
     payload = '{"order_id": "A", "total": %d}'
     for number in (3, 2, 4, 1):
