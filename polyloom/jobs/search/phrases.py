@@ -1,4 +1,4 @@
-"""Searching the articles for exact phrases."""
+"""Searching the articles by the positions of their words."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load
 from polyloom.operators.search.phrases import PhraseIndex
+from polyloom.operators.search.positional import RankedPhraseIndex, near, text_search
 from polyloom.sources.records import from_records
 
 PHRASES = ("of the", "it is", "the the", "and in the", "de la", "für der")
+TYPED_QUERIES = ('"of the" with -this', '"it is" "in the"', 'that was -"to the"', '"de la" que', "für der und -die")
+NEARBY_WORDS = ("this with", "it is for", "that was by the", "de la que", "für und der")
 
 
 def search_phrase_snippets(
@@ -20,3 +23,24 @@ def search_phrase_snippets(
     index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
     index.add(load(spark, data_dir, "documents"))
     return index.search(from_records(spark, zip(PHRASES), "phrase string") if phrases is None else phrases)
+
+
+def search_quoted_ranked(
+    spark: SparkSession, data_dir: str, output: str | None = None, queries: DataFrame | None = None, size: int = 10
+) -> DataFrame:
+    """Rank the articles for each `query` of words, quoted phrases and exclusions, and show a passage of every hit."""
+    run = Run(spark, "search_quoted_ranked", output)
+    index = RankedPhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
+    index.add(load(spark, data_dir, "documents"))
+    queries = from_records(spark, zip(TYPED_QUERIES), "query string") if queries is None else queries
+    return text_search(index, queries, size)
+
+
+def search_nearby_words(
+    spark: SparkSession, data_dir: str, output: str | None = None, queries: DataFrame | None = None, within: int = 8
+) -> DataFrame:
+    """Find the articles that have all words of a `query` close together, and the shortest run that holds them."""
+    run = Run(spark, "search_nearby_words", output)
+    index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
+    index.add(load(spark, data_dir, "documents"))
+    return near(index, from_records(spark, zip(NEARBY_WORDS), "query string") if queries is None else queries, within)

@@ -46,7 +46,7 @@ class PhraseIndex:
     def add(self, documents: DataFrame, batch: Batch = Batch("all")) -> PhraseIndex:
         """Index rows of a new `doc_id` and its `text`. Only the texts are shuffled, and a replayed batch is skipped."""
         self.texts.append(documents.where(F.col("text").isNotNull()), batch)
-        split = self.texts.read(batch).select("doc_id", evaluated_once(_terms("text")).alias("term"))
+        split = self.texts.read(batch).select("doc_id", evaluated_once(terms_of("text")).alias("term"))
         followers = F.slice("term", 2, F.array_size("term")).alias("next_term")
         pairs = split.select("doc_id", F.posexplode(F.arrays_zip("term", followers)).alias("place", "pair"))
         postings = pairs.select("pair.*", "doc_id", (F.col("place") + 1).alias("position"))
@@ -83,8 +83,14 @@ class PhraseIndex:
         The snippet is the original text of the `window` words, from an occurrence on, that hold most whole occurrences;
         the earliest on a tie. The words of those occurrences are wrapped in the markers.
         """
+        return self.passages(self.occurrences(phrases), window, before, after)
+
+    def passages(
+        self, occurrences: DataFrame, window: int = 20, before: str = "<em>", after: str = "</em>"
+    ) -> DataFrame:
+        """What `search` gives, for a choice of `occurrences`."""
         onward = Window.partitionBy("doc_id", "phrase").orderBy("start").rangeBetween(0, window - 1)
-        near = self.occurrences(phrases).withColumn("starts", F.collect_list("start").over(onward))
+        near = occurrences.withColumn("starts", F.collect_list("start").over(onward))
         whole = F.filter("starts", lambda later: later + F.col("length") <= F.col("start") + window).alias("starts")
         best = F.max_by(F.struct("start", "length", whole), F.struct(F.array_size(whole), -F.col("start")))
         figures = named(match_count=F.count("*"), first_position=F.min("start"), passage=best)
@@ -101,13 +107,14 @@ class PhraseIndex:
         return cut.select(F.inline(F.transform("hits", shown)))
 
 
-def _terms(text: str) -> Column:
+def terms_of(text: str) -> Column:
+    """The words of a text as the index compares them."""
     return F.transform(written_words(text), F.lower)
 
 
 def _probes(phrases: DataFrame) -> DataFrame:
     """The pairs of words that cover each phrase, with their `offset` in it and their number, `probes`."""
-    split = phrases.select("phrase").distinct().withColumn("terms", _terms("phrase"))
+    split = phrases.select("phrase").distinct().withColumn("terms", terms_of("phrase"))
     sized = split.withColumn("length", F.array_size("terms")).where(F.col("length") > 0)
     last_pair = F.greatest(F.col("length") - 2, F.lit(0))
     offsets = F.array_union(F.sequence(F.lit(0), last_pair, F.lit(2)), F.array(last_pair))

@@ -125,3 +125,37 @@ def phrase_hits(texts, phrases):
 def search_phrase_snippets(shop):
     texts = ((row["doc_id"], row["text"]) for row in read_table(shop, "documents"))
     return phrase_hits(texts, ["of the", "it is", "the the", "and in the", "de la", "für der"])
+
+
+def ranked_hits(texts, queries, size=10):
+    """For (doc_id, text) pairs: query, rank, doc_id, BM25 score, the phrase that adds most to it, and its snippet."""
+    texts = {doc_id: text for doc_id, text in texts if words_of(text)}
+    terms = {doc_id: [word.lower() for word in re.findall(r"[^\W_]+", text)] for doc_id, text in texts.items()}
+    mean_length = sum(map(len, terms.values())) / max(len(terms), 1)
+
+    def scores(phrase):
+        wanted = phrase.lower().split()
+        runs = ((key, own[at : at + len(wanted)]) for key, own in terms.items() for at in range(len(own)))
+        held = Counter(key for key, run in runs if run == wanted)
+        rarity = math.log(1 + (len(terms) - len(held) + 0.5) / (len(held) + 0.5))
+        return {key: rarity * 2.2 * n / (n + 0.3 + 0.9 * len(terms[key]) / mean_length) for key, n in held.items()}
+
+    for query, (required, optional, excluded) in queries.items():
+        parts = {phrase: scores(phrase) for phrase in [*required, *optional]}
+        hits = set().union(*parts.values()).intersection(*map(parts.get, required)).difference(*map(scores, excluded))
+        totals = {key: sum(part.get(key, 0) for part in parts.values()) for key in hits}
+        for rank, key in enumerate(sorted(hits, key=lambda key: (-round(totals[key], 6), key))[:size], 1):
+            _, best = min((-round(part[key], 6), phrase) for phrase, part in parts.items() if key in part)
+            [(*_, snippet)] = phrase_hits([(key, texts[key])], [best])
+            yield query, rank, key, totals[key], best, snippet
+
+
+def search_quoted_ranked(shop):
+    queries = {
+        '"of the" with -this': (["of the"], ["with"], ["this"]),
+        '"it is" "in the"': (["it is", "in the"], [], []),
+        'that was -"to the"': ([], ["that", "was"], ["to the"]),
+        '"de la" que': (["de la"], ["que"], []),
+        "für der und -die": ([], ["für", "der", "und"], ["die"]),
+    }
+    return ranked_hits(((row["doc_id"], row["text"]) for row in read_table(shop, "documents")), queries)
