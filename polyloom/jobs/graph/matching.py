@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.jobs.shop import load
-from polyloom.operators.graph.model import pairs_of
+from polyloom.operators.graph.model import Hop, pairs_of
 from polyloom.operators.graph.peers import peer_traits
 from polyloom.operators.graph.suggestions import recommend, similar_nodes, suggest_links
+from polyloom.operators.graph.triangles import match_triangle
 from polyloom.operators.relational import enrich, with_keys
 
 MASTERED_LEVELS = ("Advanced", "Expert")
@@ -22,6 +23,12 @@ def graph_colleague_skill_match(spark: SparkSession, data_dir: str) -> DataFrame
     return skills.toDF("person_id", "skill_id", "colleague_count", "first_colleague_id")
 
 
+def graph_shared_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product that a person bought and that someone whom they know bought too."""
+    pattern = Hop("KNOWS"), Hop("PURCHASED"), Hop("PURCHASED", reverse=True)
+    return match_triangle(load(spark, data_dir, "graph_edges"), *pattern).toDF("person_id", "friend_id", "product_id")
+
+
 def graph_recommendations(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """For every buyer, the products that people who bought the same things bought most."""
     products = load(spark, data_dir, "products").select(F.col("product_id").alias("dst"), "product_name", "price")

@@ -27,6 +27,14 @@ class Hop(NamedTuple):
     reverse: bool = False
     where: Column | None = None
 
+    def steps(self, edges: DataFrame) -> DataFrame:
+        """The edges that fit, as `src`, `dst` and `edge_id` in the direction in which they are followed."""
+        fitting = edges.where(F.col("rel_type") == self.rel_type)
+        if self.where is not None:
+            fitting = fitting.where(self.where)
+        ends = [f"{end}_id" for end in (reversed(_ENDS) if self.reverse else _ENDS)]
+        return fitting.select(*ends, "edge_id").toDF(*_ENDS, "edge_id")
+
 
 @dataclass(frozen=True)
 class PropertyGraph:
@@ -95,11 +103,7 @@ class PropertyGraph:
         """
         paths = None if start is None else start.select(F.col("id").alias("node_0")).distinct()
         for number, hop in enumerate(hops, 1):
-            edges = self.edges.where(F.col("rel_type") == hop.rel_type)
-            if hop.where is not None:
-                edges = edges.where(hop.where)
-            ends = [f"{end}_id" for end in (reversed(_ENDS) if hop.reverse else _ENDS)]
-            steps = edges.select(*ends, "edge_id").toDF(f"node_{number - 1}", f"node_{number}", f"edge_{number}")
+            steps = hop.steps(self.edges).toDF(f"node_{number - 1}", f"node_{number}", f"edge_{number}")
             paths = steps if paths is None else tiled_join(paths, steps, f"node_{number - 1}")
             paths = paths.where(all_of(F.col(f"edge_{number}") != F.col(f"edge_{used}") for used in range(1, number)))
         return paths.select(*(f"node_{number}" for number in range(len(hops) + 1)))

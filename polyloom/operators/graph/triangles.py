@@ -7,10 +7,14 @@ link between its two lower nodes, where their lists are intersected. The neighbo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations, pairwise, permutations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.functions.columns import evaluated_once, named
+from polyloom.functions.columns import all_of, evaluated_once, named
+from polyloom.operators.graph.model import Hop
+from polyloom.operators.relational import union_tables
 from polyloom.plans.skew import attach
 from polyloom.plans.workspace import materialize
 
@@ -24,6 +28,35 @@ def triangles(pairs: DataFrame) -> DataFrame:
     return closed.select("first", "second", F.explode("thirds").alias("third"))
 
 
+def match_triangle(edges: DataFrame, first: Hop, second: Hop, closing: Hop) -> DataFrame:
+    """Every three different nodes `node_0`, `node_1` and `node_2` through which the hops lead back to the start.
+
+    Parallel edges give one match. Joining hop by hop would pair all neighbours of a hub before the last hop rules most
+    pairs out. Here the triangles of all fitting edges are listed first, and each is then tried in its six orders.
+    """
+    is_falling = (F.col("src") > F.col("dst")).cast("int")
+    steps = union_tables(
+        hop.steps(edges).withColumn("bit", (1 + is_falling) * (1 << 2 * number))
+        for number, hop in enumerate((first, second, closing))
+    )
+    # A link has two bits per hop: whether the hop leads from its lesser end to its greater one, and whether back.
+    ends = named(src=F.least("src", "dst"), dst=F.greatest("src", "dst"))
+    links = materialize(steps.where(F.col("src") != F.col("dst")).groupBy(*ends).agg(F.bit_or("bit").alias("fits")))
+    corners = F.sort_array(F.array("first", "second", "third"))
+    found = triangles(links).select(*(corners[place].alias(name) for place, name in enumerate("abc")))
+    for side in combinations("abc", 2):
+        found = attach(found, links.toDF(*side, "".join(side)), side, "inner")
+
+    def leads(number: int, start: str, end: str) -> Column:
+        return F.bit_get("".join(sorted([start, end])), F.lit(2 * number + (start > end))) == 1
+
+    def match(order: tuple[str, ...]) -> Column:
+        fits = all_of(leads(number, *step) for number, step in enumerate(pairwise([*order, order[0]])))
+        return F.when(fits, F.struct(*(F.col(name).alias(f"node_{place}") for place, name in enumerate(order))))
+
+    return found.select(F.inline(F.array_compact(F.array(*map(match, permutations("abc"))))))
+
+
 def clustering(pairs: DataFrame) -> DataFrame:
     """Every linked `id` with its `degree`, its `triangle_count`, and the linked share of its neighbours' pairs."""
     links, degrees = links_and_degrees(pairs)

@@ -1,6 +1,7 @@
 """Graph patterns, traversals and algorithms on chains, cycles and hubs."""
 
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from polyloom.operators.graph.peers import peer_traits
 from polyloom.operators.graph.reach import seed_reach
 from polyloom.operators.graph.suggestions import overlap_candidates, recommend, similar_nodes
 from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
-from polyloom.operators.graph.triangles import links_and_degrees, onward_lists, triangles
+from polyloom.operators.graph.triangles import links_and_degrees, match_triangle, onward_lists, triangles
 from tests.support.compare import assert_same_rows
 
 PAIRS = "src long, dst long"
@@ -118,6 +119,18 @@ def test_triangles_are_listed_once_and_the_neighbours_of_a_hub_are_not_paired(sp
     assert onward_lists(*links_and_degrees(wheel)).selectExpr("max(size(onward))").first()[0] <= 3
 
 
+def test_a_closed_pattern_respects_types_directions_and_conditions(frame):
+    choose = random.Random(2).choice
+    rows = [(number, choose("XY"), choose(range(12)), choose(range(12)), choose([None, 1, 2])) for number in range(160)]
+    edges = frame("edge_id int, rel_type string, src_id int, dst_id int, since int", *rows)
+    x, y = ({(src, dst) for _, kind, src, dst, _ in rows if kind == wanted} for wanted in "XY")
+    recent = {(src, dst) for _, kind, src, dst, since in rows if (kind, since) == ("X", 2)}
+    expected = [(a, b, c) for a, b, c in permutations(range(12), 3) if (a, b) in x and (c, b) in y and (c, a) in recent]
+    found = match_triangle(edges, Hop("X"), Hop("Y", reverse=True), Hop("X", where=F.col("since") > 1))
+    assert len(expected) > 20
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("broadcast_paths", [0, 1000])
 def test_the_ends_of_a_solved_pair_are_followed_no_further(spark, frame, monkeypatch, broadcast_paths):
     followed, follow = [], traversal._Links.follow
