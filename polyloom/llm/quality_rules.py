@@ -107,17 +107,27 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
 
 
 def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Hashes find the windows that may recur in their text, and the words themselves decide."""
     starts, bounds = words.windows(REPEAT_WINDOW)
-    keys = gram_hashes(hashes, REPEAT_WINDOW)[starts] + mix(rows_of(bounds).view(np.uint64))
-    order = np.argsort(keys)
-    equal = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeats = starts[order[np.concatenate([equal, equal + 1])]]
+    owners = rows_of(bounds)
+    keys = gram_hashes(hashes, REPEAT_WINDOW)[starts] + mix(owners.view(np.uint64))
+    suspects = _with_twins(np.argsort(keys), [keys])
+    numbers, _ = words.numbered()
+    contents = [owners[suspects], *(numbers[starts[suspects] + place] for place in range(REPEAT_WINDOW))]
+    repeats = starts[suspects[_with_twins(np.lexsort(contents), contents)]]
     first, end = merge_spans(repeats, repeats + REPEAT_WINDOW)
     edges = np.zeros(len(hashes) + 1, np.int8)
     edges[first], edges[end] = 1, -1
     return reduce_rows(np.cumsum(edges), words.bounds)
 
 
+def _with_twins(order: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """The rows that equal another in all columns, given an order that brings equal rows together."""
+    equals_previous = np.zeros(len(order) + 1, bool)
+    equals_previous[1:-1] = np.all([np.diff(column[order]) == 0 for column in columns], axis=0)
+    return order[equals_previous[:-1] | equals_previous[1:]]
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     with_word = pc.match_substring_regex(split.flatten(), r"[^\x20\x09-\x0D]")

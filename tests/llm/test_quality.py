@@ -33,6 +33,13 @@ def test_base_measures_are_exact(corpus):
     assert_same_rows(judged.select("doc_id", *measures, "kept"), expected)
 
 
+def test_windows_whose_words_only_share_a_hash_are_no_repeats(corpus):
+    one, other = "twvrmckcabaaaaaa", "ywctpweymckzoxif"
+    assert len(set(Words([one.encode(), other.encode()]).hashes())) == 1
+    texts = [f"a b c d {one} a b c d {other}", f"a b {one} c d 1 a b {other} c d 2 a b {one} c d"]
+    assert_same_rows(judge_quality(corpus(texts), np.zeros(8)).select("doc_id", "n_repeat_words"), [(0, 0), (1, 10)])
+
+
 def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(corpus):
     trusted, raw = ["a b a b c"] * 20, ["a b a b c"] * 20 + ["x a x x"] * 30 + [None, "b"]
 
