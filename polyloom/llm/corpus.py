@@ -5,16 +5,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.columns import evaluated_once
 from polyloom.llm.arrays import run_bounds
 from polyloom.plans.workspace import materialize_measured
+from polyloom.session import parallelism
 
 # Text handled at once in a task. It bounds the task's arrays, apart from those of a single longer text.
 BATCH_BYTES = 1 << 20
 
+# The share of a corpus that one task receives in a shuffle whose size adaptive execution cannot change.
+TASK_BYTES = 64 << 20
+
 # The most numbers that a lookup table may hold and still be broadcast.
 BROADCAST_NUMBERS = 2_000_000
 
@@ -26,6 +30,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def tasks_for(spark: SparkSession, text_bytes: int | None) -> int:
+    """The number of tasks among which to shuffle so much text; at least the session's parallelism."""
+    return max(parallelism(spark), (text_bytes or 0) // TASK_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut rows into consecutive slices with about `BATCH_BYTES` of text."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)

@@ -33,13 +33,22 @@ from polyloom.llm.arrays import (
     run_bounds,
     struct_array,
 )
-from polyloom.llm.corpus import IdSet, per_text, stored_lookup, text_slices, unused_name, whole_text, with_fields
+from polyloom.llm.corpus import (
+    IdSet,
+    per_text,
+    stored_lookup,
+    tasks_for,
+    text_slices,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from polyloom.llm.words import Words, gram_hashes
-from polyloom.plans.workspace import materialize
-from polyloom.session import parallelism
+from polyloom.plans.workspace import materialize_measured
 
 # A probe of one row in so many finds the frequent word runs: those seen in several of its rows, the most frequent
-# up to a number. It also yields excerpts for the packing dictionary. It decides where windows meet, not what is found.
+# up to a number. It also yields excerpts for the packing dictionary, and the size of the corpus for the number of
+# buckets. It decides where windows meet, not what is found.
 PROBE_ONE_IN = 64
 FREQUENT_IN_PROBE = 3
 MOST_FREQUENT_RUNS = 1 << 20
@@ -72,13 +81,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, minimiser_w
     against each other, and a row without an id neither loses nor claims a passage. Texts of any length are read whole,
     and no rows give none. All columns stay, except those that have the name of an added one.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
-    routing = _plan_routing(texts, window, min(minimiser_words, window))
+    probe = texts.select("text").sample(1 / PROBE_ONE_IN, seed=0)
+    probed, estimated = materialize_measured(probe, size=F.sum(F.octet_length("text")) * PROBE_ONE_IN)
+    routing = _plan_routing(probed, window, min(minimiser_words, window))
+    tasks = tasks_for(documents.sparkSession, estimated["size"])
     # What a task sends depends on the order of its rows, which must be the same when a lost task is run again.
     versions = texts.withColumn("version", F.xxhash64("text")).sortWithinPartitions("doc_id", "version")
     parcels = versions.mapInArrow(partial(_send, routing=routing), f"{_STRETCH}, minimiser long, packed binary")
-    buckets = parcels.repartition(parallelism(spark), "minimiser").sortWithinPartitions("minimiser", "doc_id")
+    buckets = parcels.repartition(tasks, "minimiser").sortWithinPartitions("minimiser", "doc_id")
     repeats = buckets.mapInArrow(partial(_count, routing=routing), _STRETCH).withColumn("start", F.explode("places"))
 
     span = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
@@ -98,13 +109,12 @@ def _remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return with_fields(rows, cut).withColumn("removed", removed).drop(name)
 
 
-def _plan_routing(texts: DataFrame, window: int, minimiser_words: int) -> _Routing:
+def _plan_routing(probed: DataFrame, window: int, minimiser_words: int) -> _Routing:
     def word_runs(batch: pa.Array) -> pa.Array:
         words = Words(batch)
         starts, bounds = words.windows(minimiser_words)
         return list_array(gram_hashes(words.hashes(), minimiser_words)[starts].view(np.int64), bounds)
 
-    probed = materialize(texts.select("text").sample(1 / PROBE_ONE_IN, seed=0))
     runs = probed.select(F.explode(F.array_distinct(per_text(word_runs, "array<long>"))).alias("run"))
     counted = runs.groupBy("run").count().where(F.col("count") >= FREQUENT_IN_PROBE)
     frequent = counted.orderBy(F.desc("count"), "run").limit(MOST_FREQUENT_RUNS).toArrow()["run"].to_numpy()

@@ -83,3 +83,20 @@ def test_colliding_hashes_do_not_make_windows_equal(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     words = Words([b"a b c", b"x b c"])
     assert substrings._first_occurrences(words, words.windows(2)[0], 2).tolist() == [0, 1, 2, 1]
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_corpus(corpus, monkeypatch):
+    rows, asked = [(number, text(number % 5, 60)) for number in range(10)], []
+    documents = corpus(rows)
+    repartition = type(documents).repartition
+
+    def noted(frame, tasks, *keys):
+        asked.append((tasks, *keys))
+        return repartition(frame, tasks, *keys)
+
+    monkeypatch.setattr(type(documents), "repartition", noted)
+    monkeypatch.setattr(substrings, "PROBE_ONE_IN", 1)
+    monkeypatch.setattr("polyloom.llm.corpus.parallelism", lambda _: 2)
+    monkeypatch.setattr("polyloom.llm.corpus.TASK_BYTES", sum(len(value.encode()) for _, value in rows) // 12)
+    assert_as_plain(remove_repeated_passages(documents), rows, 50)
+    assert asked == [(12, "minimiser")]
