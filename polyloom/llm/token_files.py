@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polyloom.llm.arrays import binary_array, bounds_of, run_bounds
-from polyloom.llm.corpus import text_slices, whole_text
+from polyloom.llm.corpus import tasks_for, text_slices, whole_text
 from polyloom.llm.tokenizing import Encoder, Vocabulary
-from polyloom.session import parallelism
 from polyloom.sources.filesystem import Folder, join_path, task_files, written_from_task
 
 _SHARD_SIZES = "shard int, token_bytes int, n_documents long, n_tokens long"
@@ -41,16 +40,18 @@ def write_token_files(
     """Encode every document, append `end_id`, store the ids in the empty `folder`, and return the manifest.
 
     A null or empty text is stored as the end id alone. Every row is stored, repeated ones too: null ids come first,
-    and rows with the same id follow the hashes of their texts. `shards` defaults to the session's parallelism.
-    Texts of any length are stored whole, other columns are not read, and no rows give an empty manifest.
+    and rows with the same id follow the hashes of their texts. Unless `shards` is given, a first pass measures
+    the texts to choose it. Texts of any length are stored whole, other columns are not read, and no rows give an empty
+    manifest.
     """
     spark = documents.sparkSession
     uri = Folder(spark, folder).create_empty()
     token_bytes = 2 if max(vocabulary.size - 1, end_id) < 1 << 16 else 4
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    shards = shards or tasks_for(spark, rows.agg(F.sum(F.octet_length("text"))).first()[0])
     rows = rows.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     # With `origin` in the key, even copies of one row can be spread over several shards.
-    ordered = rows.repartitionByRange(shards or parallelism(spark), "doc_id", "tie", "origin")
+    ordered = rows.repartitionByRange(shards, "doc_id", "tie", "origin")
     write = partial(_write_shard, folder=uri, vocabulary=vocabulary, end_id=end_id, token_bytes=token_bytes)
     sizes = ordered.sortWithinPartitions("doc_id", "tie").select("doc_id", "text").mapInArrow(write, _SHARD_SIZES)
 
@@ -73,7 +74,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `token_ids` holds little-endian unsigned 32-bit integers, whatever their width in the files.
     """
-    shards = read_manifest(spark, folder).repartition(parallelism(spark))
+    manifest = read_manifest(spark, folder)
+    shards = manifest.repartition(max(manifest.count(), 1))
     read = partial(_read_shards, folder=Folder(spark, folder).uri)
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 

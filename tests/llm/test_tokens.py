@@ -113,3 +113,10 @@ def test_no_documents_have_no_lengths(corpus, byte_vocabulary):
     assert histogram.count() == 0
     assert_same_rows(length_quantiles(histogram, [0.5]), [(0.5, None)])
     assert_same_rows(truncated_totals(histogram, [8]), [(8, 0, 0, 0)])
+
+
+def test_the_number_of_shards_follows_the_size_of_the_corpus(spark, corpus, byte_vocabulary, tmp_path, monkeypatch):
+    monkeypatch.setattr("polyloom.llm.corpus.parallelism", lambda _: 2)
+    monkeypatch.setattr("polyloom.llm.corpus.TASK_BYTES", 100)
+    assert write_token_files(corpus(["ten bytes."] * 120), str(tmp_path), byte_vocabulary, 0).count() == 12
+    assert read_token_files(spark, str(tmp_path)).rdd.getNumPartitions() == 12
