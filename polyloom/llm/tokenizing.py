@@ -2,15 +2,19 @@
 
 Most words of a corpus are repeats. Where a tokenizer is known never to look across the end of a word, a task asks
 the library once per distinct word and assembles texts from the answers, which gives the same ids several times faster.
+A word of plain letters goes straight to the library's model, as there is nothing in it to split.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import string
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import compress, repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +41,11 @@ _WORDWISE_SETUPS = [
 ]
 _CLOSING_MARKS = ",.;:!?)*#$%&"
 _WORDS_PER_CALL = 512
+# Latin and Cyrillic letters that composing leaves alone, and whose lower case is one letter whatever stands beside it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]+")
+# How byte-level vocabularies spell bytes: a visible one as itself, and the others in turn from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(chr(256 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n) for n in range(256))
 
 
 @dataclass(frozen=True)
@@ -46,6 +55,8 @@ class Vocabulary:
     definition: str
     size: int
     wordwise: bool
+    # Whether a plain word is one piece for the model. An added token of plain letters would split it.
+    keeps_plain_words: bool = False
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -55,7 +66,9 @@ class Vocabulary:
         added = setup["added_tokens"]
         wordwise = (setup["normalizer"], setup["pre_tokenizer"]) in _WORDWISE_SETUPS and all(map(_is_one_word, added))
         definition = json.dumps(setup)
-        return cls(definition, max(Tokenizer.from_str(definition).get_vocab().values()) + 1, wordwise)
+        size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+        has_added_words = any(_PLAIN_WORD.fullmatch(token["content"]) for token in added)
+        return cls(definition, size, wordwise, wordwise and not has_added_words)
 
 
 class Encoder:
@@ -64,6 +77,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._wordwise = vocabulary.wordwise
+        self._asks_model = vocabulary.keeps_plain_words
         self._forget()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -101,18 +115,38 @@ class Encoder:
 
     def _learn(self, words: list[bytes]) -> np.ndarray:
         """Encode new words and return their entries."""
-        ids, sizes = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            sizes[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        entries = np.arange(len(words)) + len(self._entries)
+        texts = list(map(bytes.decode, words))
+        plain = np.fromiter(map(_PLAIN_WORD.fullmatch, texts) if self._asks_model else repeat(False), bool, len(texts))
+        entries = np.zeros(len(words), np.int64)
+        for chosen, encode in ((plain, self._by_model), (~plain, self._by_tokenizer)):
+            ids, sizes = encode(list(compress(texts, chosen.tolist())))
+            entries[chosen] = np.arange(len(sizes)) + len(self._bounds) - 1
+            self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(sizes, dtype=np.int64)])
+            self._ids = np.concatenate([self._ids, np.array(ids, "<u4")])
         self._entries.update(zip(words, entries.tolist(), strict=True))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(sizes)])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())])
         return entries
 
+    def _by_model(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of plain words, and how many each has. The setup with a normalizer folds case and drops spaces."""
+        if self.tokenizer.normalizer is not None:
+            words = [word.lstrip().lower() for word in words]
+        ids, sizes, tokenize, id_of = [], [], self.tokenizer.model.tokenize, attrgetter("id")
+        for word in words:
+            tokens = tokenize(codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0])
+            ids += map(id_of, tokens)
+            sizes.append(len(tokens))
+        return ids, sizes
+
+    def _by_tokenizer(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of any words, and how many each has."""
+        ids, sizes = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
+        return ids, sizes
+
 
 def word_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Where texts begin and end, where white space begins, and where a closing mark follows a letter."""

@@ -46,6 +46,20 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(named_encoder, te
     assert encoded(encoder, texts) == [[*token_ids(name, text), 7] for text in texts]
 
 
+def test_every_letter_is_encoded_as_the_library_does_with_or_without_the_shortcut(named_encoder):
+    name, encoder = named_encoder
+    texts = [f"{letter} {letter}{letter} A{letter}b e{letter}" for letter in map(chr, range(0x500))]
+    assert encoded(encoder, texts) == [[*token_ids(name, text), 7] for text in texts]
+
+
+def test_an_added_token_of_plain_letters_is_found_inside_words(byte_vocabulary, tmp_path):
+    setup = json.loads(byte_vocabulary.definition)
+    setup["added_tokens"].append(setup["added_tokens"][0] | {"id": byte_vocabulary.size, "content": "qzqz"})
+    (path := tmp_path / "added.json").write_text(json.dumps(setup))
+    [ids] = encoded(Encoder(Vocabulary.load(path.name, str(tmp_path))), ["an aqzqzb"])
+    assert byte_vocabulary.size in ids and ids == [*token_ids(str(path), "an aqzqzb"), 7]
+
+
 def test_an_encoder_that_keeps_forgetting_gives_the_same_ids(byte_vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_WORDS", 5)
     encoder = Encoder(byte_vocabulary)
