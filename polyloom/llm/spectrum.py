@@ -159,7 +159,7 @@ def _hessenberg_forms(matrix: np.ndarray, primes: list[int]) -> np.ndarray:
         leads = zip(forms[:, row, column].tolist(), primes, strict=True)
         inverses = np.array([lead and pow(lead, -1, prime) for lead, prime in leads])
         factors = forms[:, below, column] * inverses[:, None] % moduli
-        # Prime by prime a form stays in the cache, and numpy divides by one number much faster than it takes remainders.
+        # Prime by prime a form stays in the cache, and numpy divides by one number faster than it takes remainders.
         for form, own, prime in zip(forms, factors, primes, strict=True):
             block = form[below, column:] - own[:, None] * form[row, column:]
             np.subtract(block, block // prime * prime, out=form[below, column:])
