@@ -17,7 +17,8 @@ WRITE = f"{ROW}, present boolean"
 
 @pytest.fixture
 def open_view(spark, tmp_path):
-    return lambda: KeyedView(spark, "shelves", str(tmp_path), ROW, "shelf", "item", "seq", F.col("stock") > 0, buckets=4)
+    in_stock = F.col("stock") > 0
+    return lambda: KeyedView(spark, "shelves", str(tmp_path), ROW, "shelf", "item", "seq", in_stock, buckets=4)
 
 
 def replayed(writes):
