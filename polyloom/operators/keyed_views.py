@@ -7,8 +7,6 @@ marker under that one. Only the writes are shuffled, to the buckets of either ta
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,15 +15,11 @@ from polyloom.functions.columns import holds
 from polyloom.operators.relational import union_tables
 from polyloom.plans.skew import latest
 from polyloom.plans.workspace import materialize_measured
-from polyloom.session import parallelism
-from polyloom.sources.catalog import unpublish
-from polyloom.sources.filesystem import Folder
 from polyloom.sources.keyed import KeyedTable, per_key
+from polyloom.sources.keyed_sets import KeyedSet, Layout
 from polyloom.sources.records import Schema, as_struct
 from polyloom.sources.table import Batch
 
-_COPY = "copy-"
-
 
 class KeyedView:
     """The rows of `schema` that have a `key` and meet `where`, in the tables `<name>_entries` and `<name>_places`.
@@ -46,10 +40,21 @@ class KeyedView:
         where: Column | None = None,
         buckets: int | None = None,
     ):
-        self._spark, self._name, self._folder, self._schema = spark, name, Folder(spark, path), as_struct(schema)
-        self._key, self._id, self._version, self._where = key, row_id, version, F.lit(True) if where is None else where
-        self._buckets = int(self._folder.remember("_buckets", str(buckets or parallelism(spark))))
-        self.entries, self.places = self._tables(max(self._copies(), default=self._next_copy()))
+        self._schema, self._where = as_struct(schema), F.lit(True) if where is None else where
+        self._key, self._id, self._version = key, row_id, version
+        entries = Layout(StructType(list(self._schema)).add("present", "boolean"), key, [key, row_id])
+        places = Layout(StructType([self._schema[column] for column in (row_id, version, key)]), row_id, skewed=False)
+        self._tables = KeyedSet(spark, name, path, buckets, entries=entries, places=places)
+
+    @property
+    def entries(self) -> KeyedTable:
+        """By key, the rows as they were written, and the markers of those that have left."""
+        return self._tables["entries"]
+
+    @property
+    def places(self) -> KeyedTable:
+        """By id, the versions and keys that each row has had."""
+        return self._tables["places"]
 
     def apply(self, writes: DataFrame, batch: Batch) -> None:
         """Apply whole rows with a flag `present`, which is false for a delete. Rows without an id are ignored.
@@ -71,7 +76,7 @@ class KeyedView:
         key = F.when(holds(F.col("present") & self._where), F.col(self._key))
         typed = (F.col(item.name).cast(item.dataType) for item in self._schema)
         rows = writes.dropna(subset=self._id).withColumn(self._key, key).select(*typed)
-        newest = latest(rows, [self._id], [self._version]).repartition(self._buckets, self._id)
+        newest = latest(rows, [self._id], [self._version]).repartition(self._tables.buckets, self._id)
         places = self.places.read().select(self._id, F.struct(self._version, self._key).alias("_place"))
         known, stored = latest(newest.join(places, self._id, "left"), [self._id], ["_place"]), F.col("_place")
         is_news = stored.isNull() | (F.struct(self._version) > F.struct(stored[self._version].alias(self._version)))
@@ -90,32 +95,8 @@ class KeyedView:
 
         Deleted rows keep their place, so that a late older write cannot revive them.
         """
-        old, draft = max(self._copies()), f"_draft_{uuid.uuid4().hex}"
-        entries, places = self._tables(draft, suffix=draft)
-        try:
-            entries.append(self.read().withColumn("present", F.lit(True)), Batch("compacted"), gather=False)
-            places.append(latest(self.places.read(), [self._id], [self._version]), Batch("compacted"), gather=False)
-        finally:
-            for table in (entries, places):
-                unpublish(self._spark, table.name)
-        self._folder.rename(draft, new := self._next_copy())
-        self.entries, self.places = self._tables(new)
-        return self._folder.path(old)
+        places = latest(self.places.read(), [self._id], [self._version])
+        return self._tables.rewrite(entries=self.read().withColumn("present", F.lit(True)), places=places)
 
     def _current(self, entries: DataFrame) -> DataFrame:
         return latest(entries, [self._key, self._id], [self._version]).where("present").drop("present")
-
-    def _copies(self) -> list[str]:
-        return [name for name in self._folder.list() if name.startswith(_COPY)]
-
-    def _next_copy(self) -> str:
-        return f"{_COPY}{max((int(name.removeprefix(_COPY)) for name in self._copies()), default=0) + 1:06d}"
-
-    def _tables(self, copy: str, suffix: str = "") -> tuple[KeyedTable, KeyedTable]:
-        def table(part: str, schema: StructType, *sort_by: str, skewed: bool) -> KeyedTable:
-            name, path = f"{self._name}_{part}{suffix}", self._folder.path(copy, part)
-            return KeyedTable(self._spark, name, path, schema, sort_by[0], sort_by, self._buckets, skewed)
-
-        entry = StructType(list(self._schema)).add("present", "boolean")
-        place = StructType([self._schema[name] for name in (self._id, self._version, self._key)])
-        return table("entries", entry, self._key, self._id, skewed=True), table("places", place, self._id, skewed=False)

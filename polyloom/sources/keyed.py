@@ -95,6 +95,10 @@ class KeyedTable:
         """All rows, or those of one batch."""
         return self._buckets(F.lit(True) if batch is None else F.col("load_batch") == _label(batch))
 
+    def read_as_far_as(self, other: KeyedTable) -> DataFrame:
+        """The rows of the batches that `other` has by now. That hides a batch that has not reached both tables."""
+        return self._buckets(F.col("load_batch").isin([name.partition("=")[2] for name in other._batch_folders()]))
+
     def lookup(self, *keys: object) -> DataFrame:
         """The rows of some keys, in ordinary splits. Only the files of their buckets are opened.
 
