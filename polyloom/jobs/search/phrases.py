@@ -1,14 +1,19 @@
-"""Searching the articles by the positions of their words."""
+"""Searching articles and product names by the positions of their words."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from polyloom.functions.analysis import written_words
 from polyloom.jobs.run import Run
-from polyloom.jobs.shop import load
-from polyloom.operators.search.phrases import PhraseIndex
+from polyloom.jobs.shop import load, stream
+from polyloom.operators.search.live import LivePhraseIndex
+from polyloom.operators.search.phrases import PhraseIndex, terms_of
 from polyloom.operators.search.positional import RankedPhraseIndex, near, text_search
 from polyloom.sources.records import from_records
+from polyloom.sources.table import Batch
+from polyloom.streaming.runner import run_in_batches
 
 PHRASES = ("of the", "it is", "the the", "and in the", "de la", "für der")
 TYPED_QUERIES = ('"of the" with -this', '"it is" "in the"', 'that was -"to the"', '"de la" que', "für der und -die")
@@ -44,3 +49,33 @@ def search_nearby_words(
     index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
     index.add(load(spark, data_dir, "documents"))
     return near(index, from_records(spark, zip(NEARBY_WORDS), "query string") if queries is None else queries, within)
+
+
+def search_phrase_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2, compact_after: int = 32
+) -> DataFrame:
+    """Keep the word positions of product names current under writes, and find every phrase that users have typed.
+
+    Inserts and replacements set a name, and deletes take it out. A later run reads only the new files of writes.
+    Beyond `compact_after` batches, the index is written anew.
+    """
+    run, write = Run(spark, "search_phrase_updates", output), ["doc_id", "text", "version"]
+    index = LivePhraseIndex(spark, run.catalog_name("names"), run.path("index"))
+    if not index.batch_count:
+        products = load(spark, data_dir, "products").select("product_id", "product_name", F.lit(None))
+        index.apply(products.toDF(*write), Batch("first snapshot"))
+    writes = stream(spark, data_dir, "product_writes").where(F.col("op").isin("insert", "replace", "delete"))
+    names = writes.select("product_id", F.when(F.col("op") != "delete", F.col("product_name")), "seq").toDF(*write)
+    run.report(processed=run_in_batches(names, run.path("checkpoint"), index.apply, "version", batches))
+    if index.batch_count > compact_after:
+        run.report(retired_copy=index.compact())
+    hits = index.search(_typed_phrases(load(spark, data_dir, "web_events")))
+    return hits.withColumnRenamed("doc_id", "product_id")
+
+
+def _typed_phrases(events: DataFrame) -> DataFrame:
+    """Each search of several words as a `phrase`. Of those that differ only in case, the first in sort order stays."""
+    words = written_words("search_text")
+    searches = events.select("search_text").dropna().distinct().where(F.array_size(words) > 1)
+    spelled = searches.select(terms_of("search_text").alias("terms"), F.array_join(words, " ").alias("phrase"))
+    return spelled.groupBy("terms").agg(F.min("phrase").alias("phrase")).drop("terms")

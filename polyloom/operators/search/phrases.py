@@ -8,6 +8,8 @@ reads the postings of its word pairs instead of those of its words.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,34 +26,29 @@ BROADCAST_BYTES = 32 << 20
 # The terms of up to this many probes become filters on the scan, which then skips the pages of all other terms.
 PUSHED_PROBES = 1000
 
+POSTINGS = "term string, next_term string, doc_id bigint, position int"
+
 _ANY_WORD = "*"
 _PROBE_BYTES = 64
-_POSTINGS = "term string, next_term string, doc_id bigint, position int"
 
 
-class PhraseIndex:
-    """The catalog tables `<name>_texts` and `<name>_postings` under `path`; created or registered if absent.
+class PhraseSearch(ABC):
+    """The searches of an index whose texts and postings are bucketed by `doc_id`.
 
     Words are runs of letters and digits, numbered from 1 and compared in lower case. None is dropped or stemmed.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
-        def table(part: str, schema: str, *sort_by: str) -> KeyedTable:
-            folder = join_path(path, part)
-            return KeyedTable(spark, f"{name}_{part}", folder, schema, "doc_id", sort_by, buckets, skewed=False)
+    @abstractmethod
+    def read_texts(self) -> DataFrame:
+        """The `doc_id` and `text` of every document."""
 
-        self.texts = table("texts", "doc_id bigint, text string")
-        self.postings = table("postings", _POSTINGS, "term", "next_term")
+    @abstractmethod
+    def read_postings(self) -> DataFrame:
+        """One row of `POSTINGS` for every word of every document."""
 
-    def add(self, documents: DataFrame, batch: Batch = Batch("all")) -> PhraseIndex:
-        """Index rows of a new `doc_id` and its `text`. Only the texts are shuffled, and a replayed batch is skipped."""
-        self.texts.append(documents.where(F.col("text").isNotNull()), batch)
-        split = self.texts.read(batch).select("doc_id", evaluated_once(terms_of("text")).alias("term"))
-        followers = F.slice("term", 2, F.array_size("term")).alias("next_term")
-        pairs = split.select("doc_id", F.posexplode(F.arrays_zip("term", followers)).alias("place", "pair"))
-        postings = pairs.select("pair.*", "doc_id", (F.col("place") + 1).alias("position"))
-        self.postings.append(postings, batch, gather=False)
-        return self
+    def read_lengths(self) -> DataFrame:
+        """The `doc_id` and `length` in words of every document that has any. Unless stored, it takes all postings."""
+        return lengths_of(self.read_postings())
 
     def occurrences(self, phrases: DataFrame) -> DataFrame:
         """Every `doc_id` and `start` at which the `length` words of a `phrase` follow each other; overlaps all count.
@@ -64,7 +61,7 @@ class PhraseIndex:
             size=sum_or_zero(2 * F.octet_length("phrase") + _PROBE_BYTES),
             single_words=F.count_if(F.col("length") == 1),
         )
-        postings, pair = self.postings.read(), ["term", "next_term"]
+        postings, pair = self.read_postings(), ["term", "next_term"]
         if measured["rows"] <= PUSHED_PROBES:
             wanted = probes.select(*pair).toArrow()
             for name in ["term"] if measured["single_words"] else pair:
@@ -102,11 +99,49 @@ class PhraseIndex:
 
         # A text is cut into its words once, however many phrases it has.
         listed = F.collect_list(F.struct("phrase", "doc_id", "match_count", "first_position", "passage"))
-        texts = self.texts.read().join(hits.groupBy("doc_id").agg(listed.alias("hits")).hint("merge"), "doc_id")
+        texts = self.read_texts().join(hits.groupBy("doc_id").agg(listed.alias("hits")).hint("merge"), "doc_id")
         cut = texts.select("hits", evaluated_once(text_pieces(F.concat(F.lit(" "), "text"))).alias("pieces"))
         return cut.select(F.inline(F.transform("hits", shown)))
 
 
+class PhraseIndex(PhraseSearch):
+    """The catalog tables `<name>_texts` and `<name>_postings` under `path`; created or registered if absent."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
+        def table(part: str, schema: str, *sort_by: str) -> KeyedTable:
+            folder = join_path(path, part)
+            return KeyedTable(spark, f"{name}_{part}", folder, schema, "doc_id", sort_by, buckets, skewed=False)
+
+        self.texts = table("texts", "doc_id bigint, text string")
+        self.postings = table("postings", POSTINGS, "term", "next_term")
+
+    def add(self, documents: DataFrame, batch: Batch = Batch("all")) -> PhraseIndex:
+        """Index rows of a new `doc_id` and its `text`. Only the texts are shuffled, and a replayed batch is skipped."""
+        self.texts.append(documents.where(F.col("text").isNotNull()), batch)
+        self.postings.append(postings_of(self.texts.read(batch)), batch, gather=False)
+        return self
+
+    def read_texts(self) -> DataFrame:
+        return self.texts.read()
+
+    def read_postings(self) -> DataFrame:
+        return self.postings.read()
+
+
+def postings_of(texts: DataFrame) -> DataFrame:
+    """Replace each `text` by a row per word, with its `term`, the `next_term` and its `position`."""
+    kept = texts.drop("text").columns
+    split = texts.select(*kept, evaluated_once(terms_of("text")).alias("term"))
+    followers = F.slice("term", 2, F.array_size("term")).alias("next_term")
+    pairs = split.select(*kept, F.posexplode(F.arrays_zip("term", followers)).alias("place", "pair"))
+    return pairs.select("pair.*", *kept, (F.col("place") + 1).alias("position"))
+
+
+def lengths_of(postings: DataFrame) -> DataFrame:
+    """The `length` of each `doc_id`, which is the position of the word that none follows."""
+    return postings.where(F.col("next_term").isNull()).select("doc_id", F.col("position").alias("length"))
+
+
 def terms_of(text: str) -> Column:
     """The words of a text as the index compares them."""
     return F.transform(written_words(text), F.lower)

@@ -13,7 +13,7 @@ from polyloom.functions.analysis import written_words
 from polyloom.functions.columns import named
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.operators.search import phrases
-from polyloom.operators.search.phrases import PhraseIndex, terms_of
+from polyloom.operators.search.phrases import PhraseIndex, PhraseSearch, lengths_of, terms_of
 from polyloom.operators.search.ranking import bm25, by_relevance
 from polyloom.plans.products import SCORE_DIGITS
 from polyloom.plans.skew import top_per_key
@@ -36,20 +36,22 @@ class RankedPhraseIndex(PhraseIndex):
         self.lengths = KeyedTable(spark, f"{name}_lengths", folder, schema, "doc_id", (), self.texts.buckets, False)
 
     def add(self, documents: DataFrame, batch: Batch = Batch("all")) -> RankedPhraseIndex:
-        """Index documents as a `PhraseIndex` does. Their lengths are the positions of the words that none follows."""
+        """Index documents as a `PhraseIndex` does, and store their lengths."""
         super().add(documents, batch)
-        last_words = self.postings.read(batch).where(F.col("next_term").isNull())
-        self.lengths.append(last_words.withColumnRenamed("position", "length"), batch)
+        self.lengths.append(lengths_of(self.postings.read(batch)), batch)
         return self
 
+    def read_lengths(self) -> DataFrame:
+        return self.lengths.read()
 
-def text_search(index: RankedPhraseIndex, queries: DataFrame, size: int = 10, window: int = 20) -> DataFrame:
+
+def text_search(index: PhraseSearch, queries: DataFrame, size: int = 10, window: int = 20) -> DataFrame:
     """The best `size` documents for each distinct `query`, with `hit_rank`, `score`, `best_phrase` and its `snippet`.
 
     A hit has all quoted phrases of the query, nothing that follows a minus, and at least one phrase or word. Each of
     those adds its BM25 score, a phrase counting as one term. A null query, or one that only excludes, has no hits.
     """
-    clauses, lengths = materialize(_clauses(queries)), index.lengths.read()
+    clauses, lengths = materialize(_clauses(queries)), index.read_lengths()
     occurrences = index.occurrences(clauses)
     frequencies = occurrences.groupBy("doc_id", "phrase").agg(F.count("*").alias("frequency"))
     holders = frequencies.groupBy("phrase").agg(F.count("*").alias("holders"))
@@ -69,7 +71,7 @@ def text_search(index: RankedPhraseIndex, queries: DataFrame, size: int = 10, wi
     return hits.select("query", "hit_rank", "doc_id", "score", "best_phrase", "snippet")
 
 
-def near(index: PhraseIndex, queries: DataFrame, within: int) -> DataFrame:
+def near(index: PhraseSearch, queries: DataFrame, within: int) -> DataFrame:
     """The documents in which all distinct words of a `query` lie among `within` consecutive words, in any order.
 
     `start` and `span` are the first position and the number of words of the shortest such run, the earliest on a tie.

@@ -127,6 +127,16 @@ def search_phrase_snippets(shop):
     return phrase_hits(texts, ["of the", "it is", "the the", "and in the", "de la", "für der"])
 
 
+def search_phrase_updates(shop):
+    names = {row["product_id"]: row["product_name"] for row in read_table(shop, "products")}
+    for write in sorted(read_table(shop, "product_writes"), key=lambda row: row["seq"]):
+        if write["op"] in ("insert", "replace", "delete"):
+            names[write["product_id"]] = None if write["op"] == "delete" else write["product_name"]
+    typed = (re.findall(r"[^\W_]+", row["search_text"] or "") for row in read_table(shop, "web_events"))
+    spellings = sorted({" ".join(words) for words in typed if len(words) > 1}, reverse=True)
+    return phrase_hits(names.items(), {phrase.lower(): phrase for phrase in spellings}.values())
+
+
 def ranked_hits(texts, queries, size=10):
     """For (doc_id, text) pairs: query, rank, doc_id, BM25 score, the phrase that adds most to it, and its snippet."""
     texts = {doc_id: text for doc_id, text in texts if words_of(text)}
