@@ -8,6 +8,7 @@ accurately as any others. Nothing that reaches the driver grows with the number
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,12 +25,14 @@ from polyloom.functions.numeric import is_finite
 from polyloom.llm import spectrum
 from polyloom.llm.arrays import list_array, struct_array
 from polyloom.llm.corpus import with_fields
+from polyloom.sources.filesystem import Folder
 
 # An entry c becomes the integer floor(GRID * c).
 GRID = 256
 
 _CELLS_PER_TASK = 1 << 21
 _DIGIT_BITS = 32
+_FIT_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,22 @@ class Whitening:
         directions = np.array([vector for _, vector in pairs]).reshape(len(pairs), size)
         return cls(n, sums, scatter, directions, np.array([float(root / n**2) for root, _ in pairs]), grid)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The fit that `save` stored in a folder. It gives later embeddings the very values that the original would."""
+        stored = json.loads(Folder(spark, path).read_text(_FIT_FILE))
+        sums, variances = np.array(stored["sums"], object), np.array(stored["variances"], float)
+        scatter = np.array(stored["scatter"], object).reshape(len(sums), len(sums))
+        components = np.array(stored["components"], float).reshape(len(variances), len(sums))
+        return cls(stored["n"], sums, scatter, components, variances, stored["grid"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit as JSON, without rounding. A folder that already has one is refused."""
+        folder = Folder(spark, path)
+        if folder.exists(_FIT_FILE):
+            raise FileExistsError(f"{folder.uri} already holds a fit")
+        folder.write_text(_FIT_FILE, json.dumps(vars(self), default=np.ndarray.tolist))
+
     @property
     def weights(self) -> np.ndarray:
         """The matrix that takes a centred vector to its whitened one."""

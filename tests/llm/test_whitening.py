@@ -132,3 +132,15 @@ def test_fewer_than_two_distinct_vectors_have_no_components(frame, vectors):
     assert (fit.explained(), fit.identity_error()) == ([], 0)
     expected = [([], 0) for vector in vectors if vector is not None]
     assert fit.transform(embeddings).select("whitened", "deviation").collect() == expected
+
+
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]], [[1e15, 0.5], [-3e14, 0.25], [7.0, -2.0]]])
+def test_a_saved_fit_whitens_later_embeddings_to_the_last_bit(spark, frame, tmp_path, vectors):
+    fitted = Whitening.fit(frame("embedding array<double>", *zip(vectors)), 2, grid=64)
+    fitted.save(spark, str(tmp_path))
+    loaded, later = Whitening.load(spark, str(tmp_path)), frame("embedding array<double>", ([0.3, -4.0],), ([9.0],))
+    assert loaded.scatter.tolist() == fitted.scatter.tolist()
+    assert (loaded.explained(), loaded.identity_error()) == (fitted.explained(), fitted.identity_error())
+    assert loaded.transform(later).collect() == fitted.transform(later).collect()
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, str(tmp_path))
