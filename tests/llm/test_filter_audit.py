@@ -3,11 +3,14 @@
 import os
 import random
 import re
+from collections import Counter
 from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from polyloom.llm.filter_audit import FilterAudit, count_arrivals, standard_filters
@@ -92,6 +95,18 @@ def test_a_smaller_id_retracts_the_masks_of_all_rows_that_held_its_text():
     assert holders == {"t": (3, {german: 1})}
 
 
+@given(st.lists(st.lists(st.tuples(st.sampled_from("xyz"), st.integers(-2, 3), st.sampled_from(["en", "de"])))))
+def test_the_counters_equal_a_recount_after_every_batch_in_any_order_of_arrival(batches):
+    holders, counters, seen = {}, Counter(), []
+    for batch in batches:
+        for *cell, change in count_arrivals(holders, ((*row, 1, True, False) for row in batch), 16):
+            counters[tuple(cell)] += change
+        seen += batch
+        least = dict(sorted(((digest, doc_id) for digest, doc_id, _ in seen), reverse=True))
+        recount = ((part, 17 if doc_id > least[digest] else 1, True, False) for digest, doc_id, part in seen)
+        assert counters == Counter(recount)
+
+
 def test_files_in_any_order_and_a_crash_give_the_report_of_the_whole_corpus(deliver, audit_so_far, monkeypatch):
     rng, distinct = random.Random(2), " ".join(f"w{number}" for number in range(100))
     bodies = [distinct, distinct[:-4], distinct.upper(), f"{distinct} #", distinct + " a" * 26, distinct + " a" * 27]
