@@ -9,8 +9,9 @@ from polyloom.functions.analysis import written_words
 from polyloom.jobs.run import Run
 from polyloom.jobs.shop import load, stream
 from polyloom.operators.search.live import LivePhraseIndex
-from polyloom.operators.search.phrases import PhraseIndex, terms_of
+from polyloom.operators.search.phrases import PhraseIndex, buckets_for, terms_of
 from polyloom.operators.search.positional import RankedPhraseIndex, near, text_search
+from polyloom.sources.filesystem import Folder
 from polyloom.sources.records import from_records
 from polyloom.sources.table import Batch
 from polyloom.streaming.runner import run_in_batches
@@ -24,9 +25,9 @@ def search_phrase_snippets(
     spark: SparkSession, data_dir: str, output: str | None = None, phrases: DataFrame | None = None
 ) -> DataFrame:
     """Index the word positions of all articles, and show for each `phrase` the best passage of those that have it."""
-    run = Run(spark, "search_phrase_snippets", output)
-    index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
-    index.add(load(spark, data_dir, "documents"))
+    run, articles = Run(spark, "search_phrase_snippets", output), load(spark, data_dir, "documents")
+    index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"), buckets_for(articles))
+    index.add(articles)
     return index.search(from_records(spark, zip(PHRASES), "phrase string") if phrases is None else phrases)
 
 
@@ -60,10 +61,14 @@ def search_phrase_updates(
     Beyond `compact_after` batches, the index is written anew.
     """
     run, write = Run(spark, "search_phrase_updates", output), ["doc_id", "text", "version"]
-    index = LivePhraseIndex(spark, run.catalog_name("names"), run.path("index"))
+
+    def snapshot() -> DataFrame:
+        return load(spark, data_dir, "products").select("product_id", "product_name", F.lit(None)).toDF(*write)
+
+    buckets = None if Folder(spark, run.path("index")).list() else buckets_for(snapshot())
+    index = LivePhraseIndex(spark, run.catalog_name("names"), run.path("index"), buckets)
     if not index.batch_count:
-        products = load(spark, data_dir, "products").select("product_id", "product_name", F.lit(None))
-        index.apply(products.toDF(*write), Batch("first snapshot"))
+        index.apply(snapshot(), Batch("first snapshot"))
     writes = stream(spark, data_dir, "product_writes").where(F.col("op").isin("insert", "replace", "delete"))
     names = writes.select("product_id", F.when(F.col("op") != "delete", F.col("product_name")), "seq").toDF(*write)
     run.report(processed=run_in_batches(names, run.path("checkpoint"), index.apply, "version", batches))

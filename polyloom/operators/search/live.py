@@ -49,7 +49,7 @@ class LivePhraseIndex(PhraseSearch):
         if not measured["rows"]:
             return
         texts = self.tables["texts"].append(changes.dropna(subset="text"), batch)
-        self.tables["postings"].append(postings_of(texts.read(batch)), batch, gather=False)
+        self.tables["postings"].append(postings_of(texts.read_by_bucket(batch)), batch, gather=False)
         self.tables["versions"].append(changes.withColumn("length", F.array_size(written_words("text"))), batch)
 
     def changes(self, writes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ reads the postings of its word pairs instead of those of its words.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from polyloom.functions.analysis import text_pieces, written_words
 from polyloom.functions.columns import evaluated_once, named
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.plans.workspace import materialize_measured
+from polyloom.session import parallelism
 from polyloom.sources.filesystem import join_path
 from polyloom.sources.keyed import KeyedTable
 from polyloom.sources.table import Batch
@@ -25,6 +27,8 @@ from polyloom.sources.table import Batch
 BROADCAST_BYTES = 32 << 20
 # The terms of up to this many probes become filters on the scan, which then skips the pages of all other terms.
 PUSHED_PROBES = 1000
+# The text of one bucket. One task sorts its postings, which take about twenty times as much memory.
+BUCKET_BYTES = 8 << 20
 
 POSTINGS = "term string, next_term string, doc_id bigint, position int"
 
@@ -105,7 +109,10 @@ class PhraseSearch(ABC):
 
 
 class PhraseIndex(PhraseSearch):
-    """The catalog tables `<name>_texts` and `<name>_postings` under `path`; created or registered if absent."""
+    """The catalog tables `<name>_texts` and `<name>_postings` under `path`; created or registered if absent.
+
+    Each bucket is built and searched by one task, so take their number from `buckets_for` the texts to be expected.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
         def table(part: str, schema: str, *sort_by: str) -> KeyedTable:
@@ -117,8 +124,9 @@ class PhraseIndex(PhraseSearch):
 
     def add(self, documents: DataFrame, batch: Batch = Batch("all")) -> PhraseIndex:
         """Index rows of a new `doc_id` and its `text`. Only the texts are shuffled, and a replayed batch is skipped."""
-        self.texts.append(documents.where(F.col("text").isNotNull()), batch)
-        self.postings.append(postings_of(self.texts.read(batch)), batch, gather=False)
+        texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
+        self.texts.append(texts.repartition(self.texts.buckets, "doc_id"), batch, gather=False)
+        self.postings.append(postings_of(self.texts.read_by_bucket(batch)), batch, gather=False)
         return self
 
     def read_texts(self) -> DataFrame:
@@ -128,6 +136,14 @@ class PhraseIndex(PhraseSearch):
         return self.postings.read()
 
 
+def buckets_for(documents: DataFrame) -> int:
+    """The number of buckets that hold `BUCKET_BYTES` of `text` each, and at least the session's parallelism."""
+    spark = documents.sparkSession
+    [size] = documents.agg(sum_or_zero(F.octet_length("text"))).first()
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(parallelism(spark), math.ceil(size / BUCKET_BYTES)), allowed)
+
+
 def postings_of(texts: DataFrame) -> DataFrame:
     """Replace each `text` by a row per word, with its `term`, the `next_term` and its `position`."""
     kept = texts.drop("text").columns
