@@ -9,6 +9,7 @@ from polyloom.plans import products
 from polyloom.plans.products import candidate_scores
 from polyloom.plans.skew import top_per_key
 from tests.support.compare import assert_same_rows
+from tests.support.plans import largest_task
 
 
 @pytest.mark.usefixtures("everything_is_hot")
@@ -69,3 +70,15 @@ def test_the_entries_read_per_chain_do_not_grow_with_the_lists_of_popular_items(
     candidate_scores(weights, lists, weights.selectExpr("src", "3 AS depth").distinct())
     rows = dict(read[-1].groupBy(F.expr("via DIV 1000")).count().collect())
     assert len(read) == 2 and len(rows) == 3 and max(rows.values()) < 36 * 10
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+def test_pairs_that_no_shortlist_spares_are_added_up_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "TASK_ROWS", 200)
+    sources = spark.range(50).withColumnRenamed("id", "src")
+    weights = sources.selectExpr("src", "explode(array(-1, src)) AS via", "1 AS weight")
+    lists = spark.range(5000).selectExpr("explode(array(-1, id DIV 100)) AS via", "id AS dst", "1 + id AS value")
+    candidates = candidate_scores(weights, lists, sources.selectExpr("src", "1 AS depth"))
+    own = [(dst // 100, dst, 2 + 2 * dst) for dst in range(5000)]
+    assert_same_rows(candidates, [*own, *((src, 4999, 5000) for src in range(49))])
+    assert largest_task(candidates) < 300

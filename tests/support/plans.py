@@ -11,3 +11,8 @@ def plan_of(rows):
 def shuffles_of(rows):
     """The number of shuffles in the plan of a DataFrame that has not been run."""
     return len(re.findall(r"\bExchange ", plan_of(rows)))
+
+
+def largest_task(rows):
+    """The most rows that one task of a DataFrame's last stage gives."""
+    return max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
