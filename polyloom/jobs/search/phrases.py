@@ -46,9 +46,9 @@ def search_nearby_words(
     spark: SparkSession, data_dir: str, output: str | None = None, queries: DataFrame | None = None, within: int = 8
 ) -> DataFrame:
     """Find the articles that have all words of a `query` close together, and the shortest run that holds them."""
-    run = Run(spark, "search_nearby_words", output)
-    index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
-    index.add(load(spark, data_dir, "documents"))
+    run, articles = Run(spark, "search_nearby_words", output), load(spark, data_dir, "documents")
+    index = PhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"), buckets_for(articles))
+    index.add(articles)
     return near(index, from_records(spark, zip(NEARBY_WORDS), "query string") if queries is None else queries, within)
 
 

@@ -8,6 +8,7 @@ from tests.jobs.expected import JOBS
 
 INDEXING_JOBS = [
     "search_phrase_snippets",
+    "search_nearby_words",
 ]
 
 
