@@ -35,9 +35,9 @@ def search_quoted_ranked(
     spark: SparkSession, data_dir: str, output: str | None = None, queries: DataFrame | None = None, size: int = 10
 ) -> DataFrame:
     """Rank the articles for each `query` of words, quoted phrases and exclusions, and show a passage of every hit."""
-    run = Run(spark, "search_quoted_ranked", output)
-    index = RankedPhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"))
-    index.add(load(spark, data_dir, "documents"))
+    run, articles = Run(spark, "search_quoted_ranked", output), load(spark, data_dir, "documents")
+    index = RankedPhraseIndex(spark, run.catalog_name("articles"), run.new_folder("index"), buckets_for(articles))
+    index.add(articles)
     queries = from_records(spark, zip(TYPED_QUERIES), "query string") if queries is None else queries
     return text_search(index, queries, size)
 

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +38,7 @@ POSTINGS = "term string, next_term string, doc_id bigint, position int"
 
 _ANY_WORD = "*"
 _PROBE_BYTES = 64
+_POSTINGS_AT_ONCE = 1 << 16
 
 
 class PhraseSearch(ABC):
@@ -145,12 +150,14 @@ def buckets_for(documents: DataFrame) -> int:
 
 
 def postings_of(texts: DataFrame) -> DataFrame:
-    """Replace each `text` by a row per word, with its `term`, the `next_term` and its `position`."""
+    """Replace each `text` by a row per word, with its `term`, the `next_term` and its `position`.
+
+    The rows come in long runs that are sorted by both terms, so the writer of a bucket only merges them. Sorting
+    numbered words here is far cheaper than the writer's comparisons of whole rows.
+    """
     kept = texts.drop("text").columns
-    split = texts.select(*kept, evaluated_once(terms_of("text")).alias("term"))
-    followers = F.slice("term", 2, F.array_size("term")).alias("next_term")
-    pairs = split.select(*kept, F.posexplode(F.arrays_zip("term", followers)).alias("place", "pair"))
-    return pairs.select("pair.*", *kept, (F.col("place") + 1).alias("position"))
+    shape = texts.select(*named(term=F.col("text"), next_term=F.col("text")), *kept, F.lit(1).alias("position"))
+    return texts.select(terms_of("text"), *kept).mapInArrow(_sorted_postings, shape.schema.toNullable())
 
 
 def lengths_of(postings: DataFrame) -> DataFrame:
@@ -163,6 +170,25 @@ def terms_of(text: str) -> Column:
     return F.transform(written_words(text), F.lower)
 
 
+def _sorted_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sorted run of postings for each batch of documents, whose first column lists their terms."""
+    for batch in batches:
+        terms, *kept = batch.columns
+        words, lengths = terms.flatten().dictionary_encode(), terms.value_lengths().fill_null(0).to_numpy()
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        positions = (np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows] + 1).astype(np.int32)
+        # Words are numbered from 1 in sort order. Number 0 is the null that follows a text's last word.
+        vocabulary = pa.concat_arrays([pa.nulls(1, words.dictionary.type), words.dictionary.sort()])
+        numbers = pc.rank(words.dictionary).take(words.indices).to_numpy().astype(np.int64)
+        followers = np.where(positions < lengths[rows], np.roll(numbers, -1), 0)
+        order = np.argsort(numbers * len(vocabulary) + followers, kind="stable")
+        for start in range(0, len(order), _POSTINGS_AT_ONCE):
+            part = order[start : start + _POSTINGS_AT_ONCE]
+            pair = vocabulary.take(numbers[part]), vocabulary.take(followers[part])
+            columns = [*pair, *(column.take(rows[part]) for column in kept), pa.array(positions[part])]
+            yield pa.record_batch(columns, ["term", "next_term", *batch.schema.names[1:], "position"])
+
+
 def _probes(phrases: DataFrame) -> DataFrame:
     """The pairs of words that cover each phrase, with their `offset` in it and their number, `probes`."""
     split = phrases.select("phrase").distinct().withColumn("terms", terms_of("phrase"))

@@ -1,11 +1,13 @@
 """Ranking by phrases and by the nearness of words, from an index of word positions.
 
-The queries travel to the index's buckets, where each document is judged in place. All that leaves a bucket is a count
-per phrase and its best hits per query, however common the words are.
+The queries travel to the index's buckets, where the positions are compared in place. All that leaves a bucket is a
+count per document and phrase, however common the words are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from polyloom.functions.numeric import sum_or_zero
 from polyloom.operators.search import phrases
 from polyloom.operators.search.phrases import PhraseIndex, PhraseSearch, lengths_of, terms_of
 from polyloom.operators.search.ranking import bm25, by_relevance
-from polyloom.plans.products import SCORE_DIGITS
+from polyloom.plans.products import SCORE_DIGITS, TASK_ROWS
 from polyloom.plans.skew import top_per_key
 from polyloom.plans.workspace import materialize, materialize_measured
+from polyloom.session import parallelism
 from polyloom.sources.filesystem import join_path
 from polyloom.sources.keyed import KeyedTable
 from polyloom.sources.table import Batch
@@ -53,18 +56,25 @@ def text_search(index: PhraseSearch, queries: DataFrame, size: int = 10, window:
     """
     clauses, lengths = materialize(_clauses(queries)), index.read_lengths()
     occurrences = index.occurrences(clauses)
-    frequencies = occurrences.groupBy("doc_id", "phrase").agg(F.count("*").alias("frequency"))
+    counts = occurrences.groupBy("doc_id", "phrase").agg(F.count("*").alias("frequency"))
+    frequencies, counted = materialize_measured(counts, rows=F.count("*"))
     holders = frequencies.groupBy("phrase").agg(F.count("*").alias("holders"))
     totals = lengths.agg(*named(doc_count=F.count("*"), token_count=sum_or_zero("length"))).first()
     corpus = {name: F.lit(total) for name, total in totals.asDict().items()}
 
     weighed = _for_buckets(clauses.join(holders, "phrase").withColumns(corpus))
-    scored = frequencies.join(lengths.hint("merge"), "doc_id").join(weighed, "phrase").withColumn("part", bm25())
+    tasks = max(parallelism(queries.sparkSession), math.ceil(counted["rows"] / TASK_ROWS))
+    sized = frequencies.repartition(tasks, "doc_id").join(lengths.hint("merge"), "doc_id")
+    scored = sized.join(weighed, "phrase").withColumn("part", bm25())
     strongest = F.min_by("phrase", F.struct(-F.round("part", SCORE_DIGITS), "phrase"))
     is_hit = (F.count_if("required") == F.max("required_count")) & ~F.bool_or("excluded")
     judged = scored.groupBy("doc_id", "query").agg(*named(score=F.sum("part"), phrase=strongest, is_hit=is_hit))
-    best = materialize(top_per_key(judged.where("is_hit"), ["query"], by_relevance(), size, "hit_rank"))
+    ranked = top_per_key(judged.where("is_hit"), ["query"], by_relevance(), size, "hit_rank")
+    best, chosen = materialize_measured(ranked, rows=F.count("*"))
 
+    if chosen["rows"] <= phrases.PUSHED_PROBES:
+        # As a filter on the scans, the ids skip all buckets without a hit.
+        occurrences = occurrences.where(F.col("doc_id").isin(best.select("doc_id").toArrow()[0].to_pylist()))
     shown = ["doc_id", "phrase"]
     passages = index.passages(occurrences.join(_for_buckets(best.select(*shown)), shown, "left_semi"), window)
     hits = best.join(passages, shown).withColumnRenamed("phrase", "best_phrase")

@@ -9,6 +9,7 @@ from tests.jobs.expected import JOBS
 INDEXING_JOBS = [
     "search_phrase_snippets",
     "search_nearby_words",
+    "search_quoted_ranked",
 ]
 
 

@@ -39,3 +39,10 @@ def test_any_phrases_are_found_as_a_scan_finds_them(index, frame, monkeypatch, b
 def test_a_search_reads_only_its_word_pairs_and_shuffles_nothing(index, frame):
     hits = index.search(frame("phrase string", ("für der",)))
     assert shuffles_of(hits) == 0 and "EqualTo(term,für), EqualTo(next_term,der)" in plan_of(hits)
+
+
+def test_postings_reach_the_writer_in_its_order(frame):
+    texts = frame("doc_id long, text string", (1, "Über b, A b"), (2, None), (3, "?!"), (4, "b a")).coalesce(1)
+    of_a, of_b = [("a", None, 4, 2), ("a", "b", 1, 3)], [("b", None, 1, 4), ("b", "a", 1, 2), ("b", "a", 4, 1)]
+    assert phrases.postings_of(texts).collect() == [*of_a, *of_b, ("über", "b", 1, 1)]
+    assert phrases.postings_of(texts.where("doc_id IN (2, 3)")).collect() == []

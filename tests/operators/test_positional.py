@@ -1,6 +1,7 @@
 """Ranked phrase queries and nearness from the index, against a scan of the texts."""
 
 import random
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from polyloom.sources.records import from_records
 from polyloom.sources.table import Batch
 from tests.jobs.plain_python.matching import ranked_hits, words_of
 from tests.support.compare import assert_same_rows
-from tests.support.plans import shuffles_of
+from tests.support.plans import plan_of, shuffles_of
 
 RANDOM = random.Random(4)
 TEXTS = [None, "", "?!", "A", "a b", "a b", "c " * 5000 + "a b c a"]
@@ -55,3 +56,9 @@ def test_the_shortest_run_with_all_words_is_found_without_a_shuffle(index, frame
     found = near(index, frame("query string", *zip([*queries, "a", "", None])), within=6)
     assert shuffles_of(found) == 0
     assert_same_rows(found, expected)
+
+
+def test_snippets_are_cut_from_the_buckets_of_the_hits_alone(index, frame):
+    hits = text_search(index, frame("query string", ('"a b"',)), size=1)
+    assert re.findall(r"SelectedBucketsCount: (\d+)", plan_of(hits)) == ["1", "1"]
+    assert_same_rows(hits, list(ranked_hits(enumerate(TEXTS), {'"a b"': (["a b"], [], [])}, size=1)))
