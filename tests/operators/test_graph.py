@@ -15,7 +15,9 @@ from polyloom.operators.graph.reach import seed_reach
 from polyloom.operators.graph.suggestions import overlap_candidates, recommend, similar_nodes
 from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
 from polyloom.operators.graph.triangles import links_and_degrees, match_triangle, onward_lists, triangles
+from polyloom.plans import products
 from tests.support.compare import assert_same_rows
+from tests.support.plans import largest_task
 
 PAIRS = "src long, dst long"
 
@@ -145,3 +147,18 @@ def test_the_ends_of_a_solved_pair_are_followed_no_further(spark, frame, monkeyp
     paths = find_paths(chain, frame("source long, id long", (0, 1), (10, 13)), max_hops=9)
     assert_same_rows(paths, [(0, 1, 1, [0, 1]), (10, 13, 3, [10, 11, 12, 13])])
     assert len(followed) == 1 + 3
+
+
+def test_the_candidates_of_many_buyers_are_scored_in_bounded_tasks(spark, monkeypatch):
+    scored = []
+
+    def noted(*tables):
+        scored.append(products.candidate_scores(*tables))
+        return scored[-1]
+
+    monkeypatch.setattr(products, "TASK_ROWS", 200)
+    monkeypatch.setattr("polyloom.operators.graph.suggestions.candidate_scores", noted)
+    purchases = spark.range(1000).selectExpr("id AS src", "explode(array(id, (id + 1) % 1000)) AS dst")
+    expected = [(src, (src + step) % 1000, 1) for src in range(1000) for step in (-1, 2)]
+    assert_same_rows(recommend(purchases, 3).select("src", "dst", "score"), expected)
+    assert largest_task(scored[0]) < 200
