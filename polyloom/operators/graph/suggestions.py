@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.columns import named
 from polyloom.functions.nested import contains
+from polyloom.functions.numeric import sum_or_zero
 from polyloom.operators.graph.model import reversed_links, undirected
-from polyloom.plans.products import candidate_scores, hub_size
+from polyloom.plans.products import bounded_join, candidate_scores, hub_size
 from polyloom.plans.skew import attach, explode_subsets, spread, tiled_join, top_per_key, with_group_totals
-from polyloom.plans.workspace import materialize
+from polyloom.plans.workspace import materialize, materialize_measured
 
 _MOST_POPULAR_TARGETS = 14
 
@@ -93,21 +94,27 @@ def _paths_to_strangers(links: DataFrame, middle: DataFrame, limit: int) -> Data
     leaving = links.groupBy(F.col("src").alias("second")).agg(F.count("*").alias("leaving"))
     sized = attach(attach(middle.toDF("first", "second"), arriving, ["first"]), leaving, ["second"])
     to_hub = F.col("leaving") > F.greatest("arriving", F.lit(hub_size(links.sparkSession)))
-    steps = spread(materialize(sized.select("first", "second", to_hub.alias("to_hub"))))
+    fan_out = F.when(to_hub, F.col("arriving")).otherwise(F.col("leaving"))
+    stored, joined_rows = materialize_measured(
+        sized.select("first", "second", *named(to_hub=to_hub, fan_out=fan_out)),
+        two_steps=sum_or_zero(F.when(~F.col("to_hub"), F.col("fan_out"))),
+        to_hubs=sum_or_zero(F.when(F.col("to_hub"), F.col("fan_out"))),
+    )
+    steps = spread(stored.drop("fan_out"))
     into_hubs = steps.where("to_hub")
     onward = links.toDF("second", "dst")
 
     of_first = F.struct(*named(node=F.col("first"), is_hub=F.lit(False))).alias("via")
     of_hub = F.struct(*named(node=F.col("second"), is_hub=F.lit(True))).alias("via")
-    two_steps = attach(steps.where(~F.col("to_hub")), onward, ["second"], "inner")
+    two_steps = bounded_join(steps.where(~F.col("to_hub")), onward, "second", joined_rows["two_steps"])
     hub_links = attach(onward, into_hubs.select("second").distinct(), ["second"], "left_semi")
     entries = two_steps.select(of_first, "dst").union(hub_links.select(of_hub, "dst"))
     outset = links.toDF("src", "first")
-    to_hubs = attach(outset, into_hubs, ["first"], "inner")
+    to_hubs = bounded_join(outset, into_hubs, "first", joined_rows["to_hubs"])
     uses = outset.select("src", of_first).union(to_hubs.select("src", of_hub))
 
     lists = materialize(entries.groupBy("via", "dst").agg(F.count("*").alias("value")))
     weights = materialize(uses.groupBy("src", "via").agg(F.count("*").alias("weight")))
     # A source's neighbours may head its ranking, so look that much further down.
     depths = links.groupBy("src").agg((F.count("*") + limit).alias("depth"))
-    return candidate_scores(weights, lists, depths).join(links, ["src", "dst"], "left_anti")
+    return candidate_scores(weights, lists, depths, links)

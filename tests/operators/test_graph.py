@@ -1,6 +1,7 @@
 """Graph patterns, traversals and algorithms on chains, cycles and hubs."""
 
 import random
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -16,6 +17,7 @@ from polyloom.operators.graph.suggestions import overlap_candidates, recommend,
 from polyloom.operators.graph.traversal import find_paths, shortest_paths, within_hops
 from polyloom.operators.graph.triangles import links_and_degrees, match_triangle, onward_lists, triangles
 from polyloom.plans import products
+from polyloom.session import session_settings
 from tests.support.compare import assert_same_rows
 from tests.support.plans import largest_task
 
@@ -162,3 +164,19 @@ def test_the_candidates_of_many_buyers_are_scored_in_bounded_tasks(spark, monkey
     expected = [(src, (src + step) % 1000, 1) for src in range(1000) for step in (-1, 2)]
     assert_same_rows(recommend(purchases, 3).select("src", "dst", "score"), expected)
     assert largest_task(scored[0]) < 200
+
+
+@pytest.mark.parametrize("saving", [0, 10**9], ids=["with shortlists", "without"])
+def test_recommendations_are_exact_when_every_join_takes_many_tasks(spark, frame, monkeypatch, saving):
+    monkeypatch.setattr(products, "TASK_ROWS", 2000)
+    monkeypatch.setattr(products, "_is_small", lambda *_: False)
+    rng = random.Random(9)
+    baskets = [{buyer % 2, *rng.sample(range(2, 200), 2)} for buyer in range(150)] + [set(range(2, 60))]
+    expected = []
+    for buyer, own in enumerate(baskets):
+        scores = Counter(product for its in baskets for _ in own & its for product in its - own)
+        best = sorted((-score, product) for product, score in scores.items())[:3]
+        expected += [(buyer, product, -score, rank) for rank, (score, product) in enumerate(best, 1)]
+    purchases = frame(PAIRS, *((buyer, product) for buyer, own in enumerate(baskets) for product in own))
+    with session_settings(spark, {products.HUB_SAVING_SETTING: saving}):
+        assert_same_rows(recommend(purchases, 3), expected)

@@ -82,3 +82,37 @@ def test_pairs_that_no_shortlist_spares_are_added_up_in_bounded_tasks(spark, mon
     own = [(dst // 100, dst, 2 + 2 * dst) for dst in range(5000)]
     assert_same_rows(candidates, [*own, *((src, 4999, 5000) for src in range(49))])
     assert largest_task(candidates) < 300
+
+
+def test_only_a_source_with_many_pairs_is_divided_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "TASK_ROWS", 1000)
+    light = 100 * spark.sparkContext.defaultParallelism
+    weights = spark.range(light + 1).selectExpr("id AS src", "id AS via", "1 AS weight")
+    lists = spark.range(20 * light).selectExpr(f"least(id DIV 10, {light}) AS via", "id AS dst", "1 AS value")
+    candidates = candidate_scores(weights, lists, weights.selectExpr("src", "1 AS depth"))
+    assert_same_rows(candidates, [(min(dst // 10, light), dst, 1) for dst in range(20 * light)])
+    tasks = candidates.select("src", F.spark_partition_id()).distinct().groupBy("src").count()
+    assert_same_rows(tasks.where("count > 1").select("src"), [(light,)])
+    assert largest_task(candidates) < 1500
+
+
+def test_joined_rows_are_made_in_bounded_tasks(spark, frame, monkeypatch):
+    monkeypatch.setattr(products, "TASK_ROWS", 400)
+    many = 10 * spark.sparkContext.defaultParallelism
+    sizes = {None: (many, 30), -1: (30, many), -2: (900, 1), -3: (0, 50), -4: (50, 0)}
+    sizes |= dict.fromkeys(range(200), (2, 3))
+    left = [(key, number // 2) for key, (rows, _) in sizes.items() for number in range(rows)]
+    right = [(key, number) for key, (_, rows) in sizes.items() for number in range(rows)]
+    expected = [(key, a, b) for key, a in left for b in range(sizes[key][1])]
+    joined = products.bounded_join(frame("k int, a int", *left), frame("k int, b int", *right), "k", len(expected))
+    assert_same_rows(joined.select("k", "a", "b"), expected)
+    assert largest_task(joined) < 3 * 400
+
+
+def test_joined_rows_stay_in_bounded_tasks_when_the_keys_differ_in_type(spark, monkeypatch):
+    monkeypatch.setattr(products, "TASK_ROWS", 400)
+    keys = 1000 * spark.sparkContext.defaultParallelism
+    left, right = spark.range(keys).selectExpr("int(id) AS k"), spark.range(keys).selectExpr("id AS k")
+    joined = products.bounded_join(left, right, "k", keys)
+    assert_same_rows(joined, right)
+    assert largest_task(joined) < 600
