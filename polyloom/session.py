search_index_build: hold fewer postings in each task

Symptom: Building an index sorted every posting twice, to store it and again for the term statistics. Both sorts grew with the scan's split size, so large splits spill.
Evidence: On 0.51 GB the largest task held 403 MB for the stored postings and 352 MB for the statistics, where the least of a struct forced a sort of 76 million rows. Nothing spills yet at that size.
Fix: Keep out of the sorts what they do not need. Postings are tallied per term and frequency by hashing before the statistics sort, values that all postings share are set after the storage sort, and an indexing task takes at most 8 MB of files or one row group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1043 -> 877 s, shuffle 0.32 -> 0.39 GB, spill 2.23 -> 0.00 GB, read 2.00 -> 2.04 GB, longest task 65 -> 18 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4839 -> 4018 s, shuffle 1.59 -> 1.68 GB, spill 17.27 -> 0.00 GB, read 12.05 -> 12.24 GB, longest task 90 -> 19 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 380 -> 386 s, shuffle 0.11 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -67,6 +68,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within a block, scans deal out files in parts of up to `size` bytes. A smaller limit of the session stays."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get(setting).strip().lower()).groups()
+    current = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    with session_settings(spark, {setting: min(size, current)}):
+        yield
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have on this cluster."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -59,6 +59,11 @@ class Table:
         """The columns that name the partitions."""
         return self._current.partition_by
 
+    @property
+    def sort_by(self) -> Sequence[str]:
+        """The columns by which every file is sorted."""
+        return self._current.sort_by
+
     def refresh(self) -> Table:
         """Move on to the newest version, which another process may have written."""
         versions = [name for name in self.folder.list(_VERSIONS) if name.endswith(".json")]

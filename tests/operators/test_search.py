@@ -1,15 +1,18 @@
 """Indexing, ranking, term expansion and facets."""
 
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from polyloom.operators.search.facets import facets, histogram_facet, range_facet
-from polyloom.operators.search.index import ENGLISH, SearchIndex, StoredIndex
+from polyloom.operators.search.index import ENGLISH, SearchIndex, StoredIndex, term_statistics
 from polyloom.operators.search.ranking import Match, bool_search, match, search
 from polyloom.operators.search.terms import fuzzy_terms, suggest
 from polyloom.session import session_settings
+from polyloom.sources import files
 from polyloom.sources.table import Batch
 from tests.jobs.plain_python.matching import edit_distance, relevance
 from tests.support.compare import assert_same_rows
@@ -23,6 +26,19 @@ def documents(frame):
     return frame("id long, text string", *TEXTS.items())
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan and the number of tasks of every write."""
+    seen, writer = [], files.writer
+
+    def noted(rows, *arguments, **options):
+        seen.append((plan_of(rows), rows.rdd.getNumPartitions()))
+        return writer(rows, *arguments, **options)
+
+    monkeypatch.setattr(files, "writer", noted)
+    return seen
+
+
 def scores_for(*terms):
     return relevance({key: (text or "").split() for key, text in TEXTS.items()}, terms)
 
@@ -58,6 +74,42 @@ def test_an_updated_index_answers_like_a_rebuilt_one(spark, documents, frame, tm
         assert "In(term, [appl,bake])" in plan_of(match(stored.open(), query))
 
 
+def test_term_statistics_sort_no_postings_and_keep_null_and_repeated_ids(frame):
+    rows = [("a", 7, 2, True), ("a", 7, 2, True), ("a", 9, 2, False), ("a", 3, 1, True)]
+    rows += [("b", None, 4, True), ("b", 5, 4, False), ("c", None, 1, False), ("c", 6, 3, False), (None, 1, None, None)]
+    postings = frame("term string, doc_id long, frequency long, leads boolean", *rows).withColumn("field", F.lit("x"))
+    statistics = term_statistics(postings).drop("field")
+    assert re.findall(r"HashAggregate|Sort", plan_of(statistics))[-1] == "HashAggregate"
+    expected = [("a", 4, 7, 2, 7, 3, 3), ("b", 2, 8, 4, None, 5, 1), ("c", 2, 4, 3, 6, 6, 0)]
+    assert_same_rows(statistics, [*expected, (None, 1, None, None, 1, 1, 0)])
+    assert term_statistics(postings.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("fields", [["text"], ["title", "text"]])
+def test_a_build_sorts_once_and_without_the_values_that_all_postings_share(spark, documents, tmp_path, writes, fields):
+    titled = documents.withColumn("title", F.lit("wine list")).coalesce(1)
+    stored = StoredIndex(spark, str(tmp_path), "id", fields).build(titled)
+    [(plan, _)] = writes
+    [sorted_columns] = re.findall(r"Sort \[.*\n(.*)", plan)
+    assert "version" not in sorted_columns and ("field" in sorted_columns) == (len(fields) > 1)
+    [file] = tmp_path.glob("postings/*/part-*")
+    keys = pq.read_table(file, columns=["term", "field"])
+    assert keys == keys.sort_by([("term", "ascending"), ("field", "ascending")])
+    assert_same_rows(stored.open().postings, SearchIndex.build(titled, "id", fields).postings)
+
+
+@pytest.mark.parametrize(("own_limit", "session_limit"), [(4096, "128MB"), (1 << 20, "4k")])
+def test_the_input_of_an_indexing_task_is_bounded(spark, tmp_path, monkeypatch, writes, own_limit, session_limit):
+    monkeypatch.setattr("polyloom.operators.search.index.SPLIT_BYTES", own_limit)
+    path, setting = tmp_path / "texts", "spark.sql.files.maxPartitionBytes"
+    spark.range(4000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text").write.parquet(str(path))
+    with session_settings(spark, {setting: session_limit}):
+        stored = StoredIndex(spark, str(tmp_path / "index"), "id", ["text"]).build(spark.read.parquet(str(path)))
+        assert spark.conf.get(setting) == session_limit
+    [(_, tasks)], [file] = writes, path.glob("part-*")
+    assert tasks >= file.stat().st_size / 4096 and stored.postings.read().count() == 4000
+
+
 def test_fuzzy_matching_misses_no_pair_at_any_length(frame):
     rng = random.Random(4)
 
