@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.analysis import text_pieces, written_words
-from polyloom.functions.columns import evaluated_once, named
+from polyloom.functions.columns import any_of, evaluated_once, named
 from polyloom.functions.numeric import sum_or_zero
 from polyloom.plans.workspace import materialize_measured
 from polyloom.session import parallelism
@@ -31,6 +31,8 @@ from polyloom.sources.table import Batch
 BROADCAST_BYTES = 32 << 20
 # The terms of up to this many probes become filters on the scan, which then skips the pages of all other terms.
 PUSHED_PROBES = 1000
+# Up to this many pairs of terms get a filter each. Every row read is tested against all of them in turn.
+PUSHED_PAIRS = 20
 # The text of one bucket. One task sorts its postings, which take about twenty times as much memory.
 BUCKET_BYTES = 8 << 20
 
@@ -39,6 +41,8 @@ POSTINGS = "term string, next_term string, doc_id bigint, position int"
 _ANY_WORD = "*"
 _PROBE_BYTES = 64
 _POSTINGS_AT_ONCE = 1 << 16
+# A probe reads a few whole pages in every bucket, however rare its pair is.
+_POSTINGS_PER_PAGE = 1024
 
 
 class PhraseSearch(ABC):
@@ -71,14 +75,16 @@ class PhraseSearch(ABC):
             single_words=F.count_if(F.col("length") == 1),
         )
         postings, pair = self.read_postings(), ["term", "next_term"]
+        is_small = measured["size"] <= BROADCAST_BYTES
         if measured["rows"] <= PUSHED_PROBES:
-            wanted = probes.select(*pair).toArrow()
-            for name in ["term"] if measured["single_words"] else pair:
-                postings = postings.where(F.col(name).isin(wanted[name].unique().to_pylist()))
+            wanted = (probes if is_small else probes.select(*pair)).toArrow()
+            postings = postings.where(_is_probed(wanted))
+            if is_small:
+                probes = phrases.sparkSession.createDataFrame(wanted, probes.schema)
         if measured["single_words"]:
             postings = postings.withColumn("next_term", F.explode(F.array("next_term", F.lit(_ANY_WORD))))
 
-        met = postings.join(F.broadcast(probes) if measured["size"] <= BROADCAST_BYTES else probes, pair)
+        met = postings.join(F.broadcast(probes) if is_small else probes, pair)
         start = (F.col("position") - F.col("offset")).alias("start")
         votes = met.groupBy("doc_id", "phrase", "length", "probes", start).count()
         return votes.where(F.col("count") == F.col("probes")).select("phrase", "doc_id", "start", "length")
@@ -120,12 +126,12 @@ class PhraseIndex(PhraseSearch):
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
-        def table(part: str, schema: str, *sort_by: str) -> KeyedTable:
+        def table(part: str, schema: str, *sort_by: str, **layout: int) -> KeyedTable:
             folder = join_path(path, part)
-            return KeyedTable(spark, f"{name}_{part}", folder, schema, "doc_id", sort_by, buckets, skewed=False)
+            return KeyedTable(spark, f"{name}_{part}", folder, schema, "doc_id", sort_by, buckets, False, **layout)
 
         self.texts = table("texts", "doc_id bigint, text string")
-        self.postings = table("postings", POSTINGS, "term", "next_term")
+        self.postings = table("postings", POSTINGS, "term", "next_term", page_rows=_POSTINGS_PER_PAGE)
 
     def add(self, documents: DataFrame, batch: Batch = Batch("all")) -> PhraseIndex:
         """Index rows of a new `doc_id` and its `text`. Only the texts are shuffled, and a replayed batch is skipped."""
@@ -200,6 +206,22 @@ def _probes(phrases: DataFrame) -> DataFrame:
     return placed.withColumns({"term": F.get("terms", "offset"), "next_term": follower}).drop("terms")
 
 
+def _is_probed(probes: pa.Table) -> Column:
+    """A filter for the scan that the postings of all probes pass.
+
+    Separate lists of terms and of next terms also let through their other combinations, so few pairs are named whole.
+    """
+    term, next_term = F.col("term"), F.col("next_term")
+    pairs = sorted(set(zip(probes["term"].to_pylist(), probes["next_term"].to_pylist(), strict=True)))
+
+    def among(words: list[str], followers: list[str]) -> Column:
+        return term.isin(words) if _ANY_WORD in followers else term.isin(words) & next_term.isin(followers)
+
+    if len(pairs) <= PUSHED_PAIRS:
+        return any_of(among([word], [follower]) for word, follower in pairs)
+    return among(probes["term"].unique().to_pylist(), probes["next_term"].unique().to_pylist())
+
+
 def _snippet(pieces: Column, passage: Column, window: int, before: str, after: str) -> Column:
     """The marked text of a passage. `pieces` begin with a separator, so word k is piece 2k."""
     first = passage["start"]

@@ -10,7 +10,7 @@ from polyloom.sources.records import from_records
 from polyloom.sources.table import Batch
 from tests.jobs.plain_python.matching import phrase_hits
 from tests.support.compare import assert_same_rows
-from tests.support.plans import plan_of, shuffles_of
+from tests.support.plans import plan_of, rows_scanned, shuffles_of
 
 RANDOM = random.Random(3)
 TEXTS = [None, "", "?!", "A", "(a a, a)", "İstanbul FÜR_der für  Der.", "a b " * 30, "c " * 20_000 + "a b c a"]
@@ -41,6 +41,27 @@ def test_a_search_reads_only_its_word_pairs_and_shuffles_nothing(index, frame):
     assert shuffles_of(hits) == 0 and "EqualTo(term,für), EqualTo(next_term,der)" in plan_of(hits)
 
 
+def test_a_search_skips_the_other_combinations_of_its_words(spark, frame, tmp_path):
+    documents = frame("doc_id long, text string", (1, "a d c b " * 20_000), (2, "a b c d"))
+    index = PhraseIndex(spark, "combinations", str(tmp_path), buckets=1).add(documents)
+    hits = index.search(frame("phrase string", ("a b",), ("c d",)))
+    scanned = rows_scanned(hits)
+    assert scanned["term"] <= 4096 and scanned.keys() == {"term", "doc_id"}
+    assert_same_rows(hits.drop("snippet"), [("a b", 2, 1, 1), ("c d", 2, 1, 3)])
+
+
+@pytest.mark.parametrize("pairs", [0, 20])
+def test_filters_change_nothing_for_null_empty_and_repeated_rows(spark, frame, tmp_path, monkeypatch, pairs):
+    rows = [(None, "a b"), (1, None), (2, ""), (3, "a b c"), (4, "a b"), (4, "c d"), (5, "a b"), (5, "a b")]
+    index = PhraseIndex(spark, "odd_rows", str(tmp_path), buckets=2).add(frame("doc_id long, text string", *rows))
+    asked = frame("phrase string", *zip(["a b", "a b", "c d", "c", "", None]))
+    monkeypatch.setattr(phrases, "PUSHED_PAIRS", pairs)
+    filtered = index.search(asked).collect()
+    assert ("c", 3, 1, 3, "<em>c</em>") in filtered and index.search(asked.limit(0)).collect() == []
+    monkeypatch.setattr(phrases, "PUSHED_PROBES", 0)
+    assert_same_rows(filtered, index.search(asked))
+
+
 def test_postings_reach_the_writer_in_its_order(frame):
     texts = frame("doc_id long, text string", (1, "Über b, A b"), (2, None), (3, "?!"), (4, "b a")).coalesce(1)
     of_a, of_b = [("a", None, 4, 2), ("a", "b", 1, 3)], [("b", None, 1, 4), ("b", "a", 1, 2), ("b", "a", 4, 1)]

@@ -2,6 +2,8 @@
 
 import re
 
+from polyloom.session import session_settings
+
 
 def plan_of(rows):
     """The plan of a DataFrame as text; after an action, as it was finally run."""
@@ -13,6 +15,15 @@ def shuffles_of(rows):
     return len(re.findall(r"\bExchange ", plan_of(rows)))
 
 
+def rows_scanned(rows):
+    """Run a DataFrame, and give the number of rows that each of its file scans read, by the scan's first column."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return {scan.output().head().name(): scan.metrics().apply("numOutputRows").value() for scan in scans}
+
+
 def largest_task(rows):
     """The most rows that one task of a DataFrame's last stage gives."""
     return max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
