@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from polyloom.functions.columns import named
 from polyloom.llm.arrays import list_array, rows_of, struct_array
 from polyloom.llm.corpus import per_text, with_fields
 from polyloom.llm.signatures import shingle_sets
@@ -40,9 +41,7 @@ def possible_links(crowd: DataFrame, shingle_words: int, percent: int) -> DataFr
     prefixes = materialize(leading.join(sets.drop("shingles"), "member"))
 
     # The holders from a shingle's largest component need not meet each other.
-    parties = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
-    largest = parties.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("n"))
-    contested = materialize(attach(prefixes, largest.where(F.col("n") > 1), ["shingle"], "inner"))
+    contested = materialize(_contested(prefixes, percent))
     holder = F.struct("member", "component", "block", "size", "left", "parity")
     outsiders = contested.where(F.col("component") != F.col("main")).select("shingle", holder.alias("one"))
     pairs = tiled_join(outsiders, contested.select("shingle", holder.alias("other")), "shingle")
@@ -56,6 +55,25 @@ def possible_links(crowd: DataFrame, shingle_words: int, percent: int) -> DataFr
     return pairs.where((one["component"] != other["component"]) & is_possible).select(one, other)
 
 
+def _contested(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The holders of shingles that several components have, with the `main` component, which has most of them.
+
+    The shingles that a holder has left bound the size of its partners. One that cannot reach the smallest holder of a
+    shingle, or is too large for the reach of all, is left out here rather than once for every pair.
+    """
+    reach, need = (100 + percent) * F.col("left") - percent * F.col("size"), percent * F.col("size")
+    parties = prefixes.groupBy("shingle", "component").agg(
+        *named(count=F.count("*"), least_need=F.min(need), most_reach=F.max(reach))
+    )
+    shingles = parties.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        *named(n=F.count("*"), least_need=F.min("least_need"), most_reach=F.max("most_reach")),
+    )
+    holders = attach(prefixes, shingles.where(F.col("n") > 1), ["shingle"], "inner")
+    may_pair = (reach >= F.col("least_need")) & (need <= F.col("most_reach"))
+    return holders.where(may_pair).select(*prefixes.columns, "main")
+
+
 def _sets(texts: pa.Array, size: int) -> pa.Array:
     """Each text's shingles, and for each of some lots whether an odd number of them falls into it."""
     shingles, bounds = shingle_sets(texts, size)

@@ -37,6 +37,7 @@ from polyloom.sources.records import no_rows
 _MEMBER_BYTES = 1024
 _MATRIX_CELLS = 1 << 22
 _TASK_BYTES = 64 << 20
+_TEXT_KEY = ["doc_id", "member"]
 
 
 @dataclass(frozen=True)
@@ -63,14 +64,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     sketch = per_text(partial(_sketch, similarity=similarity), "n_shingles long, bands array<long>").alias("sketch")
     digest = F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 20).alias("digest")
-    sketched = documents.select(F.col("doc_id").cast("long"), digest, sketch)
-    sketches = materialize(sketched.select("doc_id", "digest", "sketch.*"))
+    weight = (F.octet_length(whole_text()) + _MEMBER_BYTES).alias("weight")
+    sketched = documents.select(*_text_key(), weight, digest, sketch)
+    sketches = materialize(sketched.select(*_TEXT_KEY, "weight", "digest", "sketch.*"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copied_texts = _shared(linkable, ["digest"], "first_copy")
     linkable = materialize(attach(linkable, copied_texts, ["digest"]).select("doc_id", "first_copy", "bands"))
     is_copy = F.coalesce(F.col("first_copy") < F.col("doc_id"), F.lit(False))
 
-    components = _components(documents, _stars(linkable.where(~is_copy)), similarity)
+    components = _components(documents, sketches, _stars(linkable.where(~is_copy)), similarity)
     groups = _merge(components.union(linkable.where(is_copy).select("doc_id", "first_copy")))
     component = F.coalesce("component", "doc_id")
     return sketches.join(materialize(groups), "doc_id", "left").select(
@@ -111,6 +113,12 @@ class UnionFind:
         return [(member, self.find(member)) for member in self._parents]
 
 
+def _text_key() -> list[Column]:
+    """A row's `doc_id`, and `member`, which tells apart the texts of a repeated id."""
+    doc_id = F.col("doc_id").cast("long")
+    return named(doc_id=doc_id, member=F.xxhash64(doc_id, whole_text()))
+
+
 def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     shingles, bounds = shingle_sets(texts, similarity.shingle_words)
     keys = band_keys(super_min_hash(shingles, bounds, similarity.bands * similarity.band_rows), similarity.bands)
@@ -131,33 +139,36 @@ def _stars(sketches: DataFrame) -> DataFrame:
     return materialize(members.select("pivot", "doc_id").distinct())
 
 
-def _components(documents: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(documents: DataFrame, sketches: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of every `doc_id` that has a confirmed link within a star."""
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    texts = IdSet(stars).members(texts).distinct()
-    weight = F.octet_length("text") + _MEMBER_BYTES
-    texts = materialize(texts.withColumns({"weight": weight, "member": F.xxhash64("doc_id", "text")}))
+    candidates = IdSet(stars)
+    weights = candidates.members(sketches.select(*_TEXT_KEY, "weight")).distinct()
     blocks = F.ceil(F.sum("weight") / similarity.block_bytes)
-    members = with_group_totals(stars.join(texts.drop("text"), "doc_id"), ["pivot"], blocks=blocks)
+    members = with_group_totals(stars.join(weights, "doc_id"), ["pivot"], blocks=blocks)
     members, measured = materialize_measured(members, blocks=F.max("blocks"), weight=sum_or_zero("weight"))
 
-    def verified(tiles: DataFrame, total_bytes: int) -> DataFrame:
-        rows = tiles.select("tile", "doc_id", "member", "component").join(texts, ["doc_id", "member"])
+    # Each member of a large star sits in two half-size blocks, and so ties the groups found in them together.
+    seats = members.withColumn("tile", F.explode(F.array_distinct(F.array(_block(0), _block(1)))))
+    seats = seats.groupBy(*_TEXT_KEY).agg(F.collect_list("tile").alias("tiles"))
+    # Repeated rows are dropped by the key of the join, so one shuffle of the texts serves both.
+    texts = candidates.members(documents.select(*_text_key(), whole_text().alias("text")))
+    texts = materialize(texts.dropDuplicates(_TEXT_KEY).join(seats, _TEXT_KEY))
+
+    def verified(rows: DataFrame, total_bytes: int) -> DataFrame:
         tasks = max(parallelism(documents.sparkSession), total_bytes // _TASK_BYTES)
         rows = rows.select("tile", "component", "text").repartition(tasks, "tile").sortWithinPartitions("tile")
         return rows.mapInArrow(partial(_verify_tiles, similarity=similarity), "doc_id long, component long")
 
-    # Each member of a large star sits in two half-size blocks, and so ties the groups found in them together.
-    seats = F.explode(F.array_distinct(F.array(_block(0), _block(1))))
-    forests = verified(members.withColumns({"component": F.col("doc_id"), "tile": seats}), measured["weight"])
+    seated = texts.withColumns({"component": F.col("doc_id"), "tile": F.explode("tiles")})
+    forests = verified(seated, measured["weight"])
     if (measured["blocks"] or 0) <= 1:
         return forests
 
-    components = materialize(_merge(forests))
-    large = members.where(F.col("blocks") > 1).join(components, "doc_id", "left")
-    tiles = _crowd_tiles(large.withColumn("component", F.coalesce("component", "doc_id")), texts, similarity)
-    tiles, measured = materialize_measured(tiles, weight=sum_or_zero("weight"))
-    return components.union(verified(tiles, measured["weight"]))
+    components, large = materialize(_merge(forests)), members.where(F.col("blocks") > 1)
+    texts = IdSet(large).members(texts.drop("tiles"))
+    large = large.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    tiles, measured = materialize_measured(_crowd_tiles(large, texts, similarity), weight=sum_or_zero("weight"))
+    return components.union(verified(tiles.join(texts, _TEXT_KEY), measured["weight"]))
 
 
 def _block(seat: int) -> Column:
@@ -174,7 +185,7 @@ def _crowd_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     divided = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("divided")).where("divided")
     crowd = attach(members, divided, ["pivot"], "left_semi").groupBy("doc_id", "member", "component", "weight")
     crowd = materialize(crowd.agg(F.min_by(_block(0), "pivot").alias("block")))
-    with_texts = crowd.join(texts.drop("weight"), ["doc_id", "member"]).drop("doc_id", "weight")
+    with_texts = crowd.join(texts, _TEXT_KEY).drop("doc_id", "weight")
     pairs = possible_links(with_texts, similarity.shingle_words, similarity.percent)
     tile = F.xxhash64(F.least("one.block", "other.block"), F.greatest("one.block", "other.block")).alias("tile")
     seats = pairs.select(tile, F.explode(F.array("one.member", "other.member")).alias("member"))

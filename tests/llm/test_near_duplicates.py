@@ -1,14 +1,17 @@
 """SuperMinHash signatures, and groups of near copies against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from polyloom.llm import near_duplicates
+from polyloom.llm import crowds, near_duplicates
 from polyloom.llm.near_duplicates import Similarity, UnionFind, drop_near_duplicates, near_duplicate_groups
 from polyloom.llm.signatures import band_keys, shingle_sets, super_min_hash
+from polyloom.plans.workspace import materialize
+from polyloom.session import session_settings
 from tests.llm import plain
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, edited, prose, text, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -103,6 +106,40 @@ def test_a_crowd_that_is_one_group_and_pages_of_one_template_send_no_text_to_til
     assert [rows.count() for rows in tiles] == [0]
 
 
+def test_pages_with_too_few_shingles_left_are_never_paired(frame, monkeypatch):
+    joined, tiled_join = [], crowds.tiled_join
+
+    def noted(*arguments):
+        joined.append(tiled_join(*arguments))
+        return joined[-1]
+
+    def words(stem, count):
+        return " ".join(f"{stem}-{number}" for number in range(count))
+
+    monkeypatch.setattr(crowds, "tiled_join", noted)
+    at_the_threshold = [words("pair", 100), words("pair", 80)]
+    pages = [f"{words('template', 170)} {words(page, 30)}" for page in range(100)]
+    rows = [(number, number, 0, value) for number, value in enumerate(at_the_threshold + pages)]
+    pairs = crowds.possible_links(frame("member long, component long, block long, text string", *rows), 1, 80)
+    assert [(one.member, other.member) for one, other in pairs.collect()] == [(0, 1)]
+    assert joined[0].count() < len(pages)
+
+
+def test_texts_move_once_before_their_tiles_also_with_nulls_and_repeats(frame, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(near_duplicates, "materialize", explained)
+    rows = [*ODD_ROWS, (60, text("one", 200)), (62, text("two", 200)), (None, text("one", 198))]
+    rows += [(61, text("one", 199)), (61, text("one", 199)), (61, text("two", 199)), (61, None)]
+    documents = frame("doc_id long, text string", *rows)
+    with session_settings(documents.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(near_duplicate_groups(documents), plain.near_duplicate_groups(rows, 5))
+    # While repeats are dropped, a text travels as the aggregate `first`.
+    assert len(re.findall(r"\) Exchange\nInput .*\b(text|first)#", capsys.readouterr().out)) == 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(corpus):
     rows = [*ODD_ROWS, (60, text("near", 200)), (61, text("near", 199))]
     documents = with_clashing_columns(corpus(rows).select("text", "doc_id"))
