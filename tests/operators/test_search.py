@@ -91,7 +91,8 @@ def test_a_build_sorts_once_and_without_the_values_that_all_postings_share(spark
     stored = StoredIndex(spark, str(tmp_path), "id", fields).build(titled)
     [(plan, _)] = writes
     [sorted_columns] = re.findall(r"Sort \[.*\n(.*)", plan)
-    assert "version" not in sorted_columns and ("field" in sorted_columns) == (len(fields) > 1)
+    assert "term" in sorted_columns and "version" not in sorted_columns
+    assert ("field" in sorted_columns) == (len(fields) > 1)
     [file] = tmp_path.glob("postings/*/part-*")
     keys = pq.read_table(file, columns=["term", "field"])
     assert keys == keys.sort_by([("term", "ascending"), ("field", "ascending")])
